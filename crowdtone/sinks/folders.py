@@ -1,0 +1,70 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that Spark can reach. All names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def is_on_local_disk(self) -> bool:
+        """Tell whether the folder is on the machine's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
+    def exists(self, name: str = "") -> bool:
+        """Tell whether an entry, or the folder itself, exists."""
+        return self._files.exists(self._resolve(name))
+
+    def create(self, name: str = "") -> None:
+        """Make a subfolder, or the folder itself, unless it exists."""
+        self._files.mkdirs(self._resolve(name))
+
+    def size(self) -> int:
+        """Give the bytes stored at this path."""
+        return self._files.getContentSummary(self._resolve("")).getLength()
+
+    def names(self, name: str = "") -> list[str]:
+        """List a subfolder in order, without the entries that Spark hides."""
+        if not self.exists(name):
+            return []
+        entries = (status.getPath().getName() for status in self._files.listStatus(self._resolve(name)))
+        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move an entry to a name that is still free. This is atomic, except on object stores."""
+        if self.exists(new_name):
+            raise FileExistsError(self / new_name)
+        if not self._files.rename(self._resolve(name), self._resolve(new_name)):
+            raise OSError(f"could not move {self / name} to {self / new_name}")
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that the caller has made in this run."""
+        if not name:
+            raise ValueError("only an entry of the folder can be discarded")
+        self._files.delete(self._resolve(name), True)
+
+    def read_text(self, name: str) -> str:
+        """Read a small UTF-8 file."""
+        stream = self._files.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file that does not exist yet."""
+        stream = self._files.create(self._resolve(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def _resolve(self, name: str):
+        return self._hadoop_path(self / name)
