@@ -18,8 +18,13 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
 def post_payload() -> Column:
-    """Write the seven post columns as a UTF-8 JSON object, with explicit nulls."""
-    return F.to_json(F.struct(*POST_MEMBERS), {"ignoreNullFields": "false"}).cast("binary")
+    """Write the seven post columns as a UTF-8 JSON object, with explicit nulls.
+
+    JSON has no NaN or infinity, so such a time is written as null.
+    """
+    time = F.expr("if(abs(created_utc) < double('inf'), created_utc, NULL) AS created_utc")
+    members = [time if member == "created_utc" else member for member in POST_MEMBERS]
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).cast("binary")
 
 
 def aggregate_payload() -> Column:

@@ -78,6 +78,11 @@ class OnnxToneModel(_OnnxEncoder):
         super().__init__(graph, tokenizer)
         self._tokenizer.enable_truncation(window)
 
+    @classmethod
+    def from_folder(cls, folder: str) -> "OnnxToneModel":
+        """Load `model.onnx` and `tokenizer.json`."""
+        return cls(f"{folder}/model.onnx", f"{folder}/tokenizer.json")
+
     def __call__(self, texts: list[str]) -> list[list[float]]:
         return self._logits([self._tokenizer.encode(text).ids for text in texts]).tolist()
 
@@ -103,6 +108,13 @@ class OnnxEntityModel(_OnnxEncoder):
         self._tokenizer.enable_truncation(window, stride=overlap)
         self._tags, self._overlap = list(tags), overlap
 
+    @classmethod
+    def from_folder(cls, folder: str) -> "OnnxEntityModel":
+        """Load `model.onnx` and `tokenizer.json`, with the tags of `id2label` in `config.json`."""
+        by_index = json.loads(Path(folder, "config.json").read_bytes())["id2label"]
+        tags = [by_index[index] for index in sorted(by_index, key=int)]
+        return cls(f"{folder}/model.onnx", f"{folder}/tokenizer.json", tags)
+
     def __call__(self, texts: list[str]) -> list[list[Span]]:
         encoded = [[first, *first.overflowing] for first in map(self._tokenizer.encode, texts)]
         sequences = [window.ids for windows in encoded for window in windows]

@@ -9,7 +9,7 @@ from crowdtone.operators.messages import encode_posts
 from crowdtone.operators.ordering import with_position
 from crowdtone.operators.posts import normalize_archive, unseen_posts
 from crowdtone.sinks.batch_log import BatchLog
-from crowdtone.sources.topics import Topic
+from crowdtone.sources.topics import Topic, producer_for
 
 
 def publish_archive(
@@ -19,7 +19,7 @@ def publish_archive(
     order: Sequence[str] = ("seq",),
     published: DataFrame | None = None,
     round_size: int = 100,
-    producer_id: str = "archive",
+    producer_id: str | None = None,
 ) -> DataFrame:
     """Publish the archive's posts that the ledger lacks, and give them with `sent_no` and `round_no`.
 
@@ -34,6 +34,9 @@ def publish_archive(
         round_size: The number of consecutive posts that share a `round_no`.
         producer_id: Must be unique among the topic's producers.
     """
+    if round_size < 1:
+        raise ValueError("the round size must be at least 1")
+    producer = producer_id or producer_for("archive", folder)
     posts = normalize_archive(records, order)
     numbered = f"{posts.schema.toNullable().toDDL()}, sent_no bigint, round_no bigint"
     outbox = BatchLog(records.sparkSession, f"{folder}/outbox", numbered)
@@ -41,7 +44,7 @@ def publish_archive(
 
     def send(load: int) -> None:
         waiting = outbox.read(load)
-        topic.publish(encode_posts(waiting.orderBy("sent_no")), producer_id, load)
+        topic.publish(encode_posts(waiting.orderBy("sent_no")), producer, load)
         ids = waiting.select("id")
         if published is not None:
             ids = ids.union(unseen_posts(published.select("id").distinct(), ledger.read()))

@@ -103,7 +103,7 @@ class DecayedTotals:
             rows = rows.unionByName(stored)
         totals = rows.groupBy("entity").agg(*total_sums(), F.expr("max(last_day) AS last_day"))
         notes = {"days": [day.isoformat() for day in applied + days]}
-        self._table.replace(self._table.version + 1, totals, notes)
+        self._table.replace(self._table.version + 1, totals, notes=notes)
 
 
 def _last_instant(day: date) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.times import has_real_time
 from crowdtone.functions.weights import comment_factor, engagement, score_factor
-from crowdtone.learning.evaluation import is_before, report_metrics
+from crowdtone.learning.evaluation import constant_model, is_before, report_metrics
 from crowdtone.operators.ordering import first_per_key
 from crowdtone.operators.posts import POLL_VERSION, normalize_feed
 from crowdtone.session import materialize
@@ -37,8 +37,8 @@ def repolled_posts(polls: DataFrame, weighting: Weighting) -> DataFrame:
     return posts.where("last_fetched_at > fetched_at")
 
 
-def train_forecast(posts: DataFrame, path: str, weighting: Weighting) -> None:
-    """Fit and save a ridge regression of the engagement that `repolled_posts` went on to gain."""
+def train_forecast(posts: DataFrame, weighting: Weighting) -> PipelineModel:
+    """Fit a ridge regression of what `repolled_posts` went on to gain; no gain without examples."""
     examples = _with_features(posts, weighting)
     features = [column for column in examples.columns if column not in posts.columns]
     stages = [
@@ -46,14 +46,12 @@ def train_forecast(posts: DataFrame, path: str, weighting: Weighting) -> None:
         LinearRegression(solver="normal", regParam=1e-3),
     ]
     gains = examples.withColumn("label", F.expr("last_engagement - first_engagement"))
-    if gains.isEmpty():
-        raise ValueError("no training post was polled twice")
-    Pipeline(stages=stages).fit(gains).write().overwrite().save(path)
+    return constant_model(0.0) if gains.isEmpty() else Pipeline(stages=stages).fit(gains)
 
 
-def predict_engagement(posts: DataFrame, path: str, weighting: Weighting) -> DataFrame:
-    """Add `predicted` to first polls, using a saved model."""
-    gains = PipelineModel.load(path).transform(_with_features(posts, weighting))
+def predict_engagement(posts: DataFrame, model: PipelineModel, weighting: Weighting) -> DataFrame:
+    """Add `predicted` to first polls."""
+    gains = model.transform(_with_features(posts, weighting))
     predicted = F.least(engagement(weighting) + F.col("prediction"), F.lit(_MAX_ENGAGEMENT))
     return gains.select(*posts.columns, predicted.alias("predicted"))
 
@@ -64,8 +62,9 @@ def forecast_engagement(
     """Train on posts first polled before `split_day`; store the `model`, and later `predictions`."""
     posts = materialize(repolled_posts(polls, weighting))
     older = is_before("fetched_at", split_day)
-    train_forecast(posts.where(older), f"{folder}/model", weighting)
-    forecast = predict_engagement(posts.where(~older), f"{folder}/model", weighting)
+    model = train_forecast(posts.where(older), weighting)
+    model.write().overwrite().save(f"{folder}/model")
+    forecast = predict_engagement(posts.where(~older), model, weighting)
     columns = ("id", "first_engagement", "last_engagement", "predicted")
     predictions = save_table(forecast.select(*columns), folder, "predictions")
     errors = predictions.selectExpr(

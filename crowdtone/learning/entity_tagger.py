@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.text import WORD_CHARACTERS, joined_text
-from crowdtone.learning.evaluation import is_before, report_metrics
+from crowdtone.learning.evaluation import constant_model, is_before, report_metrics
 from crowdtone.operators.scoring import with_orgs
 from crowdtone.session import cached, spread
 from crowdtone.sinks.outputs import save_table
@@ -75,8 +75,8 @@ def name_candidates(posts: DataFrame) -> DataFrame:
     return runs.selectExpr(*posts.columns, "entity", f"array({', '.join(texts)}) AS clues")
 
 
-def train_entity_tagger(posts: DataFrame, path: str) -> None:
-    """Fit and save the tagger on posts whose true names are in `orgs`."""
+def train_entity_tagger(posts: DataFrame) -> PipelineModel:
+    """Fit the tagger on posts whose true names are in `orgs`. Without examples it finds nothing."""
     examples = name_candidates(spread(posts.select("title", "selftext", "orgs"))).selectExpr(
         "clues", "double(array_contains(orgs, entity)) AS label"
     )
@@ -86,14 +86,13 @@ def train_entity_tagger(posts: DataFrame, path: str) -> None:
     ]
     with cached(examples):
         if examples.isEmpty():
-            raise ValueError("no training post holds anything that looks like a name")
-        Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
+            return constant_model(0.0)
+        return Pipeline(stages=stages).fit(examples)
 
 
-def tag_organisations(posts: DataFrame, path: str) -> DataFrame:
-    """Give each `post_no` with every distinct `entity` that the saved tagger finds in its text."""
-    candidates = name_candidates(spread(posts.select("post_no", "title", "selftext")))
-    judged = PipelineModel.load(path).transform(candidates)
+def tag_organisations(posts: DataFrame, tagger: PipelineModel) -> DataFrame:
+    """Give each `post_no` with every distinct `entity` that the tagger finds in its text."""
+    judged = tagger.transform(name_candidates(spread(posts.select("post_no", "title", "selftext"))))
     return judged.where("prediction = 1").select("post_no", "entity").distinct()
 
 
@@ -104,14 +103,15 @@ def learn_entity_tagger(tagged: DataFrame, folder: str, split_day: date) -> Data
     """
     posts = with_orgs(tagged.where("entities IS NOT NULL"))
     older = is_before("tagged_at", split_day)
-    train_entity_tagger(posts.where(older), f"{folder}/model")
+    tagger = train_entity_tagger(posts.where(older))
+    tagger.write().overwrite().save(f"{folder}/model")
     known = posts.where(older).selectExpr("explode(orgs) AS entity", "true AS known").distinct()
 
     def with_known(names: DataFrame) -> DataFrame:
         marked = names.join(known, "entity", "left")
         return marked.selectExpr("post_no", "entity", "known IS NOT NULL AS known")
 
-    found = tag_organisations(posts.where(~older), f"{folder}/model")
+    found = tag_organisations(posts.where(~older), tagger)
     predictions = save_table(with_known(found), folder, "predictions")
     truth = with_known(posts.where(~older).selectExpr("post_no", "explode(orgs) AS entity"))
     report_metrics(_precision_and_recall(predictions, truth), folder)

@@ -3,6 +3,8 @@
 import logging
 from datetime import date
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ def is_before(timestamp: str, day: date) -> Column:
     return F.expr(f"{timestamp} < TIMESTAMP'{day} 00:00:00Z'")
 
 
+def constant_model(prediction: float) -> PipelineModel:
+    """Give the model for when there is nothing to learn from, and warn about it."""
+    logger.warning("there are no training examples, so the model always predicts %s", prediction)
+    statement = f"SELECT *, {prediction}D AS prediction FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])
+
+
 def report_metrics(metrics: DataFrame, folder: str) -> None:
     """Store one row of figures as the table `metrics`, and log it."""
     stored = save_table(metrics, folder, "metrics")

@@ -1,75 +1,80 @@
-"""A tone classifier trained on an outside model's labels."""
+"""A tone classifier trained on an outside model's labels.
+
+The model is naive Bayes on the words that a post holds. It is saved as two tables, `priors` and
+`words`, with one column per tone. So the labels cannot be mixed up, and no vocabulary is too large.
+"""
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.functions.text import WORD_CHARACTERS
-from crowdtone.functions.tone import PROBABILITY_COLUMNS, known_tone, top_label
+from crowdtone.functions.text import words
+from crowdtone.functions.tone import PROBABILITY_COLUMNS, known_tone, softmax, top_label
 from crowdtone.learning.evaluation import is_before, report_metrics
+from crowdtone.operators.lookups import per_distinct_text
 from crowdtone.operators.scoring import Annotator, with_text
 from crowdtone.session import spread
 from crowdtone.settings import TONES
 from crowdtone.sinks.outputs import save_table
 
-_HASHED_WORDS = 2**16
+# A word is kept if it depends on the tone at the 5% level. The others would only add noise.
+_MIN_CHI_SQUARED = 5.99
 
+_PER_TONE = ", ".join(f"{tone} double" for tone in TONES)
 
-def train_tone_classifier(tagged: DataFrame, path: str) -> None:
-    """Fit naive Bayes on the words of the posts with a known tone; save it with its label order.
 
-    Training is one pass of counting, and the model has a fixed size however many words there are.
-    """
-    examples = with_text(spread(tagged.select("title", "selftext", known_tone().alias("actual"))))
-    stages = [
-        StringIndexer(inputCol="actual", outputCol="_class", stringOrderType="alphabetAsc"),
-        RegexTokenizer(inputCol="text", outputCol="_words", pattern=f"[^{WORD_CHARACTERS}]+"),
-        HashingTF(inputCol="_words", outputCol="_features", numFeatures=_HASHED_WORDS, binary=True),
-        NaiveBayes(
-            featuresCol="_features",
-            labelCol="_class",
-            probabilityCol="_probabilities",
-            rawPredictionCol="_scores",
-            predictionCol="_prediction",
-        ),
-    ]
-    labelled = examples.where("actual IS NOT NULL")
-    if labelled.isEmpty():
-        raise ValueError("no training post has a known tone")
-    Pipeline(stages=stages).fit(labelled).write().overwrite().save(path)
+def train_tone_classifier(tagged: DataFrame, path: str) -> None:
+    """Count the words of the posts with a known tone, and save the model."""
+    examples = tagged.select("title", "selftext", known_tone().alias("label")).dropna(subset="label")
+    counts = [F.expr(f"count_if(label = '{tone}') AS {tone}") for tone in TONES]
+    posts = f"({' + '.join(TONES)})"
+    shares = (f"({tone} + 1) / ({posts} + {len(TONES)}) AS {tone}" for tone in TONES)
+    priors = save_table(examples.agg(*counts).selectExpr(*shares), path, "priors").first()
+    expected = {tone: f"({posts} * {priors[tone]}D)" for tone in TONES}
+    chi_squared = " + ".join(f"pow({t} - {expected[t]}, 2) / {expected[t]}" for t in TONES)
+    weights = (
+        with_text(spread(examples))
+        .withColumn("word", F.explode(F.array_distinct(words("text"))))
+        .groupBy("word")
+        .agg(*counts)
+        .where(f"{chi_squared} >= {_MIN_CHI_SQUARED}")
+        .selectExpr("word", *(f"ln(({tone} + 1) / {priors[tone]}D) AS {tone}" for tone in TONES))
+    )
+    save_table(weights, path, "words")
 
 
-def saved_tone_classifier(path: str) -> Annotator:
+def saved_tone_classifier(spark: SparkSession, path: str) -> Annotator:
     """Load a trained classifier as a step that adds `label` and three probabilities from `text`."""
-    indexer, *stages = PipelineModel.load(path).stages
-    labels, model = indexer.labels, PipelineModel(stages)
+    priors = spark.read.schema(_PER_TONE).parquet(f"{path}/priors").first()
+    weights = spark.read.schema(f"word string, {_PER_TONE}").parquet(f"{path}/words")
+
+    def evidence(texts: DataFrame) -> DataFrame:
+        return (
+            texts.select("text_key", F.explode(F.array_distinct(words("text"))).alias("word"))
+            .join(weights, "word")
+            .groupBy("text_key")
+            .agg(*(F.expr(f"sum({tone}) AS _{tone}") for tone in TONES))
+        )
 
     def classify(posts: DataFrame) -> DataFrame:
-        by_class = vector_to_array("_probabilities")
-        probabilities = {
-            name: by_class[labels.index(tone)] if tone in labels else F.lit(0.0)
-            for name, tone in zip(PROBABILITY_COLUMNS, TONES)
-        }
+        logits = ", ".join(f"ln({priors[tone]}D) + coalesce(_{tone}, 0)" for tone in TONES)
         return (
-            model.transform(posts)
-            .withColumns(probabilities)
-            .select(*posts.columns, *PROBABILITY_COLUMNS)
+            per_distinct_text(posts, evidence)
+            .selectExpr(*posts.columns, f"array({logits}) AS _logits")
+            .withColumns(softmax("_logits"))
             .withColumn("label", top_label(f"array({', '.join(PROBABILITY_COLUMNS)})"))
+            .drop("_logits")
         )
 
     return classify
 
 
 def learn_tone_classifier(tagged: DataFrame, folder: str, split_day: date) -> DataFrame:
-    """Train on posts tagged before `split_day`; store the `model`, and `predictions` for the rest."""
-    older = is_before("tagged_at", split_day)
-    train_tone_classifier(tagged.where(older), f"{folder}/model")
-    classified = saved_tone_classifier(f"{folder}/model")(with_text(tagged.where(~older)))
+    """Train on posts tagged before `split_day`; store the `model` and the rest's `predictions`."""
+    older, model = is_before("tagged_at", split_day), f"{folder}/model"
+    train_tone_classifier(tagged.where(older), model)
+    classified = saved_tone_classifier(tagged.sparkSession, model)(with_text(tagged.where(~older)))
     predictions = save_table(
         classified.select("post_no", "label", *PROBABILITY_COLUMNS, known_tone().alias("actual")),
         folder,

@@ -1,6 +1,9 @@
-"""The size check that decides whether a lookup table may be copied to every executor."""
+"""Looking texts up in a table: by broadcast if it passes a size check, otherwise by join."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_ROW_BYTES = 512
@@ -21,3 +24,13 @@ def small_lookup(
     )
     entries = dict(rows)
     return None if len(rows) > max_rows or None in entries else entries
+
+
+def per_distinct_text(posts: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add columns that take a join and a regrouping to compute, to posts that need have no key.
+
+    `compute` gets `text_key` and `text` once per distinct text, and gives at most one row per key.
+    """
+    keyed = posts.withColumn("text_key", F.unhex(F.sha2("text", 256)))
+    computed = compute(keyed.select("text_key", "text").distinct())
+    return keyed.join(computed, "text_key", "left").drop("text_key")

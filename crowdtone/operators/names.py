@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.text import WORD_CHARACTERS
-from crowdtone.operators.lookups import MAX_BROADCAST_ROWS, small_lookup
+from crowdtone.operators.lookups import MAX_BROADCAST_ROWS, per_distinct_text, small_lookup
 from crowdtone.schemas import SPANS
 
 ARROW_SPANS = pa.list_(pa.struct({"text": pa.string(), "label": pa.string(), "start": pa.int32()}))
@@ -67,41 +67,38 @@ def _matches(automaton: ahocorasick.Automaton, text: str) -> list[tuple[str, str
 
 
 def _match_by_join(posts: DataFrame, names: DataFrame) -> DataFrame:
+    matched = per_distinct_text(posts.drop("entities"), lambda texts: _joined_spans(texts, names))
+    return matched.withColumn("entities", F.coalesce("entities", F.array()))
+
+
+def _joined_spans(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Cut texts into words and single other characters, and look up every run of name length."""
     piece = F.lit(f"(?s)[{WORD_CHARACTERS}]+|.")
     longest = names.agg(F.max(F.regexp_count("entity_name", piece))).first()[0] or 1
-    keyed = posts.withColumn("_text_key", F.sha2("text", 256))
-    pieces = keyed.dropDuplicates(["_text_key"]).select(
-        "_text_key", F.regexp_extract_all("text", piece, 0).alias("pieces")
-    )
+    pieces = texts.select("text_key", F.regexp_extract_all("text", piece, 0).alias("pieces"))
     no_word = f"NOT RLIKE r'^[{WORD_CHARACTERS}]'"
     candidates = (
         pieces.selectExpr("*", "posexplode(pieces) AS (place, piece)")
         .where(f"coalesce(get(pieces, place - 1), '') {no_word}")
-        .selectExpr("_text_key", "place", f"slice(pieces, place + 1, {longest + 1}) AS ahead")
+        .selectExpr("text_key", "place", f"slice(pieces, place + 1, {longest + 1}) AS ahead")
         .selectExpr("*", f"explode(sequence(1, least(size(ahead), {longest}))) AS width")
         .where(f"coalesce(get(ahead, width), '') {no_word}")
         .withColumn("entity_name", F.expr("array_join(slice(ahead, 1, width), '')"))
     )
     hits = (
         candidates.join(names, "entity_name")
-        .groupBy("_text_key")
+        .groupBy("text_key")
         .agg(F.expr("sort_array(collect_list(struct(place, -width, width, entity_name, label)))"))
-        .toDF("_text_key", "hits")
+        .toDF("text_key", "hits")
     )
     without_overlaps = """
         aggregate(hits, slice(hits, 1, 1), (kept, hit) ->
             if(hit.place < element_at(kept, -1).place + element_at(kept, -1).width,
                kept, concat(kept, array(hit))))
     """
-    spans = hits.join(pieces, "_text_key").selectExpr(
-        "_text_key",
+    return hits.join(pieces, "text_key").selectExpr(
+        "text_key",
         f"""transform({without_overlaps}, hit -> named_struct(
-                'text', hit.entity_name, 'label', hit.label,
-                'start', length(array_join(slice(pieces, 1, hit.place), '')) + 1)) AS _spans""",
-    )
-    return (
-        keyed.join(spans, "_text_key", "left")
-        .withColumn("entities", F.coalesce("_spans", F.array()))
-        .drop("_text_key", "_spans")
+            'text', hit.entity_name, 'label', hit.label,
+            'start', length(array_join(slice(pieces, 1, hit.place), '')) + 1)) AS entities""",
     )

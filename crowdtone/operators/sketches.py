@@ -46,11 +46,13 @@ def frequent_entities(mentions: DataFrame, share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(entity, {tracked}) AS sketch"),
         F.expr("count(*) AS mentions"),
     )
+    # Combining fails on no sketches. Unlike a global aggregate, a constant group is never empty.
     return (
-        partial.selectExpr(
-            f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(mentions) AS total_mentions"
+        partial.groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(mentions) AS total_mentions"),
         )
-        .where("total_mentions > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_mentions")
         .selectExpr("item AS entity", "count AS mentions", "total_mentions")
         .where(f"mentions >= {0.75 * share}D * total_mentions")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.text import WORD_CHARACTERS, words
 from crowdtone.functions.tone import balance_logits, softmax, top_label, valid_logits
-from crowdtone.operators.lookups import MAX_BROADCAST_ROWS, small_lookup
+from crowdtone.operators.lookups import MAX_BROADCAST_ROWS, per_distinct_text, small_lookup
 
 # Pretrained tone models read 512 tokens. The word list reads as many words, to stay comparable.
 TONE_WINDOW = 512
@@ -71,21 +71,14 @@ def _balances(
 
 
 def _balance_by_join(posts: DataFrame, lexicon: DataFrame, window: int | None) -> DataFrame:
-    keyed = posts.withColumn("_text_key", F.sha2("text", 256))
     read = words("text") if window is None else F.slice(words("text"), 1, window)
-    balance = "int(count_if(polarity = 'positive') - count_if(polarity = 'negative'))"
-    balances = (
-        keyed.dropDuplicates(["_text_key"])
-        .select("_text_key", F.explode(read).alias("word"))
-        .join(lexicon, "word")
-        .groupBy("_text_key")
-        .agg(F.expr(f"{balance} AS _balance"))
-    )
-    return (
-        keyed.join(balances, "_text_key", "left")
-        .withColumn("balance", F.expr("coalesce(_balance, 0)"))
-        .drop("_text_key", "_balance")
-    )
+    balance = "int(count_if(polarity = 'positive') - count_if(polarity = 'negative')) AS balance"
+
+    def balances(texts: DataFrame) -> DataFrame:
+        hits = texts.select("text_key", F.explode(read).alias("word")).join(lexicon, "word")
+        return hits.groupBy("text_key").agg(F.expr(balance))
+
+    return per_distinct_text(posts.drop("balance"), balances).fillna({"balance": 0})
 
 
 def _label_balance(posts: DataFrame) -> DataFrame:

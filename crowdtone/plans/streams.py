@@ -57,9 +57,12 @@ def partition_worker_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the aggregate log, and give the report as last written."""
-    source = Backfill.of_table(spark, data_dir, "aggregate_messages", "offset_no")
-    aggregates = FolderTopic(spark, source.inbox, AGGREGATE_TOPIC)
-    return sentiment.report_job(aggregates, work_folder(spark, "report")).backfill(source)
+    return _report(spark, data_dir, increments=False)
+
+
+def report_increments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the aggregate log adding every message, as suits workers that send increments."""
+    return _report(spark, data_dir, increments=True)
 
 
 def topic_to_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +157,13 @@ def _ingest(spark: SparkSession, data_dir: str, keyword: str | None) -> DataFram
     return inputs.published_posts(job.backfill(source))
 
 
+def _report(spark: SparkSession, data_dir: str, increments: bool) -> DataFrame:
+    source = Backfill.of_table(spark, data_dir, "aggregate_messages", "offset_no")
+    aggregates = FolderTopic(spark, source.inbox, AGGREGATE_TOPIC)
+    job = sentiment.report_job(aggregates, work_folder(spark, "report"), increments=increments)
+    return job.backfill(source)
+
+
 def _post_topic(
     spark: SparkSession, data_dir: str, order: str = _SENDING_ORDER
 ) -> tuple[Backfill, FolderTopic]:

@@ -58,19 +58,28 @@ class KeptTable:
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """List the parts that `rows` fall into."""
+        if self._part_by is None:
+            return [_WHOLE]
         return sorted(part for (part,) in rows.selectExpr(self._part_by).distinct().collect())
 
-    def replace(self, version: int, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
-        """Replace the parts that `rows` fall into, unless this version is already stored.
+    def replace(
+        self,
+        version: int,
+        rows: DataFrame,
+        parts: Iterable[int] = (),
+        notes: dict[str, Any] | None = None,
+    ) -> None:
+        """Replace `parts`, and any others that `rows` fall into, unless this version is stored.
 
         The rows are computed either way, because a stream saves its state only by running them.
         """
         if version <= self.version:
             rows.write.format("noop").mode("append").save()
             return
-        earlier = self._commit["parts"]
+        earlier, emptied = self._commit["parts"], set(map(str, parts))
+        kept = {part: name for part, name in earlier.items() if part not in emptied}
         written = self._write(rows, f"v{version}-{uuid.uuid4().hex}")
-        self._switch({"version": version, "parts": {**earlier, **written}, "notes": notes or {}})
+        self._switch({"version": version, "parts": kept | written, "notes": notes or {}})
         # Readers may still be on the version before. What this run wrote before that can go.
         for superseded in self._own_parts - set(earlier.values()):
             self._folder.discard(superseded)
@@ -87,8 +96,8 @@ class KeptTable:
 
         A table with parts reads `changes` twice, so they should be materialized.
         """
-        stored = self.read(self.parts_of(changes) if self._part_by else None)
-        self.replace(version, combine(stored.unionByName(changes)), notes)
+        parts = self.parts_of(changes)
+        self.replace(version, combine(self.read(parts).unionByName(changes)), parts, notes)
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         if self._part_by is None:

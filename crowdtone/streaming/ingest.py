@@ -7,7 +7,7 @@ from crowdtone.operators.messages import decode_posts, distinct_messages, encode
 from crowdtone.operators.posts import filter_community, filter_keyword, normalize_feed
 from crowdtone.schemas import POST_COLUMNS
 from crowdtone.settings import HOUR
-from crowdtone.sources.topics import Topic
+from crowdtone.sources.topics import Topic, producer_for
 from crowdtone.streaming.dedup import first_arrivals_job
 from crowdtone.streaming.job import StreamJob
 
@@ -25,7 +25,7 @@ def feed_ingest_job(
     With a `keyword`, a post is published from the first poll that holds it, which may be an edit.
     `producer_id` must be unique among the topic's producers.
     """
-    producer = producer_id or "-".join(filter(None, ["feed", community, keyword])).lower()
+    producer = producer_id or producer_for("feed", folder)
 
     def publish(posts: DataFrame, batch_id: int) -> None:
         topic.publish(encode_posts(posts), producer, batch_id)

@@ -1,5 +1,6 @@
 """Starting, draining and resuming a streaming job."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import zip_longest
@@ -13,6 +14,7 @@ from crowdtone.sources.backfill import Backfill
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_STARTING = threading.Lock()
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Remembered ids outgrow the heap on a cluster, so state lives in RocksDB there.
@@ -67,6 +69,7 @@ class StreamJob:
     def appending(cls, stream: DataFrame, folder: str, name: str) -> "StreamJob":
         """Make a job that appends every row exactly once to the Parquet table `name`."""
         spark, path = stream.sparkSession, f"{folder}/{name}"
+        Folder(spark, path).create()
         writer = stream.writeStream.format("parquet").option("path", path)
         return cls(spark, writer, folder, lambda: spark.read.schema(stream.schema).parquet(path))
 
@@ -75,7 +78,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query copies the session's settings as it starts.
-        with overridden(self.spark, self._missing_settings()):
+        with _STARTING, overridden(self.spark, self._missing_settings()):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:

@@ -37,6 +37,6 @@ def revised_totals_job(polls: DataFrame, folder: str, scorer: Scorer) -> StreamJ
         versions = contributions.read(cohorts).unionByName(changes)
         contributions.replace(batch_id, last_per_key(versions, "id", POLL_VERSION))
         mentions = org_mentions(contributions.read(cohorts))
-        totals.replace(batch_id, entity_sentiment(mentions, by=["cohort"]))
+        totals.replace(batch_id, entity_sentiment(mentions, by=["cohort"]), cohorts)
 
     return StreamJob.per_batch(polls, "append", revise, folder, lambda: add_totals(totals.read()))
