@@ -1,8 +1,11 @@
 """The JSON payloads of post messages and aggregate messages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crowdtone.schemas import POST
 from crowdtone.settings import TONES
 
 # The members of a post message, in the order in which they are written.
@@ -12,9 +15,14 @@ POST_MEMBERS = ("title", "score", "id", "url", "comms_num", "created_utc", "self
 MENTIONS_MEMBER = "Comment numbers"
 SUMS_MEMBER = "Sentiment counts"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_flawed",
+}
 _END_MARK = "end_of_payload_7f3a9c"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
 
 
 def post_payload() -> Column:
@@ -33,25 +41,59 @@ def aggregate_payload() -> Column:
     return F.expr(f"binary(to_json(map(entity, {entry})))")
 
 
-def parse_json(text: Column | str, schema: str) -> Column:
-    """Parse standard JSON. A mistyped member is null and leaves the others intact."""
-    return F.from_json(text, schema, _STRICT)
+def parse_post(payload: str = "payload") -> Column:
+    """Give the seven members of a post, or null unless the payload is one sound JSON object.
+
+    A mistyped member is null and leaves the others intact.
+    """
 
+    def checked(parsed: Column) -> Column:
+        # A flaw may be a mistyped member or broken syntax. Only then is a second look needed.
+        is_sound = F.when(F.isnull(parsed["_flawed"]), _ends_at_mark(parsed)).otherwise(
+            F.isnotnull(parse_members(payload))
+        )
+        return F.when(is_sound, F.get(parsed["items"], 0).dropFields(_END_MARK))
 
-def object_text(payload: str = "payload") -> Column:
-    """Give a payload as text if it is exactly one complete UTF-8 JSON object, otherwise null."""
-    # Spark stops reading after the first value and would overlook whatever follows it. Inside
-    # an array, the parser reaches a mark behind the payload only if all before it is sound.
-    marked = F.expr(f"""concat('[', try_validate_utf8({payload}), ',{{"{_END_MARK}":1}}]')""")
-    parsed = parse_json(marked, f"array<struct<{_END_MARK}:int>>")
-    sound = F.expr(f"array(struct(int(NULL) AS {_END_MARK}), struct(1 AS {_END_MARK}))")
-    return F.when(parsed == sound, F.expr(f"string({payload})"))
+    return _parse_marked(payload, f"struct<{POST}, {_END_MARK} string>", checked)
 
 
-def without_string_values(text: Column) -> Column:
-    """Empty every string value of sound JSON and keep the member names.
+def parse_members(payload: str = "payload") -> Column:
+    """Map member names to values as text; null unless the payload is one sound JSON object.
 
-    A value that is then read as text cannot pass for the number or object that it quotes.
+    Like the object, the map may hold a name twice.
     """
-    pattern = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
-    return F.regexp_replace(text, pattern, "$1$2$3")
+    return _parse_marked(
+        payload,
+        "map<string,string>",
+        lambda parsed: F.when(
+            F.isnull(parsed["_flawed"]) & _ends_at_mark(parsed), F.get(parsed["items"], 0)
+        ),
+    )
+
+
+def parse_entry(entry: str) -> Column:
+    """Read an entry of an aggregate message. `_flawed` is not null if a member is mistyped."""
+    sums = ", ".join(f"{tone} double" for tone in TONES)
+    schema = f"`{MENTIONS_MEMBER}` bigint, `{SUMS_MEMBER}` struct<{sums}>, _flawed string"
+    return F.from_json(entry, schema, _OPTIONS)
+
+
+def without_quoted_objects(payload: str = "payload") -> Column:
+    """Put a letter before every string value, so that none passes for an object when read as text.
+
+    Only a string with escapes can quote an object that has members.
+    """
+    marked = rf"regexp_replace(try_validate_utf8({payload}), r'{_UP_TO_STRING_VALUE}', '$1s$2')"
+    return F.expr(f"if(contains({payload}, binary(chr(92))), binary({marked}), {payload})")
+
+
+def _parse_marked(payload: str, item_type: str, read: Callable[[Column], Column]) -> Column:
+    # Spark stops after the first value and would overlook whatever follows it. Inside an array,
+    # the parser reaches a mark behind the payload only if all before it is sound.
+    items = f"""'{{"items":[' || try_validate_utf8({payload}) || ',{{"{_END_MARK}":1}}]}}'"""
+    parsed = F.from_json(F.expr(items), f"items array<{item_type}>, _flawed string", _OPTIONS)
+    return F.get(F.transform(F.array(parsed), read), 0)
+
+
+def _ends_at_mark(parsed: Column) -> Column:
+    return F.isnotnull(F.get(parsed["items"], 1)[_END_MARK])

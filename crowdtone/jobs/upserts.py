@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.times import day_of_timestamp, end_of_day
 from crowdtone.operators.history import aged
-from crowdtone.operators.ordering import last_per_key
 from crowdtone.operators.posts import POLL_VERSION, latest_polls, with_cohort
 from crowdtone.operators.scoring import tagged_mentions
 from crowdtone.operators.totals import entity_sentiment, total_sums
@@ -56,8 +55,11 @@ class CurrentPosts:
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
-        merged = last_per_key(rows, "id", POLL_VERSION, F.expr("sum(polls) AS all_polls"))
-        return merged.drop("polls").withColumnRenamed("all_polls", "polls")
+        merged = rows.groupBy("id").agg(
+            F.expr(f"max_by(struct(* EXCEPT (polls)), {POLL_VERSION}) AS post"),
+            F.expr("sum(polls) AS polls"),
+        )
+        return merged.select("post.*", "polls")
 
 
 class DecayedTotals:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from crowdtone.functions.times import has_real_time
 from crowdtone.functions.weights import comment_factor, engagement, score_factor
 from crowdtone.learning.evaluation import constant_model, is_before, report_metrics
-from crowdtone.operators.ordering import first_per_key
 from crowdtone.operators.posts import POLL_VERSION, normalize_feed
 from crowdtone.session import materialize
 from crowdtone.settings import HOUR, Weighting
@@ -27,14 +26,17 @@ def repolled_posts(polls: DataFrame, weighting: Weighting) -> DataFrame:
     counts = normalize_feed(polls).select(
         "id", "fetch_id", "fetched_at", "score", "comms_num", "created_utc"
     )
-    posts = first_per_key(
-        counts.withColumn("first_engagement", engagement(weighting)),
-        "id",
-        "fetch_id",
-        F.expr(f"max_by(first_engagement, {POLL_VERSION}) AS last_engagement"),
-        F.expr("max(fetched_at) AS last_fetched_at"),
+    return (
+        counts.withColumn("first_engagement", engagement(weighting))
+        .groupBy("id")
+        .agg(
+            F.expr("min_by(struct(*), fetch_id) AS poll"),
+            F.expr(f"max_by(first_engagement, {POLL_VERSION}) AS last_engagement"),
+            F.expr("max(fetched_at) AS last_fetched_at"),
+        )
+        .where("last_fetched_at > poll.fetched_at")
+        .select("poll.*", "last_engagement")
     )
-    return posts.where("last_fetched_at > fetched_at")
 
 
 def train_forecast(posts: DataFrame, weighting: Weighting) -> PipelineModel:

@@ -1,11 +1,9 @@
 """What an advice rests on, and how easily it would change."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.advice import ADVICES, advice, advice_under, comparable
@@ -13,19 +11,24 @@ from crowdtone.functions.weights import post_weight
 from crowdtone.operators.ordering import top_per_group
 from crowdtone.operators.posts import first_polls, latest_polls
 from crowdtone.operators.scoring import Scorer
-from crowdtone.operators.totals import entity_sentiment, post_contributions, weight_sums
+from crowdtone.operators.totals import (
+    entity_sentiment,
+    mention_counts,
+    post_contributions,
+    weight_sums,
+)
 from crowdtone.schemas import TOTAL_COLUMNS
-from crowdtone.session import shuffle_width
 from crowdtone.settings import DAY, TONES, AdviceRule, Weighting
 
 
 def top_posts(mentions: DataFrame, limit: int = 3, rule: AdviceRule = AdviceRule()) -> DataFrame:
     """List the posts that contribute most to each advised entity under each tone."""
     contributions = post_contributions(mentions, carry=["title"])
+    advised = mention_counts(mentions).where(f"mentions >= {rule.min_mentions}")
     order = [comparable("contribution").desc(), F.asc("post_no")]
     return (
         top_per_group(contributions, ["entity", "label"], order, limit)
-        .join(_advised_entities(mentions, rule), "entity", "left_semi")
+        .join(advised, "entity", "left_semi")
         .select("entity", "label", "position", "post_no", "title", "mentions", "contribution")
     )
 
@@ -155,54 +158,3 @@ def parameter_sweep(
             F.expr("count_if(advice <> usual) AS changed"),
         )
     )
-
-
-def bootstrap_confidence(
-    mentions: DataFrame, rule: AdviceRule = AdviceRule(), resamples: int = 256, seed: int = 0
-) -> DataFrame:
-    """Estimate the probability of each advice by a Poisson bootstrap over posts.
-
-    How often a post counts in a resample comes from a hash, so retried tasks and reruns agree. The
-    standard error of a probability is at most 0.5 / sqrt(`resamples`).
-    """
-    advised = _advised_entities(mentions, rule).select(
-        "entity", advice(rule).alias("advice"), F.expr("mentions div 2000 + 1 AS shares")
-    )
-    # An entity's posts are brought together in shares of about 2,000, so that a task adds into
-    # few groups and a hot entity is still spread. The work per row forbids coalescing by size.
-    shares = (
-        post_contributions(mentions)
-        .join(advised, "entity")
-        .repartition(
-            shuffle_width(mentions.sparkSession), "entity", F.pmod(F.xxhash64("post_no"), "shares")
-        )
-    )
-    resampled = (
-        shares.withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
-        .withColumn("draw", F.expr(f"xxhash64(post_no, resample, {seed})"))
-        .withColumn("times", _poisson("draw"))
-        .groupBy("entity", "advice", "resample")
-        .agg(
-            F.expr("sum(times * mentions) AS mentions"),
-            *weight_sums(weight="times * contribution"),
-        )
-    )
-    return (
-        resampled.withColumn("outcome", advice(rule))
-        .groupBy("entity", "advice")
-        .agg(*(F.expr(f"avg(int(outcome = '{name}')) AS p_{name.lower()}") for name in ADVICES))
-    )
-
-
-def _advised_entities(mentions: DataFrame, rule: AdviceRule) -> DataFrame:
-    return entity_sentiment(mentions).where(f"mentions >= {rule.min_mentions}")
-
-
-def _poisson(draw: str) -> Column:
-    """Turn a uniform 64-bit integer into a Poisson count of mean 1."""
-    cumulative = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(15)))
-    cases = " ".join(
-        f"WHEN {draw} < {int(share * 2**64) - 2**63}L THEN {count}"
-        for count, share in enumerate(cumulative)
-    )
-    return F.expr(f"CASE {cases} ELSE {len(cumulative)} END")

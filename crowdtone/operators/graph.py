@@ -1,5 +1,6 @@
 """Connected components and PageRank on DataFrames of undirected edges."""
 
+import math
 from collections.abc import Iterator
 from itertools import count, islice
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.session import materialize, materialize_as_table
+from crowdtone.session import materialize, materialize_as_table, overridden, shuffle_width
 
 # The most nodes that one task contracts at a time, and the most edges of one node in one task.
 _CONTRACTION_NODES = 500_000
@@ -49,31 +50,40 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    arcs = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
+    arcs = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (name, other)", "weight")
     nodes = materialize(
-        arcs.groupBy("node").agg(
+        arcs.groupBy("name")
+        .agg(
             F.expr("count(*) AS neighbours"),
             F.expr("sum(weight) AS strength"),
             F.expr(f"int(ceil(count(*) / {edges_per_shard})) AS shards"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    size, most_shards = nodes.selectExpr("count(*)", "max(shards)").first()
+    size, arc_count, most_shards = nodes.selectExpr(
+        "count(*)", "coalesce(sum(neighbours), 0)", "max(shards)"
+    ).first()
     routes = materialize(_routes(arcs, nodes))
     state = nodes.selectExpr("node", "shards", f"try_divide(1D, {size}) AS rank", "0D AS previous")
     factors = _chebyshev_factors(damping)
+    # Sizes are known and hubs are split, so planning anew after every shuffle would only cost time.
+    width = min(shuffle_width(edges.sparkSession), arc_count // edges_per_shard + 2)
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(width)}
     while size:
         for factor in islice(factors, _STEPS_PER_CHECKPOINT):
             state = _walk(state, routes, damping, size, factor, sharded=most_shards > 1)
-        state = materialize(state)
+        with overridden(edges.sparkSession, fixed_plan):
+            state = materialize(state)
         if state.where(f"abs(rank - previous) > {tolerance}D * rank").isEmpty():
             break
-    return nodes.join(state, "node").select("node", "neighbours", "strength", "rank")
+    return nodes.join(state, "node").selectExpr("name AS node", "neighbours", "strength", "rank")
 
 
 def _chebyshev_factors(damping: float) -> Iterator[float]:
     factor = 1.0
     for step in count(1):
-        yield factor
+        # Rounded factors soon repeat, and Spark can then reuse its compiled code.
+        yield math.ceil(factor * 1000) / 1000
         factor = 1 / (1 - damping**2 * (0.5 if step == 1 else factor / 4))
 
 
@@ -83,7 +93,8 @@ def _routes(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     Every node also has an empty route to itself, on which its state reaches the next step. A step
     so reads the state once, and several steps can be chained without doubling the plan each time.
     """
-    outward = arcs.join(nodes, "node").selectExpr(
+    targets = nodes.selectExpr("name AS other", "node AS target")
+    outward = arcs.join(nodes, "name").join(targets, "other").selectExpr(
         "node", "pmod(hash(target), shards) AS shard", "target", "weight / strength AS share"
     )
     return outward.union(nodes.selectExpr("node", "0", "node", "0D"))

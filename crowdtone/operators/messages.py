@@ -9,19 +9,15 @@ from crowdtone.functions.payloads import (
     MENTIONS_MEMBER,
     SUMS_MEMBER,
     aggregate_payload,
-    object_text,
-    parse_json,
+    parse_entry,
+    parse_members,
+    parse_post,
     post_payload,
-    without_string_values,
+    without_quoted_objects,
 )
-from crowdtone.schemas import MESSAGE_KEY, POST
+from crowdtone.schemas import MESSAGE_KEY
 from crowdtone.settings import TONES
 
-_ENTRY_AS_TEXT = (
-    f"`{MENTIONS_MEMBER}` string, "
-    f"`{SUMS_MEMBER}` struct<{', '.join(f'{tone}:string' for tone in TONES)}>"
-)
-
 
 def message_key(messages: DataFrame) -> Sequence[str]:
     """Name the columns that identify a message; not every log records all of them."""
@@ -45,30 +41,21 @@ def encode_aggregates(totals: DataFrame) -> DataFrame:
 
 def decode_posts(messages: DataFrame) -> DataFrame:
     """Add the seven post columns: all null for an unsound payload, one for a mistyped member."""
-    return messages.select("*", _parsed_once(object_text(), POST))
+    return messages.select("*", _members_of(parse_post()))
 
 
 def validate_posts(messages: DataFrame) -> DataFrame:
     """Add the post columns and the `reason` why decoding loses data, null if it loses none."""
-    numbers_as_text = "score string, comms_num string, created_utc string"
-    return (
-        messages.withColumn("_object", object_text())
-        .select("*", _parsed_once(F.col("_object"), POST))
-        .withColumn("_sent", parse_json("_object", numbers_as_text))
-        .withColumn(
-            "reason",
-            F.expr("""
-                CASE WHEN coalesce(length(payload), 0) = 0 THEN 'empty'
-                     WHEN _object IS NULL THEN 'not_an_object'
-                     WHEN coalesce(id, '') = '' THEN 'no_id'
-                     WHEN score IS NULL AND _sent.score IS NOT NULL THEN 'bad_score'
-                     WHEN comms_num IS NULL AND _sent.comms_num IS NOT NULL THEN 'bad_comms_num'
-                     WHEN created_utc IS NULL AND _sent.created_utc IS NOT NULL THEN 'bad_time'
-                END
-            """),
-        )
-        .drop("_object", "_sent")
+    sent = parse_members()
+    reason = (
+        F.when(F.expr("coalesce(length(payload), 0) = 0"), "empty")
+        .when(F.isnull("id") & F.isnull(sent), "not_an_object")
+        .when(F.expr("coalesce(id, '') = ''"), "no_id")
     )
+    faults = {"score": "bad_score", "comms_num": "bad_comms_num", "created_utc": "bad_time"}
+    for member, fault in faults.items():
+        reason = reason.when(F.isnull(member) & F.isnotnull(sent[member]), fault)
+    return decode_posts(messages).withColumn("reason", reason)
 
 
 def decode_aggregates(messages: DataFrame) -> DataFrame:
@@ -78,27 +65,26 @@ def decode_aggregates(messages: DataFrame) -> DataFrame:
     entry does not affect its neighbours. Of two entries with one name the last counts.
     """
     carried = [column for column in messages.columns if column != "payload"]
-    entries = parse_json(without_string_values(object_text()), "map<string,string>")
-    sums = {tone: f"`{SUMS_MEMBER}`.{tone}" for tone in TONES}
+    count, sums = f"`{MENTIONS_MEMBER}`", f"`{SUMS_MEMBER}`"
     return (
-        messages.select(*carried, entries.alias("_entries"))
+        messages.withColumn("payload", without_quoted_objects())
+        .select(*carried, parse_members().alias("_entries"))
         .select(*carried, _last_entry_per_name("_entries").alias("entity", "_entry"))
-        .select(*carried, "entity", _parsed_once(F.col("_entry"), _ENTRY_AS_TEXT))
-        .where(f"`{SUMS_MEMBER}` IS NOT NULL")
+        .select(*carried, "entity", _members_of(parse_entry("_entry")))
+        .where(f"_flawed IS NULL AND {count} IS NOT NULL AND {sums} IS NOT NULL")
         .selectExpr(
             *carried,
             "entity",
-            f"try_cast(`{MENTIONS_MEMBER}` AS bigint) AS mentions",
-            *(f"try_cast(coalesce({sums[tone]}, '0') AS double) AS {tone}" for tone in TONES),
+            f"{count} AS mentions",
+            *(f"coalesce({sums}.{tone}, 0) AS {tone}" for tone in TONES),
         )
-        .dropna(subset=["mentions", *TONES])
     )
 
 
-def _parsed_once(text: Column, schema: str) -> Column:
+def _members_of(parsed: Column) -> Column:
     # Members come out of a generator, because Spark would copy a plain projection, and so the
     # parsing, into every filter on them.
-    return F.inline(F.array(parse_json(text, schema)))
+    return F.inline(F.array(parsed))
 
 
 def _last_entry_per_name(entries: str) -> Column:

@@ -43,8 +43,9 @@ def name_matcher(
 
     @F.arrow_udf(SPANS)
     def find_names(texts: pa.Array) -> pa.Array:
-        search = shared.value
-        return pa.array([_matches(search, text or "") for text in texts.to_pylist()], ARROW_SPANS)
+        search, distinct = shared.value, texts.fill_null("").dictionary_encode()
+        spans = [_matches(search, text) for text in distinct.dictionary.to_pylist()]
+        return pa.array(spans, ARROW_SPANS).take(distinct.indices)
 
     return lambda posts: posts.withColumn("entities", find_names("text"))
 

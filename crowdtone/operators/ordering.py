@@ -15,18 +15,14 @@ from crowdtone.session import materialize
 _ROW_IN_RANGE = f"monotonically_increasing_id() % {2**33}"
 
 
-def first_per_key(rows: DataFrame, key: str, order: str, *extra: Column) -> DataFrame:
-    """Keep each key's row with the least `order`, a SQL expression, beside any `extra` aggregates.
+def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Keep each key's first row by `order`, an ORDER BY list. Rows that tie must be copies.
 
-    Rows that tie must be copies. Every task reduces its own rows before the shuffle, and columns
-    are picked one by one so that unused ones are never read.
+    Spark plans this as a group limit: every task keeps one row per key before the shuffle, so a
+    hot key costs one row per task. Unlike an aggregate of whole rows, it reads no unused column.
     """
-    return _pick(rows, "min_by", key, order, extra)
-
-
-def last_per_key(rows: DataFrame, key: str, order: str, *extra: Column) -> DataFrame:
-    """Keep each key's row with the greatest `order`; otherwise like `first_per_key`."""
-    return _pick(rows, "max_by", key, order, extra)
+    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _n")
+    return numbered.where("_n = 1").drop("_n")
 
 
 def top_per_group(
@@ -106,11 +102,6 @@ def with_running_sums(rows: DataFrame, key: str, order: str, columns: Sequence[s
     )
 
 
-def _pick(rows: DataFrame, picker: str, key: str, order: str, extra: Sequence[Column]) -> DataFrame:
-    picks = [F.expr(f"{picker}(`{c}`, {order}) AS `{c}`") for c in rows.columns if c != key]
-    return rows.groupBy(key).agg(*picks, *extra)
-
-
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Range boundaries come from a sample. Storing the sorted rows fixes them, so that counting
     # and numbering see the same ranges even if an executor is lost in between.

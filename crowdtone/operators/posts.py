@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.archive_values import parse_count, parse_time
 from crowdtone.functions.text import combined_text, joined_text
-from crowdtone.operators.ordering import first_per_key, last_per_key, top_per_group
+from crowdtone.operators.ordering import first_per_key, top_per_group
 from crowdtone.schemas import POST_COLUMNS
 from crowdtone.settings import WEEK
 
@@ -31,7 +31,12 @@ def first_polls(polls: DataFrame) -> DataFrame:
 
 def latest_polls(polls: DataFrame) -> DataFrame:
     """Give each polled post in its newest version, whenever that landed."""
-    return last_per_key(normalize_feed(polls), "id", POLL_VERSION)
+    return newest_versions(normalize_feed(polls))
+
+
+def newest_versions(posts: DataFrame) -> DataFrame:
+    """Keep the row of each id that was fetched last."""
+    return first_per_key(posts, "id", "fetched_at DESC, fetch_id DESC")
 
 
 def with_cohort(posts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -88,23 +93,30 @@ def parse_archive(records: DataFrame) -> DataFrame:
 
 def normalize_archive(records: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Give the first record with a body of each id, by the columns `order`, as a typed post."""
-    place = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    firsts = first_per_key(drop_bodyless(records), "id", place)
+    firsts = first_per_key(drop_bodyless(records), "id", ", ".join(order))
     return parse_archive(firsts).select(*POST_COLUMNS, *order)
 
 
 def combine_sources(polls: DataFrame, records: DataFrame) -> DataFrame:
-    """Give one post per id from feed and archive, with its `source` and `in_both`.
+    """Give one post per id from feed and archive, with its `source`.
 
     The feed wins over the archive. One shuffle settles that and the repeats inside each source.
     """
-    feed = normalize_feed(polls).selectExpr(*POST_COLUMNS, "false AS archived", "fetch_id AS place")
-    archive = parse_archive(drop_bodyless(records)).selectExpr(
-        *POST_COLUMNS, "true AS archived", "seq AS place"
+    return first_per_key(_both_sources(polls, records), "id", "source DESC, place").drop("place")
+
+
+def combine_with_overlap(polls: DataFrame, records: DataFrame) -> DataFrame:
+    """Give the posts of `combine_sources`, and whether each is `in_both` sources."""
+    return (
+        _both_sources(polls, records)
+        .groupBy("id")
+        .agg(
+            F.expr("min_by(struct(*), struct(source <> 'feed', place)) AS post"),
+            F.expr("min(source) <> max(source) AS in_both"),
+        )
+        .select("post.*", "in_both")
+        .drop("place")
     )
-    in_both = F.expr("min(archived) <> max(archived) AS in_both")
-    posts = first_per_key(feed.unionByName(archive), "id", "struct(archived, place)", in_both)
-    return posts.selectExpr(*POST_COLUMNS, "if(archived, 'archive', 'feed') AS source", "in_both")
 
 
 def unseen_posts(posts: DataFrame, seen: DataFrame) -> DataFrame:
@@ -129,6 +141,12 @@ def search_posts(posts: DataFrame, keyword: str | None, limit: int = 100) -> Dat
     return newest_posts(filter_keyword(posts, keyword), limit)
 
 
+def _both_sources(polls: DataFrame, records: DataFrame) -> DataFrame:
+    feed = normalize_feed(polls).selectExpr(*POST_COLUMNS, "'feed' AS source", "fetch_id AS place")
+    archive = parse_archive(drop_bodyless(records))
+    return feed.union(archive.selectExpr(*POST_COLUMNS, "'archive'", "seq"))
+
+
 def _newest_first() -> list[Column]:
     # Spark sorts NaN above every number, but it is no more a time than null is.
     return [F.expr("nanvl(created_utc, NULL)").desc_nulls_last(), F.asc("id")]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtone.jobs.datasets import store_reach
-from crowdtone.operators.evidence import bootstrap_confidence
+from crowdtone.operators.bootstrap import bootstrap_confidence
 from crowdtone.operators.sketches import engagement_quantiles, frequent_entities
 from crowdtone.plans import inputs
 from crowdtone.session import work_folder

@@ -11,7 +11,7 @@ from crowdtone.operators.scoring import Annotator, Scorer, tagged_mentions
 from crowdtone.operators.tone import lexicon_classifier
 from crowdtone.operators.totals import entity_sentiment
 from crowdtone.schemas import POST_COLUMNS
-from crowdtone.session import work_folder
+from crowdtone.session import spread, work_folder
 from crowdtone.settings import POST_TOPIC, Weighting
 from crowdtone.sources.tables import read_table
 from crowdtone.sources.topics import FolderTopic, on_topic
@@ -49,7 +49,7 @@ def post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_entries(spark: SparkSession, data_dir: str, once: bool = False) -> DataFrame:
     """Give the entries of the aggregate log; with `once`, of one delivery per message."""
     messages = read_table(spark, data_dir, "aggregate_messages").drop("sent_at")
-    return decode_aggregates(distinct_messages(messages) if once else messages)
+    return decode_aggregates(distinct_messages(messages) if once else spread(messages))
 
 
 def model_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,10 @@ def dedup_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_post_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store live and archived posts as one table in which each id occurs once."""
-    return save_table(inputs.all_posts(spark, data_dir), work_folder(spark, "combined"), "posts")
+    combined = posts.combine_with_overlap(
+        read_table(spark, data_dir, "feed_polls"), read_table(spark, data_dir, "archive_posts")
+    )
+    return save_table(combined, work_folder(spark, "combined"), "posts")
 
 
 def newest_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.operators.messages import decode_posts
-from crowdtone.operators.ordering import first_per_key
 from crowdtone.schemas import MESSAGE_KEY, MESSAGE_ORDER, POST, POST_COLUMNS
 from crowdtone.settings import HOUR
 from crowdtone.sinks.batch_log import BatchLog
@@ -33,12 +32,14 @@ def first_arrivals_job(
     and send all rows of a key to one task. Here the state store only counts rows per key, after a
     partial count in each task. A key is new if that count equals its rows in the batch.
     """
-    rows = stream.selectExpr("*", f"{key} AS _key", f"{order} AS _order", "-1L AS _seen")
-    counts = rows.groupBy("_key").agg(F.expr("count(*) AS _seen"))
+    rows = stream.selectExpr(f"{key} AS key", "struct(*) AS row", f"{order} AS place", "-1L AS seen")
+    counts = rows.groupBy("key").agg(F.expr("count(*) AS seen"))
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_per_key(batch, "_key", "_order", F.expr("sum(_seen) AS _seen_before"))
-        handle(firsts.where("_seen_before = 0").selectExpr(*stream.columns), batch_id)
+        firsts = batch.groupBy("key").agg(
+            F.expr("min_by(row, place) AS row"), F.expr("sum(seen) AS seen_before")
+        )
+        handle(firsts.where("seen_before = 0").select("row.*"), batch_id)
 
     both = rows.unionByName(counts, allowMissingColumns=True)
     return StreamJob.per_batch(both, "update", handle_new, folder, result)

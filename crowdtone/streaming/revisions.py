@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from crowdtone.functions.text import plain_spans
-from crowdtone.operators.ordering import last_per_key
-from crowdtone.operators.posts import POLL_VERSION, latest_polls, with_cohort
+from crowdtone.operators.posts import latest_polls, newest_versions, with_cohort
 from crowdtone.operators.scoring import Scorer, org_mentions
 from crowdtone.operators.totals import add_totals, entity_sentiment
 from crowdtone.schemas import TOTALS
@@ -35,7 +34,7 @@ def revised_totals_job(polls: DataFrame, folder: str, scorer: Scorer) -> StreamJ
         changes = materialize(with_cohort(scored, contributions.read()))
         cohorts = contributions.parts_of(changes)
         versions = contributions.read(cohorts).unionByName(changes)
-        contributions.replace(batch_id, last_per_key(versions, "id", POLL_VERSION))
+        contributions.replace(batch_id, newest_versions(versions))
         mentions = org_mentions(contributions.read(cohorts))
         totals.replace(batch_id, entity_sentiment(mentions, by=["cohort"]), cohorts)
 

@@ -48,7 +48,7 @@ def test_bodies_are_not_read_where_they_are_not_needed(plan_of, query):
 @pytest.mark.parametrize("query", ["dedup_feed_posts", "normalize_archive", "entity_advice"])
 def test_rows_are_reduced_before_their_only_shuffle(plan_of, query):
     plan = plan_of(query)
-    assert nodes(plan, "Exchange") == 1 and "partial_" in plan and "Python" not in plan
+    assert nodes(plan, "Exchange") == 1 and "partial" in plan.lower() and "Python" not in plan
 
 
 @pytest.mark.parametrize("query", ["newest_posts", "top_posts_per_entity"])
@@ -58,7 +58,7 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, query):
 
 def test_filters_do_not_repeat_the_parsing(plan_of):
     assert plan_of("source_reconciliation").count("from_json(") == 2
-    assert plan_of("merge_aggregates_latest").count("from_json(") == 3
+    assert plan_of("merge_aggregates_latest").count("from_json(") == 2
 
 
 def test_the_topic_filter_reaches_the_scan(plan_of):
