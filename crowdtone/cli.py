@@ -166,7 +166,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep the report up to date straight from the post topic."""
-    posts, aliases = _topic(spark, args, args.topic), read_as(spark, args.aliases, "company_aliases")
+    posts = _topic(spark, args, args.topic)
+    aliases = read_as(spark, args.aliases, "company_aliases")
     _run(topic_to_advice_job(posts, args.out, _scorer(spark, args), aliases, _rule(args)), args)
 
 

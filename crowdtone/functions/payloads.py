@@ -37,7 +37,8 @@ def post_payload() -> Column:
 
 def aggregate_payload() -> Column:
     """Write a row of totals as a UTF-8 JSON object whose only member is the entity."""
-    entry = f"struct(mentions AS `{MENTIONS_MEMBER}`, struct({', '.join(TONES)}) AS `{SUMS_MEMBER}`)"
+    sums = f"struct({', '.join(TONES)})"
+    entry = f"struct(mentions AS `{MENTIONS_MEMBER}`, {sums} AS `{SUMS_MEMBER}`)"
     return F.expr(f"binary(to_json(map(entity, {entry})))")
 
 

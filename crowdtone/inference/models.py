@@ -38,7 +38,9 @@ def transformers_tone(name: str, device: str = "cpu", window: int = TONE_WINDOW)
     network = transformers.AutoModelForSequenceClassification.from_pretrained(name).to(device)
 
     def logits(texts: list[str]) -> list[list[float]]:
-        inputs = tokenizer(texts, padding=True, truncation=True, max_length=window, return_tensors="pt")
+        inputs = tokenizer(
+            texts, padding=True, truncation=True, max_length=window, return_tensors="pt"
+        )
         with torch.inference_mode():
             return network(**inputs.to(device)).logits.tolist()
 
@@ -74,7 +76,9 @@ class _OnnxEncoder:
 class OnnxToneModel(_OnnxEncoder):
     """A sequence classifier that reads the first `window` tokens of each text."""
 
-    def __init__(self, graph: str | bytes, tokenizer: str | bytes, window: int = TONE_WINDOW) -> None:
+    def __init__(
+        self, graph: str | bytes, tokenizer: str | bytes, window: int = TONE_WINDOW
+    ) -> None:
         super().__init__(graph, tokenizer)
         self._tokenizer.enable_truncation(window)
 

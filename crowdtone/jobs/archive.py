@@ -21,7 +21,7 @@ def publish_archive(
     round_size: int = 100,
     producer_id: str | None = None,
 ) -> DataFrame:
-    """Publish the archive's posts that the ledger lacks, and give them with `sent_no` and `round_no`.
+    """Publish the posts that the ledger lacks, and give them with `sent_no` and `round_no`.
 
     The posts of a load are fixed in an outbox before any is sent, and entered in the ledger after
     all are. A run that finds an outbox without its ledger entry completes that load first.
@@ -42,22 +42,21 @@ def publish_archive(
     outbox = BatchLog(records.sparkSession, f"{folder}/outbox", numbered)
     ledger = BatchLog(records.sparkSession, f"{folder}/ledger", "id string, ingested_at timestamp")
 
-    def send(load: int) -> None:
-        waiting = outbox.read(load)
-        topic.publish(encode_posts(waiting.orderBy("sent_no")), producer, load)
-        ids = waiting.select("id")
+    def send(load: int, in_order: DataFrame) -> None:
+        topic.publish(encode_posts(in_order), producer, load)
+        ids = outbox.read(load).select("id")
         if published is not None:
             ids = ids.union(unseen_posts(published.select("id").distinct(), ledger.read()))
         ledger.append(load, ids.withColumn("ingested_at", F.current_timestamp()))
 
     load = len(outbox.batches())
     if len(ledger.batches()) < load:
-        send(load - 1)
+        send(load - 1, outbox.read(load - 1).orderBy("sent_no"))
 
     seen = ledger.read().select("id")
     if published is not None:
         seen = seen.union(published.select("id"))
     new = with_position(unseen_posts(posts, seen), [F.asc(c) for c in order], "sent_no")
     outbox.append(load, new.withColumn("round_no", F.expr(f"(sent_no - 1) div {round_size} + 1")))
-    send(load)
+    send(load, new)
     return outbox.read(load)

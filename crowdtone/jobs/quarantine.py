@@ -31,4 +31,5 @@ def audit_archive(records: DataFrame, folder: str) -> DataFrame:
 def validate_model_output(tagged: DataFrame, folder: str, strict: bool = False) -> DataFrame:
     """Store posts with faulty labels in the `quarantine`, and give one row per post and `fault`."""
     faulty = with_model_faults(tagged, strict).where("size(faults) > 0")
-    return save_table(faulty, folder, "quarantine").selectExpr("post_no", "explode(faults) AS fault")
+    stored = save_table(faulty, folder, "quarantine")
+    return stored.selectExpr("post_no", "explode(faults) AS fault")

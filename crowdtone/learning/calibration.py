@@ -1,4 +1,4 @@
-"""Temperature scaling of a tone model (Guo et al., On Calibration of Modern Neural Networks, 2017)."""
+"""Temperature scaling (Guo et al., On Calibration of Modern Neural Networks, 2017)."""
 
 from collections.abc import Sequence
 

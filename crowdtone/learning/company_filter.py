@@ -78,5 +78,6 @@ def learn_company_filter(mentions: DataFrame, aliases: DataFrame, folder: str) -
     save_table(suggestions.drop("listed"), folder, "suggestions")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     area = evaluator.evaluate(scored.selectExpr("probability", "double(listed) AS label"))
-    report_metrics(scored.agg(F.count("*").alias("entities"), F.lit(area).alias("roc_area")), folder)
+    metrics = scored.agg(F.count("*").alias("entities"), F.lit(area).alias("roc_area"))
+    report_metrics(metrics, folder)
     return scored

@@ -61,7 +61,7 @@ def predict_engagement(posts: DataFrame, model: PipelineModel, weighting: Weight
 def forecast_engagement(
     polls: DataFrame, folder: str, split_day: date, weighting: Weighting = Weighting()
 ) -> DataFrame:
-    """Train on posts first polled before `split_day`; store the `model`, and later `predictions`."""
+    """Train on posts first polled before `split_day`; store the `model` and later `predictions`."""
     posts = materialize(repolled_posts(polls, weighting))
     older = is_before("fetched_at", split_day)
     model = train_forecast(posts.where(older), weighting)

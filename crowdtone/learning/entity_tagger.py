@@ -13,73 +13,76 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.functions.text import WORD_CHARACTERS, joined_text
+from crowdtone.functions.text import WORD_CHARACTERS, joined_text, strip
 from crowdtone.learning.evaluation import constant_model, is_before, report_metrics
 from crowdtone.operators.scoring import with_orgs
-from crowdtone.session import cached, spread
+from crowdtone.session import cached, materialize, spread
 from crowdtone.sinks.outputs import save_table
 
-_HASHED_FEATURES = 2**17
+_HASHED_FEATURES = 2**16
 _MAX_NAME_TOKENS = 8
 
-# A token is a word or one other character, together with the white space before it.
-_TOKEN = rf"(?U)[\s\x1c-\x1f]*+([{WORD_CHARACTERS}]+|\S)"
+# A token is a word or one other character. It is cut out together with the white space before it.
+_SPACED_TOKEN = rf"(?sU)[\s\x1c-\x1f]*+(?:[{WORD_CHARACTERS}]+|.)"
 
-# One letter per token: All capitals, Capitalised, number, short word, word, or punctuation.
-_SHAPE = """
-    CASE WHEN token RLIKE r'^\\p{Ll}' THEN if(length(token) <= 3, 's', 'w')
-         WHEN token RLIKE r'^\\p{Lu}{2}' THEN 'A'
-         WHEN token RLIKE r'^\\p{L}' THEN 'C'
-         WHEN token RLIKE r'^\\p{N}' THEN 'n'
+# One letter per token: short word, word, All capitals, Capitalised, number, or punctuation.
+_SHAPE = r"""
+    CASE WHEN token RLIKE r'^\p{Ll}' THEN if(length(token) <= 3, 's', 'w')
+         WHEN token RLIKE r'^\p{Lu}{2}' THEN 'A'
+         WHEN token RLIKE r'^\p{L}' THEN 'C'
+         WHEN token RLIKE r'^\p{N}' THEN 'n'
          ELSE 'p' END
 """
 # Capitalised tokens with single connectors between, as in "the Bank of X & Y, Ltd."
-_NAME_SHAPE = "^s?[AC]([sp]?[AC])*p?$"
-
-
-def name_candidates(posts: DataFrame) -> DataFrame:
-    """Repeat each post once per candidate in its text, adding `entity` and its `clues`."""
-    padded = F.concat(F.lit("^ ^ "), joined_text(), F.lit(" $ $"))
-    tokenised = posts.select(
-        "*",
-        F.regexp_extract_all(padded, F.lit(_TOKEN), 0).alias("spaced"),
-        F.regexp_extract_all(padded, F.lit(_TOKEN), 1).alias("tokens"),
-    ).withColumn("shapes", F.expr(f"transform(tokens, token -> {_SHAPE})"))
-    runs = (
-        tokenised.selectExpr("*", "posexplode_outer(shapes) AS (start, opening)")
-        .where("opening IN ('A', 'C') OR opening = 's' AND get(shapes, start + 1) IN ('A', 'C')")
-        .selectExpr("*", f"explode(sequence(1, {_MAX_NAME_TOKENS})) AS width")
-        .selectExpr(
-            "*", "start + width AS stop", "array_join(slice(shapes, start + 1, width), '') AS shape"
-        )
-        .where(f"stop + 1 < size(tokens) AND shape RLIKE '{_NAME_SHAPE}'")
-        .selectExpr(
-            "*", "tokens[start] || array_join(slice(spaced, start + 2, width - 1), '') AS entity"
-        )
+_NAME_SHAPE = "^s?[AC](?:[sp]?[AC])*p?"
+
+# What the model sees of a candidate that is `width` tokens long and starts at `tokens[2]`.
+_CLUES = {
+    "name": "entity",
+    "first": "tokens[2], string(width > 1)",
+    "last": "tokens[width + 1], string(width > 1)",
+    "connector": "substr(shape, 3, width), if(substr(shape, 4, 1) IN ('s', 'p'), tokens[3], '')",
+    "shape": "substr(shape, 2, width + 2)",
+    "left": "tokens[1]",
+    "right": "tokens[width + 2]",
+    "two left": "tokens[0], tokens[1]",
+    "two right": "tokens[width + 2], tokens[width + 3]",
+}
+
+
+def name_candidates(posts: DataFrame, carry: str) -> DataFrame:
+    """Give the `entity` and the `clues` of each candidate, beside its post's column `carry`."""
+    # Two made-up words at either end give every candidate its neighbours.
+    padded = F.concat(F.lit("begin begin "), joined_text(), F.lit(" finish finish"))
+    tokenised = (
+        posts.select(carry, F.regexp_extract_all(padded, F.lit(_SPACED_TOKEN), 0).alias("spaced"))
+        .withColumn("tokens", F.transform("spaced", lambda token: strip(token)))
+        .withColumn("shapes", F.expr(f"transform(tokens, token -> {_SHAPE})"))
     )
-    clues = {
-        "name": ["entity"],
-        "first": ["tokens[start]", "width > 1"],
-        "last": ["tokens[stop - 1]", "width > 1"],
-        "second": ["shape", "if(shapes[start + 1] IN ('s', 'p'), tokens[start + 1], '')"],
-        "shapes": ["shapes[start - 1]", "shape", "shapes[stop]"],
-        "left": ["tokens[start - 1]"],
-        "right": ["tokens[stop]"],
-        "two left": ["tokens[start - 2]", "tokens[start - 1]"],
-        "two right": ["tokens[stop]", "tokens[stop + 1]"],
-    }
-    texts = (
-        f"concat_ws(' ', '{kind}', {', '.join(f'string({part})' for part in parts)})"
-        for kind, parts in clues.items()
+    reach = _MAX_NAME_TOKENS + 4
+    surroundings = f"""
+        transform(
+            filter(sequence(2, size(shapes) - 2),
+                   start -> shapes[start + int(shapes[start] = 's')] IN ('A', 'C')),
+            start -> struct(slice(spaced, start - 1, {reach}) AS spaced,
+                            slice(tokens, start - 1, {reach}) AS tokens,
+                            array_join(slice(shapes, start - 1, {reach}), '') AS shape))
+    """
+    longest = f"length(regexp_extract(substr(shape, 3, {_MAX_NAME_TOKENS}), '{_NAME_SHAPE}', 0))"
+    clues = ", ".join(f"concat_ws(' ', '{kind}', {parts})" for kind, parts in _CLUES.items())
+    return (
+        tokenised.selectExpr(carry, f"inline({surroundings})")
+        .withColumn("width", F.expr(f"explode(sequence(1, {longest}))"))
+        .where("substr(shape, width + 2, 1) <> 's'")
+        .withColumn("entity", F.expr("tokens[2] || array_join(slice(spaced, 4, width - 1), '')"))
+        .selectExpr(carry, "entity", f"array({clues}) AS clues")
     )
-    return runs.selectExpr(*posts.columns, "entity", f"array({', '.join(texts)}) AS clues")
 
 
 def train_entity_tagger(posts: DataFrame) -> PipelineModel:
     """Fit the tagger on posts whose true names are in `orgs`. Without examples it finds nothing."""
-    examples = name_candidates(spread(posts.select("title", "selftext", "orgs"))).selectExpr(
-        "clues", "double(array_contains(orgs, entity)) AS label"
-    )
+    candidates = name_candidates(spread(posts.select("title", "selftext", "orgs")), "orgs")
+    examples = candidates.selectExpr("clues", "double(array_contains(orgs, entity)) AS label")
     stages = [
         HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES),
         LogisticRegression(maxIter=20, regParam=1e-3, threshold=0.4),
@@ -92,7 +95,8 @@ def train_entity_tagger(posts: DataFrame) -> PipelineModel:
 
 def tag_organisations(posts: DataFrame, tagger: PipelineModel) -> DataFrame:
     """Give each `post_no` with every distinct `entity` that the tagger finds in its text."""
-    judged = tagger.transform(name_candidates(spread(posts.select("post_no", "title", "selftext"))))
+    texts = spread(posts.select("post_no", "title", "selftext"))
+    judged = tagger.transform(name_candidates(texts, "post_no"))
     return judged.where("prediction = 1").select("post_no", "entity").distinct()
 
 
@@ -105,7 +109,8 @@ def learn_entity_tagger(tagged: DataFrame, folder: str, split_day: date) -> Data
     older = is_before("tagged_at", split_day)
     tagger = train_entity_tagger(posts.where(older))
     tagger.write().overwrite().save(f"{folder}/model")
-    known = posts.where(older).selectExpr("explode(orgs) AS entity", "true AS known").distinct()
+    seen = posts.where(older).selectExpr("explode(orgs) AS entity", "true AS known")
+    known = materialize(seen.distinct())
 
     def with_known(names: DataFrame) -> DataFrame:
         marked = names.join(known, "entity", "left")

@@ -26,7 +26,8 @@ _PER_TONE = ", ".join(f"{tone} double" for tone in TONES)
 
 def train_tone_classifier(tagged: DataFrame, path: str) -> None:
     """Count the words of the posts with a known tone, and save the model."""
-    examples = tagged.select("title", "selftext", known_tone().alias("label")).dropna(subset="label")
+    labelled = tagged.select("title", "selftext", known_tone().alias("label"))
+    examples = labelled.where("label IS NOT NULL")
     counts = [F.expr(f"count_if(label = '{tone}') AS {tone}") for tone in TONES]
     posts = f"({' + '.join(TONES)})"
     shares = (f"({tone} + 1) / ({posts} + {len(TONES)}) AS {tone}" for tone in TONES)

@@ -35,7 +35,7 @@ def polar_words(tagged: DataFrame, min_posts: int = 10, min_log_odds: float = 1.
 
 
 def learn_tone_lexicon(tagged: DataFrame, lexicon: DataFrame, folder: str) -> DataFrame:
-    """Store the polar words as a `tone_lexicon`; give them with their counts and whether `listed`."""
+    """Store the polar words as a `tone_lexicon`; give their counts and whether each is `listed`."""
     learned = materialize(polar_words(tagged))
     save_table(learned.select("word", "polarity"), folder, "tone_lexicon")
     known = lexicon.selectExpr("word", "true AS listed")

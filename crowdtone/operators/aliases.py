@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.operators.graph import connected_components
-from crowdtone.session import materialize
+from crowdtone.operators.hot_keys import with_group_values
+from crowdtone.session import materialize, shuffle_width
 
 # Shorter names, tickers above all, differ by one letter without being typos.
 MIN_TYPO_LENGTH = 10
@@ -22,7 +23,9 @@ def alias_groups(
     is tied to one name per key, so the links stay linear in the total length of the names.
     """
     entities = materialize(counts.selectExpr("entity", "mentions", "lower(entity) AS folded"))
-    names = entities.select("folded").distinct().withColumn("node", F.md5("folded"))
+    # Each name fans out into many keys, so this shuffle must not be coalesced by its own size.
+    spellings = entities.select("folded").repartition(shuffle_width(counts.sparkSession), "folded")
+    names = spellings.distinct().withColumn("node", F.md5("folded"))
     keys = _link_keys(names, aliases, min_typo_length)
     anchors = (
         keys.groupBy("key", "place")
@@ -35,14 +38,15 @@ def alias_groups(
         .join(connected_components(links), "node", "left")
         .selectExpr("entity", "mentions", "coalesce(component, node) AS component")
     )
-    groups = grouped.groupBy("component").agg(
-        F.expr("min_by(entity, struct(-mentions, entity)) AS canonical"),
-        F.expr("count(*) AS members"),
-        F.expr("sum(mentions) AS group_mentions"),
-    )
-    return grouped.join(groups, "component").select(
-        "entity", "canonical", "members", "group_mentions"
+    groups = with_group_values(
+        grouped,
+        "component",
+        "entity",
+        best=("min", "struct(-mentions, entity)"),
+        members=("sum", "1"),
+        group_mentions=("sum", "mentions"),
     )
+    return groups.selectExpr("entity", "best.entity AS canonical", "members", "group_mentions")
 
 
 def _link_keys(names: DataFrame, aliases: DataFrame, min_typo_length: int) -> DataFrame:

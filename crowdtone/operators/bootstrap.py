@@ -51,7 +51,9 @@ def bootstrap_confidence(
     return advised.drop("shares").join(probabilities, "entity")
 
 
-def _resampled_totals(resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _resampled_totals(
+    resamples: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Total each batch of mentions per entity and resample."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
     poisson = np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)

@@ -1,6 +1,6 @@
 """Bursts: runs of posts about an organisation without a long pause.
 
-A session window would sort all posts of a hot entity in one task. Instead, time is cut into cells as
+A session window would sort all posts of a hot entity in one task. Here time is cut into cells as
 long as the allowed pause. The posts in a cell always share a burst, so a cell is a plain aggregate,
 and only cells are put in order: at most one row per entity and pause length.
 """

@@ -120,7 +120,7 @@ def parameter_sweep(
     threshold_percents: Sequence[int] = (5, 15, 30),
     min_mentions: Sequence[int] = (5, 10, 50),
 ) -> DataFrame:
-    """Count entities by advice under every setting, and those `changed` from `weighting` and `rule`.
+    """Count entities by advice under every setting, and those `changed` from the usual setting.
 
     Mentions are aggregated once, for all half-lives. The settings fan out per entity only.
     """

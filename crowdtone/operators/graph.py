@@ -8,13 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.session import materialize, materialize_as_table, overridden, shuffle_width
+from crowdtone.operators.hot_keys import with_group_values
+from crowdtone.session import materialize, materialize_as_table, shuffle_width
 
-# The most nodes that one task contracts at a time, and the most edges of one node in one task.
-_CONTRACTION_NODES = 500_000
+# The most nodes that one task condenses at a time.
+_CONDENSED_NODES = 500_000
+
+# The most edges of one node that a task is given, and the fewest edges that are worth a task.
 _EDGES_PER_SHARD = 200_000
+_EDGES_PER_TASK = 100_000
 
-_STEPS_PER_CHECKPOINT = 9
+_STEPS_PER_CHECKPOINT = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,12 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are strings, and loops are ignored. The large-star and small-star steps of Kiveris et al.
     (Connected Components in MapReduce and Beyond, 2014) need a number of passes that is logarithmic
-    in practice, also on chains. Each task contracts its own edges in between, which saves passes.
+    in practice, also on chains. Each task condenses its own edges in between, which saves passes.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
         # A checkpoint would keep Spark's size estimate, which every self-join here squares.
-        links = materialize_as_table(links.distinct().mapInArrow(_contract, links.schema))
+        links = materialize_as_table(links.distinct().mapInArrow(_condense, links.schema))
         if _are_stars(links):
             break
         links = _small_star(_large_star(links))
@@ -63,17 +67,22 @@ def page_rank(
     size, arc_count, most_shards = nodes.selectExpr(
         "count(*)", "coalesce(sum(neighbours), 0)", "max(shards)"
     ).first()
-    routes = materialize(_routes(arcs, nodes))
-    state = nodes.selectExpr("node", "shards", f"try_divide(1D, {size}) AS rank", "0D AS previous")
+    # Sizes are known and hubs are split, so planning anew after every shuffle would only cost
+    # time. A session of its own keeps these settings away from other queries.
+    fixed_plans = edges.sparkSession.newSession()
+    fixed_plans.conf.set("spark.sql.adaptive.enabled", False)
+    width = min(shuffle_width(edges.sparkSession), arc_count // _EDGES_PER_TASK + 2)
+    fixed_plans.conf.set("spark.sql.shuffle.partitions", width)
+    routes = materialize_as_table(_routes(arcs, nodes), fixed_plans)
+
+    state = routes.where("node = target").selectExpr(
+        "node", "own_shards AS shards", f"try_divide(1D, {size}) AS rank", "0D AS previous"
+    )
     factors = _chebyshev_factors(damping)
-    # Sizes are known and hubs are split, so planning anew after every shuffle would only cost time.
-    width = min(shuffle_width(edges.sparkSession), arc_count // edges_per_shard + 2)
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(width)}
     while size:
         for factor in islice(factors, _STEPS_PER_CHECKPOINT):
             state = _walk(state, routes, damping, size, factor, sharded=most_shards > 1)
-        with overridden(edges.sparkSession, fixed_plan):
-            state = materialize(state)
+        state = materialize(state)
         if state.where(f"abs(rank - previous) > {tolerance}D * rank").isEmpty():
             break
     return nodes.join(state, "node").selectExpr("name AS node", "neighbours", "strength", "rank")
@@ -93,11 +102,16 @@ def _routes(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     Every node also has an empty route to itself, on which its state reaches the next step. A step
     so reads the state once, and several steps can be chained without doubling the plan each time.
     """
-    targets = nodes.selectExpr("name AS other", "node AS target")
-    outward = arcs.join(nodes, "name").join(targets, "other").selectExpr(
+    numbered = arcs.join(nodes, "name").join(
+        nodes.selectExpr("name AS other", "node AS target"), "other"
+    )
+    outward = numbered.selectExpr(
         "node", "pmod(hash(target), shards) AS shard", "target", "weight / strength AS share"
     )
-    return outward.union(nodes.selectExpr("node", "0", "node", "0D"))
+    own = nodes.selectExpr(
+        "node", "0 AS shard", "node AS target", "0D AS share", "shards AS own_shards"
+    )
+    return outward.unionByName(own, allowMissingColumns=True)
 
 
 def _walk(
@@ -123,7 +137,7 @@ def _walk(
     )
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by links to the least node that they connect each node to."""
     parents: dict[str, str] = {}
 
@@ -145,7 +159,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = sorted((root(node), root(parent)))
             if low != high:
                 parents[high] = low
-        if len(parents) >= _CONTRACTION_NODES:
+        if len(parents) >= _CONDENSED_NODES:
             yield flush()
     yield flush()
 
@@ -159,15 +173,13 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of the node and its neighbours."""
-    least = links.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
-    return links.join(least, "parent", "left").selectExpr(
-        "node", "coalesce(least, parent) AS parent"
-    )
+    both_ways = links.selectExpr("stack(2, node, parent, parent, node) AS (centre, node)")
+    around = with_group_values(both_ways, "centre", "node", parent=("min", "least(centre, node)"))
+    return around.where("node > centre").select("node", "parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("parent")).toDF("node", "least")
-    return links.join(least, "node").selectExpr(
-        "if(parent = least, node, parent) AS node", "least AS parent"
+    return with_group_values(links, "node", "parent", lowest=("min", "parent")).selectExpr(
+        "if(parent = lowest, node, parent) AS node", "lowest AS parent"
     )

@@ -101,7 +101,7 @@ def trending_entities(
     period: int = WEEK,
     min_mentions: int = AdviceRule.min_mentions,
 ) -> DataFrame:
-    """Rank entities by the `growth` of their mentions from the period before the last to the last."""
+    """Rank entities by `growth`: their mentions in the last period against the one before."""
     within = posts.where(f"created_utc >= {as_of - 2 * period}D AND created_utc < {as_of}D")
     counts = (
         org_mentions(find_entities(with_text(within)))

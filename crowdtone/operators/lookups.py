@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtone.session import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_ROW_BYTES = 512
+MAX_BROADCAST_KEY_CHARACTERS = 4_000_000
 
 
 def small_lookup(
@@ -23,7 +26,9 @@ def small_lookup(
         .take(max_rows + 1)
     )
     entries = dict(rows)
-    return None if len(rows) > max_rows or None in entries else entries
+    if len(rows) > max_rows or None in entries:
+        return None
+    return entries if sum(map(len, entries)) <= MAX_BROADCAST_KEY_CHARACTERS else None
 
 
 def per_distinct_text(posts: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -32,5 +37,6 @@ def per_distinct_text(posts: DataFrame, compute: Callable[[DataFrame], DataFrame
     `compute` gets `text_key` and `text` once per distinct text, and gives at most one row per key.
     """
     keyed = posts.withColumn("text_key", F.unhex(F.sha2("text", 256)))
-    computed = compute(keyed.select("text_key", "text").distinct())
+    # Stored first, so that Spark can split the join if one text is most of the posts.
+    computed = materialize(compute(keyed.select("text_key", "text").distinct()))
     return keyed.join(computed, "text_key", "left").drop("text_key")

@@ -15,6 +15,7 @@ from crowdtone.functions.payloads import (
     post_payload,
     without_quoted_objects,
 )
+from crowdtone.operators.hot_keys import drop_repeats
 from crowdtone.schemas import MESSAGE_KEY
 from crowdtone.settings import TONES
 
@@ -26,7 +27,7 @@ def message_key(messages: DataFrame) -> Sequence[str]:
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Keep one delivery of each message of a topic."""
-    return messages.dropDuplicates(message_key(messages))
+    return drop_repeats(messages, message_key(messages))
 
 
 def encode_posts(posts: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.advice import advice
 from crowdtone.operators.graph import connected_components, page_rank
+from crowdtone.operators.hot_keys import with_group_values
 from crowdtone.operators.scoring import with_orgs
-from crowdtone.operators.totals import total_sums
+from crowdtone.schemas import TOTAL_COLUMNS
 from crowdtone.session import materialize, shuffle_width
 from crowdtone.settings import AdviceRule
 
@@ -26,7 +27,8 @@ def comentions(tagged: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
     long = lists.where(f"size(orgs) > {long_list}")
     pairs = _pairs(short.selectExpr("orgs", "1L AS posts", "posexplode(orgs) AS (place, entity_a)"))
     counts = _add_pairs(pairs) if long.isEmpty() else _add_with_long_lists(pairs, long)
-    reach = lists.selectExpr("explode(orgs) AS entity").groupBy("entity").count()
+    # Spark splits a skewed join, but not one that reads straight from an aggregate.
+    reach = materialize(lists.selectExpr("explode(orgs) AS entity").groupBy("entity").count())
     return (
         counts.where("posts >= 2")
         .join(reach.toDF("entity_a", "posts_a"), "entity_a")
@@ -48,15 +50,15 @@ def theme_clusters(
     """Group closely paired entities into themes, named by their first member, and advise each."""
     links = pairs.where(f"jaccard >= {min_jaccard}D").selectExpr("entity_a AS a", "entity_b AS b")
     members = connected_components(links).toDF("entity", "theme")
-    themes = (
-        members.join(totals, "entity", "left")
-        .fillna(0)
-        .groupBy("theme")
-        .agg(F.expr("count(*) AS members"), *total_sums("theme_"))
-        .withColumn("theme_advice", advice(rule, "theme_"))
+    themes = with_group_values(
+        members.join(totals, "entity", "left").fillna(0),
+        "theme",
+        "entity",
+        members=("sum", "1"),
+        **{f"theme_{column}": ("sum", column) for column in TOTAL_COLUMNS},
     )
-    return members.join(themes, "theme").select(
-        "entity", "theme", "members", "theme_mentions", "theme_advice"
+    return themes.select(
+        "entity", "theme", "members", "theme_mentions", advice(rule, "theme_").alias("theme_advice")
     )
 
 

@@ -21,8 +21,8 @@ def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     Spark plans this as a group limit: every task keeps one row per key before the shuffle, so a
     hot key costs one row per task. Unlike an aggregate of whole rows, it reads no unused column.
     """
-    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _n")
-    return numbered.where("_n = 1").drop("_n")
+    place = F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY {order})")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def top_per_group(
@@ -44,7 +44,7 @@ def top_per_group(
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number all rows from 1. Only one count per sorted range is collected."""
+    """Sort all rows and number them from 1. Only one count per sorted range is collected."""
     ranges = _sorted_ranges(rows, order)
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

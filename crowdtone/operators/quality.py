@@ -89,7 +89,9 @@ def reconcile_sources(polls: DataFrame, records: DataFrame, messages: DataFrame)
         .groupBy("id", "body")
         .agg(*(F.expr(f"count_if(source = '{name}') AS {name}") for name in counts))
     )
-    status = "CASE messages WHEN 0 THEN 'unpublished' WHEN 1 THEN 'published' ELSE 'republished' END"
+    status = """
+        CASE messages WHEN 0 THEN 'unpublished' WHEN 1 THEN 'published' ELSE 'republished' END
+    """
     return (
         per_body.groupBy("id")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts), F.expr("count(*) AS bodies"))

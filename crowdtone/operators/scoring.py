@@ -88,7 +88,8 @@ def marked_mentions(posts: DataFrame) -> DataFrame:
         posts.withColumn("_names", F.sort_array(org_slots()))
         .selectExpr("*", "posexplode_outer(_names) AS (_place, entity)")
         .where("entity <> ''")
-        .selectExpr(*posts.columns, "entity", "NOT entity <=> get(_names, _place - 1) AS first_in_post")
+        .withColumn("first_in_post", F.expr("NOT entity <=> get(_names, _place - 1)"))
+        .drop("_names", "_place")
     )
 
 

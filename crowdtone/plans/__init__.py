@@ -1,6 +1,6 @@
 """Named queries: each takes a session and a data folder, and gives a DataFrame.
 
 They bind the library's operators and jobs to the standard tables and to the settings in `inputs`.
-A job among them writes to a new folder inside the shared one. Beside a module, `<module>_sql` states
+A job among them writes to a new folder inside the shared one. Each `<module>_sql` states
 what its queries return in DuckDB's SQL, which the tests compare them with.
 """

@@ -21,10 +21,11 @@ _CONTRIBUTIONS = f"""
 _HEAVIEST_FIRST = "round(contribution, 9) DESC, post_no"
 
 TONE_FROM_LOGITS = f"""
-    SELECT post_no, terms[1] / list_sum(terms) AS p_negative, terms[2] / list_sum(terms) AS p_neutral,
+    SELECT post_no, terms[1] / list_sum(terms) AS p_negative,
+           terms[2] / list_sum(terms) AS p_neutral,
            terms[3] / list_sum(terms) AS p_positive, label
     FROM (SELECT post_no, {LOGIT_LABEL} AS label,
-                 if(label IS NULL, NULL, [exp(logit - list_max(logits)) FOR logit IN logits]) AS terms
+                 if(label IS NULL, NULL, [exp(x - list_max(logits)) FOR x IN logits]) AS terms
           FROM tagged_posts)"""
 
 ORG_MENTIONS = f"SELECT post_no, span_no, entity, label, weight FROM ({MODEL_MENTIONS})"
@@ -49,13 +50,15 @@ OVERALL_SENTIMENT_TOTALS = f"""
 
 ENTITY_ADVICE = f"""
     SELECT entity, mentions, positive / nullif(positive + negative + neutral, 0) AS positive_ratio,
-           negative / nullif(positive + negative + neutral, 0) AS negative_ratio, {advice()} AS advice,
+           negative / nullif(positive + negative + neutral, 0) AS negative_ratio,
+           {advice()} AS advice,
            mentions >= 10 AND (negative <> 0 OR neutral <> 0 OR positive <> 0) AS reported
     FROM ({MODEL_TOTALS})"""
 
 MATCH_COMPANIES = f"""
     SELECT entity, mentions, advice, company, company IS NOT NULL AS is_company
-    FROM ({ENTITY_ADVICE}) LEFT JOIN company_aliases ON lower(entity) = company_alias WHERE reported"""
+    FROM ({ENTITY_ADVICE}) LEFT JOIN company_aliases ON lower(entity) = company_alias
+    WHERE reported"""
 
 COMPANY_ADVICE = f"""
     SELECT *, {advice()} AS advice
@@ -73,13 +76,15 @@ ENTITY_SPELLING_CONFLICTS = f"""
 ADVICE_HISTORY = f"""
     WITH daily AS (
         SELECT day, entity, count(*) AS mentions, {sums(weight("epoch(day + 1)"))}
-        FROM (SELECT *, DATE '2024-01-01' + unnest(range(30))::INTEGER AS day FROM ({MODEL_MENTIONS}))
+        FROM (SELECT *, DATE '2024-01-01' + unnest(range(30))::INTEGER AS day
+              FROM ({MODEL_MENTIONS}))
         WHERE created_utc IS NULL OR isnan(created_utc) OR created_utc < epoch(day + 1)
         GROUP BY day, entity HAVING count(*) >= 10),
     advised AS (SELECT *, {advice()} AS advice FROM daily)
     SELECT today.*, yesterday.advice AS previous_advice
     FROM advised today
-    LEFT JOIN advised yesterday ON today.entity = yesterday.entity AND today.day = yesterday.day + 1"""
+    LEFT JOIN advised yesterday
+        ON today.entity = yesterday.entity AND today.day = yesterday.day + 1"""
 
 TOP_POSTS_PER_ENTITY = f"""
     SELECT entity, label,
@@ -119,7 +124,8 @@ ADVICE_PARAMETER_SWEEP = f"""
         FROM settings LEFT JOIN weighed USING (half_life_days)
         LEFT JOIN ({MODEL_TOTALS}) usual USING (entity))
     SELECT half_life_days, threshold_percent, min_mentions,
-           count(entity) FILTER (advice = 'Buy') AS buy, count(entity) FILTER (advice = 'Hold') AS hold,
+           count(entity) FILTER (advice = 'Buy') AS buy,
+           count(entity) FILTER (advice = 'Hold') AS hold,
            count(entity) FILTER (advice = 'Sell') AS sell,
            count(entity) FILTER (advice = 'Insufficient') AS insufficient,
            count(entity) FILTER (advice <> usual) AS changed
@@ -127,7 +133,8 @@ ADVICE_PARAMETER_SWEEP = f"""
 
 DECAYED_TOTALS_UPSERT = f"""
     SELECT entity, count(*) AS mentions,
-           {sums(weight("epoch(day + 1)") + " * pow(2, (day - final_day) / 7)")}, max(day) AS last_day
+           {sums(weight("epoch(day + 1)") + " * pow(2, (day - final_day) / 7)")},
+           max(day) AS last_day
     FROM (SELECT *, {day_of("epoch(tagged_at)")} AS day,
                  (SELECT {day_of("epoch(max(tagged_at))")} FROM tagged_posts) AS final_day
           FROM ({MODEL_MENTIONS}))

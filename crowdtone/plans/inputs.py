@@ -16,7 +16,7 @@ from crowdtone.settings import POST_TOPIC, Weighting
 from crowdtone.sources.tables import read_table
 from crowdtone.sources.topics import FolderTopic, on_topic
 
-# The queries report on January 2024 as of 2024-01-31 00:00 UTC, so that a rerun gives the same rows.
+# The queries report on January 2024 as of 2024-01-31 00:00 UTC, so a rerun gives the same rows.
 AS_OF = 1706659200
 WEIGHTING = Weighting(as_of=AS_OF)
 FIRST_DAY = date(2024, 1, 1)

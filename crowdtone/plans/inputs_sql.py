@@ -108,7 +108,8 @@ def with_tone(posts: str) -> str:
     return f"""
         WITH posts AS MATERIALIZED (SELECT *, row_number() OVER () AS post_key FROM ({posts})),
         hits AS (
-            SELECT post_key, count_if(polarity = 'positive') - count_if(polarity = 'negative') AS net
+            SELECT post_key,
+                   count_if(polarity = 'positive') - count_if(polarity = 'negative') AS net
             FROM (SELECT post_key, lower(unnest({WORDS}[1:512])) AS word FROM posts)
             JOIN tone_lexicon USING (word) GROUP BY post_key)
         SELECT posts.* EXCLUDE (post_key), coalesce(net, 0)::INTEGER AS balance,
@@ -153,7 +154,8 @@ POLLS = "SELECT * RENAME (num_comments AS comms_num) FROM feed_polls WHERE id <>
 FIRST_POLLS = f"{POLLS} QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetch_id) = 1"
 
 LATEST_POLLS = f"""
-    {POLLS} QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+    {POLLS}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
 
 ALL_POSTS = f"""
     WITH feed AS ({FIRST_POLLS}), archive AS ({ARCHIVE_POSTS})
@@ -175,8 +177,10 @@ def _member(name: str, kinds: str, sql_type: str) -> str:
 DECODED_MESSAGES = f"""
     SELECT *, object ->> 'id' AS id, object ->> 'title' AS title, object ->> 'url' AS url,
            object ->> 'selftext' AS selftext, {_member("score", _INTEGERS, "INTEGER")},
-           {_member("comms_num", _INTEGERS, "INTEGER")}, {_member("created_utc", _NUMBERS, "DOUBLE")}
-    FROM (SELECT DISTINCT *, {_JSON_OBJECT} AS object FROM post_messages WHERE topic = 'investing')"""
+           {_member("comms_num", _INTEGERS, "INTEGER")},
+           {_member("created_utc", _NUMBERS, "DOUBLE")}
+    FROM (SELECT DISTINCT *, {_JSON_OBJECT} AS object FROM post_messages)
+    WHERE topic = 'investing'"""
 
 FIRST_MESSAGES = f"""
     SELECT * FROM ({DECODED_MESSAGES}) WHERE id <> ''
@@ -210,9 +214,10 @@ MODEL_TOTALS = totals(MODEL_MENTIONS)
 
 POSTS_WITH_ORGS = f"""
     SELECT *, coalesce(list_sort(list_distinct(
-        [nullif({stripped("span.text")}, '') FOR span IN entities IF span.label = 'ORG'])), []) AS orgs
+        [nullif({stripped("span.text")}, '') FOR span IN entities IF span.label = 'ORG']
+    )), []) AS orgs
     FROM tagged_posts WHERE {stripped(JOINED_TEXT)} <> ''"""
 
 LOGIT_LABEL = """
-    CASE WHEN len(logits) = 3 AND isfinite(logits[1]) AND isfinite(logits[2]) AND isfinite(logits[3])
+    CASE WHEN len(logits) = 3 AND len([x FOR x IN logits IF isfinite(x)]) = 3
          THEN ['negative', 'neutral', 'positive'][list_position(logits, list_max(logits))] END"""

@@ -4,7 +4,8 @@ from crowdtone.plans.inputs_sql import WORDS
 
 LEARN_TONE_LEXICON = f"""
     WITH counts AS (
-        SELECT word, count(*) FILTER (tone = 'positive') AS p, count(*) FILTER (tone = 'negative') AS n,
+        SELECT word, count(*) FILTER (tone = 'positive') AS p,
+               count(*) FILTER (tone = 'negative') AS n,
                (SELECT count(*) FROM tagged_posts WHERE lower(tone) = 'positive') AS all_p,
                (SELECT count(*) FROM tagged_posts WHERE lower(tone) = 'negative') AS all_n
         FROM (SELECT DISTINCT post_no, lower(tone) AS tone, lower(unnest({WORDS})) AS word

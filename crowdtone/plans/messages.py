@@ -64,7 +64,7 @@ def report_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report of the merged totals, then Buy, Hold and Sell lists of its real companies."""
+    """Write the report of the merged totals, then Buy, Hold and Sell lists of its companies."""
     return write_company_digest(
         merge_aggregates_latest(spark, data_dir),
         read_table(spark, data_dir, "company_aliases"),

@@ -21,7 +21,8 @@ DECODE_AGGREGATE_MESSAGES = AGGREGATE_ENTRIES
 ENCODE_AGGREGATE_MESSAGES = f"SELECT *, 'aggregated_results' AS topic FROM ({MODEL_TOTALS})"
 
 MERGE_AGGREGATES_SUM = f"""
-    SELECT entity, {ADDED_TOTALS}, count(*) AS messages FROM ({AGGREGATE_ENTRIES}) GROUP BY entity"""
+    SELECT entity, {ADDED_TOTALS}, count(*) AS messages
+    FROM ({AGGREGATE_ENTRIES}) GROUP BY entity"""
 
 MERGE_AGGREGATES_LATEST = f"""
     SELECT entity, {ADDED_TOTALS}, count(*) AS producers
@@ -47,7 +48,8 @@ DOUBLE_COUNT_AUDIT = f"""
            summed.mentions / nullif(latest.mentions, 0) AS inflation,
            {advice("summed.")} AS summed_advice, {advice("latest.")} AS latest_advice,
            summed_mentions >= 10 AND latest_mentions < 10 AS false_entry
-    FROM ({MERGE_AGGREGATES_SUM}) summed LEFT JOIN ({MERGE_AGGREGATES_LATEST}) latest USING (entity)"""
+    FROM ({MERGE_AGGREGATES_SUM}) summed
+    LEFT JOIN ({MERGE_AGGREGATES_LATEST}) latest USING (entity)"""
 
 MERGED_REPORT = report(MERGE_AGGREGATES_LATEST)
 
@@ -55,7 +57,8 @@ REPORT_TEXT_JOB = f"""
     WITH report AS ({MERGED_REPORT}),
     blocks AS (
         SELECT 0 AS position,
-               ['', '========== ACCUMULATED REPORT (ALL BATCHES) WITH WEIGHTING =========='] AS block
+               ['', '========== ACCUMULATED REPORT (ALL BATCHES) WITH WEIGHTING ==========']
+                   AS block
         UNION ALL
         SELECT 1, ['No companies with >= 10 comments yet.', ''] WHERE NOT EXISTS (FROM report)
         UNION ALL
@@ -70,7 +73,8 @@ REPORT_TEXT_JOB = f"""
             '']
         FROM report)
     SELECT row_number() OVER (ORDER BY position, place) AS line_no, line
-    FROM (SELECT position, unnest(block) AS line, generate_subscripts(block, 1) AS place FROM blocks)"""
+    FROM (SELECT position, unnest(block) AS line, generate_subscripts(block, 1) AS place
+          FROM blocks)"""
 
 COMPANY_DIGEST_JOB = f"""
     SELECT entity, company, advice,

@@ -29,7 +29,8 @@ POST_MESSAGE_QUARANTINE = f"""
 ARCHIVE_ROW_AUDIT = f"""
     SELECT outcome, count(*) AS records,
            count(*) FILTER (score <> '' AND {archive_count("score")} IS NULL) AS bad_score,
-           count(*) FILTER (comms_num <> '' AND {archive_count("comms_num")} IS NULL) AS bad_comms_num,
+           count(*) FILTER (comms_num <> '' AND {archive_count("comms_num")} IS NULL)
+               AS bad_comms_num,
            count(*) FILTER (timestamp_text <> '' AND {ARCHIVE_TIME} IS NULL) AS bad_time
     FROM (SELECT *,
                  CASE WHEN coalesce(body, '') = '' THEN 'no_body'

@@ -37,7 +37,8 @@ CLASSIFY_TONE = f"""
 POST_WEIGHTS = f"""
     SELECT id, 1 + least(coalesce(score, 0), 500) / 500 AS score_factor,
            1 + least(coalesce(comms_num, 0), 100) / 100 AS comment_factor,
-           pow(2, -greatest(0, {NOW} - if(NOT isnan(created_utc), created_utc, 0)) / 604800) AS decay,
+           pow(2, -greatest(0, {NOW} - if(NOT isnan(created_utc), created_utc, 0)) / 604800)
+               AS decay,
            score_factor * comment_factor * decay AS weight
     FROM ({ALL_POSTS})"""
 

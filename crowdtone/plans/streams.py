@@ -12,6 +12,7 @@ from crowdtone.sources.backfill import Backfill
 from crowdtone.sources.tables import read_table
 from crowdtone.sources.topics import FolderTopic
 from crowdtone.streaming import alerts, dedup, ingest, revisions, sentiment, windows
+from crowdtone.streaming.job import backfill_together
 
 _SENDING_ORDER = "unix_micros(sent_at)"
 
@@ -49,9 +50,7 @@ def partition_worker_job(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for partition in (0, 1)
     ]
-    for _ in source.land():
-        for query in [worker.start(interval=None) for worker in workers]:
-            query.awaitTermination()
+    backfill_together(workers, [source])
     return workers[0].result()
 
 

@@ -78,7 +78,8 @@ STREAM_SLIDING_ADVICE = f"""
 STREAM_MENTION_BURSTS = f"""
     WITH pauses AS (
         SELECT entity, post_no, created_utc,
-               created_utc - lag(created_utc) OVER (PARTITION BY entity ORDER BY created_utc) AS pause
+               created_utc - lag(created_utc) OVER (PARTITION BY entity ORDER BY created_utc)
+                   AS pause
         FROM ({MODEL_MENTIONS}) WHERE {REAL_TIME}),
     numbered AS (
         SELECT *, count(*) FILTER (pause > 3600) OVER (PARTITION BY entity ORDER BY created_utc)

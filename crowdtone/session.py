@@ -81,11 +81,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that Spark knows the true size and can skip columns."""
+def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: its size is known, and another session can read it."""
     path = work_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

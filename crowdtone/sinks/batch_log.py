@@ -1,11 +1,14 @@
 """An append-only table to which every batch is added exactly once."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtone.sinks.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 
 class BatchLog:
     """Parquet files in one subfolder per batch. A batch appears whole or not at all."""
@@ -29,6 +32,7 @@ class BatchLog:
         try:
             self._folder.rename(draft, f"batch={batch}")
         except FileExistsError:
+            logger.warning("%s already holds batch %s and keeps it", self._folder.path, batch)
             self._folder.discard(draft)
 
     def read(self, batch: int | str | None = None) -> DataFrame:

@@ -34,7 +34,8 @@ class Folder:
         """List a subfolder in order, without the entries that Spark hides."""
         if not self.exists(name):
             return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._resolve(name)))
+        statuses = self._files.listStatus(self._resolve(name))
+        entries = (status.getPath().getName() for status in statuses)
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
     def rename(self, name: str, new_name: str) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.session import work_folder
+from crowdtone.session import spread, work_folder
 from crowdtone.sinks.folders import Folder
 from crowdtone.sources.tables import read_table, stream_folder, table_path
 
@@ -39,11 +39,11 @@ class Backfill:
     """
 
     def __init__(self, rows: DataFrame, order: str, loads: int) -> None:
-        self._rows = rows
-        self._folder = Folder(rows.sparkSession, work_folder(rows.sparkSession, "backfill"))
+        self._spark, self._schema = rows.sparkSession, rows.schema.toDDL()
+        self._folder = Folder(self._spark, work_folder(self._spark, "backfill"))
         conditions = load_conditions(rows, order, loads)
         cases = " ".join(f"WHEN {when} THEN '{load:06d}'" for load, when in enumerate(conditions))
-        numbered = rows.withColumn("load", F.expr(f"CASE {cases} END"))
+        numbered = spread(rows).withColumn("load", F.expr(f"CASE {cases} END"))
         numbered.write.partitionBy("load").parquet(self._folder / "waiting")
         self._folder.create("inbox")
 
@@ -60,10 +60,14 @@ class Backfill:
 
     def stream(self) -> DataFrame:
         """Stream the rows that have landed."""
-        return stream_folder(self._rows.sparkSession, self.inbox, self._rows.schema.toDDL())
+        return stream_folder(self._spark, self.inbox, self._schema)
 
     def land(self) -> Iterator[str]:
         """Move the next load into the inbox at each step."""
         for load in self._folder.names("waiting"):
             self._folder.rename(f"waiting/{load}", f"inbox/{load}")
             yield load
+
+    def discard(self) -> None:
+        """Remove this copy of the rows, once every job has taken them."""
+        self._folder.discard("inbox")

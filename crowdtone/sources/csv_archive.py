@@ -55,7 +55,9 @@ def read_archive_csv(
         _records(numbered.where("record_no > 0"))
         .join(headers, "file")
         .selectExpr(
-            "file", "record_no", *(f"nullif(get(fields, int(at_{c}) - 1), '') AS {c}" for c in FIELDS)
+            "file",
+            "record_no",
+            *(f"nullif(get(fields, int(at_{c}) - 1), '') AS {c}" for c in FIELDS),
         )
     )
 
@@ -72,7 +74,9 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         r"line IN ('', '\r') AS blank",
     )
     records_begun = {
-        f"records_if_{state}": F.expr(f"count_if(NOT open_if_{state} AND NOT blank) OVER ({_IN_SPLIT})")
+        f"records_if_{state}": F.expr(
+            f"count_if(NOT open_if_{state} AND NOT blank) OVER ({_IN_SPLIT})"
+        )
         for state in _STATES
     }
     both_cases = materialize(_with_quote_state(effects, _IN_SPLIT).withColumns(records_begun))
@@ -85,7 +89,10 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         _with_quote_state(splits, _IN_FILE)
         .withColumnRenamed("open_if_outside", "starts_inside")
         .selectExpr(
-            "file", "split", "starts_inside", f"sum({records}) OVER ({_IN_FILE}) - {records} AS before"
+            "file",
+            "split",
+            "starts_inside",
+            f"sum({records}) OVER ({_IN_FILE}) - {records} AS before",
         )
     )
     return (

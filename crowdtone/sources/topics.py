@@ -125,7 +125,7 @@ class KafkaTopic:
 
 
 def producer_for(kind: str, folder: str) -> str:
-    """Name the producer whose batch numbers a job's folder keeps, so that no other job shares it."""
+    """Name a producer after the job folder that keeps its batch numbers."""
     return f"{kind}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
 
 

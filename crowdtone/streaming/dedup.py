@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtone.operators.hot_keys import thin_repeats
 from crowdtone.operators.messages import decode_posts
 from crowdtone.schemas import MESSAGE_KEY, MESSAGE_ORDER, POST, POST_COLUMNS
 from crowdtone.settings import HOUR
@@ -15,8 +16,6 @@ from crowdtone.streaming.job import BatchHandler, StreamJob
 MESSAGE_IDENTITY = f"concat_ws(' ', {', '.join(MESSAGE_KEY)})"
 MESSAGE_ARRIVAL = f"struct({', '.join(MESSAGE_ORDER)})"
 
-_HORIZON_SALTS = 64
-
 
 def first_arrivals_job(
     stream: DataFrame,
@@ -32,7 +31,9 @@ def first_arrivals_job(
     and send all rows of a key to one task. Here the state store only counts rows per key, after a
     partial count in each task. A key is new if that count equals its rows in the batch.
     """
-    rows = stream.selectExpr(f"{key} AS key", "struct(*) AS row", f"{order} AS place", "-1L AS seen")
+    rows = stream.selectExpr(
+        f"{key} AS key", "struct(*) AS row", f"{order} AS place", "-1L AS seen"
+    )
     counts = rows.groupBy("key").agg(F.expr("count(*) AS seen"))
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
@@ -61,14 +62,16 @@ def dedup_within_horizon(posts: DataFrame, horizon: int = HOUR) -> DataFrame:
     """Drop posts that repeat an id within `horizon` seconds of `sent_at`, in bounded state.
 
     A repeat further away may pass. A post that arrives more than `horizon` behind the newest one
-    is dropped. A first pass on salted ids leaves few rows of a hot id for the task that owns it.
+    is dropped, so the stream must be roughly in order.
     """
+    # The watermark starts in 1970, and would count anything up to then as late.
+    clock = F.expr("greatest(sent_at, timestamp_seconds(1))")
     return (
-        posts.withWatermark("sent_at", f"{horizon} seconds")
-        .withColumn("_salt", F.expr(f"spark_partition_id() % {_HORIZON_SALTS}"))
-        .dropDuplicatesWithinWatermark(["id", "_salt"])
-        .drop("_salt")
+        thin_repeats(posts, ["id"])
+        .withColumn("_clock", clock)
+        .withWatermark("_clock", f"{horizon} seconds")
         .dropDuplicatesWithinWatermark(["id"])
+        .drop("_clock")
     )
 
 

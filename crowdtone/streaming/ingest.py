@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtone.operators.hot_keys import drop_repeats
 from crowdtone.operators.messages import decode_posts, distinct_messages, encode_posts, message_key
 from crowdtone.operators.posts import filter_community, filter_keyword, normalize_feed
 from crowdtone.schemas import POST_COLUMNS
@@ -43,20 +44,20 @@ def match_polls_to_messages(polls: DataFrame, messages: DataFrame, within: int =
     time, and is spread over tasks.
     """
     reach = within * 1_000_000
-    slot = f"floor(({{}}) / {2 * reach})".format
-    polled = (
-        polls.where("id <> ''")
-        .selectExpr("fetch_id", "id", "score AS polled_score", "unix_micros(fetched_at) AS polled")
-        .dropDuplicates(["fetch_id"])
-        .withColumn("slot", F.expr(slot("polled")))
+    polled = polls.where("id <> ''").selectExpr(
+        "fetch_id", "id", "score AS polled_score", "unix_micros(fetched_at) AS polled"
     )
-    posts = decode_posts(messages).where("id <> ''")
-    sent = distinct_messages(
-        posts.selectExpr(*message_key(messages), "id", "score", "unix_micros(sent_at) AS sent")
+    sent = decode_posts(messages).selectExpr(
+        *message_key(messages), "id", "score", "unix_micros(sent_at) AS sent"
     )
-    slots = f"explode(sequence({slot(f'sent - {reach}')}, {slot(f'sent + {reach}')}))"
+    # Slots are twice as long as the reach, so the partners of a message lie in two of them.
+    poll_slot = F.expr(f"floor(polled / {2 * reach})")
+    first_slot, last_slot = (f"floor((sent {sign} {reach}) / {2 * reach})" for sign in "-+")
+    message_slots = F.expr(f"explode(sequence({first_slot}, {last_slot}))")
+    polled = drop_repeats(polled, ["fetch_id"]).withColumn("slot", poll_slot)
+    sent = distinct_messages(sent.where("id <> ''")).withColumn("slot", message_slots)
     return (
-        polled.join(sent.withColumn("slot", F.expr(slots)), ["id", "slot"])
+        polled.join(sent, ["id", "slot"])
         .where(f"abs(sent - polled) <= {reach}")
         .selectExpr(
             "fetch_id",

@@ -1,7 +1,7 @@
 """Starting, draining and resuming a streaming job."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
 
@@ -86,9 +86,8 @@ class StreamJob:
         self.start(interval=None).awaitTermination()
 
     def backfill(self, *sources: Backfill) -> DataFrame:
-        """Run once per load of the sources, resuming from the checkpoint, and give the result."""
-        for _ in zip_longest(*(source.land() for source in sources)):
-            self.catch_up()
+        """Run the job over all loads of the sources, and give its result."""
+        backfill_together([self], sources)
         return self.result()
 
     def _missing_settings(self) -> dict[str, str]:
@@ -98,3 +97,12 @@ class StreamJob:
         if Folder(self.spark, self.folder).is_on_local_disk():
             settings |= _LOCAL_DISK_SETTINGS
         return {key: value for key, value in settings.items() if not self.spark.conf.get(key, None)}
+
+
+def backfill_together(jobs: Sequence[StreamJob], sources: Sequence[Backfill]) -> None:
+    """Run jobs side by side, once per load of the sources, each resuming from its checkpoint."""
+    for _ in zip_longest(*(source.land() for source in sources)):
+        for query in [job.start(interval=None) for job in jobs]:
+            query.awaitTermination()
+    for source in sources:
+        source.discard()

@@ -1,6 +1,6 @@
 """Sentiment per hour, per day and per sliding window, and bursts of discussion.
 
-None of these jobs sets a watermark: a late post corrects the period that it belongs to. Their tables
+None of these jobs sets a watermark: a late post corrects the period it belongs to. Their tables
 are divided by week, so a batch rewrites only the weeks that it touches.
 """
 

@@ -16,7 +16,8 @@ def sql_rows(statement: str, data_dir: str) -> list[dict[str, Any]]:
     with duckdb.connect() as connection:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(table)
+            files = f"{path}/*.parquet" if path.is_dir() else str(path)
+            connection.read_parquet(files).to_view(table)
         return connection.sql(statement).to_arrow_table().to_pylist()
 
 

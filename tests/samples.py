@@ -112,7 +112,7 @@ def odd_tables() -> dict[str, list]:
 
     def text() -> str | None:
         words = [pick(pieces) + pick([" ", " ", " ", "", ","]) for _ in range(chance.randrange(9))]
-        return pick([None, "", " \x1f"]) if chance.random() < 0.2 else "".join(words)
+        return pick([None, "", "\u2003\x1f"]) if chance.random() < 0.2 else "".join(words)
 
     def count() -> int | None:
         return pick([None, 0, -500, -1000, 2**31 - 1, *chance.choices(range(600), k=9)])
@@ -172,6 +172,7 @@ def odd_tables() -> dict[str, list]:
         for number in range(300)
     ]
 
+    ones = [1, "1"]
     entities = ["Altura", "ALTURA", "Børéal", 'a "b"\\', "line\r\nbreak", "🚀", "", "x.y"]
     aggregates = [
         aggregate(
@@ -181,7 +182,7 @@ def odd_tables() -> dict[str, list]:
             pick(broken)
             if chance.random() < 0.1
             else {
-                name: (pick([3, 8, 40, 2.0, "9"]), chance.random(), pick([None, 0, 2]), pick([1, "1"]))
+                name: (pick([3, 8, 40, 2.0, "9"]), chance.random(), pick([None, 0, 2]), pick(ones))
                 for name in chance.sample(entities, 3)
             },
         )

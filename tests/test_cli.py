@@ -31,7 +31,8 @@ def test_from_a_feed_and_a_csv_archive_to_report_and_digest(run, tmp_path, odd_d
     home = f"--topics-dir {tmp_path}/topics --out {tmp_path}"
     aliases = f"--aliases {odd_dir}/company_aliases.parquet --min-mentions 2"
 
-    run(f"feed-ingest {home}/ingest --once --feed {tmp_path}/feed --format json --community traders")
+    feed = f"--feed {tmp_path}/feed --format json"
+    run(f"feed-ingest {home}/ingest --once {feed} --community traders")
     run(f"archive-ingest {home}/archive --archive {tmp_path}/old.csv")
     run(f"sentiment {home}/worker --once {lists} --as-of {NOW}")
     run(f"report {home}/merged --once --min-mentions 2")

@@ -19,7 +19,7 @@ AWKWARD_FILES = [
     'id,body\na,5" disk\nb,back\\"slash\nc,"closed"tail"\nd,"ends in\\"\n',
     'id,body\na,"looks,like\nb,a record\n""c"",""too"""\nd,e\n',
     'ID, body,timestamp\na,b,c\n#d,"\r",f\n',
-    "﻿id,body\na,b\n",
+    "\ufeffid,body\na,b\n",
     'id,body\na,"' + 'a long ""line""\n' * 3000 + '"\nb,c\n',
 ]
 
@@ -34,12 +34,13 @@ def random_file(seed):
     pieces = ["a", " ", ",", '"', "\n", "\r\n", "\\", "é", "🚀"]
     for _ in range(40):
         width = chance.randrange(5, 9)
-        writer.writerow("".join(chance.choices(pieces, k=chance.randrange(8))) for _ in range(width))
+        lengths = [chance.randrange(8) for _ in range(width)]
+        writer.writerow("".join(chance.choices(pieces, k=length)) for length in lengths)
     return text.getvalue()
 
 
 def brute_force(name, text):
-    rows = filter(None, csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")))
+    rows = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
     header = next(rows, [])
     for number, row in enumerate(rows, 1):
         record = dict(zip(header, row))

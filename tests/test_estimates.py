@@ -18,7 +18,8 @@ def tables(request):
 def test_reach(spark, tables):
     exact = sql_rows(
         f"""SELECT entity, count(DISTINCT id) AS posts, count(DISTINCT lower(community)) AS forums
-            FROM ({inputs_sql.listed_mentions(inputs_sql.POLLS)}) GROUP BY entity ORDER BY entity""",
+            FROM ({inputs_sql.listed_mentions(inputs_sql.POLLS)})
+            GROUP BY entity ORDER BY entity""",
         tables,
     )
     estimated = tuples_of(estimates.approx_entity_reach(spark, tables))
@@ -83,7 +84,8 @@ def test_bootstrap_agrees_with_many_more_resamples(spark, tables):
         mentions, negative, neutral, positive = (times @ np.array(posts[entity])).T
         total = positive + negative + neutral
         lead = (positive - negative) / np.where(total == 0, 1, total)
-        outcome = np.select([(mentions < 10) | (total == 0), lead > 0.15, lead < -0.15], [3, 0, 2], 1)
+        insufficient = (mentions < 10) | (total == 0)
+        outcome = np.select([insufficient, lead > 0.15, lead < -0.15], [3, 0, 2], 1)
         errors.append(np.abs(np.bincount(outcome, minlength=4) / len(outcome) - shares).max())
         assert sum(shares) == pytest.approx(1)
     assert np.quantile(errors, 0.95) <= 0.1

@@ -83,7 +83,7 @@ def test_senseless_settings_are_refused():
 
 
 def test_text_is_stripped_like_a_python_string(spark):
-    rows = [(None, None), ("a", None), (None, "b"), (" a ", " b "), ("​a", "b﻿")]
+    rows = [(None, None), ("a", None), (None, "b"), (" a ", " b "), ("\u200ba", "b\ufeff")]
     rows.append((WHITE_SPACE + "a", "b" + WHITE_SPACE))
     expected = [f"{title or ''} {body or ''}".strip() for title, body in rows]
     assert evaluate(spark, "title string, selftext string", rows, combined_text()) == expected
@@ -91,7 +91,8 @@ def test_text_is_stripped_like_a_python_string(spark):
 
 def test_distinct_orgs_are_stripped_and_in_code_point_order(spark):
     names = ["🚀", "Ａ", " b\x1f", "b", "B", "", " ", None]
-    spans = [{"text": name, "label": "ORG"} for name in names] + [None, {"text": "x", "label": "GPE"}]
+    spans = [{"text": name, "label": "ORG"} for name in names]
+    spans += [None, {"text": "x", "label": "GPE"}]
     rows = [{"entities": spans}, {"entities": None}]
     assert evaluate(spark, "tagged_posts", rows, distinct_orgs()) == [["B", "b", "Ａ", "🚀"], []]
 

@@ -51,7 +51,8 @@ def test_models_take_the_place_of_the_lists(spark, folder):
     tone = tone_model_step(load_tone, ["Neutral", "Positive", "Negative"], batch_size=2)
     scorer = Scorer(entity_model_step(load_entities, batch_size=2), tone, WEIGHTING)
     titles = {"a": "long " * 9000 + "up ABC", "b": None, "c": "down XYZ"}
-    posts = frame(spark, POST, [{"id": i, "title": t, "created_utc": NOW} for i, t in titles.items()])
+    rows = [{"id": key, "title": title, "created_utc": NOW} for key, title in titles.items()]
+    posts = frame(spark, POST, rows)
     assert tuples_of(store_scored_posts(posts.coalesce(1), folder, scorer).drop("text")) == [
         ("a", [("ABC", "ORG")], "positive", 1),
         ("b", [], "neutral", 1),

@@ -78,7 +78,8 @@ def test_entity_tagger_finds_known_and_new_names(spark, data_dir, folder):
 
     long_post = tagged(1, [], selftext="and so on " * 4000 + ". Compared with QQXZW, it is flat.")
     saved = PipelineModel.load(f"{folder}/model")
-    assert (1, "QQXZW") in tag_organisations(frame(spark, "tagged_posts", [long_post]), saved).collect()
+    found_late = tag_organisations(frame(spark, "tagged_posts", [long_post]), saved)
+    assert (1, "QQXZW") in found_late.collect()
 
 
 def test_company_filter_ranks_listed_names_first(spark, data_dir, folder):
@@ -98,7 +99,8 @@ def test_company_filter_never_sees_an_entitys_own_label(spark, odd_dir):
         return scored.where("entity = 'Altura'").select("listed", "probability").first()
 
     aliases = read_table(spark, odd_dir, "company_aliases")
-    with_label, without = probability(aliases), probability(aliases.where("company_alias <> 'altura'"))
+    with_label = probability(aliases)
+    without = probability(aliases.where("company_alias <> 'altura'"))
     assert (with_label.listed, without.listed) == (True, False)
     assert with_label.probability == without.probability
 

@@ -53,7 +53,8 @@ def test_pairs_are_exact_however_many_lists_count_as_long(spark, long_list):
 def test_one_enormous_list_is_not_paired_off(spark):
     everything = [f"n{number}" for number in range(100_000)]
     posts = [tagged(1, everything, title="all"), tagged(2, ["n1", "n2", "other"])]
-    assert tuples_of(comentions(frame(spark, "tagged_posts", posts))) == [("n1", "n2", 2, 2, 2, 1.0)]
+    pairs = comentions(frame(spark, "tagged_posts", posts))
+    assert tuples_of(pairs) == [("n1", "n2", 2, 2, 2, 1.0)]
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -92,13 +93,16 @@ def test_alias_groups_miss_no_link(spark):
         same_company = a in aliases and aliases[a] == aliases.get(b)
         return a == b or same_company or (min(len(a), len(b)) >= 10 and one_edit_apart(a, b))
 
+    def most_mentioned(group):
+        return min(group, key=lambda name: (-mentions[name], name))
+
     chance = random.Random(5)
     aliases = {"alt": "Altura", "altura": "Altura", "galena": "Galena", "unused": "Galena"}
     made_up = ["".join(chance.choices("aA🚀🚀", k=chance.randint(9, 12))) for _ in range(250)]
     mentions = {name: chance.randint(1, 3) for name in [*made_up, "ALT", "Altura", "Galena"]}
     links = [(a, b) for a, b in combinations(mentions, 2) if linked(a.lower(), b.lower())]
     expected = [
-        (name, min(group, key=lambda n: (-mentions[n], n)), len(group), sum(map(mentions.get, group)))
+        (name, most_mentioned(group), len(group), sum(map(mentions.get, group)))
         for name, group in sorted(brute_force_groups(mentions, links).items())
     ]
     counts = frame(spark, "entity string, mentions bigint", list(mentions.items()))

@@ -31,7 +31,8 @@ def results(request, spark):
     def run(name, folder):
         return rows_of(QUERIES[name](spark, folder).drop("payload"))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -35,7 +35,7 @@ def brute_force_balance(text, window):
 @BOTH_WAYS
 @given(
     names=st.sets(texts_of("ab .+𝐀🚀", min_size=1, max_size=4), min_size=12, max_size=30),
-    texts=st.lists(texts_of("aabb  .+_²𝐀🚀\n\0́", max_size=30), min_size=60, max_size=80),
+    texts=st.lists(texts_of("aabb  .+_²𝐀🚀\n\0\u0301", max_size=30), min_size=60, max_size=80),
 )
 @example(
     names=set(NAMES),
@@ -66,7 +66,8 @@ def test_names_match_leftmost_then_longest(spark, limit, names, texts):
 @example(window=512, texts=["... " + "w " * 511 + "surges plunges plunges", "surges " * 600])
 @example(window=None, texts=["plunges " * 5000])
 def test_balance_counts_listed_words(spark, limit, window, texts):
-    classify = lexicon_classifier(frame(spark, "tone_lexicon", list(LEXICON.items())), window, limit)
+    lexicon = frame(spark, "tone_lexicon", list(LEXICON.items()))
+    classify = lexicon_classifier(lexicon, window, limit)
     rows = classify(frame(spark, "text string", [(text,) for text in [*texts, None]])).collect()
     assert len(rows) == len(texts) + 1
     for row in rows:

@@ -105,7 +105,8 @@ def test_dedup_with_a_horizon_remembers_and_then_forgets(inbox, folder):
 
 def test_dedup_with_a_horizon_passes_every_id_at_least_an_hour_apart(spark, odd_dir):
     passed = tuples_of(streams.stream_dedup_with_horizon(spark, odd_dir), "id", "sent_ms")
-    all_ids = {row["id"] for row in sql_rows(f"SELECT id FROM ({inputs_sql.FIRST_MESSAGES})", odd_dir)}
+    firsts = sql_rows(f"SELECT id FROM ({inputs_sql.FIRST_MESSAGES})", odd_dir)
+    all_ids = {row["id"] for row in firsts}
     assert {post_id for post_id, _ in passed} == all_ids
     assert all(a[0] != b[0] or b[1] - a[1] >= 3_600_000 for a, b in zip(passed, passed[1:]))
 
@@ -172,7 +173,10 @@ def test_a_late_post_corrects_its_hour(inbox, folder, scorer):
         return message(offset, {"id": post_id, "title": "Altura", "created_utc": created})
 
     old = NOW - 90 * 86400
-    batches = [[post(1, "a", old), post(2, "b", NOW)], [post(3, "c", old + 3599.5), post(4, "b", old)]]
+    batches = [
+        [post(1, "a", old), post(2, "b", NOW)],
+        [post(3, "c", old + 3599.5), post(4, "b", old)],
+    ]
     log = inbox("post_messages")
     hours = log.run(
         batches, lambda: windows.hourly_sentiment_job(log.topic().stream(), folder, scorer)
@@ -183,7 +187,9 @@ def test_a_late_post_corrects_its_hour(inbox, folder, scorer):
 def test_a_days_leaderboard_grows_over_several_triggers(inbox, folder, scorer):
     batches = [*POST_BATCHES, [message(7, b"ping")], [message(86400, {"title": "Galena"})]]
     log = inbox("post_messages")
-    boards = log.run(batches, lambda: windows.leaderboards_job(log.topic().stream(), folder, scorer))
+    boards = log.run(
+        batches, lambda: windows.leaderboards_job(log.topic().stream(), folder, scorer)
+    )
     assert tuples_of(boards.selectExpr("day(batch_day)", "position", "entity", "mentions")) == [
         (1, 1, "Galena", 1),
         (31, 1, "Altura", 4),
@@ -245,7 +251,10 @@ def test_polls_and_messages_wait_for_each_other(inbox, folder):
     feed, log = inbox("feed_polls"), inbox("post_messages")
     steps = [
         ([poll(0, "a", score=1), poll(900_000, "x")], [message(10, {"id": "b"})]),
-        ([poll(0, "a", score=1)], [message(3600, {"id": "a", "score": 5}), message(3601, {"id": "a"})]),
+        (
+            [poll(0, "a", score=1)],
+            [message(3600, {"id": "a", "score": 5}), message(3601, {"id": "a"})],
+        ),
         ([poll(20, "b")], [message(3600, {"id": "a", "score": 5})]),
     ]
     for polls, messages in steps:
@@ -261,7 +270,9 @@ def test_batch_operators_keep_running_totals_on_a_live_stream(inbox, folder, sco
     for batch in POST_BATCHES[:2]:
         land(log.path, log.table, batch)
     totals = entity_sentiment(scorer.mentions(decode_posts(log.topic().stream())))
-    job = StreamJob.per_batch(totals, "complete", lambda b, _: seen.append(tuples_of(b)), folder, list)
+    job = StreamJob.per_batch(
+        totals, "complete", lambda batch, _: seen.append(tuples_of(batch)), folder, list
+    )
     query = job.start("100 milliseconds")
     query.processAllAvailable()
     query.stop()

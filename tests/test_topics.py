@@ -37,7 +37,8 @@ def test_kafka_reads_one_several_or_all_partitions(spark):
 
 def test_producer_and_batch_travel_as_kafka_headers(spark):
     sent = to_kafka_records(frame(spark, "payload binary", [(b"{}",)]), "wörker", 7)
-    assert sent.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+    headers = "array<struct<key:string,value:binary>>"
+    assert sent.dtypes == [("value", "binary"), ("headers", headers)]
     records = sent.union(sent.selectExpr("value", "NULL")).selectExpr(
         "*", "'t' AS topic", "1 AS partition", "5L AS offset", "now() AS timestamp"
     )
