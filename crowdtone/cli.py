@@ -1,34 +1,30 @@
 """Find the organisations that forum posts discuss, and turn their tone into Buy, Hold or Sell."""
 
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from functools import partial
+from argparse import ArgumentParser
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from crowdtone.inference import models
-from crowdtone.inference.narrative import write_narrative
-from crowdtone.inference.steps import entity_model_step, tone_model_step
-from crowdtone.jobs.archive import publish_archive
-from crowdtone.jobs.reports import posts_to_advice, write_company_digest
-from crowdtone.learning.tone_classifier import saved_tone_classifier
-from crowdtone.operators.merging import merge_latest
-from crowdtone.operators.messages import decode_aggregates
-from crowdtone.operators.names import name_matcher
-from crowdtone.operators.scoring import Annotator, Scorer
-from crowdtone.operators.tone import lexicon_classifier
+from crowdtone.commands import batch, streams
+from crowdtone.commands.options import Command
 from crowdtone.plans.catalog import QUERIES
-from crowdtone.schemas import TABLES
 from crowdtone.session import build_session
-from crowdtone.settings import AGGREGATE_TOPIC, POST_TOPIC, AdviceRule, Weighting
 from crowdtone.sinks.outputs import save_table
-from crowdtone.sources.csv_archive import read_archive_csv
-from crowdtone.sources.tables import read_as, stream_folder
-from crowdtone.sources.topics import FolderTopic, KafkaTopic, Topic
-from crowdtone.streaming.ingest import feed_ingest_job
 from crowdtone.streaming.job import StreamJob
-from crowdtone.streaming.sentiment import report_job, sentiment_job, topic_to_advice_job
+
+
+def build_parser() -> ArgumentParser:
+    """Describe the commands and their options."""
+    parser = ArgumentParser(prog="crowdtone", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("list", help="List the named queries.")
+    for name, command in [*vars(batch).items(), *vars(streams).items()]:
+        if isinstance(command, Command):
+            summary = command.run.__doc__
+            own = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
+            own.set_defaults(run=command.run)
+            for declare in command.options:
+                declare(own)
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,227 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("crowdtone").setLevel(logging.INFO)
-    args.run(build_session(), args)
-
-
-def build_parser() -> ArgumentParser:
-    """Describe the commands and their options."""
-    parser = ArgumentParser(prog="crowdtone", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the named queries.")
-
-    def command(name: str, run: Callable, *groups: Callable[[ArgumentParser], None]) -> Callable:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        for add_group in groups:
-            add_group(options)
-        return options.add_argument
-
-    posts, totals = partial(_topic_options, POST_TOPIC), partial(_topic_options, AGGREGATE_TOPIC)
-    producer = "name that is unique among the topic's producers"
-    aliases = "Parquet table of company_alias and company"
-
-    option = command("query", _query)
-    option("name", choices=QUERIES, metavar="NAME", help="one of those that `list` shows")
-    option("--data", required=True, help="folder of the input tables")
-    option("--out", help="store the result in OUT/NAME instead of showing its first rows")
-
-    option = command("advice", _advice, _job_options, _scoring_options, _rule_options)
-    option("--feed", required=True, help="Parquet table of polls")
-    option("--archive", required=True, help="Parquet table of archive records")
-
-    option = command("feed-ingest", _feed_ingest, _stream_options, posts)
-    option("--feed", required=True, help="folder in which polls land, in order")
-    option("--format", choices=("parquet", "json"), default="parquet")
-    option("--community", required=True)
-    option("--keyword", help="publish only posts that hold it")
-    option("--producer-id", help=producer)
-
-    option = command("archive-ingest", _archive_ingest, _job_options, posts)
-    option("--archive", required=True, help="CSV files, or a Parquet table of archive records")
-    option("--format", choices=("csv", "parquet"), default="csv")
-    option("--ledger", help="Parquet table of ids that were published before")
-    option("--round-size", type=int, default=100)
-    option("--producer-id", help=producer)
-
-    option = command("sentiment", _sentiment, _stream_options, posts, _scoring_options)
-    option("--results-topic", default=AGGREGATE_TOPIC)
-    option("--partitions", type=int, nargs="*", help="read only these; default: all")
-    option("--every-message", action="store_true", help="count a post each time that it is sent")
-    option("--show", type=int, default=10, help="leading organisations to print per batch")
-    option("--producer-id", help=producer)
-
-    option = command("report", _report, _stream_options, totals, _rule_options)
-    option("--increments", action="store_true", help="add all messages instead of the newest")
-
-    option = command("live-advice", _live, _stream_options, posts, _scoring_options, _rule_options)
-    option("--aliases", required=True, help=aliases)
-
-    option = command("digest", _digest, _job_options, totals, _rule_options)
-    option("--aliases", required=True, help=aliases)
-
-    option = command("narrative", _narrative, _job_options, totals, _rule_options)
-    option("--chat-url", required=True, help="a chat-completions endpoint; it is sent the report")
-    option("--chat-model", required=True)
-    option("--key-variable", help="environment variable of the executors that holds the API key")
-    return parser
-
-
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a folder of tables."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.out:
-        save_table(result, args.out, args.name)
-    else:
-        result.show(truncate=60)
-
-
-def _advice(spark: SparkSession, args: Namespace) -> None:
-    """Write the report from a feed and an archive in one batch run."""
-    polls = read_as(spark, args.feed, "feed_polls")
-    records = read_as(spark, args.archive, "archive_posts")
-    posts_to_advice(polls, records, args.out, _scorer(spark, args), _rule(args))
-
-
-def _feed_ingest(spark: SparkSession, args: Namespace) -> None:
-    """Publish one community's polled posts to the post topic."""
-    polls = stream_folder(spark, args.feed, TABLES["feed_polls"], args.format, args.batch_limit)
-    topic = _topic(spark, args, args.topic)
-    job = feed_ingest_job(polls, topic, args.out, args.community, args.keyword, args.producer_id)
-    _run(job, args)
-
-
-def _archive_ingest(spark: SparkSession, args: Namespace) -> None:
-    """Publish the archived posts that are not yet on the post topic."""
-    if args.format == "csv":
-        records, order = read_archive_csv(spark, args.archive), ["file", "record_no"]
-    else:
-        records, order = read_as(spark, args.archive, "archive_posts"), ["seq"]
-    published = read_as(spark, args.ledger, "ingested_ids") if args.ledger else None
-    topic = _topic(spark, args, args.topic)
-    publish_archive(records, topic, args.out, order, published, args.round_size, args.producer_id)
-
-
-def _sentiment(spark: SparkSession, args: Namespace) -> None:
-    """Score the post topic and publish running totals."""
-    job = sentiment_job(
-        _topic(spark, args, args.topic),
-        _topic(spark, args, args.results_topic),
-        args.out,
-        _scorer(spark, args),
-        args.partitions,
-        args.producer_id,
-        unique_ids=not args.every_message,
-        show=args.show,
-    )
-    _run(job, args)
-
-
-def _report(spark: SparkSession, args: Namespace) -> None:
-    """Merge the published totals and keep the report up to date."""
-    _run(report_job(_topic(spark, args, args.topic), args.out, _rule(args), args.increments), args)
-
-
-def _live(spark: SparkSession, args: Namespace) -> None:
-    """Keep the report up to date straight from the post topic."""
-    posts = _topic(spark, args, args.topic)
-    aliases = read_as(spark, args.aliases, "company_aliases")
-    _run(topic_to_advice_job(posts, args.out, _scorer(spark, args), aliases, _rule(args)), args)
-
-
-def _digest(spark: SparkSession, args: Namespace) -> None:
-    """Write the report, then Buy, Hold and Sell lists of its real companies."""
-    aliases = read_as(spark, args.aliases, "company_aliases")
-    write_company_digest(_published_totals(spark, args), aliases, args.out, _rule(args))
-
-
-def _narrative(spark: SparkSession, args: Namespace) -> None:
-    """Write the report, then have a language model explain it in prose."""
-    load = partial(models.chat_model, args.chat_url, args.chat_model, args.key_variable)
-    write_narrative(_published_totals(spark, args), args.out, load, _rule(args))
-
-
-def _job_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--out", required=True, help="the job's own folder for results and state")
-
-
-def _stream_options(parser: ArgumentParser) -> None:
-    _job_options(parser)
-    parser.add_argument("--once", action="store_true", help="stop after what has arrived so far")
-    parser.add_argument("--interval", default="20 seconds", help="time between batches")
-    parser.add_argument("--batch-limit", type=int, help="most files or Kafka messages per batch")
-
-
-def _topic_options(default_topic: str, parser: ArgumentParser) -> None:
-    place = parser.add_mutually_exclusive_group(required=True)
-    place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
-    place.add_argument("--topics-dir", help="folder with one subfolder per topic")
-    parser.add_argument("--topic", default=default_topic)
-    parser.add_argument("--group-id", help="a fixed Kafka consumer group")
-
-
-def _scoring_options(parser: ArgumentParser) -> None:
-    exported = "folder on every executor with model.onnx, tokenizer.json and config.json"
-    entities = parser.add_mutually_exclusive_group(required=True)
-    entities.add_argument("--names", help="Parquet table of entity_name and label")
-    entities.add_argument("--entity-model", help="name of a spaCy pipeline")
-    entities.add_argument("--entity-onnx", help=exported)
-    tone = parser.add_mutually_exclusive_group(required=True)
-    tone.add_argument("--lexicon", help="Parquet table of word and polarity")
-    tone.add_argument("--tone-learned", help="a model saved by learn_tone_classifier")
-    tone.add_argument("--tone-model", help="name of a Transformers classifier")
-    tone.add_argument("--tone-onnx", help=exported)
-    parser.add_argument("--tone-labels", nargs=3, help="the tones in the order of the logits")
-    parser.add_argument("--as-of", type=float, help="Unix seconds to weigh by; default: now")
-    parser.add_argument("--score-cap", type=int, default=Weighting.score_cap)
-    parser.add_argument("--comment-cap", type=int, default=Weighting.comment_cap)
-    parser.add_argument("--half-life", type=float, default=Weighting.half_life, help="in seconds")
-
-
-def _rule_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--threshold", type=float, default=AdviceRule.threshold)
-    parser.add_argument("--min-mentions", type=int, default=AdviceRule.min_mentions)
-
-
-def _topic(spark: SparkSession, args: Namespace, name: str) -> Topic:
-    limit = vars(args).get("batch_limit")
-    if args.kafka:
-        return KafkaTopic(spark, args.kafka, name, args.group_id, limit)
-    return FolderTopic(spark, f"{args.topics_dir}/{name}", name, max_files=limit)
-
-
-def _published_totals(spark: SparkSession, args: Namespace) -> DataFrame:
-    return merge_latest(decode_aggregates(_topic(spark, args, args.topic).read()))
-
-
-def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
-    weighting = Weighting(args.as_of, args.score_cap, args.comment_cap, args.half_life)
-    return Scorer(_entity_step(spark, args), _tone_step(spark, args), weighting)
-
-
-def _entity_step(spark: SparkSession, args: Namespace) -> Annotator:
-    if args.names:
-        return name_matcher(read_as(spark, args.names, "entity_names"))
-    if args.entity_onnx:
-        return entity_model_step(partial(models.OnnxEntityModel.from_folder, args.entity_onnx))
-    return entity_model_step(partial(models.spacy_entities, args.entity_model))
-
-
-def _tone_step(spark: SparkSession, args: Namespace) -> Annotator:
-    if args.lexicon:
-        return lexicon_classifier(read_as(spark, args.lexicon, "tone_lexicon"))
-    if args.tone_learned:
-        return saved_tone_classifier(spark, args.tone_learned)
-    if args.tone_onnx:
-        load = partial(models.OnnxToneModel.from_folder, args.tone_onnx)
+    job = args.run(build_session(), args)
+    if not isinstance(job, StreamJob):
+        return
+    if args.export:
+        save_table(job.result(), args.export, args.command)
     else:
-        load = partial(models.transformers_tone, args.tone_model)
-    return tone_model_step(load, args.tone_labels)
-
-
-def _rule(args: Namespace) -> AdviceRule:
-    return AdviceRule(args.threshold, args.min_mentions)
-
-
-def _run(job: StreamJob, args: Namespace) -> None:
-    job.start(None if args.once else args.interval).awaitTermination()
+        job.start(None if args.once else args.interval).awaitTermination()

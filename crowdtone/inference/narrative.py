@@ -51,5 +51,5 @@ def write_narrative(
     answered = prompts.withColumn("analysis", write("prompt")).drop("prompt")
     sections = save_table(answered, folder, "narrative")
     paragraphs = sections.selectExpr("section_no", r"analysis || '\n' AS line")
-    save_lines(paragraphs, folder, "narrative_text", ["section_no"])
+    save_lines(paragraphs.orderBy("section_no"), folder, "narrative_text")
     return sections

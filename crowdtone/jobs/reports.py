@@ -28,7 +28,7 @@ def posts_to_advice(
 def write_report_text(totals: DataFrame, folder: str, rule: AdviceRule = AdviceRule()) -> DataFrame:
     """Replace the `report_text`, and give its numbered lines."""
     lines = report_lines(advice_report(totals, rule), rule)
-    save_lines(lines, folder, REPORT_TEXT, ["line_no"])
+    save_lines(lines, folder, REPORT_TEXT)
     return lines
 
 
@@ -38,7 +38,7 @@ def write_company_digest(
     """Store the report, then its real companies as `digest` and as the lists of `digest_text`."""
     report = save_report(advice_report(totals, rule), folder, rule)
     digest = save_table(advice_digest(report, aliases), folder, "digest")
-    save_lines(digest_lines(digest), folder, "digest_text", ["list_no", "position"])
+    save_lines(digest_lines(digest), folder, "digest_text")
     return digest
 
 

@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.advice import ADVICES, advice
-from crowdtone.operators.totals import add_totals, entity_sentiment
+from crowdtone.operators.hot_keys import gather_groups
+from crowdtone.operators.scoring import org_mentions
+from crowdtone.operators.totals import add_totals, entity_sentiment, post_contributions
 from crowdtone.schemas import TOTAL_COLUMNS, TOTALS
-from crowdtone.session import materialize, shuffle_width
+from crowdtone.session import materialize
 from crowdtone.settings import TONES, AdviceRule
 
-# An entity's mentions are brought together in shares of this size, so a hot one is still spread.
-_MENTIONS_PER_SHARE = 2000
-
 
 def bootstrap_confidence(
-    mentions: DataFrame, rule: AdviceRule = AdviceRule(), resamples: int = 256, seed: int = 0
+    scored: DataFrame, rule: AdviceRule = AdviceRule(), resamples: int = 256, seed: int = 0
 ) -> DataFrame:
     """Give each advised entity the probabilities `p_buy`, `p_hold`, `p_sell` and `p_insufficient`.
 
@@ -28,18 +27,18 @@ def bootstrap_confidence(
     agree, and so do retried tasks and reruns. Tasks total all resamples at once with NumPy, and
     Spark adds their totals. A probability's standard error is at most 0.5 / sqrt(`resamples`).
     """
-    advised = materialize(
-        entity_sentiment(mentions)
-        .where(f"mentions >= {rule.min_mentions}")
-        .withColumn("advice", advice(rule))
-        .selectExpr("entity", "advice", f"mentions div {_MENTIONS_PER_SHARE} + 1 AS shares")
+    totals = entity_sentiment(org_mentions(scored)).where(f"mentions >= {rule.min_mentions}")
+    advised = materialize(totals.select("entity", "mentions", advice(rule).alias("advice")))
+    draws = post_contributions(scored).selectExpr(
+        "entity",
+        "mentions",
+        "contribution",
+        f"array_position(array{TONES}, label) - 1 AS tone",
+        f"xxhash64(post_no, {seed}) AS draw",
     )
     partial_totals = (
-        mentions.selectExpr("entity", "label", "weight", f"xxhash64(post_no, {seed}) AS draw")
-        .join(advised, "entity")
-        .repartition(shuffle_width(mentions.sparkSession), "entity", F.pmod("draw", "shares"))
+        gather_groups(draws, advised.selectExpr("entity", "mentions AS size"), "entity", "draw")
         .sortWithinPartitions("entity")
-        .selectExpr("entity", "draw", f"array_position(array{TONES}, label) - 1 AS tone", "weight")
         .mapInArrow(partial(_resampled_totals, resamples), f"resample int, {TOTALS}")
     )
     probabilities = (
@@ -48,13 +47,13 @@ def bootstrap_confidence(
         .groupBy("entity")
         .agg(*(F.expr(f"avg(int(outcome = '{name}')) AS p_{name.lower()}") for name in ADVICES))
     )
-    return advised.drop("shares").join(probabilities, "entity")
+    return advised.drop("mentions").join(probabilities, "entity")
 
 
 def _resampled_totals(
     resamples: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Total each batch of mentions per entity and resample."""
+    """Total each batch of contributions per entity and resample."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
     poisson = np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
     for batch in batches:
@@ -62,15 +61,15 @@ def _resampled_totals(
         group = entities.indices.to_numpy() * len(TONES) + batch["tone"].to_numpy()
         order = np.argsort(group, kind="stable")
         groups, starts = np.unique(group[order], return_index=True)
-        draws, weights = (batch[column].to_numpy()[order] for column in ("draw", "weight"))
-        times = poisson[_random_numbers(draws, resamples)]
+        mentions, weights = (batch[c].to_numpy()[order] for c in ("mentions", "contribution"))
+        times = poisson[_random_numbers(batch["draw"].to_numpy()[order], resamples)]
 
         counts = np.zeros((len(entities.dictionary), resamples), np.int64)
         sums = np.zeros((len(TONES), *counts.shape))
         for key, start, stop in zip(groups.tolist(), starts, [*starts[1:], None]):
             entity, tone = divmod(key, len(TONES))
-            counts[entity] += times[start:stop].sum(0, dtype=np.int64)
-            sums[tone, entity] = np.einsum("m,mr->r", weights[start:stop], times[start:stop])
+            counts[entity] += np.einsum("p,pr->r", mentions[start:stop], times[start:stop])
+            sums[tone, entity] = np.einsum("p,pr->r", weights[start:stop], times[start:stop])
 
         entity, resample = np.indices(counts.shape, np.int32).reshape(2, -1)
         columns = [resample, entities.dictionary.take(entity), *map(np.ravel, [counts, *sums])]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.times import has_real_time
 from crowdtone.functions.tone import known_tone
-from crowdtone.operators.scoring import marked_mentions
+from crowdtone.operators.scoring import mentions_per_post
 
 BURST_CELLS = (
     "entity string, cell bigint, earliest double, latest double, posts bigint, mentions bigint"
@@ -21,13 +21,13 @@ def burst_cells(tagged: DataFrame, max_pause: int) -> DataFrame:
     """Summarise the posts with a known tone per entity and `cell` of `max_pause` seconds."""
     posts = tagged.where(has_real_time()).where(F.isnotnull(known_tone()))
     return (
-        marked_mentions(posts)
+        mentions_per_post(posts)
         .groupBy("entity", F.expr(f"floor(created_utc) div {max_pause} AS cell"))
         .agg(
             F.expr("min(created_utc) AS earliest"),
             F.expr("max(created_utc) AS latest"),
-            F.expr("count_if(first_in_post) AS posts"),
-            F.expr("count(*) AS mentions"),
+            F.expr("count(*) AS posts"),
+            F.expr("sum(mentions) AS mentions"),
         )
     )
 

@@ -64,7 +64,7 @@ def advice_digest(report: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def digest_lines(digest: DataFrame) -> DataFrame:
-    """Render a digest as `list_no`, `position` and `line`, each list under a heading."""
+    """Render a digest as the sorted column `line`, each list under a heading."""
     headings = [f"{name} ({tone} sentiment):" for name, tone in DIGEST_TONES.items()]
     head = (
         digest.sparkSession.range(1, numPartitions=1)
@@ -77,4 +77,4 @@ def digest_lines(digest: DataFrame) -> DataFrame:
         "position",
         line.alias("line"),
     )
-    return head.unionByName(entries)
+    return head.unionByName(entries).orderBy("list_no", "position")

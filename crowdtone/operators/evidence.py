@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from crowdtone.functions.advice import ADVICES, advice, advice_under, comparable
 from crowdtone.functions.weights import post_weight
 from crowdtone.operators.ordering import top_per_group
-from crowdtone.operators.posts import first_polls, latest_polls
-from crowdtone.operators.scoring import Scorer
+from crowdtone.operators.posts import POLL_VERSION, normalize_feed
+from crowdtone.operators.scoring import Scorer, org_mentions
 from crowdtone.operators.totals import (
     entity_sentiment,
     mention_counts,
@@ -18,13 +18,14 @@ from crowdtone.operators.totals import (
     weight_sums,
 )
 from crowdtone.schemas import TOTAL_COLUMNS
+from crowdtone.session import materialize_as_table
 from crowdtone.settings import DAY, TONES, AdviceRule, Weighting
 
 
-def top_posts(mentions: DataFrame, limit: int = 3, rule: AdviceRule = AdviceRule()) -> DataFrame:
+def top_posts(scored: DataFrame, limit: int = 3, rule: AdviceRule = AdviceRule()) -> DataFrame:
     """List the posts that contribute most to each advised entity under each tone."""
-    contributions = post_contributions(mentions, carry=["title"])
-    advised = mention_counts(mentions).where(f"mentions >= {rule.min_mentions}")
+    contributions = post_contributions(scored)
+    advised = mention_counts(org_mentions(scored)).where(f"mentions >= {rule.min_mentions}")
     order = [comparable("contribution").desc(), F.asc("post_no")]
     return (
         top_per_group(contributions, ["entity", "label"], order, limit)
@@ -33,17 +34,17 @@ def top_posts(mentions: DataFrame, limit: int = 3, rule: AdviceRule = AdviceRule
     )
 
 
-def advice_without_top_post(mentions: DataFrame, rule: AdviceRule = AdviceRule()) -> DataFrame:
+def advice_without_top_post(scored: DataFrame, rule: AdviceRule = AdviceRule()) -> DataFrame:
     """Advise each entity with and without its heaviest post; `fragile` if the two differ.
 
     The rest is added up afresh, because subtracting a heavy post would drown light ones in
     rounding. The top post is marked by a join on entity and post, a key that is never hot.
     """
-    contributions = post_contributions(mentions)
+    contributions = post_contributions(scored)
     heaviest = F.min_by("post_no", F.struct(-comparable("contribution"), "post_no"))
     tops = contributions.groupBy("entity").agg(heaviest.alias("post_no"), F.expr("true AS top"))
     totals = (
-        contributions.join(tops, ["entity", "post_no"], "left")
+        contributions.join(materialize_as_table(tops), ["entity", "post_no"], "left")
         .groupBy("entity")
         .agg(
             F.expr("count(*) AS posts"),
@@ -93,10 +94,16 @@ def stale_engagement_effect(
     polls: DataFrame, scorer: Scorer, rule: AdviceRule = AdviceRule()
 ) -> DataFrame:
     """Compare each entity's advice from posts as first seen with that from their latest state."""
+    post = "struct({} AS is_first, title, selftext, score, comms_num, created_utc)".format
+    # The two versions of a post stay side by side, so an unchanged text is searched only once.
     versions = (
-        first_polls(polls)
-        .withColumn("is_first", F.lit(True))
-        .unionByName(latest_polls(polls).withColumn("is_first", F.lit(False)))
+        normalize_feed(polls)
+        .groupBy("id")
+        .agg(
+            F.expr(f"min_by({post('true')}, fetch_id) AS first"),
+            F.expr(f"max_by({post('false')}, {POLL_VERSION}) AS latest"),
+        )
+        .selectExpr("inline(array(first, latest))")
     )
     aggregates, columns = [], []
     for prefix, chosen in (("first_", "is_first"), ("latest_", "NOT is_first")):

@@ -9,8 +9,8 @@ from crowdtone.functions.advice import advice
 from crowdtone.functions.times import day_of_seconds, end_of_day, has_real_time
 from crowdtone.functions.weights import creation_time, post_weight
 from crowdtone.operators.ordering import with_position
-from crowdtone.operators.scoring import Annotator, Scorer, marked_mentions, org_mentions, with_text
-from crowdtone.operators.totals import add_totals, entity_sentiment, weight_sums
+from crowdtone.operators.scoring import Annotator, Scorer, org_mentions, with_text
+from crowdtone.operators.totals import add_totals, entity_sentiment, post_contributions, weight_sums
 from crowdtone.schemas import TOTAL_COLUMNS
 from crowdtone.settings import DAY, HOUR, TONES, WEEK, AdviceRule, Weighting
 
@@ -23,9 +23,11 @@ def daily_sentiment(posts: DataFrame, scorer: Scorer, only_day: date | None = No
     dated = posts.where(has_real_time()).withColumn("day", day_of_seconds("created_utc"))
     if only_day is not None:
         dated = dated.where(F.col("day") == only_day)
-    mentions = marked_mentions(scorer.score(dated, as_of=end_of_day("day")))
-    return mentions.groupBy("day", "entity").agg(
-        F.expr("count_if(first_in_post) AS posts"), F.expr("count(*) AS mentions"), *weight_sums()
+    contributions = post_contributions(scorer.score(dated, as_of=end_of_day("day")))
+    return contributions.groupBy("day", "entity").agg(
+        F.expr("count(*) AS posts"),
+        F.expr("sum(mentions) AS mentions"),
+        *weight_sums(weight="contribution"),
     )
 
 

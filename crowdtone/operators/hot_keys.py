@@ -1,4 +1,4 @@
-"""Two ways to keep a key that holds a large share of all rows from overloading one task."""
+"""Ways to keep a key that holds a large share of all rows from overloading one task."""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -31,6 +31,25 @@ def with_group_values(
     return salted.join(subtotals.withColumns(whole_group), [key, "_salt"]).drop("_salt")
 
 
+def gather_groups(rows: DataFrame, sizes: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Keep the rows of the groups in `sizes`, and bring each group together as far as tasks allow.
+
+    `sizes` has the key and a `size`. A group too large for one task is cut into shares by the
+    column `spread_by`. Only a few groups per task can be that large, which bounds the broadcast.
+    """
+    width = shuffle_width(rows.sparkSession)
+    (total,) = sizes.selectExpr("coalesce(sum(size), 1)").first()
+    shares = sizes.selectExpr(key, f"size * {4 * width} div {total} + 1 AS _shares")
+    wanted = shares.selectExpr(key, "explode(sequence(0, _shares - 1)) AS _share")
+    return (
+        rows.join(F.broadcast(shares.where("_shares > 1")), key, "left")
+        .withColumn("_share", F.expr(f"pmod(xxhash64({spread_by}), coalesce(_shares, 1))"))
+        .repartition(width, key, "_share")
+        .join(wanted, [key, "_share"], "left_semi")
+        .select(*rows.columns)
+    )
+
+
 def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop a stream's rows that repeat the keys of a nearby row in the same task.
 

@@ -49,7 +49,7 @@ def rank_entities(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def advice_report(totals: DataFrame, rule: AdviceRule = AdviceRule()) -> DataFrame:
-    """Give the reported entities with their `advice` and `position`."""
+    """Give the reported entities in order, with their `advice` and `position`."""
     return rank_entities(reported_entities(totals, rule))
 
 
@@ -73,18 +73,20 @@ def report_block() -> Column:
 
 
 def report_lines(report: DataFrame, rule: AdviceRule = AdviceRule()) -> DataFrame:
-    """Render a ranked report as `line_no` and `line`."""
+    """Render a ranked report as `line_no` and `line`. Sorted rows give sorted lines."""
     opening = ["", BANNER]
     if report.isEmpty():
-        opening += [EMPTY_REPORT_LINE % rule.min_mentions, ""]
-    head = (
-        report.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(F.lit(opening)))
-        .selectExpr("pos + 1L AS line_no", "col AS line")
+        lines = F.lit([*opening, EMPTY_REPORT_LINE % rule.min_mentions, ""])
+        blocks = report.sparkSession.range(1, numPartitions=1).select(lines, F.size(lines))
+    else:
+        blocks = report.withColumn("block", report_block()).select(
+            F.when(F.expr("position = 1"), F.concat(F.lit(opening), "block")).otherwise(
+                F.col("block")
+            ),
+            F.expr(f"{len(opening)} + position * size(block)"),
+        )
+    return (
+        blocks.toDF("lines", "last_no")
+        .selectExpr("last_no - size(lines) + 1L AS first_no", "posexplode_outer(lines)")
+        .selectExpr("first_no + pos AS line_no", "col AS line")
     )
-    blocks = (
-        report.select("position", report_block().alias("block"))
-        .selectExpr("(position - 1) * size(block) AS earlier", "posexplode_outer(block)")
-        .selectExpr(f"{len(opening)} + earlier + pos + 1 AS line_no", "col AS line")
-    )
-    return head.unionByName(blocks)

@@ -79,26 +79,35 @@ def org_mentions(posts: DataFrame) -> DataFrame:
     )
 
 
-def marked_mentions(posts: DataFrame) -> DataFrame:
-    """Repeat each post once per organisation span, adding `entity` and `first_in_post`.
+def mentions_per_post(posts: DataFrame) -> DataFrame:
+    """Repeat each post once per organisation in `entities`, adding `entity` and its `mentions`.
 
-    The mark is on one mention per post and entity, so distinct posts are counted without a shuffle.
+    The counts are the lengths of runs in the post's sorted names, so they take no shuffle.
+    """
+    ends = "transform(_names, (name, place) -> if(name <=> get(_names, place + 1), 0, place + 1))"
+    runs = """
+        transform(_ends, (stop, run) -> struct(
+            _names[stop - 1] AS entity, stop - coalesce(get(_ends, run - 1), 0L) AS mentions))
     """
     return (
         posts.withColumn("_names", F.sort_array(org_slots()))
-        .selectExpr("*", "posexplode_outer(_names) AS (_place, entity)")
+        .withColumn("_ends", F.expr(f"array_remove({ends}, 0)"))
+        .selectExpr(*posts.columns, f"inline({runs})")
         .where("entity <> ''")
-        .withColumn("first_in_post", F.expr("NOT entity <=> get(_names, _place - 1)"))
-        .drop("_names", "_place")
     )
 
 
+def weigh_tagged(tagged: DataFrame, weighting: Weighting, as_of: Column | None = None) -> DataFrame:
+    """Add `label` and `weight` to posts that outside models labelled, leaving out unknown tones."""
+    labelled = tagged.withColumns({"label": known_tone(), "weight": post_weight(weighting, as_of)})
+    return labelled.where("label IS NOT NULL")
+
+
 def tagged_mentions(
     tagged: DataFrame, weighting: Weighting, as_of: Column | None = None
 ) -> DataFrame:
-    """Give the mentions of posts that outside models labelled, leaving out unknown tones."""
-    labelled = tagged.withColumns({"label": known_tone(), "weight": post_weight(weighting, as_of)})
-    return org_mentions(labelled.where("label IS NOT NULL"))
+    """Give one row per mention in the posts of `weigh_tagged`."""
+    return org_mentions(weigh_tagged(tagged, weighting, as_of))
 
 
 def with_orgs(posts: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def lexicon_classifier(
 
     @F.arrow_udf("int")
     def word_balance(texts: pa.Array) -> pa.Array:
-        return _balances(texts, *shared.value, window)
+        distinct = texts.fill_null("").dictionary_encode()
+        return _balances(distinct.dictionary, *shared.value, window).take(distinct.indices)
 
     return lambda posts: _label_balance(posts.withColumn("balance", word_balance("text")))
 
@@ -59,7 +60,7 @@ def _balances(
     texts: pa.Array, vocabulary: pa.Array, signs: np.ndarray, window: int | None
 ) -> pa.Array:
     """Add up the signs of each text's words. The last sign is that of unlisted words."""
-    spaced = pc.replace_substring_regex(texts.fill_null(""), f"[^{WORD_CHARACTERS} ]+", " ")
+    spaced = pc.replace_substring_regex(texts, f"[^{WORD_CHARACTERS} ]+", " ")
     lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(spaced)))
     entries = pc.index_in(lists.flatten(), vocabulary).fill_null(len(vocabulary)).to_numpy()
     running = np.concatenate([[0], np.cumsum(signs[entries])])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.operators.ordering import with_group_position
-from crowdtone.operators.scoring import named_orgs
+from crowdtone.operators.scoring import mentions_per_post, named_orgs
 from crowdtone.settings import TONES
 
 
@@ -54,16 +54,9 @@ def add_totals(totals: DataFrame, by: Sequence[str] = ("entity",)) -> DataFrame:
     return totals.groupBy(*by).agg(*total_sums())
 
 
-def post_contributions(mentions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Give one row per entity and `post_no` with its `label`, `mentions` and `contribution`.
-
-    The contribution is the post's weight times its mentions. `carry` names post columns to keep.
-    """
-    return (
-        mentions.groupBy("entity", "post_no", "label", "weight", *carry)
-        .agg(F.expr("count(*) AS mentions"), F.expr("count(*) * weight AS contribution"))
-        .drop("weight")
-    )
+def post_contributions(scored: DataFrame) -> DataFrame:
+    """Give one row per post and `entity` with its `mentions` and their weight, `contribution`."""
+    return mentions_per_post(scored).withColumn("contribution", F.expr("mentions * weight"))
 
 
 def posts_by_entity(tagged: DataFrame) -> DataFrame:

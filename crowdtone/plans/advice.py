@@ -88,12 +88,12 @@ def advice_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_posts_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the three posts that contribute most to each organisation under each tone."""
-    return evidence.top_posts(inputs.model_mentions(spark, data_dir))
+    return evidence.top_posts(inputs.model_posts(spark, data_dir))
 
 
 def advice_without_top_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find advice that changes once an organisation's heaviest post is left out."""
-    return evidence.advice_without_top_post(inputs.model_mentions(spark, data_dir))
+    return evidence.advice_without_top_post(inputs.model_posts(spark, data_dir))
 
 
 def advice_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

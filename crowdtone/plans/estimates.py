@@ -31,4 +31,4 @@ def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def advice_bootstrap_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how often each advice would come out if the posts were drawn again."""
-    return bootstrap_confidence(inputs.model_mentions(spark, data_dir))
+    return bootstrap_confidence(inputs.model_posts(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdtone.operators.messages import decode_aggregates, decode_posts, distinct_messages
 from crowdtone.operators.names import name_matcher
 from crowdtone.operators.posts import combine_sources, first_polls
-from crowdtone.operators.scoring import Annotator, Scorer, tagged_mentions
+from crowdtone.operators.scoring import Annotator, Scorer, org_mentions, weigh_tagged
 from crowdtone.operators.tone import lexicon_classifier
 from crowdtone.operators.totals import entity_sentiment
 from crowdtone.schemas import POST_COLUMNS
@@ -52,9 +52,14 @@ def aggregate_entries(spark: SparkSession, data_dir: str, once: bool = False) ->
     return decode_aggregates(distinct_messages(messages) if once else spread(messages))
 
 
+def model_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the posts that outside models labelled with a known tone, weighed."""
+    return weigh_tagged(read_table(spark, data_dir, "tagged_posts"), WEIGHTING)
+
+
 def model_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mentions in the posts that outside models labelled."""
-    return tagged_mentions(read_table(spark, data_dir, "tagged_posts"), WEIGHTING)
+    """Give the mentions in those posts."""
+    return org_mentions(model_posts(spark, data_dir))
 
 
 def model_totals(spark: SparkSession, data_dir: str) -> DataFrame:

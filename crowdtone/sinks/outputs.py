@@ -1,38 +1,51 @@
 """Results that each run or refresh replaces. They go into named subfolders of a job's folder."""
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import DataFrame
 
 from crowdtone.operators.report import report_lines
 from crowdtone.settings import AdviceRule
 
+logger = logging.getLogger(__name__)
+
 REPORT_TABLE = "report"
 REPORT_TEXT = "report_text"
 
 
 def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace a Parquet table and give the stored rows."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    path = _output(folder, name)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def save_partitions(rows: DataFrame, folder: str, name: str, column: str) -> DataFrame:
     """Replace the partitions of a table that `rows` has values for, and give the whole table."""
+    path = _output(folder, name)
     # Rebalancing writes few files per partition, yet splits a partition that is too large.
     writer = rows.hint("rebalance", column).write.partitionBy(column)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{folder}/{name}")
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns)
 
 
-def save_lines(lines: DataFrame, folder: str, name: str, order: Sequence[str]) -> None:
-    """Replace a UTF-8 text by the column `line`. A long text is several files, in name order."""
-    lines.orderBy(*order).select("line").write.mode("overwrite").text(f"{folder}/{name}")
+def save_lines(lines: DataFrame, folder: str, name: str) -> None:
+    """Replace a UTF-8 text by the sorted column `line`. A long text is several numbered files."""
+    lines.select("line").write.mode("overwrite").text(_output(folder, name))
 
 
 def save_report(report: DataFrame, folder: str, rule: AdviceRule = AdviceRule()) -> DataFrame:
-    """Replace the report table and the text report, and give the stored table."""
+    """Replace the report table and the text report, and give the stored table.
+
+    `report` must come straight from its ranking, which leaves the rows sorted.
+    """
     stored = save_table(report, folder, REPORT_TABLE)
-    save_lines(report_lines(stored, rule), folder, REPORT_TEXT, ["line_no"])
+    save_lines(report_lines(report, rule), folder, REPORT_TEXT)
     return stored
+
+
+def _output(folder: str, name: str) -> str:
+    path = f"{folder}/{name}"
+    logger.info("writing %s", path)
+    return path

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.advice import advice
 from crowdtone.operators.ordering import with_running_sums
-from crowdtone.operators.scoring import tagged_mentions
-from crowdtone.operators.totals import entity_sentiment
+from crowdtone.operators.scoring import weigh_tagged
+from crowdtone.operators.totals import post_contributions
 from crowdtone.schemas import TOTAL_COLUMNS, TOTALS
-from crowdtone.settings import AdviceRule, Weighting
+from crowdtone.settings import TONES, AdviceRule, Weighting
 from crowdtone.sinks.batch_log import BatchLog
 from crowdtone.sinks.kept_table import KeptTable
 from crowdtone.streaming.job import StreamJob
@@ -27,20 +27,23 @@ def advice_alerts_job(
     totals = KeptTable(tagged.sparkSession, f"{folder}/totals", TOTALS)
     alerts = BatchLog(tagged.sparkSession, f"{folder}/alerts", _ALERTS)
 
-    def alert(mentions: DataFrame, batch_id: int) -> None:
+    def alert(posts: DataFrame, batch_id: int) -> None:
         if batch_id <= totals.version:
             return
         # Stored totals have no `post_no`, which sorts them before the batch's posts.
-        steps = totals.read().unionByName(
-            entity_sentiment(mentions, by=["post_no"]), allowMissingColumns=True
-        )
+        steps = totals.read().unionByName(posts, allowMissingColumns=True)
         running = with_running_sums(steps, "entity", "post_no", TOTAL_COLUMNS)
         alerts.append(batch_id, _changes(running, rule))
         last = (F.expr(f"max_by(after_{c}, after_mentions) AS {c}") for c in TOTAL_COLUMNS)
         totals.replace(batch_id, running.groupBy("entity").agg(*last))
 
-    mentions = tagged_mentions(tagged, weighting).select("post_no", "entity", "label", "weight")
-    return StreamJob.per_batch(mentions, "append", alert, folder, alerts.read)
+    additions = post_contributions(weigh_tagged(tagged, weighting)).selectExpr(
+        "entity",
+        "post_no",
+        "mentions",
+        *(f"if(label = '{tone}', contribution, 0) AS {tone}" for tone in TONES),
+    )
+    return StreamJob.per_batch(additions, "append", alert, folder, alerts.read)
 
 
 def _changes(running: DataFrame, rule: AdviceRule) -> DataFrame:

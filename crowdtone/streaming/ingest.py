@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.operators.hot_keys import drop_repeats
-from crowdtone.operators.messages import decode_posts, distinct_messages, encode_posts, message_key
+from crowdtone.operators.messages import decode_posts, encode_posts, message_key
 from crowdtone.operators.posts import filter_community, filter_keyword, normalize_feed
 from crowdtone.schemas import POST_COLUMNS
 from crowdtone.settings import HOUR
@@ -39,39 +39,50 @@ def feed_ingest_job(
 def match_polls_to_messages(polls: DataFrame, messages: DataFrame, within: int = HOUR) -> DataFrame:
     """Pair polls with the messages that carry their post at most `within` seconds before or after.
 
-    Works on tables and on streams. On streams nothing expires, so late rows still find partners.
-    The join key includes a time slot: a post that is polled all year meets only the rows near in
-    time, and is spread over tasks.
+    Works on tables and on streams. The join key includes a time slot: a post that is polled all
+    year meets only the rows near in time, and is spread over tasks.
     """
-    reach = within * 1_000_000
-    polled = polls.where("id <> ''").selectExpr(
-        "fetch_id", "id", "score AS polled_score", "unix_micros(fetched_at) AS polled"
-    )
-    sent = decode_posts(messages).selectExpr(
-        *message_key(messages), "id", "score", "unix_micros(sent_at) AS sent"
+    polled = drop_repeats(
+        polls.where("id <> ''").selectExpr("fetch_id", "fetched_at", "id", "score AS polled_score"),
+        ["fetch_id", "fetched_at"],
     )
+    delivery = [*message_key(messages), "sent_at"]
+    posts = decode_posts(messages).where("id <> ''")
+    sent = drop_repeats(posts.selectExpr(*delivery, "id AS sent_id", "score"), delivery)
+
     # Slots are twice as long as the reach, so the partners of a message lie in two of them.
-    poll_slot = F.expr(f"floor(polled / {2 * reach})")
-    first_slot, last_slot = (f"floor((sent {sign} {reach}) / {2 * reach})" for sign in "-+")
-    message_slots = F.expr(f"explode(sequence({first_slot}, {last_slot}))")
-    polled = drop_repeats(polled, ["fetch_id"]).withColumn("slot", poll_slot)
-    sent = distinct_messages(sent.where("id <> ''")).withColumn("slot", message_slots)
-    return (
-        polled.join(sent, ["id", "slot"])
-        .where(f"abs(sent - polled) <= {reach}")
-        .selectExpr(
-            "fetch_id",
-            "partition_no",
-            "offset_no",
-            "id",
-            "(sent - polled) / 1e6 AS delay_seconds",
-            "bigint(score) - polled_score AS score_change",
-        )
+    slot = f"floor((unix_seconds({{}}) + {{}}) / {2 * within})".format
+    polled = polled.withColumn("poll_slot", F.expr(slot("fetched_at", 0)))
+    slots = f"sequence({slot('sent_at', -within)}, {slot('sent_at', within)})"
+    sent = sent.withColumn("slot", F.explode(F.expr(slots)))
+    reach = f"INTERVAL {within} SECONDS"
+    matches = f"""
+        id = sent_id AND poll_slot = slot
+        AND sent_at >= fetched_at - {reach} AND sent_at <= fetched_at + {reach}
+    """
+    return polled.join(sent, F.expr(matches)).selectExpr(
+        "fetch_id",
+        "partition_no",
+        "offset_no",
+        "id",
+        "(unix_micros(sent_at) - unix_micros(fetched_at)) / 1e6 AS delay_seconds",
+        "bigint(score) - polled_score AS score_change",
     )
 
 
 def feed_topic_match_job(
-    polls: DataFrame, messages: DataFrame, folder: str, within: int = HOUR
+    polls: DataFrame,
+    messages: DataFrame,
+    folder: str,
+    within: int = HOUR,
+    max_lateness: int | None = None,
 ) -> StreamJob:
-    """Append every pair of `match_polls_to_messages` to a table."""
+    """Append every pair of `match_polls_to_messages` to a table.
+
+    Rows wait for partners for good. With `max_lateness`, state is bounded instead, and rows that
+    are more seconds than that behind the newest are dropped.
+    """
+    if max_lateness is not None:
+        polls = polls.withWatermark("fetched_at", f"{max_lateness} seconds")
+        messages = messages.withWatermark("sent_at", f"{max_lateness} seconds")
     return StreamJob.appending(match_polls_to_messages(polls, messages, within), folder, "pairs")

@@ -1,6 +1,7 @@
 """The live system: running totals from the post topic, and the report that follows them."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from crowdtone.operators.messages import (
     distinct_messages,
     encode_aggregates,
 )
-from crowdtone.operators.report import advice_report
-from crowdtone.operators.scoring import Scorer
+from crowdtone.operators.report import advice_report, rank_entities, reported_entities
+from crowdtone.operators.scoring import Scorer, org_mentions
 from crowdtone.operators.totals import add_totals, entity_sentiment, total_sums
 from crowdtone.schemas import MESSAGE, MESSAGE_KEY, TOTALS
 from crowdtone.session import cached, materialize
@@ -39,9 +40,10 @@ def sentiment_job(
     partitions: Sequence[int] | None = None,
     producer_id: str | None = None,
     unique_ids: bool = True,
+    publish_all: bool = False,
     show: int = 0,
 ) -> StreamJob:
-    """Keep running totals per organisation, and publish those that each batch changes.
+    """Keep running totals per organisation, and publish them after each batch.
 
     The result is the newest total that each producer has published to `aggregates`.
 
@@ -50,14 +52,15 @@ def sentiment_job(
         producer_id: Must be unique among the producers of `aggregates`.
         unique_ids: Count each post id once and set aside messages without one. Otherwise every
             message counts, which lets workers on different partitions add up exactly.
+        publish_all: Publish every total after each batch, not only those that it changed.
         show: Print this many leading organisations of each batch.
     """
     assigned = "-".join(map(str, sorted(partitions))) if partitions else "all"
     producer = producer_id or f"partition-{assigned}"
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        changed = totals.where(f"last_batch = {batch_id}")
-        aggregates.publish(encode_aggregates(changed), producer, batch_id)
+        due = totals if publish_all else totals.where(f"last_batch = {batch_id}")
+        aggregates.publish(encode_aggregates(due), producer, batch_id)
 
     def published() -> DataFrame:
         return latest_per_producer(decode_aggregates(aggregates.read()))
@@ -93,7 +96,8 @@ def topic_to_advice_job(
     """Go from post messages straight to a report that names companies, refreshed every batch."""
 
     def refresh(totals: DataFrame, _: int) -> None:
-        save_report(match_companies(advice_report(totals, rule), aliases), folder, rule)
+        matched = match_companies(reported_entities(totals, rule), aliases)
+        save_report(rank_entities(matched), folder, rule)
 
     def last_report() -> DataFrame:
         return _last_report(aliases.sparkSession, folder, f"{_REPORT}, company string")
@@ -117,11 +121,12 @@ def _running_totals_job(
     counted = "coalesce(id, '') <> ''" if unique_ids else "true"
 
     def add_batch(arrived: DataFrame, batch_id: int) -> None:
-        with cached(arrived):
+        scored = scorer.score(arrived).drop("title", "selftext", "text")
+        with cached(scored) if unique_ids else nullcontext():
             if unique_ids:
-                rejected = arrived.where(f"NOT {counted}")
+                rejected = scored.where(f"NOT {counted}")
                 set_aside.append(batch_id, rejected.select(*MESSAGE_KEY, "sent_at", "payload"))
-            changes = entity_sentiment(scorer.mentions(arrived.where(counted)))
+            changes = entity_sentiment(org_mentions(scored.where(counted)))
             if show:
                 changes = materialize(changes)
                 changes.orderBy(*report_order()).show(show, truncate=False)

@@ -7,7 +7,7 @@ import pytest
 
 from crowdtone import cli
 from tests.comparison import text_of
-from tests.samples import NOW, land, poll
+from tests.samples import NOW, land, message, poll, tagged
 
 
 @pytest.fixture
@@ -59,6 +59,55 @@ def test_the_batch_run_takes_its_parameters(run, spark, tmp_path, lists):
     assert report.collect() == [("Altura", 2, 0, 0.25, 3, "Hold", 1)]
 
 
+@pytest.fixture
+def sources(tmp_path, lists):
+    """Land two posts in each source, and give the options that name the sources."""
+    land(tmp_path / "feed", "feed_polls", [poll(n, f"p{n}", "Altura") for n in (1, 2)])
+    land(tmp_path / "archive", "archive_posts", [{"seq": 1, "id": "old", "body": "Galena"}])
+    land(tmp_path / "tagged", "tagged_posts", [tagged(n, ["Altura"] * 5) for n in (1, 2)])
+    sent = [message(n, {"id": f"p{n}", "title": "Altura"}) for n in (1, 2)]
+    land(tmp_path / "topics" / "investing", "post_messages", sent)
+    places = {name: f"--{name} {tmp_path}/{name}" for name in ("feed", "archive", "tagged")}
+    return {**places, "topics": f"--topics-dir {tmp_path}/topics", "lists": lists}
+
+
+@pytest.mark.parametrize(
+    ("command", "rows"),
+    [
+        ("dedup {topics}", 2),
+        ("dedup {topics} --horizon 60", 2),
+        ("hourly {topics} {lists}", 1),
+        ("leaderboards {topics} {lists}", 1),
+        ("revised-totals {feed} {lists}", 1),
+        ("match-feed {feed} {topics}", 2),
+        ("sliding-advice {tagged} --days 3", 3),
+        ("bursts {tagged} --max-pause 60", 1),
+        ("alerts {tagged}", 1),
+    ],
+)
+def test_a_stream_runs_once_and_is_exported(run, spark, tmp_path, sources, command, rows):
+    job = f"{command.format(**sources)} --out {tmp_path}/job"
+    run(f"{job} --once")
+    run(f"{job} --export {tmp_path}/exports")
+    assert spark.read.parquet(f"{tmp_path}/exports/{command.split()[0]}").count() == rows
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        ("score {archive} {lists}", "scored_posts", 1),
+        ("daily {feed} {archive} {lists} --day 2024-01-31", "daily_sentiment", 1),
+        ("current-posts {feed}", "v0-*", 2),
+        ("decayed-totals {tagged}", "v0-*", 1),
+        ("check-messages {topics}", "posts", 2),
+        ("check-labels {tagged} --strict", "quarantine", 2),
+    ],
+)
+def test_a_batch_command_stores_its_table(run, spark, tmp_path, sources, command, table, rows):
+    run(f"{command.format(**sources)} --out {tmp_path}/job")
+    assert spark.read.parquet(f"{tmp_path}/job/{table}").count() == rows
+
+
 def test_named_queries_are_listed_and_stored(run, spark, tmp_path, odd_dir, capsys):
     run("list")
     assert "\nentity_advice: Give every organisation" in capsys.readouterr().out

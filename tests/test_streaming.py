@@ -4,7 +4,10 @@ Each job is built anew for every batch. One batch is also stopped just after its
 before Spark has recorded it, so that it runs twice.
 """
 
+from dataclasses import replace
+
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from crowdtone import AdviceRule
@@ -265,6 +268,37 @@ def test_polls_and_messages_wait_for_each_other(inbox, folder):
     assert tuples_of(job.result()) == [(0, 0, 3600, "a", 3600, 4), (20, 0, 10, "b", -10, None)]
 
 
+def test_a_lateness_limit_bounds_the_waiting_rows(inbox, folder):
+    feed, log = inbox("feed_polls"), inbox("post_messages")
+    for second in (0, 100_000):
+        land(feed.path, feed.table, [poll(second, "a")])
+        land(log.path, log.table, [message(second + 5, {"id": "a"})])
+        job = ingest.feed_topic_match_job(feed.stream(), log.topic().stream(), folder, 3600, 60)
+        query = job.start(interval=None)
+        query.awaitTermination()
+        assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 5
+    assert tuples_of(job.result(), "fetch_id", "offset_no") == [(0, 5), (100_000, 100_005)]
+
+
+def test_totals_survive_tasks_that_fail_halfway(inbox, outbox, folder, scorer):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    def flaky_tone(posts):
+        return scorer.classify_tone(posts.mapInArrow(fail_at_first, posts.schema))
+
+    flaky, log = replace(scorer, classify_tone=flaky_tone), inbox("post_messages")
+    totals = log.run(
+        POST_BATCHES,
+        lambda: sentiment.sentiment_job(log.topic(), outbox, folder, flaky, publish_all=True),
+        stop_in=None,
+    )
+    assert tuples_of(totals.drop("producer_id")) == [("Altura", 3, 0, 1, 2), ("Galena", 1, 1, 0, 0)]
+    assert outbox.read().count() == 1 + 2 + 2
+
+
 def test_batch_operators_keep_running_totals_on_a_live_stream(inbox, folder, scorer):
     log, seen = inbox("post_messages"), []
     for batch in POST_BATCHES[:2]:
