@@ -9,7 +9,8 @@ from crowdtone.operators.messages import encode_posts
 from crowdtone.operators.ordering import with_position
 from crowdtone.operators.posts import normalize_archive, unseen_posts
 from crowdtone.sinks.batch_log import BatchLog
-from crowdtone.sources.topics import Topic, producer_for
+from crowdtone.sinks.producer import Producer
+from crowdtone.sources.topics import Topic
 
 
 def publish_archive(
@@ -36,14 +37,14 @@ def publish_archive(
     """
     if round_size < 1:
         raise ValueError("the round size must be at least 1")
-    producer = producer_id or producer_for("archive", folder)
+    producer = Producer(topic, folder, producer_id)
     posts = normalize_archive(records, order)
     numbered = f"{posts.schema.toNullable().toDDL()}, sent_no bigint, round_no bigint"
     outbox = BatchLog(records.sparkSession, f"{folder}/outbox", numbered)
     ledger = BatchLog(records.sparkSession, f"{folder}/ledger", "id string, ingested_at timestamp")
 
     def send(load: int, in_order: DataFrame) -> None:
-        topic.publish(encode_posts(in_order), producer, load)
+        producer.send(encode_posts(in_order), load)
         ids = outbox.read(load).select("id")
         if published is not None:
             ids = ids.union(unseen_posts(published.select("id").distinct(), ledger.read()))

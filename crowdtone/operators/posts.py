@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.archive_values import parse_count, parse_time
-from crowdtone.functions.text import combined_text, joined_text
+from crowdtone.functions.text import joined_text, strip
 from crowdtone.operators.ordering import first_per_key, top_per_group
 from crowdtone.schemas import POST_COLUMNS
 from crowdtone.settings import WEEK
@@ -68,7 +68,7 @@ def filter_keyword(posts: DataFrame, keyword: str | None) -> DataFrame:
 
 def drop_blank_text(posts: DataFrame) -> DataFrame:
     """Drop posts whose title and body hold nothing but white space."""
-    return posts.where(combined_text() != "")
+    return posts.where((strip("title") != "") | (strip("selftext") != ""))
 
 
 def drop_bodyless(records: DataFrame) -> DataFrame:

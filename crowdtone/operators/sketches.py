@@ -5,9 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtone.functions.text import distinct_orgs
 from crowdtone.functions.times import day_of_timestamp
 from crowdtone.operators.posts import fold_community
-from crowdtone.operators.scoring import Annotator, org_mentions, with_text
+from crowdtone.operators.scoring import Annotator, with_text
 
 # 2^13 registers: at most 8 KiB per sketch and a standard error of about 1.2%.
 REACH_PRECISION = 13
@@ -21,8 +22,9 @@ def daily_reach_sketches(polls: DataFrame, find_entities: Annotator) -> DataFram
 
     A sketch ignores repeats, so polls need no deduplication and no text is shuffled.
     """
-    mentions = org_mentions(find_entities(with_text(polls.where("id <> ''"))))
-    return mentions.groupBy(day_of_timestamp("fetched_at").alias("day"), "entity").agg(
+    searched = find_entities(with_text(polls.where("id <> ''")))
+    named = searched.withColumn("entity", F.explode(distinct_orgs()))
+    return named.groupBy(day_of_timestamp("fetched_at").alias("day"), "entity").agg(
         F.hll_sketch_agg("id", REACH_PRECISION).alias("posts"),
         # Sketches skip empty strings, but a community with an empty name is still one.
         F.hll_sketch_agg(F.expr("'/' || lower(community)"), REACH_PRECISION).alias("communities"),

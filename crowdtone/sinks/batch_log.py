@@ -1,11 +1,10 @@
 """An append-only table to which every batch is added exactly once."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtone.sinks.folders import Folder
+from crowdtone.sinks.folders import Folder, draft_name
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +26,7 @@ class BatchLog:
 
         The rows are computed either way, because a stream saves its state only by running them.
         """
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = draft_name()
         rows.write.parquet(self._folder / draft)
         try:
             self._folder.rename(draft, f"batch={batch}")

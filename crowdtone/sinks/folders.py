@@ -1,8 +1,16 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def draft_name() -> str:
+    """Give a new name for unfinished output. Spark's readers skip such names."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on any file system that Spark can reach. All names are relative to it."""
 
@@ -60,12 +68,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small UTF-8 file that does not exist yet."""
-        stream = self._files.create(self._resolve(name), False)
+        """Write a small UTF-8 file that does not exist yet. It appears whole or not at all."""
+        draft = draft_name()
+        stream = self._files.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._files.mkdirs(self._resolve(name).getParent())
+        self.rename(draft, name)
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self / name)

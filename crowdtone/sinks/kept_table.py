@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtone.sinks.folders import Folder
+from crowdtone.sources.tables import read_paths
 
 _COMMITS = "commits"
 _WHOLE = 0
@@ -54,7 +55,7 @@ class KeptTable:
         stored = self._commit["parts"]
         wanted = stored if parts is None else map(str, parts)
         paths = [self._folder / stored[part] for part in wanted if part in stored]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return read_paths(self._spark, paths, self._schema)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """List the parts that `rows` fall into."""
@@ -79,7 +80,9 @@ class KeptTable:
         earlier, emptied = self._commit["parts"], set(map(str, parts))
         kept = {part: name for part, name in earlier.items() if part not in emptied}
         written = self._write(rows, f"v{version}-{uuid.uuid4().hex}")
-        self._switch({"version": version, "parts": kept | written, "notes": notes or {}})
+        commit = {"version": version, "parts": kept | written, "notes": notes or {}}
+        self._folder.write_text(f"{_COMMITS}/{version:020d}.json", json.dumps(commit))
+        self._commit = commit
         # Readers may still be on the version before. What this run wrote before that can go.
         for superseded in self._own_parts - set(earlier.values()):
             self._folder.discard(superseded)
@@ -106,9 +109,3 @@ class KeptTable:
         parted = rows.withColumn("part", F.expr(self._part_by)).hint("rebalance", "part")
         parted.write.partitionBy("part").parquet(self._folder / name)
         return {part.removeprefix("part="): f"{name}/{part}" for part in self._folder.names(name)}
-
-    def _switch(self, commit: dict[str, Any]) -> None:
-        draft = f"{_COMMITS}/_draft-{uuid.uuid4().hex}"
-        self._folder.write_text(draft, json.dumps(commit))
-        self._folder.rename(draft, f"{_COMMITS}/{commit['version']:020d}.json")
-        self._commit = commit

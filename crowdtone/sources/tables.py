@@ -1,5 +1,7 @@
 """The input tables, always read with their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtone.schemas import TABLES
@@ -20,6 +22,13 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def read_paths(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Read Parquet from any number of paths, also from none."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    return spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
+
+
 def stream_folder(
     spark: SparkSession,
     path: str,

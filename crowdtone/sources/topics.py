@@ -1,6 +1,5 @@
 """Topics: the logs of messages that link the jobs, on Kafka or in a folder."""
 
-import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -124,11 +123,6 @@ class KafkaTopic:
         records.write.save(format="kafka", mode="append", **options)
 
 
-def producer_for(kind: str, folder: str) -> str:
-    """Name a producer after the job folder that keeps its batch numbers."""
-    return f"{kind}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
-
-
 def on_topic(messages: DataFrame, name: str) -> DataFrame:
     """Keep one topic's messages. A log that names no topics holds only one."""
     return messages.where(F.isnull("topic") | (F.col("topic") == name))

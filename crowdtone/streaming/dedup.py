@@ -1,7 +1,5 @@
 """Passing each post of a stream once."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +8,15 @@ from crowdtone.operators.messages import decode_posts
 from crowdtone.schemas import MESSAGE_KEY, MESSAGE_ORDER, POST, POST_COLUMNS
 from crowdtone.settings import HOUR
 from crowdtone.sinks.batch_log import BatchLog
-from crowdtone.streaming.job import BatchHandler, StreamJob
+from crowdtone.streaming.job import BatchHandler, ResultReader, StreamJob
 
 # SQL expressions for the identity of a message and for its place in the order of arrival.
-MESSAGE_IDENTITY = f"concat_ws(' ', {', '.join(MESSAGE_KEY)})"
-MESSAGE_ARRIVAL = f"struct({', '.join(MESSAGE_ORDER)})"
+_IDENTITY = f"concat_ws(' ', {', '.join(MESSAGE_KEY)})"
+_ARRIVAL = f"struct({', '.join(MESSAGE_ORDER)})"
 
 
 def first_arrivals_job(
-    stream: DataFrame,
-    key: str,
-    order: str,
-    handle: BatchHandler,
-    folder: str,
-    result: Callable[[], DataFrame],
+    stream: DataFrame, key: str, order: str, handle: BatchHandler, folder: str, result: ResultReader
 ) -> StreamJob:
     """Make a job that gives `handle` the first row of each key, in the batch in which it arrives.
 
@@ -46,6 +39,30 @@ def first_arrivals_job(
     return StreamJob.per_batch(both, "update", handle_new, folder, result)
 
 
+def new_messages_job(
+    messages: DataFrame, handle: BatchHandler, folder: str, result: ResultReader
+) -> StreamJob:
+    """Make a job that gives `handle` each message once, however often it is delivered."""
+    return first_arrivals_job(messages, _IDENTITY, "sent_at", handle, folder, result)
+
+
+def new_posts_job(
+    messages: DataFrame,
+    handle: BatchHandler,
+    folder: str,
+    result: ResultReader,
+    keep_idless: bool = False,
+) -> StreamJob:
+    """Make a job that gives `handle` the first message of each post id, decoded.
+
+    With `keep_idless` it also gets each message without an id once. Only those keep `payload`.
+    """
+    posts = decode_posts(messages).withColumn("payload", F.expr("if(id <> '', NULL, payload)"))
+    key = f"if(id <> '', 'id ' || id, {_IDENTITY})"
+    wanted = posts if keep_idless else posts.where("id <> ''")
+    return first_arrivals_job(wanted, key, _ARRIVAL, handle, folder, result)
+
+
 def dedup_posts_job(messages: DataFrame, folder: str) -> StreamJob:
     """Append the first message of each post id to a table. Ids are remembered for good."""
     schema = f"{POST}, partition_no int, offset_no bigint"
@@ -54,8 +71,7 @@ def dedup_posts_job(messages: DataFrame, folder: str) -> StreamJob:
     def append(posts: DataFrame, batch_id: int) -> None:
         passed.append(batch_id, posts.select(*POST_COLUMNS, "partition_no", "offset_no"))
 
-    posts = decode_posts(messages).where("id <> ''").select(*POST_COLUMNS, *MESSAGE_ORDER)
-    return first_arrivals_job(posts, "id", MESSAGE_ARRIVAL, append, folder, passed.read)
+    return new_posts_job(messages, append, folder, passed.read)
 
 
 def dedup_within_horizon(posts: DataFrame, horizon: int = HOUR) -> DataFrame:

@@ -8,7 +8,8 @@ from crowdtone.operators.messages import decode_posts, encode_posts, message_key
 from crowdtone.operators.posts import filter_community, filter_keyword, normalize_feed
 from crowdtone.schemas import POST_COLUMNS
 from crowdtone.settings import HOUR
-from crowdtone.sources.topics import Topic, producer_for
+from crowdtone.sinks.producer import Producer
+from crowdtone.sources.topics import Topic
 from crowdtone.streaming.dedup import first_arrivals_job
 from crowdtone.streaming.job import StreamJob
 
@@ -24,12 +25,11 @@ def feed_ingest_job(
     """Publish each post of one community once, as first polled.
 
     With a `keyword`, a post is published from the first poll that holds it, which may be an edit.
-    `producer_id` must be unique among the topic's producers.
     """
-    producer = producer_id or producer_for("feed", folder)
+    producer = Producer(topic, folder, producer_id)
 
     def publish(posts: DataFrame, batch_id: int) -> None:
-        topic.publish(encode_posts(posts), producer, batch_id)
+        producer.send(encode_posts(posts), batch_id)
 
     wanted = filter_keyword(filter_community(normalize_feed(polls), community), keyword)
     posts = wanted.select(*POST_COLUMNS, "fetch_id")

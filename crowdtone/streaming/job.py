@@ -13,6 +13,7 @@ from crowdtone.sinks.folders import Folder
 from crowdtone.sources.backfill import Backfill
 
 BatchHandler = Callable[[DataFrame, int], None]
+ResultReader = Callable[[], DataFrame]
 
 _STARTING = threading.Lock()
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -43,16 +44,11 @@ class StreamJob:
     spark: SparkSession
     writer: DataStreamWriter
     folder: str
-    result: Callable[[], DataFrame]
+    result: ResultReader
 
     @classmethod
     def per_batch(
-        cls,
-        stream: DataFrame,
-        mode: str,
-        handle: BatchHandler,
-        folder: str,
-        result: Callable[[], DataFrame],
+        cls, stream: DataFrame, mode: str, handle: BatchHandler, folder: str, result: ResultReader
     ) -> "StreamJob":
         """Make a job that gives each batch to `handle`, which must be safe to repeat."""
 

@@ -1,7 +1,6 @@
 """The live system: running totals from the post topic, and the report that follows them."""
 
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +24,52 @@ from crowdtone.sinks.batch_log import BatchLog
 from crowdtone.sinks.folders import Folder
 from crowdtone.sinks.kept_table import KeptTable
 from crowdtone.sinks.outputs import REPORT_TABLE, save_report
+from crowdtone.sinks.producer import Producer
+from crowdtone.sources.tables import read_paths
 from crowdtone.sources.topics import Topic
-from crowdtone.streaming.dedup import MESSAGE_ARRIVAL, MESSAGE_IDENTITY, first_arrivals_job
-from crowdtone.streaming.job import BatchHandler, StreamJob
+from crowdtone.streaming.dedup import new_messages_job, new_posts_job
+from crowdtone.streaming.job import StreamJob
 
 _REPORT = f"{TOTALS}, advice string, position bigint"
 
 
+class RunningTotals:
+    """Stored totals per entity, each with the `last_batch` that changed it.
+
+    A batch that is added again changes nothing. `show` prints that many of a batch's leaders.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, show: int = 0) -> None:
+        self._table = KeptTable(spark, f"{folder}/totals", f"{TOTALS}, last_batch bigint")
+        self._set_aside = BatchLog(spark, f"{folder}/without_id", MESSAGE)
+        self._scorer, self._show = scorer, show
+
+    def add_messages(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Count every message as a post, and give all totals."""
+        return self._add(self._scorer.score(decode_posts(messages)), batch_id)
+
+    def add_posts(self, decoded: DataFrame, batch_id: int) -> DataFrame:
+        """Count decoded messages that have an id, set the others aside, and give all totals."""
+        scored = self._scorer.score(decoded).drop("title", "selftext", "url", "text")
+        with cached(scored):
+            idless = scored.where("coalesce(id, '') = ''")
+            self._set_aside.append(batch_id, idless.select(*MESSAGE_KEY, "sent_at", "payload"))
+            return self._add(scored.where("id <> ''"), batch_id)
+
+    def _add(self, scored: DataFrame, batch_id: int) -> DataFrame:
+        changes = entity_sentiment(org_mentions(scored))
+        if self._show:
+            changes = materialize(changes)
+            changes.orderBy(*report_order()).show(self._show, truncate=False)
+        last_batch = F.expr("max(last_batch) AS last_batch")
+        self._table.merge(
+            batch_id,
+            changes.selectExpr("*", f"{batch_id}L AS last_batch"),
+            lambda rows: rows.groupBy("entity").agg(*total_sums(), last_batch),
+        )
+        return self._table.read()
+
+
 def sentiment_job(
     posts: Topic,
     aggregates: Topic,
@@ -39,6 +77,7 @@ def sentiment_job(
     scorer: Scorer,
     partitions: Sequence[int] | None = None,
     producer_id: str | None = None,
+    *,
     unique_ids: bool = True,
     publish_all: bool = False,
     show: int = 0,
@@ -49,24 +88,28 @@ def sentiment_job(
 
     Args:
         partitions: The partitions that this worker reads; all if None.
-        producer_id: Must be unique among the producers of `aggregates`.
+        producer_id: Must be unique among the running producers of `aggregates`.
         unique_ids: Count each post id once and set aside messages without one. Otherwise every
             message counts, which lets workers on different partitions add up exactly.
         publish_all: Publish every total after each batch, not only those that it changed.
         show: Print this many leading organisations of each batch.
     """
+    messages = posts.stream(partitions)
+    totals = RunningTotals(messages.sparkSession, folder, scorer, show)
+    add = totals.add_posts if unique_ids else totals.add_messages
     assigned = "-".join(map(str, sorted(partitions))) if partitions else "all"
-    producer = producer_id or f"partition-{assigned}"
+    producer = Producer(aggregates, folder, producer_id or f"partition-{assigned}")
 
-    def publish(totals: DataFrame, batch_id: int) -> None:
-        due = totals if publish_all else totals.where(f"last_batch = {batch_id}")
-        aggregates.publish(encode_aggregates(due), producer, batch_id)
+    def publish(arrived: DataFrame, batch_id: int) -> None:
+        due = add(arrived, batch_id).where("true" if publish_all else f"last_batch = {batch_id}")
+        producer.send(encode_aggregates(due), batch_id)
 
     def published() -> DataFrame:
         return latest_per_producer(decode_aggregates(aggregates.read()))
 
-    messages = posts.stream(partitions)
-    return _running_totals_job(messages, folder, scorer, publish, published, unique_ids, show)
+    if unique_ids:
+        return new_posts_job(messages, publish, folder, published, keep_idless=True)
+    return new_messages_job(messages, publish, folder, published)
 
 
 def report_job(
@@ -85,66 +128,29 @@ def report_job(
     def refresh(totals: DataFrame, _: int) -> None:
         save_report(advice_report(add_totals(totals), rule), folder, rule)
 
-    return StreamJob.per_batch(
-        kept, "complete", refresh, folder, lambda: _last_report(kept.sparkSession, folder, _REPORT)
-    )
+    def last_report() -> DataFrame:
+        return _last_report(messages.sparkSession, folder, _REPORT)
+
+    return StreamJob.per_batch(kept, "complete", refresh, folder, last_report)
 
 
 def topic_to_advice_job(
     posts: Topic, folder: str, scorer: Scorer, aliases: DataFrame, rule: AdviceRule = AdviceRule()
 ) -> StreamJob:
     """Go from post messages straight to a report that names companies, refreshed every batch."""
+    totals = RunningTotals(aliases.sparkSession, folder, scorer)
 
-    def refresh(totals: DataFrame, _: int) -> None:
-        matched = match_companies(reported_entities(totals, rule), aliases)
-        save_report(rank_entities(matched), folder, rule)
+    def refresh(arrived: DataFrame, batch_id: int) -> None:
+        reported = reported_entities(totals.add_posts(arrived, batch_id), rule)
+        save_report(rank_entities(match_companies(reported, aliases)), folder, rule)
 
     def last_report() -> DataFrame:
         return _last_report(aliases.sparkSession, folder, f"{_REPORT}, company string")
 
-    return _running_totals_job(posts.stream(), folder, scorer, refresh, last_report)
-
-
-def _running_totals_job(
-    messages: DataFrame,
-    folder: str,
-    scorer: Scorer,
-    handle_totals: BatchHandler,
-    result: Callable[[], DataFrame],
-    unique_ids: bool = True,
-    show: int = 0,
-) -> StreamJob:
-    """Add each batch's new posts to stored totals, then give all totals to `handle_totals`."""
-    spark = messages.sparkSession
-    totals = KeptTable(spark, f"{folder}/totals", f"{TOTALS}, last_batch bigint")
-    set_aside = BatchLog(spark, f"{folder}/without_id", MESSAGE)
-    counted = "coalesce(id, '') <> ''" if unique_ids else "true"
-
-    def add_batch(arrived: DataFrame, batch_id: int) -> None:
-        scored = scorer.score(arrived).drop("title", "selftext", "text")
-        with cached(scored) if unique_ids else nullcontext():
-            if unique_ids:
-                rejected = scored.where(f"NOT {counted}")
-                set_aside.append(batch_id, rejected.select(*MESSAGE_KEY, "sent_at", "payload"))
-            changes = entity_sentiment(org_mentions(scored.where(counted)))
-            if show:
-                changes = materialize(changes)
-                changes.orderBy(*report_order()).show(show, truncate=False)
-            totals.merge(batch_id, changes.selectExpr("*", f"{batch_id}L AS last_batch"), _add)
-        handle_totals(totals.read(), batch_id)
-
-    posts = decode_posts(messages).withColumn("payload", F.expr(f"if({counted}, NULL, payload)"))
-    key = f"if({counted}, 'id ' || id, {MESSAGE_IDENTITY})" if unique_ids else MESSAGE_IDENTITY
-    return first_arrivals_job(
-        posts.drop("topic", "url"), key, MESSAGE_ARRIVAL, add_batch, folder, result
-    )
-
-
-def _add(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("entity").agg(*total_sums(), F.expr("max(last_batch) AS last_batch"))
+    return new_posts_job(posts.stream(), refresh, folder, last_report, keep_idless=True)
 
 
 def _last_report(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     outputs = Folder(spark, folder)
     paths = [outputs / REPORT_TABLE] if outputs.exists(REPORT_TABLE) else []
-    return spark.read.schema(schema).parquet(*paths)
+    return read_paths(spark, paths, schema)

@@ -21,7 +21,7 @@ from crowdtone.schemas import TOTALS
 from crowdtone.session import materialize
 from crowdtone.settings import HOUR, WEEK, AdviceRule, Weighting
 from crowdtone.sinks.kept_table import KeptTable
-from crowdtone.streaming.dedup import MESSAGE_ARRIVAL, MESSAGE_IDENTITY, first_arrivals_job
+from crowdtone.streaming.dedup import new_messages_job, new_posts_job
 from crowdtone.streaming.job import BatchHandler, StreamJob
 
 
@@ -34,8 +34,7 @@ def hourly_sentiment_job(messages: DataFrame, folder: str, scorer: Scorer) -> St
         changes = materialize(hourly_sentiment(posts, scorer))
         hours.merge(batch_id, changes, lambda rows: add_totals(rows, ["hour_start", "entity"]))
 
-    posts = _analysed_fields(messages).where("id <> ''")
-    return first_arrivals_job(posts, "id", MESSAGE_ARRIVAL, upsert, folder, hours.read)
+    return new_posts_job(messages, upsert, folder, hours.read)
 
 
 def leaderboards_job(messages: DataFrame, folder: str, scorer: Scorer, show: int = 3) -> StreamJob:
@@ -48,8 +47,8 @@ def leaderboards_job(messages: DataFrame, folder: str, scorer: Scorer, show: int
     week = "unix_date(batch_day) div 7"
     boards = KeptTable(messages.sparkSession, f"{folder}/leaderboards", schema, week)
 
-    def rank(posts: DataFrame, batch_id: int) -> None:
-        dated = posts.withColumn("batch_day", day_of_timestamp("sent_at"))
+    def rank(arrived: DataFrame, batch_id: int) -> None:
+        dated = decode_posts(arrived).withColumn("batch_day", day_of_timestamp("sent_at"))
         mentions = scorer.mentions(dated, as_of=end_of_day("batch_day"))
         changes = materialize(entity_sentiment(mentions, by=["batch_day"]))
         weeks = boards.parts_of(changes)
@@ -62,8 +61,7 @@ def leaderboards_job(messages: DataFrame, folder: str, scorer: Scorer, show: int
             leaders = boards.read(weeks).where(f"position <= {show}")
             leaders.orderBy("batch_day", "position").show(7 * len(weeks) * show, truncate=False)
 
-    posts = _analysed_fields(messages)
-    return first_arrivals_job(posts, MESSAGE_IDENTITY, MESSAGE_ARRIVAL, rank, folder, boards.read)
+    return new_messages_job(messages, rank, folder, boards.read)
 
 
 def sliding_advice_job(
@@ -103,10 +101,6 @@ def mention_bursts_job(
     return StreamJob.per_batch(burst_cells(tagged, max_pause), "update", upsert, folder, bursts)
 
 
-def _analysed_fields(messages: DataFrame) -> DataFrame:
-    return decode_posts(messages).drop("topic", "payload", "url")
-
-
 def _upsert_into(table: KeptTable, keys: Sequence[str]) -> BatchHandler:
     """Store the updates of a streaming aggregate, whose newest row has the most `mentions`."""
 

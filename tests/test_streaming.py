@@ -128,10 +128,22 @@ def test_sentiment_totals(spark, inbox, outbox, folder, scorer, stop, capsys):
     assert "|Galena|1 " in capsys.readouterr().out
 
 
+def test_a_worker_that_is_set_up_afresh_supersedes_its_old_totals(inbox, outbox, tmp_path, scorer):
+    def worker(life):
+        return sentiment.sentiment_job(log.topic(), outbox, str(tmp_path / life), scorer)
+
+    log = inbox("post_messages")
+    log.run(POST_BATCHES[:2], lambda: worker("first"), stop_in=None)
+    totals = log.run(POST_BATCHES[2:], lambda: worker("second"), stop_in=None)
+    assert tuples_of(totals.drop("producer_id")) == [("Altura", 3, 0, 1, 2), ("Galena", 1, 1, 0, 0)]
+
+
 def test_workers_on_their_own_partitions_feed_one_report(inbox, outbox, tmp_path, scorer):
     def worker(partition):
         home = str(tmp_path / f"worker{partition}")
-        return sentiment.sentiment_job(log.topic(), outbox, home, scorer, [partition], None, False)
+        return sentiment.sentiment_job(
+            log.topic(), outbox, home, scorer, [partition], unique_ids=False
+        )
 
     log = inbox("post_messages")
     log.run(POST_BATCHES, lambda: worker(0))
