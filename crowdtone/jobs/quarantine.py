@@ -5,27 +5,32 @@ from pyspark.sql import DataFrame
 from crowdtone.operators.messages import distinct_messages, message_key, validate_posts
 from crowdtone.operators.quality import archive_outcomes, outcome_summary, with_model_faults
 from crowdtone.schemas import POST_COLUMNS
-from crowdtone.session import cached
 from crowdtone.sinks.outputs import save_table
 
 
 def quarantine_messages(messages: DataFrame, folder: str) -> DataFrame:
-    """Store sound messages as typed `posts` and the rest, bytes intact, in the `quarantine`.
+    """Replace the table `messages` in one pass, and give its quarantined rows.
 
-    Gives the quarantine.
+    The partition `verdict=accepted` holds typed posts. `verdict=quarantined` holds the other
+    messages with their reason and their original bytes.
     """
     key = message_key(messages)
-    with cached(validate_posts(distinct_messages(messages))) as checked:
-        save_table(checked.where("reason IS NULL").select(*key, *POST_COLUMNS), folder, "posts")
-        faulty = checked.where("reason IS NOT NULL").select(*key, "reason", "payload")
-        return save_table(faulty, folder, "quarantine")
+    checked = validate_posts(distinct_messages(messages)).selectExpr(
+        *key,
+        *POST_COLUMNS,
+        "reason",
+        "if(reason IS NULL, NULL, payload) AS payload",
+        "if(reason IS NULL, 'accepted', 'quarantined') AS verdict",
+    )
+    stored = save_table(checked, folder, "messages", partition_by="verdict")
+    return stored.where("verdict = 'quarantined'").select(*key, "reason", "payload")
 
 
 def audit_archive(records: DataFrame, folder: str) -> DataFrame:
     """Store the `skipped` records with their outcome, and give the counts per outcome."""
-    with cached(archive_outcomes(records)) as audited:
-        save_table(audited.where("outcome <> 'kept'"), folder, "skipped")
-        return save_table(outcome_summary(audited), folder, "summary")
+    audited = archive_outcomes(records)
+    save_table(audited.where("outcome <> 'kept'"), folder, "skipped")
+    return outcome_summary(audited)
 
 
 def validate_model_output(tagged: DataFrame, folder: str, strict: bool = False) -> DataFrame:

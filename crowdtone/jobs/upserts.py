@@ -49,7 +49,7 @@ class CurrentPosts:
             .groupBy("id")
             .agg(F.expr(f"count_if({is_new}) AS polls"))
         )
-        changes = with_cohort(latest_polls(polls).join(counts, "id"), self._table.read())
+        changes = with_cohort(latest_polls(polls), self._table.read()).join(counts, "id")
         notes = {"last_fetch_id": greatest if counted is None else max(greatest, counted)}
         self._table.merge(self._table.version + 1, materialize(changes), self._combine, notes)
 

@@ -7,7 +7,7 @@ new ones.
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
@@ -82,15 +82,15 @@ def name_candidates(posts: DataFrame, carry: str) -> DataFrame:
 def train_entity_tagger(posts: DataFrame) -> PipelineModel:
     """Fit the tagger on posts whose true names are in `orgs`. Without examples it finds nothing."""
     candidates = name_candidates(spread(posts.select("title", "selftext", "orgs")), "orgs")
-    examples = candidates.selectExpr("clues", "double(array_contains(orgs, entity)) AS label")
-    stages = [
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(maxIter=20, regParam=1e-3, threshold=0.4),
-    ]
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES)
+    examples = hashing.transform(candidates).selectExpr(
+        "features", "double(array_contains(orgs, entity)) AS label"
+    )
     with cached(examples):
         if examples.isEmpty():
             return constant_model(0.0)
-        return Pipeline(stages=stages).fit(examples)
+        regression = LogisticRegression(maxIter=20, regParam=1e-3, threshold=0.4)
+        return PipelineModel([hashing, regression.fit(examples)])
 
 
 def tag_organisations(posts: DataFrame, tagger: PipelineModel) -> DataFrame:

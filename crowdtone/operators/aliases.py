@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtone.functions.advice import advice
 from crowdtone.operators.graph import connected_components
 from crowdtone.operators.hot_keys import with_group_values
+from crowdtone.operators.totals import total_sums
 from crowdtone.session import materialize, shuffle_width
+from crowdtone.settings import AdviceRule
 
 # Shorter names, tickers above all, differ by one letter without being typos.
 MIN_TYPO_LENGTH = 10
@@ -49,6 +52,19 @@ def alias_groups(
     return groups.selectExpr("entity", "best.entity AS canonical", "members", "group_mentions")
 
 
+def canonical_advice(
+    totals: DataFrame, aliases: DataFrame, rule: AdviceRule = AdviceRule()
+) -> DataFrame:
+    """Advise once per group of `alias_groups`, so typos and case variants count for their name."""
+    stored = materialize(totals)
+    return (
+        stored.join(alias_groups(stored, aliases).select("entity", "canonical"), "entity")
+        .groupBy("canonical")
+        .agg(F.expr("count(*) AS spellings"), *total_sums())
+        .withColumn("advice", advice(rule))
+    )
+
+
 def _link_keys(names: DataFrame, aliases: DataFrame, min_typo_length: int) -> DataFrame:
     """List rows of `node`, `key`, `place` and `anchors`. Names and keys travel as digests.
 

@@ -46,7 +46,9 @@ def with_cohort(posts: DataFrame, stored: DataFrame) -> DataFrame:
     is divided by cohort rewrites only a few recent parts.
     """
     week = F.expr(f"coalesce(cohort, unix_seconds(fetched_at) div {WEEK})")
-    return posts.join(stored.select("id", "cohort"), "id", "left").withColumn("cohort", week)
+    # The semi join lets Spark broadcast a small load instead of shuffling all stored ids.
+    known = stored.select("id", "cohort").join(posts.select("id"), "id", "left_semi")
+    return posts.join(known, "id", "left").withColumn("cohort", week)
 
 
 def fold_community(posts: DataFrame) -> DataFrame:

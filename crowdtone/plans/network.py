@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtone.operators.aliases import alias_groups
+from crowdtone.operators.aliases import alias_groups, canonical_advice
 from crowdtone.operators.network import comentions, influence_rank, theme_clusters
 from crowdtone.operators.totals import mention_counts
 from crowdtone.plans import inputs
@@ -31,3 +31,9 @@ def entity_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = mention_counts(inputs.model_mentions(spark, data_dir))
     groups = alias_groups(counts, read_table(spark, data_dir, "company_aliases"))
     return save_table(groups, work_folder(spark, "aliases"), "canonical_names")
+
+
+def canonical_entity_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one advice per canonical name, over its aliases, case variants and typos."""
+    aliases = read_table(spark, data_dir, "company_aliases")
+    return canonical_advice(inputs.model_totals(spark, data_dir), aliases)

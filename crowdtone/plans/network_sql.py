@@ -54,3 +54,8 @@ ENTITY_ALIAS_GROUPS = f"""
            count(*) OVER (PARTITION BY component) AS members,
            (sum(mentions) OVER (PARTITION BY component))::BIGINT AS group_mentions
     FROM ({MODEL_TOTALS}) JOIN ({_components(_ALIAS_LINKS)}) ON lower(entity) = node"""
+
+CANONICAL_ENTITY_ADVICE = f"""
+    SELECT *, {advice()} AS advice
+    FROM (SELECT canonical, count(*) AS spellings, {ADDED_TOTALS}
+          FROM ({MODEL_TOTALS}) JOIN ({ENTITY_ALIAS_GROUPS}) USING (entity) GROUP BY canonical)"""

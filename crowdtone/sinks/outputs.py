@@ -13,10 +13,12 @@ REPORT_TABLE = "report"
 REPORT_TEXT = "report_text"
 
 
-def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def save_table(
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Replace a Parquet table and give the stored rows."""
     path = _output(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -99,7 +99,7 @@ def test_a_stream_runs_once_and_is_exported(run, spark, tmp_path, sources, comma
         ("daily {feed} {archive} {lists} --day 2024-01-31", "daily_sentiment", 1),
         ("current-posts {feed}", "v0-*", 2),
         ("decayed-totals {tagged}", "v0-*", 1),
-        ("check-messages {topics}", "posts", 2),
+        ("check-messages {topics}", "messages/verdict=accepted", 2),
         ("check-labels {tagged} --strict", "quarantine", 2),
     ],
 )

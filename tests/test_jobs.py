@@ -145,7 +145,8 @@ def test_a_message_is_accepted_or_quarantined_with_its_bytes(spark, folder):
     log = [message(1, {"id": "a"}), message(1, {"id": "a"}), message(2, b"\xff\xfe")]
     quarantine = quarantine_messages(frame(spark, "post_messages", log), folder)
     assert quarantine.collect() == [(0, 2, "not_an_object", b"\xff\xfe")]
-    assert tuples_of(spark.read.parquet(f"{folder}/posts"), "offset_no", "id") == [(1, "a")]
+    accepted = spark.read.parquet(f"{folder}/messages/verdict=accepted")
+    assert tuples_of(accepted, "offset_no", "id") == [(1, "a")]
 
 
 def test_skipped_archive_records_are_stored(spark, folder):

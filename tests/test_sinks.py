@@ -65,8 +65,20 @@ def test_work_goes_to_the_folder_that_the_session_names(spark, folder):
             assert work_folder(spark, "test").startswith(f"{folder}/test-")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
-    cluster.sparkContext.getCheckpointDir.return_value = None
+def session_without_folder(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster)
+        shared_folder(session_without_folder(master))
+
+
+def test_a_local_session_gets_a_folder_of_its_own():
+    session = session_without_folder("local[2]")
+    folder = shared_folder(session)
+    assert Path(folder).is_dir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
