@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.times import day_of_timestamp, end_of_day
 from crowdtone.operators.history import aged
-from crowdtone.operators.posts import POLL_VERSION, latest_polls, with_cohort
+from crowdtone.operators.posts import POLL_VERSION, latest_polls
 from crowdtone.operators.scoring import tagged_mentions
 from crowdtone.operators.totals import entity_sentiment, total_sums
 from crowdtone.schemas import POST, TOTALS
-from crowdtone.session import materialize
 from crowdtone.settings import Weighting
 from crowdtone.sinks.kept_table import KeptTable
 
@@ -19,17 +18,14 @@ from crowdtone.sinks.kept_table import KeptTable
 class CurrentPosts:
     """Every post's newest known state, with the number of `polls` that returned it."""
 
-    SCHEMA = (
-        f"{POST}, community string, fetch_id bigint, fetched_at timestamp, polls bigint, "
-        "cohort bigint"
-    )
+    SCHEMA = f"{POST}, community string, fetch_id bigint, fetched_at timestamp, polls bigint"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeptTable(spark, path, self.SCHEMA, part_by="cohort")
+        self._table = KeptTable(spark, path, self.SCHEMA, self._combine)
 
     def read(self) -> DataFrame:
         """Give the table as of the last complete load."""
-        return self._table.read().drop("cohort")
+        return self._table.read()
 
     def apply(self, polls: DataFrame) -> None:
         """Merge in a load of polls. An old poll that lands late overwrites nothing.
@@ -49,9 +45,9 @@ class CurrentPosts:
             .groupBy("id")
             .agg(F.expr(f"count_if({is_new}) AS polls"))
         )
-        changes = with_cohort(latest_polls(polls), self._table.read()).join(counts, "id")
+        changes = latest_polls(polls).join(counts, "id")
         notes = {"last_fetch_id": greatest if counted is None else max(greatest, counted)}
-        self._table.merge(self._table.version + 1, materialize(changes), self._combine, notes)
+        self._table.merge(self._table.version + 1, changes, notes)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ class DecayedTotals:
     SCHEMA = f"{TOTALS}, last_day date"
 
     def __init__(self, spark: SparkSession, path: str, weighting: Weighting = Weighting()) -> None:
-        self._table = KeptTable(spark, path, self.SCHEMA)
+        self._table = KeptTable(spark, path, self.SCHEMA, self._combine)
         self._weighting = weighting
 
     def read(self) -> DataFrame:
@@ -103,9 +99,12 @@ class DecayedTotals:
         if applied:
             stored = aged(self.read(), str((days[-1] - applied[-1]).days), weighting)
             rows = rows.unionByName(stored)
-        totals = rows.groupBy("entity").agg(*total_sums(), F.expr("max(last_day) AS last_day"))
         notes = {"days": [day.isoformat() for day in applied + days]}
-        self._table.replace(self._table.version + 1, totals, notes=notes)
+        self._table.replace(self._table.version + 1, self._combine(rows), notes)
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("entity").agg(*total_sums(), F.expr("max(last_day) AS last_day"))
 
 
 def _last_instant(day: date) -> str:

@@ -12,10 +12,6 @@ from crowdtone.functions.times import has_real_time
 from crowdtone.functions.tone import known_tone
 from crowdtone.operators.scoring import mentions_per_post
 
-BURST_CELLS = (
-    "entity string, cell bigint, earliest double, latest double, posts bigint, mentions bigint"
-)
-
 
 def burst_cells(tagged: DataFrame, max_pause: int) -> DataFrame:
     """Summarise the posts with a known tone per entity and `cell` of `max_pause` seconds."""

@@ -9,7 +9,6 @@ from crowdtone.functions.archive_values import parse_count, parse_time
 from crowdtone.functions.text import joined_text, strip
 from crowdtone.operators.ordering import first_per_key, top_per_group
 from crowdtone.schemas import POST_COLUMNS
-from crowdtone.settings import WEEK
 
 # Of two polls of a post, the one that is greater in this expression is the newer version.
 POLL_VERSION = "struct(fetched_at, fetch_id)"
@@ -39,18 +38,6 @@ def newest_versions(posts: DataFrame) -> DataFrame:
     return first_per_key(posts, "id", "fetched_at DESC, fetch_id DESC")
 
 
-def with_cohort(posts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add `cohort`: that of the same id in `stored`, or for a new post the week of its poll.
-
-    A post never leaves its cohort and is polled mostly while young. So an update of a table that
-    is divided by cohort rewrites only a few recent parts.
-    """
-    week = F.expr(f"coalesce(cohort, unix_seconds(fetched_at) div {WEEK})")
-    # The semi join lets Spark broadcast a small load instead of shuffling all stored ids.
-    known = stored.select("id", "cohort").join(posts.select("id"), "id", "left_semi")
-    return posts.join(known, "id", "left").withColumn("cohort", week)
-
-
 def fold_community(posts: DataFrame) -> DataFrame:
     """Lower-case `community`, reading a missing one as the empty string."""
     return posts.withColumn("community", F.expr("lower(coalesce(community, ''))"))

@@ -15,6 +15,7 @@ from crowdtone.streaming import alerts, dedup, ingest, revisions, sentiment, win
 from crowdtone.streaming.job import backfill_together
 
 _SENDING_ORDER = "unix_micros(sent_at)"
+_TEXT = ("title", "selftext")
 
 
 def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,21 +110,21 @@ def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep advice over seven-day windows of the labelled posts."""
-    source = Backfill.of_table(spark, data_dir, "tagged_posts", "post_no")
+    source = _tagged_posts(spark, data_dir)
     job = windows.sliding_advice_job(source.stream(), work_folder(spark, "sliding"))
     return job.backfill(source)
 
 
 def stream_mention_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect runs of labelled posts about an organisation without a pause of over an hour."""
-    source = Backfill.of_table(spark, data_dir, "tagged_posts", "post_no")
+    source = _tagged_posts(spark, data_dir)
     job = windows.mention_bursts_job(source.stream(), work_folder(spark, "bursts"))
     return job.backfill(source)
 
 
 def stream_advice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each labelled post that changes an organisation's advice."""
-    source = Backfill.of_table(spark, data_dir, "tagged_posts", "post_no")
+    source = _tagged_posts(spark, data_dir)
     job = alerts.advice_alerts_job(source.stream(), work_folder(spark, "alerts"), inputs.WEIGHTING)
     return job.backfill(source)
 
@@ -138,7 +139,7 @@ def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair polls with the messages that carried their post within an hour."""
-    polls = Backfill.of_table(spark, data_dir, "feed_polls", "fetch_id")
+    polls = Backfill.of_table(spark, data_dir, "feed_polls", "fetch_id", unused=_TEXT)
     messages, posts = _post_topic(spark, data_dir)
     job = ingest.feed_topic_match_job(polls.stream(), posts.stream(), work_folder(spark, "match"))
     return job.backfill(polls, messages)
@@ -163,6 +164,10 @@ def _report(spark: SparkSession, data_dir: str, increments: bool) -> DataFrame:
     return job.backfill(source)
 
 
+def _tagged_posts(spark: SparkSession, data_dir: str) -> Backfill:
+    return Backfill.of_table(spark, data_dir, "tagged_posts", "post_no", unused=_TEXT)
+
+
 def _post_topic(
     spark: SparkSession, data_dir: str, order: str = _SENDING_ORDER
 ) -> tuple[Backfill, FolderTopic]:

@@ -6,37 +6,36 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crowdtone.sinks.folders import Folder
 from crowdtone.sources.tables import read_paths
 
 _COMMITS = "commits"
-_WHOLE = 0
 
 
 class KeptTable:
     """A table whose updates are written beside the old rows and then switched to.
 
     Spark cannot overwrite files that it is reading, and an overwrite that stops halfway loses the
-    table. So an update goes to a new folder, and a small numbered commit file then says which
-    folder holds which part. A table has one writer.
+    table. So an update goes to a new folder, a layer, and a small numbered commit file then lists
+    the layers that make up the table. A table has one writer.
+
+    Late rows reach into every period, so rewriting what a batch touches would mean rewriting
+    everything. An update instead absorbs only the layers that hold no more updates than it does.
+    After n updates there are at most log2(n) + 1 layers, and no row was written more often.
 
     Args:
-        part_by: A SQL expression that gives each row an integer with few values, such as a week.
-            An update then rewrites only the parts that it touches.
+        combine: Reduces rows to one per key, in whatever order and grouping it gets them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, part_by: str | None = None
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        self._spark = spark
+        self._spark, self._schema, self._combine = spark, schema, combine
         self._folder = Folder(spark, path)
-        self._schema = schema
-        self._part_by = part_by
-        self._own_parts: set[str] = set()
+        self._written_in_this_run: set[str] = set()
         commits = self._folder.names(_COMMITS)
-        self._commit: dict[str, Any] = {"version": -1, "parts": {}, "notes": {}}
+        self._commit: dict[str, Any] = {"version": -1, "layers": {}, "notes": {}}
         if commits:
             self._commit = json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}"))
 
@@ -50,62 +49,52 @@ class KeptTable:
         """What the job recorded together with the last update."""
         return self._commit["notes"]
 
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """Give the rows of some parts, or of all."""
-        stored = self._commit["parts"]
-        wanted = stored if parts is None else map(str, parts)
-        paths = [self._folder / stored[part] for part in wanted if part in stored]
-        return read_paths(self._spark, paths, self._schema)
-
-    def parts_of(self, rows: DataFrame) -> list[int]:
-        """List the parts that `rows` fall into."""
-        if self._part_by is None:
-            return [_WHOLE]
-        return sorted(part for (part,) in rows.selectExpr(self._part_by).distinct().collect())
-
-    def replace(
-        self,
-        version: int,
-        rows: DataFrame,
-        parts: Iterable[int] = (),
-        notes: dict[str, Any] | None = None,
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """Give all rows, or those that match a row of `among`, which holds key columns."""
+        rows = self._read_layers(self._commit["layers"])
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "left_semi")
+        return self._combine(rows) if len(self._commit["layers"]) > 1 else rows
+
+    def merge(self, version: int, changes: DataFrame, notes: dict[str, Any] | None = None) -> None:
+        """Combine the table with `changes`, one row per key, unless this version is stored."""
+        kept, absorbed, updates = dict(self._commit["layers"]), [], 1
+        for layer in reversed(self._commit["layers"]):
+            if kept[layer] <= updates:
+                absorbed.append(layer)
+                updates += kept.pop(layer)
+        if absorbed:
+            changes = self._combine(self._read_layers(absorbed).unionByName(changes))
+        self._add_layer(version, changes, updates, kept, notes)
+
+    def replace(self, version: int, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
+        """Replace all rows, unless this version is stored."""
+        self._add_layer(version, rows, 1, {}, notes)
+
+    def _read_layers(self, layers: Iterable[str]) -> DataFrame:
+        return read_paths(self._spark, [self._folder / layer for layer in layers], self._schema)
+
+    def _add_layer(
+        self, version: int, rows: DataFrame, updates: int, kept: dict[str, int], notes: dict | None
     ) -> None:
-        """Replace `parts`, and any others that `rows` fall into, unless this version is stored.
-
-        The rows are computed either way, because a stream saves its state only by running them.
-        """
         if version <= self.version:
+            # A stream saves its state only by running the batch, so even a repeat is computed.
             rows.write.format("noop").mode("append").save()
             return
-        earlier, emptied = self._commit["parts"], set(map(str, parts))
-        kept = {part: name for part, name in earlier.items() if part not in emptied}
-        written = self._write(rows, f"v{version}-{uuid.uuid4().hex}")
-        commit = {"version": version, "parts": kept | written, "notes": notes or {}}
-        self._folder.write_text(f"{_COMMITS}/{version:020d}.json", json.dumps(commit))
-        self._commit = commit
+        layer = f"v{version}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._folder / layer)
+        commit = {"version": version, "layers": {**kept, layer: updates}, "notes": notes or {}}
+        self._folder.write_text(_commit_file(version), json.dumps(commit))
+
         # Readers may still be on the version before. What this run wrote before that can go.
-        for superseded in self._own_parts - set(earlier.values()):
-            self._folder.discard(superseded)
-        self._own_parts = (self._own_parts & set(earlier.values())) | set(written.values())
-
-    def merge(
-        self,
-        version: int,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        notes: dict[str, Any] | None = None,
-    ) -> None:
-        """Replace the touched parts by `combine` of their rows together with `changes`.
-
-        A table with parts reads `changes` twice, so they should be materialized.
-        """
-        parts = self.parts_of(changes)
-        self.replace(version, combine(self.read(parts).unionByName(changes)), parts, notes)
-
-    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
-        if self._part_by is None:
-            rows.write.parquet(self._folder / name)
-            return {str(_WHOLE): name}
-        parted = rows.withColumn("part", F.expr(self._part_by)).hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(self._folder / name)
-        return {part.removeprefix("part="): f"{name}/{part}" for part in self._folder.names(name)}
+        in_use = {*self._commit["layers"], _commit_file(self.version)}
+        superseded = self._written_in_this_run - in_use
+        self._commit = commit
+        self._written_in_this_run &= in_use
+        self._written_in_this_run |= {layer, _commit_file(version)}
+        for name in superseded:
+            self._folder.discard(name)
+
+
+def _commit_file(version: int) -> str:
+    return f"{_COMMITS}/{version:020d}.json"

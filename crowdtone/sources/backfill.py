@@ -1,7 +1,7 @@
 """Feeding stored history to an incremental job in ordered loads of bounded size."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +48,12 @@ class Backfill:
         self._folder.create("inbox")
 
     @classmethod
-    def of_table(cls, spark: SparkSession, data_dir: str, name: str, order: str) -> "Backfill":
-        """Prepare one of the tables of a data folder, in as many loads as its size calls for."""
+    def of_table(
+        cls, spark: SparkSession, data_dir: str, name: str, order: str, unused: Sequence[str] = ()
+    ) -> "Backfill":
+        """Prepare a table without its `unused` columns, in as many loads as its size calls for."""
         loads = load_count(spark, table_path(data_dir, name))
-        return cls(read_table(spark, data_dir, name), order, loads)
+        return cls(read_table(spark, data_dir, name).drop(*unused), order, loads)
 
     @property
     def inbox(self) -> str:

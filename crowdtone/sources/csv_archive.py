@@ -3,13 +3,14 @@
 Spark's CSV reader does not fit them. It applies one column order to all files, and it gives a whole
 file to one task as soon as quoted fields may span lines. Here files are read as lines, which Spark
 does split. Windows inside each split, and then over one row per split, find out which lines lie
-inside quotes, and so where records begin.
+inside quotes, and so where records begin. The rows per split and per file are stored as tables, so
+that Spark knows their size and broadcasts them when it can, instead of shuffling the text again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.session import materialize
+from crowdtone.session import materialize_as_table
 
 # The fields of an archive record: the column, and its name in a header.
 FIELDS = {
@@ -53,7 +54,7 @@ def read_archive_csv(
     )
     return (
         _records(numbered.where("record_no > 0"))
-        .join(headers, "file")
+        .join(materialize_as_table(headers), "file")
         .selectExpr(
             "file",
             "record_no",
@@ -79,7 +80,9 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         )
         for state in _STATES
     }
-    both_cases = materialize(_with_quote_state(effects, _IN_SPLIT).withColumns(records_begun))
+    both_cases = materialize_as_table(
+        _with_quote_state(effects, _IN_SPLIT).withColumns(records_begun)
+    )
     splits = both_cases.groupBy("file", "split").agg(
         *(F.expr(f"max_by(ends_open_if_{state}, line_no) AS from_{state}") for state in _STATES),
         *(F.expr(f"max(records_if_{state}) AS records_if_{state}") for state in _STATES),
@@ -96,7 +99,7 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         )
     )
     return (
-        both_cases.join(starts, ["file", "split"])
+        both_cases.join(materialize_as_table(starts), ["file", "split"])
         .where("NOT blank OR if(starts_inside, open_if_inside, open_if_outside)")
         .selectExpr("file", "split", "line_no", "line", f"before + {records} - 1 AS record_no")
     )
@@ -111,7 +114,7 @@ def _with_quote_state(rows: DataFrame, window: str) -> DataFrame:
     flipped once for every flip since.
     """
     flipped = f"count_if(from_outside AND NOT from_inside) OVER ({window}) % 2 = 1"
-    forced = f"last(if(from_outside = from_inside, from_inside <> flipped, NULL), true)"
+    forced = "last(if(from_outside = from_inside, from_inside <> flipped, NULL), true)"
     return (
         rows.selectExpr("*", f"{flipped} AS flipped")
         .selectExpr("*", f"{forced} OVER ({window}) AS forced")

@@ -24,18 +24,19 @@ def advice_alerts_job(
     Batches must arrive in `post_no` order. A state function per entity would walk all of a hot
     entity's posts in one task. Running sums give the same totals after every post, in parallel.
     """
-    totals = KeptTable(tagged.sparkSession, f"{folder}/totals", TOTALS)
+    totals = KeptTable(tagged.sparkSession, f"{folder}/totals", TOTALS, _newest_totals)
     alerts = BatchLog(tagged.sparkSession, f"{folder}/alerts", _ALERTS)
 
     def alert(posts: DataFrame, batch_id: int) -> None:
         if batch_id <= totals.version:
             return
         # Stored totals have no `post_no`, which sorts them before the batch's posts.
-        steps = totals.read().unionByName(posts, allowMissingColumns=True)
+        stored = totals.read(among=posts.select("entity"))
+        steps = stored.unionByName(posts, allowMissingColumns=True)
         running = with_running_sums(steps, "entity", "post_no", TOTAL_COLUMNS)
         alerts.append(batch_id, _changes(running, rule))
-        last = (F.expr(f"max_by(after_{c}, after_mentions) AS {c}") for c in TOTAL_COLUMNS)
-        totals.replace(batch_id, running.groupBy("entity").agg(*last))
+        after = running.selectExpr("entity", *(f"after_{c} AS {c}" for c in TOTAL_COLUMNS))
+        totals.merge(batch_id, _newest_totals(after))
 
     additions = post_contributions(weigh_tagged(tagged, weighting)).selectExpr(
         "entity",
@@ -46,6 +47,11 @@ def advice_alerts_job(
     return StreamJob.per_batch(additions, "append", alert, folder, alerts.read)
 
 
+def _newest_totals(totals: DataFrame) -> DataFrame:
+    newest = (F.expr(f"max_by({column}, mentions) AS {column}") for column in TOTAL_COLUMNS)
+    return totals.groupBy("entity").agg(*newest)
+
+
 def _changes(running: DataFrame, rule: AdviceRule) -> DataFrame:
     return running.select(
         "entity",

@@ -1,41 +1,78 @@
 """Totals that follow vote changes, edits and removals."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crowdtone.functions.text import plain_spans
-from crowdtone.operators.posts import latest_polls, newest_versions, with_cohort
-from crowdtone.operators.scoring import Scorer, org_mentions
-from crowdtone.operators.totals import add_totals, entity_sentiment
-from crowdtone.schemas import TOTALS
+from crowdtone.operators.posts import POLL_VERSION, latest_polls, newest_versions
+from crowdtone.operators.scoring import Scorer, mentions_per_post
+from crowdtone.operators.totals import weight_sums
 from crowdtone.session import materialize
 from crowdtone.sinks.kept_table import KeptTable
 from crowdtone.streaming.job import StreamJob
 
-_CONTRIBUTIONS = (
-    "id string, cohort bigint, fetched_at timestamp, fetch_id bigint, "
-    "entities array<struct<text:string,label:string>>, label string, weight double"
+_VERSIONS = (
+    "id string, fetched_at timestamp, fetch_id bigint, "
+    "scores struct<entities:array<struct<text:string,label:string>>,label:string,weight:double>"
 )
 
+# A weight is booked as `amount` times ten to the power of `magnitude`.
+_AMOUNT = "decimal(38,16)"
+_ACCOUNTS = f"entity string, label string, magnitude bigint, mentions bigint, amount {_AMOUNT}"
+
 
 def revised_totals_job(polls: DataFrame, folder: str, scorer: Scorer) -> StreamJob:
     """Keep totals to which each post contributes only its newest version.
 
-    Subtracting an old version would leave rounding errors behind for good. So the job stores what
-    each post contributes, and totals anew the cohorts of posts that a batch has touched.
+    The job stores each post's scores, and withdraws them when a newer version arrives. In floating
+    point that would leave rounding errors behind for good, so sums are kept as decimals, apart by
+    order of magnitude, and a withdrawal cancels exactly.
     """
-    spark = polls.sparkSession
-    contributions = KeptTable(spark, f"{folder}/contributions", _CONTRIBUTIONS, "cohort")
-    totals = KeptTable(spark, f"{folder}/totals", f"cohort bigint, {TOTALS}", "cohort")
+    versions = KeptTable(polls.sparkSession, f"{folder}/versions", _VERSIONS, newest_versions)
+    accounts = KeptTable(polls.sparkSession, f"{folder}/totals", _ACCOUNTS, _add_bookings)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        scored = scorer.score(latest_polls(batch)).select(
-            "id", "fetched_at", "fetch_id", plain_spans().alias("entities"), "label", "weight"
+        stored = versions.read(among=batch.select("id")).selectExpr(
+            "id", f"{POLL_VERSION} AS old_version", "scores AS old_scores"
+        )
+        newer = (
+            latest_polls(batch)
+            .join(stored, "id", "left")
+            .where(f"old_version IS NULL OR {POLL_VERSION} > old_version")
+        )
+        scores = F.struct(plain_spans().alias("entities"), "label", "weight").alias("scores")
+        revisions = materialize(
+            scorer.score(newer).select("id", "fetched_at", "fetch_id", scores, "old_scores")
         )
-        changes = materialize(with_cohort(scored, contributions.read()))
-        cohorts = contributions.parts_of(changes)
-        versions = contributions.read(cohorts).unionByName(changes)
-        contributions.replace(batch_id, newest_versions(versions))
-        mentions = org_mentions(contributions.read(cohorts))
-        totals.replace(batch_id, entity_sentiment(mentions, by=["cohort"]), cohorts)
-
-    return StreamJob.per_batch(polls, "append", revise, folder, lambda: add_totals(totals.read()))
+        # Totals go first: a retry still finds the old versions until both tables are complete.
+        accounts.merge(batch_id, _add_bookings(_bookings(revisions)))
+        versions.merge(batch_id, revisions.drop("old_scores"))
+
+    return StreamJob.per_batch(polls, "append", revise, folder, lambda: _totals(accounts.read()))
+
+
+def _bookings(revisions: DataFrame) -> DataFrame:
+    """Give, per revised post and entity, a row that withdraws and a row that adds."""
+    signed = (
+        revisions.where("NOT scores <=> old_scores")
+        .selectExpr("explode(map(-1, old_scores, 1, scores)) AS (sign, scores)")
+        .selectExpr("sign", "scores.*")
+        .withColumn("magnitude", F.expr("floor(log10(greatest(abs(weight), 1e-300)) / 6) * 6"))
+    )
+    amount = f"CAST(sign * mentions * weight / pow(10, magnitude) AS {_AMOUNT})"
+    return mentions_per_post(signed).selectExpr(
+        "entity", "label", "magnitude", "sign * mentions AS mentions", f"{amount} AS amount"
+    )
+
+
+def _add_bookings(bookings: DataFrame) -> DataFrame:
+    return (
+        bookings.groupBy("entity", "label", "magnitude")
+        .agg(F.expr("sum(mentions) AS mentions"), F.expr("sum(amount) AS amount"))
+        .where("mentions <> 0 OR amount <> 0")
+    )
+
+
+def _totals(accounts: DataFrame) -> DataFrame:
+    sums = weight_sums(weight="double(amount) * pow(10, magnitude)")
+    return accounts.groupBy("entity").agg(F.expr("sum(mentions) AS mentions"), *sums)

@@ -39,8 +39,10 @@ class RunningTotals:
     A batch that is added again changes nothing. `show` prints that many of a batch's leaders.
     """
 
+    _SCHEMA = f"{TOTALS}, last_batch bigint"
+
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, show: int = 0) -> None:
-        self._table = KeptTable(spark, f"{folder}/totals", f"{TOTALS}, last_batch bigint")
+        self._table = KeptTable(spark, f"{folder}/totals", self._SCHEMA, self._combine)
         self._set_aside = BatchLog(spark, f"{folder}/without_id", MESSAGE)
         self._scorer, self._show = scorer, show
 
@@ -61,14 +63,13 @@ class RunningTotals:
         if self._show:
             changes = materialize(changes)
             changes.orderBy(*report_order()).show(self._show, truncate=False)
-        last_batch = F.expr("max(last_batch) AS last_batch")
-        self._table.merge(
-            batch_id,
-            changes.selectExpr("*", f"{batch_id}L AS last_batch"),
-            lambda rows: rows.groupBy("entity").agg(*total_sums(), last_batch),
-        )
+        self._table.merge(batch_id, changes.selectExpr("*", f"{batch_id}L AS last_batch"))
         return self._table.read()
 
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("entity").agg(*total_sums(), F.expr("max(last_batch) AS last_batch"))
+
 
 def sentiment_job(
     posts: Topic,

@@ -1,38 +1,41 @@
 """Sentiment per hour, per day and per sliding window, and bursts of discussion.
 
-None of these jobs sets a watermark: a late post corrects the period it belongs to. Their tables
-are divided by week, so a batch rewrites only the weeks that it touches.
+None of these jobs sets a watermark: a late post corrects the period that it belongs to.
 """
 
-from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.advice import advice
 from crowdtone.functions.times import day_of_timestamp, end_of_day
-from crowdtone.operators.bursts import BURST_CELLS, burst_cells, join_cells
+from crowdtone.operators.bursts import burst_cells, join_cells
 from crowdtone.operators.history import hourly_sentiment, sliding_sentiment
 from crowdtone.operators.messages import decode_posts
+from crowdtone.operators.ordering import first_per_key
 from crowdtone.operators.report import rank_entities
 from crowdtone.operators.scoring import Scorer, tagged_mentions
 from crowdtone.operators.totals import add_totals, entity_sentiment
 from crowdtone.schemas import TOTALS
 from crowdtone.session import materialize
-from crowdtone.settings import HOUR, WEEK, AdviceRule, Weighting
+from crowdtone.settings import HOUR, AdviceRule, Weighting
 from crowdtone.sinks.kept_table import KeptTable
 from crowdtone.streaming.dedup import new_messages_job, new_posts_job
-from crowdtone.streaming.job import BatchHandler, StreamJob
+from crowdtone.streaming.job import StreamJob
+
+# A trigger that catches up on more days than this prints only the newest.
+_DAYS_SHOWN = 31
 
 
 def hourly_sentiment_job(messages: DataFrame, folder: str, scorer: Scorer) -> StreamJob:
     """Keep each organisation's totals per hour of creation, counting each post id once."""
-    schema = f"hour_start bigint, {TOTALS}"
-    hours = KeptTable(messages.sparkSession, f"{folder}/hours", schema, f"hour_start div {WEEK}")
+    add = partial(add_totals, by=["hour_start", "entity"])
+    hours = KeptTable(messages.sparkSession, f"{folder}/hours", f"hour_start bigint, {TOTALS}", add)
 
     def upsert(posts: DataFrame, batch_id: int) -> None:
-        changes = materialize(hourly_sentiment(posts, scorer))
-        hours.merge(batch_id, changes, lambda rows: add_totals(rows, ["hour_start", "entity"]))
+        hours.merge(batch_id, hourly_sentiment(posts, scorer))
 
     return new_posts_job(messages, upsert, folder, hours.read)
 
@@ -43,25 +46,28 @@ def leaderboards_job(messages: DataFrame, folder: str, scorer: Scorer, show: int
     A batch is one UTC day of sending, `batch_day`, weighed at its end. It does not have to
     coincide with a trigger: one trigger may catch up on many days, or bring more of a day.
     """
-    schema = f"batch_day date, {TOTALS}, position bigint"
-    week = "unix_date(batch_day) div 7"
-    boards = KeptTable(messages.sparkSession, f"{folder}/leaderboards", schema, week)
+    boards = KeptTable(
+        messages.sparkSession,
+        f"{folder}/leaderboards",
+        f"batch_day date, {TOTALS}, position bigint, trigger bigint",
+        partial(first_per_key, key="batch_day, entity", order="trigger DESC"),
+    )
 
     def rank(arrived: DataFrame, batch_id: int) -> None:
         dated = decode_posts(arrived).withColumn("batch_day", day_of_timestamp("sent_at"))
         mentions = scorer.mentions(dated, as_of=end_of_day("batch_day"))
         changes = materialize(entity_sentiment(mentions, by=["batch_day"]))
-        weeks = boards.parts_of(changes)
-        if not weeks:
+        if batch_id <= boards.version or changes.isEmpty():
             return
-        rows = boards.read(weeks).drop("position").unionByName(changes)
-        totals = add_totals(rows, ["batch_day", "entity"])
-        boards.replace(batch_id, rank_entities(totals, within=["batch_day"]))
+        earlier = boards.read(among=changes.select("batch_day")).select(*changes.columns)
+        totals = add_totals(earlier.union(changes), ["batch_day", "entity"])
+        ranked = rank_entities(totals, within=["batch_day"])
+        boards.merge(batch_id, ranked.selectExpr("*", f"{batch_id}L AS trigger"))
         if show:
-            leaders = boards.read(weeks).where(f"position <= {show}")
-            leaders.orderBy("batch_day", "position").show(7 * len(weeks) * show, truncate=False)
+            leaders = ranked.where(f"position <= {show}").orderBy(F.desc("batch_day"), "position")
+            leaders.show(_DAYS_SHOWN * show, truncate=False)
 
-    return new_messages_job(messages, rank, folder, boards.read)
+    return new_messages_job(messages, rank, folder, lambda: boards.read().drop("trigger"))
 
 
 def sliding_advice_job(
@@ -72,16 +78,12 @@ def sliding_advice_job(
     days: int = 7,
 ) -> StreamJob:
     """Keep totals and advice over windows of `days` that move on daily, so old posts drop out."""
-    schema = f"first_day date, {TOTALS}, advice string"
-    week = "unix_date(first_day) div 7"
-    windows = KeptTable(tagged.sparkSession, f"{folder}/windows", schema, week)
     advised = (
         sliding_sentiment(tagged_mentions(tagged, weighting), weighting, days)
         .where(f"mentions >= {rule.min_mentions}")
         .withColumn("advice", advice(rule))
     )
-    upsert = _upsert_into(windows, ["first_day", "entity"])
-    return StreamJob.per_batch(advised, "update", upsert, folder, windows.read)
+    return _stored_aggregate(advised, "first_day, entity", folder, "windows")
 
 
 def mention_bursts_job(
@@ -91,21 +93,17 @@ def mention_bursts_job(
 
     The job keeps cells, which a late post can only extend. They are joined into bursts on reading.
     """
-    week = f"cell * {max_pause} div {WEEK}"
-    cells = KeptTable(tagged.sparkSession, f"{folder}/cells", BURST_CELLS, week)
-
-    def bursts() -> DataFrame:
-        return join_cells(cells.read(), max_pause, min_posts)
-
-    upsert = _upsert_into(cells, ["entity", "cell"])
-    return StreamJob.per_batch(burst_cells(tagged, max_pause), "update", upsert, folder, bursts)
+    cells = _stored_aggregate(burst_cells(tagged, max_pause), "entity, cell", folder, "cells")
+    return replace(cells, result=lambda: join_cells(cells.result(), max_pause, min_posts))
 
 
-def _upsert_into(table: KeptTable, keys: Sequence[str]) -> BatchHandler:
-    """Store the updates of a streaming aggregate, whose newest row has the most `mentions`."""
+def _stored_aggregate(aggregate: DataFrame, key: str, folder: str, name: str) -> StreamJob:
+    """Upsert the updates of a streaming aggregate, whose newest row has the most `mentions`."""
+    newest = partial(first_per_key, key=key, order="mentions DESC")
+    schema = aggregate.schema.toNullable().toDDL()
+    table = KeptTable(aggregate.sparkSession, f"{folder}/{name}", schema, newest)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        values = [column for column in rows.columns if column not in keys]
-        return rows.groupBy(*keys).agg(*(F.expr(f"max_by({c}, mentions) AS {c}") for c in values))
+    def upsert(updates: DataFrame, batch_id: int) -> None:
+        table.merge(batch_id, updates)
 
-    return lambda updates, batch_id: table.merge(batch_id, materialize(updates), newest)
+    return StreamJob.per_batch(aggregate, "update", upsert, folder, table.read)

@@ -33,30 +33,33 @@ def test_a_batch_is_appended_once_or_not_at_all(spark, folder):
     assert (log.batches(), log.read().collect()) == (["0"], [(1, 1)])
 
 
-@pytest.mark.parametrize("part_by", [None, "week"])
-def test_a_repeated_or_stopped_merge_changes_nothing(spark, folder, part_by):
-    table = KeptTable(spark, folder, SCHEMA, part_by)
-    table.merge(0, frame(spark, SCHEMA, [(-1, 1), (2, 2)]), add)
+def test_a_repeated_or_stopped_merge_changes_nothing(spark, folder):
+    def reopened():
+        return KeptTable(spark, folder, SCHEMA, add)
+
+    reopened().merge(0, frame(spark, SCHEMA, [(1, 1), (2, 2)]))
     for _ in range(2):
-        KeptTable(spark, folder, SCHEMA, part_by).merge(1, frame(spark, SCHEMA, [(2, 5)]), add)
+        reopened().merge(1, frame(spark, SCHEMA, [(2, 5)]))
     with pytest.raises(Exception, match="stopped"):
-        KeptTable(spark, folder, SCHEMA, part_by).replace(2, failing_rows(spark))
-    reopened = KeptTable(spark, folder, SCHEMA, part_by)
-    assert (reopened.version, tuples_of(reopened.read())) == (1, [(-1, 1), (2, 7)])
+        reopened().merge(2, failing_rows(spark))
+    assert (reopened().version, tuples_of(reopened().read())) == (1, [(1, 1), (2, 7)])
 
 
-def test_only_touched_parts_are_rewritten_and_only_own_files_removed(spark, folder):
-    KeptTable(spark, folder, SCHEMA, "week").replace(0, frame(spark, SCHEMA, [(1, 1), (2, 1)]))
-    of_earlier_run = list(Path(folder).rglob("*.parquet"))
-    table = KeptTable(spark, folder, SCHEMA, "week")
-    untouched = table.read([1]).inputFiles()
-    for version in range(1, 5):
+def test_old_rows_are_seldom_rewritten_and_only_own_files_removed(spark, folder):
+    KeptTable(spark, folder, SCHEMA, add).merge(0, frame(spark, SCHEMA, [(1, 1), (2, 1)]))
+    of_earlier_run = list(Path(folder).rglob("*"))
+    table, rewrites = KeptTable(spark, folder, SCHEMA, add), []
+    for version in range(1, 11):
         before = table.read()
-        table.merge(version, frame(spark, SCHEMA, [(2, 1)]), add)
+        table.merge(version, frame(spark, SCHEMA, [(2, 1)]))
         assert tuples_of(before) == [(1, 1), (2, version)]
-    assert table.read([1]).inputFiles() == untouched
+        if spark.read.parquet(f"{folder}/v{version}-*").where("week = 1").count():
+            rewrites.append(version)
+    assert rewrites == [1, 3, 7]
+    assert table.read(among=frame(spark, "week bigint", [(2,), (2,), (3,)])).collect() == [(2, 11)]
     assert all(path.exists() for path in of_earlier_run)
-    assert len(list(Path(folder).rglob("*.parquet"))) == len(of_earlier_run) + 2
+    layers = sorted(path.name.split("-")[0] for path in Path(folder).glob("v*"))
+    assert layers == ["v0", "v10", "v7", "v9"]
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark, folder):

@@ -262,6 +262,20 @@ def test_a_newer_version_withdraws_all_that_a_post_contributed(inbox, folder, sc
     assert totals.collect() == [("Galena", 1, 1, 0, 0)]
 
 
+def test_a_withdrawal_leaves_no_trace_beside_a_tiny_weight(inbox, folder, scorer):
+    ancient = NOW - 200 * 604800
+    batches = [
+        [poll(1, "a", "Altura", created_utc=ancient), poll(2, "b", "Altura Altura", score=37)],
+        [poll(3, "b", "Altura", score=111, created_utc=NOW - 1)],
+        [poll(4, "b", "Altura surges", created_utc=None)],
+    ]
+    feed = inbox("feed_polls")
+    totals = feed.run(
+        batches, lambda: revisions.revised_totals_job(feed.stream(), folder, scorer), stop_in=None
+    )
+    assert totals.collect() == [("Altura", 2, 0, pytest.approx(2**-200, rel=1e-12, abs=0), 0)]
+
+
 def test_polls_and_messages_wait_for_each_other(inbox, folder):
     feed, log = inbox("feed_polls"), inbox("post_messages")
     steps = [
