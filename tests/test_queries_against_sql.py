@@ -2,10 +2,12 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
 from crowdtone.plans.catalog import QUERIES
+from crowdtone.sources import backfill
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 
 # These are tested against their error bounds or a brute-force version instead.
@@ -25,22 +27,27 @@ WITHOUT_SQL = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """Run the selected queries a few at a time, since each leaves most cores idle."""
+def results(request, spark, odd_dir):
+    """Run the selected queries a few at a time, since each leaves most cores idle.
+
+    Streams take the odd tables in four loads, to show that the cuts do not matter.
+    """
 
     def run(name, folder):
         return rows_of(QUERIES[name](spark, folder).drop("payload"))
 
+    def load_count(session, path, usual=backfill.load_count):
+        return 4 if path.startswith(odd_dir) else usual(session, path)
+
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with patch.object(backfill, "load_count", load_count):
+        yield {
+            (name, data): pool.submit(run, name, request.getfixturevalue(data))
+            for name, data in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
