@@ -59,6 +59,10 @@ class Folder:
             raise ValueError("only an entry of the folder can be discarded")
         self._files.delete(self._resolve(name), True)
 
+    def discard_at_exit(self, name: str) -> None:
+        """Have an entry that the caller has just made removed when the application ends."""
+        self._files.deleteOnExit(self._resolve(name))
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         stream = self._files.open(self._resolve(name))

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from crowdtone.learning.evaluation import report_metrics
 from crowdtone.operators.companies import match_companies
+from crowdtone.operators.scoring import mentions_per_post
 from crowdtone.session import materialize
 from crowdtone.sinks.outputs import save_table
 
+_CASHTAG = r"\$(\p{L}+)"
+
 # What is known of an entity, each as a SQL expression with few values.
 _CLUES = {
     "shape": r"""
@@ -26,18 +29,23 @@ _CLUES = {
 
 
 def company_probabilities(
-    mentions: DataFrame, aliases: DataFrame, min_mentions: int = 3, folds: int = 10
+    scored: DataFrame, aliases: DataFrame, min_mentions: int = 3, folds: int = 10
 ) -> DataFrame:
     """Estimate the `probability` that each entity is `listed`, from its spelling and its posts.
 
     The model is naive Bayes, cross-fitted: an entity is judged by counts from the other folds only.
     Names that differ in case share a label, and therefore a fold. One aggregation fits all folds.
     """
-    usage = mentions.groupBy("entity").agg(
-        F.expr("count(*) AS mentions"),
-        F.expr("count_if(contains(title, entity)) / count(*) AS in_titles"),
-        F.expr("count_if(contains(selftext, '$' || entity)) / count(*) AS as_cashtag"),
-        F.expr("count_if(label <> 'neutral') / count(*) AS in_polar_posts"),
+    cashtags = F.array_distinct(F.regexp_extract_all("selftext", F.lit(_CASHTAG)))
+    usage = (
+        mentions_per_post(scored.withColumn("cashtags", cashtags))
+        .groupBy("entity")
+        .agg(
+            F.expr("sum(mentions) AS mentions"),
+            F.expr("count_if(contains(title, entity)) / count(*) AS in_titles"),
+            F.expr("count_if(array_contains(cashtags, entity)) / count(*) AS as_cashtag"),
+            F.expr("count_if(label <> 'neutral') / count(*) AS in_polar_posts"),
+        )
     )
     clues = ", ".join(f"concat('{kind}: ', {value})" for kind, value in _CLUES.items())
     examples = materialize(
@@ -71,13 +79,13 @@ def company_probabilities(
     )
 
 
-def learn_company_filter(mentions: DataFrame, aliases: DataFrame, folder: str) -> DataFrame:
+def learn_company_filter(scored: DataFrame, aliases: DataFrame, folder: str) -> DataFrame:
     """Give all probabilities, and store the unlisted entities as `suggestions`, likeliest first."""
-    scored = materialize(company_probabilities(mentions, aliases))
-    suggestions = scored.where("NOT listed").orderBy(F.desc("probability"), "entity")
+    judged = materialize(company_probabilities(scored, aliases))
+    suggestions = judged.where("NOT listed").orderBy(F.desc("probability"), "entity")
     save_table(suggestions.drop("listed"), folder, "suggestions")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
-    area = evaluator.evaluate(scored.selectExpr("probability", "double(listed) AS label"))
-    metrics = scored.agg(F.count("*").alias("entities"), F.lit(area).alias("roc_area"))
+    area = evaluator.evaluate(judged.selectExpr("probability", "double(listed) AS label"))
+    metrics = judged.agg(F.count("*").alias("entities"), F.lit(area).alias("roc_area"))
     report_metrics(metrics, folder)
-    return scored
+    return judged

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.advice import advice
+from crowdtone.operators.ordering import with_previous
 from crowdtone.operators.totals import total_sums
 from crowdtone.schemas import TOTAL_COLUMNS
 from crowdtone.settings import AdviceRule
@@ -39,7 +40,9 @@ def snapshot_increments(entries: DataFrame) -> DataFrame:
     """Turn running totals into what each batch changed, leaving out rows without a change."""
     key = ("producer_id", "batch_id", "entity")
     snapshots = entries.where(_ATTRIBUTED).groupBy(*key).agg(*_newest("offset_no"))
-    differences = _with_previous_snapshot(snapshots).selectExpr(
+    totals = f"struct({', '.join(TOTAL_COLUMNS)})"
+    paired = with_previous(snapshots, ["producer_id", "entity"], "batch_id", totals)
+    differences = paired.selectExpr(
         *key, *(f"{c} - coalesce(previous.{c}, 0) AS {c}" for c in TOTAL_COLUMNS)
     )
     return differences.where(" OR ".join(f"{column} <> 0" for column in TOTAL_COLUMNS))
@@ -68,31 +71,3 @@ def double_count_audit(entries: DataFrame, rule: AdviceRule = AdviceRule()) -> D
 
 def _newest(recency: str, prefix: str = "") -> list[Column]:
     return [F.expr(f"max_by({c}, {recency}) AS {prefix}{c}") for c in TOTAL_COLUMNS]
-
-
-def _with_previous_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Add `previous`, the totals of the same producer and entity in the next lower batch.
-
-    A history is cut into stretches of 4,096 batch numbers. Each stretch is led by a copy of the
-    last snapshot before it, so no window holds a whole history.
-    """
-    stretch = ("producer_id", "entity", "stretch")
-    history = "OVER (PARTITION BY producer_id, entity ORDER BY stretch)"
-    rows = snapshots.selectExpr(
-        "producer_id",
-        "entity",
-        "shiftright(batch_id, 12) AS stretch",
-        "batch_id",
-        f"struct({', '.join(TOTAL_COLUMNS)}) AS totals",
-    )
-    leaders = (
-        rows.groupBy(*stretch)
-        .agg(F.expr("max_by(totals, batch_id) AS totals"))
-        .selectExpr(*stretch, "NULL AS batch_id", f"lag(totals) {history} AS totals")
-    )
-    previous = f"lag(totals) OVER (PARTITION BY {', '.join(stretch)} ORDER BY batch_id NULLS FIRST)"
-    return (
-        rows.unionByName(leaders)
-        .selectExpr("producer_id", "batch_id", "entity", "totals.*", f"{previous} AS previous")
-        .where("batch_id IS NOT NULL")
-    )

@@ -76,30 +76,52 @@ def with_group_position(
 def with_running_sums(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
     """Add `before_<column>` and `after_<column>`: the key's sum without and with each row.
 
-    Rows are cut into sorted ranges and summed inside each. A key that crosses a boundary carries
-    its sum over, so a row's `before_` equals the previous row's `after_` to the last bit.
+    A row's `before_` equals the previous row's `after_` to the last bit.
     """
-    run = f"PARTITION BY {key}, _range ORDER BY {order}"
-    earlier_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    ranges = rows.repartitionByRange(key, order).withColumn("_range", F.spark_partition_id())
-    summed = materialize(
-        ranges.selectExpr(
+    earlier = "OVER ({} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    local = ", ".join(f"coalesce(sum({c}) {earlier}, 0) AS {c}" for c in columns)
+    carry = ", ".join(f"sum(_local.{c} + {c}) {earlier} AS {c}" for c in columns)
+    return _scan_ranges(rows, [key], order, f"struct({local})", f"struct({carry})").selectExpr(
+        *rows.columns,
+        *(f"coalesce(_carry.{c}, 0) + _local.{c} AS before_{c}" for c in columns),
+        *(f"coalesce(_carry.{c}, 0) + (_local.{c} + {c}) AS after_{c}" for c in columns),
+    )
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Add `previous`: the SQL expression `value`, which is never null, in the key's row before."""
+    lagged = f"lag({value}) OVER ({{}})"
+    scanned = _scan_ranges(rows, keys, order, lagged, lagged)
+    return scanned.selectExpr(*rows.columns, "coalesce(_local, _carry) AS previous")
+
+
+def _scan_ranges(
+    rows: DataFrame, keys: Sequence[str], order: str, local: str, carry: str
+) -> DataFrame:
+    """Cut rows into sorted ranges and add two window expressions, in which `{}` is the window.
+
+    `_local` runs over a key's rows in one range. `_carry` runs over the key's last row of each
+    range, and is null in its first range.
+    """
+    in_range = f"PARTITION BY {', '.join(keys)}, _range ORDER BY {order}"
+    across = f"PARTITION BY {', '.join(keys)} ORDER BY _range"
+    ranges = materialize(
+        rows.repartitionByRange(*keys, order)
+        .withColumn("_range", F.spark_partition_id())
+        .selectExpr(
             "*",
-            f"lead(_range) OVER ({run}) IS NULL AS _last",
-            *(f"coalesce(sum({c}) OVER ({run} {earlier_rows}), 0) AS _local_{c}" for c in columns),
+            f"{local.replace('{}', in_range)} AS _local",
+            f"lead(_range) OVER ({in_range}) IS NULL AS _last",
         )
     )
-    across = f"OVER (PARTITION BY {key} ORDER BY _range {earlier_rows})"
-    carried = summed.where("_last").selectExpr(
-        key, "_range", *(f"sum(_local_{c} + {c}) {across} AS _carry_{c}" for c in columns)
+    ends = ranges.where("_last").selectExpr(
+        *keys,
+        "_range",
+        f"{carry.replace('{}', across)} AS _carry",
+        f"row_number() OVER ({across}) > 1 AS _continues",
     )
     # Only one key crosses each boundary, which leaves fewer rows than there are ranges.
-    carried = F.broadcast(carried.where(f"_carry_{columns[0]} IS NOT NULL"))
-    return summed.join(carried, [key, "_range"], "left").selectExpr(
-        *rows.columns,
-        *(f"coalesce(_carry_{c}, 0) + _local_{c} AS before_{c}" for c in columns),
-        *(f"coalesce(_carry_{c}, 0) + (_local_{c} + {c}) AS after_{c}" for c in columns),
-    )
+    return ranges.join(F.broadcast(ends.where("_continues")), [*keys, "_range"], "left")
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -57,11 +57,8 @@ def with_model_faults(tagged: DataFrame, strict: bool = False) -> DataFrame:
         "span_not_in_text": F.exists("_names", lambda name: ~F.contains(joined_text(), name)),
     }
     faults = F.array_compact(F.array(*(F.when(found, name) for name, found in checks.items())))
-    return (
-        tagged.withColumn("_names", F.transform("entities.text", lambda text: strip(text)))
-        .withColumn("faults", faults)
-        .drop("_names")
-    )
+    names = F.transform(F.array_distinct("entities.text"), lambda text: strip(text))
+    return tagged.withColumn("_names", names).withColumn("faults", faults).drop("_names")
 
 
 def reconcile_sources(polls: DataFrame, records: DataFrame, messages: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def learn_entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_company_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each entity how likely it is to be a listed company."""
     return company_filter.learn_company_filter(
-        inputs.model_mentions(spark, data_dir),
+        inputs.model_posts(spark, data_dir),
         read_table(spark, data_dir, "company_aliases"),
         work_folder(spark, "company-filter"),
     )

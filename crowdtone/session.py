@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdtone.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -84,10 +86,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Like `materialize`, but as Parquet: its size is known, and another session can read it."""
-    path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    """Like `materialize`, but as Parquet: its size is known, and another session can read it.
+
+    The table lasts as long as the application.
+    """
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    name = f"table-{uuid.uuid4().hex}"
+    rows.write.parquet(shared / name)
+    shared.discard_at_exit(name)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(shared / name)
 
 
 @contextmanager

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtone.sinks.folders import Folder, draft_name
+from crowdtone.folders import Folder, draft_name
 
 logger = logging.getLogger(__name__)
 

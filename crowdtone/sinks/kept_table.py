@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtone.sinks.folders import Folder
+from crowdtone.folders import Folder
 from crowdtone.sources.tables import read_paths
 
 _COMMITS = "commits"

@@ -5,7 +5,7 @@ import time
 
 from pyspark.sql import DataFrame
 
-from crowdtone.sinks.folders import Folder
+from crowdtone.folders import Folder
 from crowdtone.sources.topics import Topic
 
 _FIRST_BATCH = "first_batch_id"

@@ -6,8 +6,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdtone.folders import Folder
 from crowdtone.session import spread, work_folder
-from crowdtone.sinks.folders import Folder
 from crowdtone.sources.tables import read_table, stream_folder, table_path
 
 LOAD_BYTES = 256 * 2**30

@@ -9,9 +9,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdtone.folders import Folder
 from crowdtone.schemas import MESSAGE
 from crowdtone.sinks.batch_log import BatchLog
-from crowdtone.sinks.folders import Folder
 from crowdtone.sources.tables import stream_folder
 
 

@@ -8,8 +8,8 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crowdtone.folders import Folder
 from crowdtone.session import is_local, overridden, shuffle_width
-from crowdtone.sinks.folders import Folder
 from crowdtone.sources.backfill import Backfill
 
 BatchHandler = Callable[[DataFrame, int], None]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdtone.folders import Folder
 from crowdtone.functions.advice import report_order
 from crowdtone.operators.companies import match_companies
 from crowdtone.operators.merging import latest_per_producer
@@ -21,7 +22,6 @@ from crowdtone.schemas import MESSAGE, MESSAGE_KEY, TOTALS
 from crowdtone.session import cached, materialize
 from crowdtone.settings import AdviceRule
 from crowdtone.sinks.batch_log import BatchLog
-from crowdtone.sinks.folders import Folder
 from crowdtone.sinks.kept_table import KeptTable
 from crowdtone.sinks.outputs import REPORT_TABLE, save_report
 from crowdtone.sinks.producer import Producer

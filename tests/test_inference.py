@@ -6,7 +6,7 @@ import sys
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import Mock, patch
+from unittest.mock import MagicMock, Mock, patch
 
 import numpy as np
 import pytest
@@ -121,6 +121,18 @@ def test_spacy_spans_are_counted_from_one():
         assert models.spacy_entities("small")(["Altura"]) == [[("Altura", "ORG", 1)]]
 
 
+def test_a_transformers_classifier_is_given_512_tokens():
+    transformers = MagicMock()
+    tokenizer = transformers.AutoTokenizer.from_pretrained()
+    tokenizer().to.return_value = {"input_ids": [[1]]}
+    classifier = transformers.AutoModelForSequenceClassification.from_pretrained().to()
+    classifier().logits = np.array([[0.0, 1.0, 2.0]])
+    with patch.dict(sys.modules, torch=MagicMock(), transformers=transformers):
+        assert models.transformers_tone("tone")(["text"]) == [[0, 1, 2]]
+    assert tokenizer.call_args.kwargs.items() >= {"truncation": True, "max_length": 512}.items()
+    classifier.assert_called_with(input_ids=[[1]])
+
+
 def test_the_chat_model_sends_the_prompt_with_the_key(monkeypatch):
     monkeypatch.setenv("CHAT_KEY", "made-up")
     reply = io.BytesIO(json.dumps({"choices": [{"message": {"content": "Hold."}}]}).encode())

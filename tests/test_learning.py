@@ -84,7 +84,7 @@ def test_entity_tagger_finds_known_and_new_names(spark, data_dir, folder):
 
 def test_company_filter_ranks_listed_names_first(spark, data_dir, folder):
     aliases = read_table(spark, data_dir, "company_aliases")
-    rows = learn_company_filter(inputs.model_mentions(spark, data_dir), aliases, folder).collect()
+    rows = learn_company_filter(inputs.model_posts(spark, data_dir), aliases, folder).collect()
     listed, unlisted = (np.array([r.probability for r in rows if r.listed == x]) for x in (1, 0))
     area = (np.sign(listed[:, None] - unlisted).mean() + 1) / 2
     assert area >= 0.7
@@ -95,7 +95,7 @@ def test_company_filter_ranks_listed_names_first(spark, data_dir, folder):
 
 def test_company_filter_never_sees_an_entitys_own_label(spark, odd_dir):
     def probability(aliases):
-        scored = company_probabilities(inputs.model_mentions(spark, odd_dir), aliases)
+        scored = company_probabilities(inputs.model_posts(spark, odd_dir), aliases)
         return scored.where("entity = 'Altura'").select("listed", "probability").first()
 
     aliases = read_table(spark, odd_dir, "company_aliases")

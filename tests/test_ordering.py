@@ -11,6 +11,7 @@ from crowdtone.operators.ordering import (
     top_per_group,
     with_group_position,
     with_position,
+    with_previous,
     with_running_sums,
 )
 from tests.comparison import tuples_of
@@ -62,6 +63,15 @@ def test_running_sums_form_an_unbroken_chain(rows):
     assert next(summed, None) is None
 
 
+def test_the_previous_row_is_found_across_ranges(rows):
+    expected = [
+        (*row, group[place - 1][2] if place else None)
+        for group in GROUPS
+        for place, row in enumerate(group)
+    ]
+    assert tuples_of(with_previous(rows, ["key"], "number", "value")) == expected
+
+
 def test_the_first_row_keeps_its_nulls(spark):
     rows = frame(spark, "key string, number int, text string", [("a", 2, "late"), ("a", 1, None)])
     assert first_per_key(rows, "key", "number").collect() == [("a", 1, None)]

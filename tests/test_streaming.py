@@ -11,11 +11,11 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from crowdtone import AdviceRule
+from crowdtone.folders import Folder
 from crowdtone.operators.messages import decode_posts
 from crowdtone.operators.totals import entity_sentiment
 from crowdtone.plans import inputs_sql, streams
 from crowdtone.schemas import TABLES
-from crowdtone.sinks.folders import Folder
 from crowdtone.sources.tables import stream_folder
 from crowdtone.sources.topics import FolderTopic
 from crowdtone.streaming import alerts, dedup, ingest, revisions, sentiment, windows
@@ -96,6 +96,18 @@ def test_dedup_passes_the_first_message_of_each_id(inbox, folder):
     assert tuples_of(passed, "id", "offset_no") == [("p1", 1), ("p2", 3), ("p3", 5)]
 
 
+def test_state_lives_in_rocksdb_on_a_cluster(inbox, folder, monkeypatch):
+    monkeypatch.setattr("crowdtone.streaming.job.is_local", lambda spark: False)
+    log = inbox("post_messages")
+    for batch in POST_BATCHES[::2]:
+        land(log.path, log.table, batch)
+        job = dedup.dedup_posts_job(log.topic().stream(), folder)
+        query = job.start(interval=None)
+        query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert tuples_of(job.result(), "id") == [("p1",), ("p3",)]
+
+
 def test_dedup_with_a_horizon_remembers_and_then_forgets(inbox, folder):
     sent = [[(0, "a"), (0, "a")], [(3599, "a")], [(9000, "b")], [(9001, "a"), (9002, "b")]]
     batches = [[message(second, {"id": name}) for second, name in batch] for batch in sent]
@@ -128,6 +140,18 @@ def test_sentiment_totals(spark, inbox, outbox, folder, scorer, stop, capsys):
     assert "|Galena|1 " in capsys.readouterr().out
 
 
+def test_one_run_takes_many_batches(spark, inbox, outbox, folder, scorer):
+    log = inbox("post_messages")
+    for number in range(6):
+        posts = [{"id": f"p{number}", "title": "Altura"}, {"id": "pinned", "title": "Galena"}]
+        land(log.path, log.table, [message(2 * number + n, post) for n, post in enumerate(posts)])
+    one_by_one = FolderTopic(spark, str(log.path), "investing", max_files=1)
+    job = sentiment.sentiment_job(one_by_one, outbox, folder, scorer)
+    job.catch_up()
+    assert tuples_of(job.result(), "entity", "mentions") == [("Altura", 6), ("Galena", 1)]
+    assert outbox.read().select("batch_id").distinct().count() == 6
+
+
 def test_a_worker_that_is_set_up_afresh_supersedes_its_old_totals(inbox, outbox, tmp_path, scorer):
     def worker(life):
         return sentiment.sentiment_job(log.topic(), outbox, str(tmp_path / life), scorer)
