@@ -21,6 +21,8 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "_flawed",
 }
 _END_MARK = "end_of_payload_7f3a9c"
+
+# Skips member names, then captures up to the opening quote of a string value, and the value's rest.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
 

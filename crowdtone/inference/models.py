@@ -5,10 +5,10 @@ Their libraries are imported only as a model is loaded, so only executors need t
 
 import json
 import os
-import urllib.request
 from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
+from urllib.request import Request, urlopen
 
 import numpy as np
 
@@ -172,8 +172,8 @@ def chat_model(url: str, name: str, key_variable: str | None = None, timeout: fl
 
     def answer(prompt: str) -> str:
         body = json.dumps({"model": name, "messages": [{"role": "user", "content": prompt}]})
-        request = urllib.request.Request(url, body.encode(), headers)
-        with urllib.request.urlopen(request, timeout=timeout) as response:
+        request = Request(url, body.encode(), headers)
+        with urlopen(request, timeout=timeout) as response:
             return json.load(response)["choices"][0]["message"]["content"]
 
     return lambda prompts: [answer(prompt) for prompt in prompts]

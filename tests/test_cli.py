@@ -6,8 +6,9 @@ import shlex
 import pytest
 
 from crowdtone import cli
+from crowdtone.learning.tone_classifier import train_tone_classifier
 from tests.comparison import text_of
-from tests.samples import NOW, land, message, poll, tagged
+from tests.samples import NOW, frame, land, message, poll, tagged
 
 
 @pytest.fixture
@@ -108,6 +109,22 @@ def test_a_batch_command_stores_its_table(run, spark, tmp_path, sources, command
     assert spark.read.parquet(f"{tmp_path}/job/{table}").count() == rows
 
 
+def test_a_stream_scores_with_a_learned_classifier(run, spark, tmp_path, odd_dir, sources):
+    examples = [tagged(n, [], "Negative", title="Altura") for n in range(20)]
+    examples += [tagged(n, [], "Positive", title="Galena") for n in range(20, 50)]
+    train_tone_classifier(frame(spark, "tagged_posts", examples), f"{tmp_path}/model")
+    steps = f"--names {odd_dir}/entity_names.parquet --tone-learned {tmp_path}/model"
+    run(f"sentiment {sources['topics']} --out {tmp_path}/worker --once {steps} --as-of {NOW}")
+
+    # A file stands in for the endpoint of a language model.
+    reply = tmp_path / "reply.json"
+    reply.write_text(json.dumps({"choices": [{"message": {"content": "Sell Altura."}}]}))
+    chat = f"--chat-url {reply.as_uri()} --chat-model any"
+    run(f"narrative {sources['topics']} --out {tmp_path} --min-mentions 2 {chat}")
+    assert "Suggestions: Sell" in text_of(tmp_path / "report_text")
+    assert text_of(tmp_path / "narrative_text") == "Sell Altura.\n\n"
+
+
 def test_named_queries_are_listed_and_stored(run, spark, tmp_path, odd_dir, capsys):
     run("list")
     assert "\nentity_advice: Give every organisation" in capsys.readouterr().out

@@ -136,7 +136,7 @@ def test_a_transformers_classifier_is_given_512_tokens():
 def test_the_chat_model_sends_the_prompt_with_the_key(monkeypatch):
     monkeypatch.setenv("CHAT_KEY", "made-up")
     reply = io.BytesIO(json.dumps({"choices": [{"message": {"content": "Hold."}}]}).encode())
-    with patch("urllib.request.urlopen", return_value=reply) as send:
+    with patch.object(models, "urlopen", return_value=reply) as send:
         assert models.chat_model("https://chat.example/v1", "m", "CHAT_KEY")(["Well?"]) == ["Hold."]
     (request,) = send.call_args.args
     assert request.get_header("Authorization") == "Bearer made-up"
