@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from crowdtone.operators.hot_keys import with_group_values
 from crowdtone.session import materialize, materialize_as_table, shuffle_width
 
+Node = str | int
+
 # The most nodes that one task condenses at a time.
 _CONDENSED_NODES = 500_000
 
@@ -24,9 +26,10 @@ _STEPS_PER_CHECKPOINT = 10
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` of the edges `a` to `b` to its `component`, the least node connected to it.
 
-    Nodes are strings, and loops are ignored. The large-star and small-star steps of Kiveris et al.
-    (Connected Components in MapReduce and Beyond, 2014) need a number of passes that is logarithmic
-    in practice, also on chains. Each task condenses its own edges in between, which saves passes.
+    Nodes are strings or integers, and loops are ignored. The large-star and small-star steps of
+    Kiveris et al. (Connected Components in MapReduce and Beyond, 2014) need a number of passes that
+    is logarithmic in practice, also on chains. Each task condenses its own edges in between, which
+    saves passes.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
@@ -139,20 +142,20 @@ def _walk(
 
 def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by links to the least node that they connect each node to."""
-    parents: dict[str, str] = {}
+    parents: dict[Node, Node] = {}
 
-    def root(node: str) -> str:
+    def root(node: Node) -> Node:
         while (parent := parents.get(node)) is not None:
             grandparent = parents.get(parent, parent)
             parents[node] = grandparent
             node = grandparent
         return node
 
-    def flush() -> pa.RecordBatch:
+    def flush(schema: pa.Schema) -> pa.RecordBatch:
         nodes = list(parents)
-        columns = [pa.array(values, pa.string()) for values in (nodes, [root(n) for n in nodes])]
+        links = pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
         parents.clear()
-        return pa.record_batch(columns, names=["node", "parent"])
+        return links
 
     for batch in batches:
         for node, parent in zip(*(column.to_pylist() for column in batch.columns)):
@@ -160,8 +163,9 @@ def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if low != high:
                 parents[high] = low
         if len(parents) >= _CONDENSED_NODES:
-            yield flush()
-    yield flush()
+            yield flush(batch.schema)
+    if parents:
+        yield flush(batch.schema)
 
 
 def _are_stars(links: DataFrame) -> bool:
