@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.learning.evaluation import report_metrics
 from crowdtone.operators.companies import match_companies
+from crowdtone.operators.hot_keys import look_up
 from crowdtone.operators.scoring import mentions_per_post
 from crowdtone.session import materialize
 from crowdtone.sinks.outputs import save_table
@@ -69,7 +70,7 @@ def company_probabilities(
             total + ln((clue.yes / prior + 2) / (clue.no / (1 - prior) + 2)))
     """
     return (
-        examples.join(counts, ["clue", "fold"])
+        look_up(examples, counts, ["clue", "fold"])
         .groupBy("entity", "mentions", "listed")
         .agg(
             F.expr("max(if(clue = 'prior', (yes + 1) / (yes + no + 2), NULL)) AS prior"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crowdtone.functions.text import words
 from crowdtone.functions.tone import PROBABILITY_COLUMNS, known_tone, softmax, top_label
 from crowdtone.learning.evaluation import is_before, report_metrics
+from crowdtone.operators.hot_keys import look_up
 from crowdtone.operators.lookups import per_distinct_text
 from crowdtone.operators.scoring import Annotator, with_text
 from crowdtone.session import spread
@@ -51,9 +52,9 @@ def saved_tone_classifier(spark: SparkSession, path: str) -> Annotator:
     weights = spark.read.schema(f"word string, {_PER_TONE}").parquet(f"{path}/words")
 
     def evidence(texts: DataFrame) -> DataFrame:
+        used = texts.select("text_key", F.explode(F.array_distinct(words("text"))).alias("word"))
         return (
-            texts.select("text_key", F.explode(F.array_distinct(words("text"))).alias("word"))
-            .join(weights, "word")
+            look_up(used, weights, ["word"])
             .groupBy("text_key")
             .agg(*(F.expr(f"sum({tone}) AS _{tone}") for tone in TONES))
         )

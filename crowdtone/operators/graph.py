@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.operators.hot_keys import with_group_values
+from crowdtone.operators.hot_keys import look_up, with_group_values
 from crowdtone.session import materialize, materialize_as_table, shuffle_width
 
 Node = str | int
@@ -105,9 +105,8 @@ def _routes(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     Every node also has an empty route to itself, on which its state reaches the next step. A step
     so reads the state once, and several steps can be chained without doubling the plan each time.
     """
-    numbered = arcs.join(nodes, "name").join(
-        nodes.selectExpr("name AS other", "node AS target"), "other"
-    )
+    targets = nodes.selectExpr("name AS other", "node AS target")
+    numbered = look_up(look_up(arcs, nodes, ["name"]), targets, ["other"])
     outward = numbered.selectExpr(
         "node", "pmod(hash(target), shards) AS shard", "target", "weight / strength AS share"
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from crowdtone.session import shuffle_width
 
+BROADCAST_GROUPS = 20_000
+
 
 def with_group_values(
     rows: DataFrame, key: str, spread_by: str, **values: tuple[str, str]
@@ -50,13 +52,51 @@ def gather_groups(rows: DataFrame, sizes: DataFrame, key: str, spread_by: str) -
     )
 
 
-def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop a stream's rows that repeat the keys of a nearby row in the same task.
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, broadcast: int = BROADCAST_GROUPS
+) -> DataFrame:
+    """Left-join rows to a stored table with one row per `key`, however unevenly keys are used.
+
+    The column `size` counts the rows of each key. The `broadcast` largest groups are broadcast.
+    Every other group holds under 1 / `broadcast` of the rows, so it is safe to shuffle.
+    """
+    if groups.count() <= broadcast:
+        return rows.join(F.broadcast(groups), key, "left")
+    values = [column for column in groups.columns if column != key]
+    largest = groups.orderBy(F.desc(size), key).limit(broadcast)
+    others = groups.select(key, F.expr("0L AS _salt"), F.struct(*values).alias("_small"))
+    # Rows that have their group already are scattered, so they weigh on no task of the second join.
+    salt = F.when(F.col("_large").isNull(), 0).otherwise(F.xxhash64(*rows.columns))
+    return (
+        rows.join(F.broadcast(largest.select(key, F.struct(*values).alias("_large"))), key, "left")
+        .withColumn("_salt", salt)
+        .join(others, [key, "_salt"], "left")
+        .select(*rows.columns, *(F.coalesce("_large", "_small")[v].alias(v) for v in values))
+    )
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, inner or left, to a table of any size, when nobody knows which keys are hot.
+
+    Rows are salted, and only their distinct keys and salts meet the table. They are read twice.
+    """
+    salts = F.lit(4 * shuffle_width(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    wanted = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
+
+
+def thin_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Of a stream's nearby rows with equal keys in one task, keep the first by the columns `order`.
 
     This belongs before a deduplication. On a table Spark does it unasked, but on a stream it
     shuffles every repeat to the one task that holds the key's state.
     """
-    return rows.mapInArrow(partial(_first_rows, keys), rows.schema) if rows.isStreaming else rows
+    if not rows.isStreaming:
+        return rows
+    return rows.mapInArrow(partial(_first_rows, keys, order), rows.schema)
 
 
 def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,8 +104,12 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return thin_repeats(rows, keys).dropDuplicates(list(keys))
 
 
-def _first_rows(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_rows(
+    keys: Sequence[str], order: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        if order:
+            batch = batch.sort_by([(column, "ascending") for column in order])
         numbered = pa.table({"_row": np.arange(len(batch)), **{key: batch[key] for key in keys}})
         firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
         yield batch.take(firsts["_row_min"].combine_chunks())

@@ -4,6 +4,7 @@ A match is a literal, case-sensitive occurrence with no letter, number or unders
 The leftmost match wins, then the longest, and matches never overlap.
 """
 
+import re
 from collections.abc import Callable
 
 import ahocorasick
@@ -11,12 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.functions.text import WORD_CHARACTERS
+from crowdtone.operators.hot_keys import look_up
 from crowdtone.operators.lookups import MAX_BROADCAST_ROWS, per_distinct_text, small_lookup
 from crowdtone.schemas import SPANS
 
 ARROW_SPANS = pa.list_(pa.struct({"text": pa.string(), "label": pa.string(), "start": pa.int32()}))
 
+# A word, which is what `str.isalnum` accepts and underscores, or one other character.
+_PIECE = re.compile(r"(\w+)|(.)", re.DOTALL)
+
 
 def name_matcher(
     names: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
@@ -72,22 +76,34 @@ def _match_by_join(posts: DataFrame, names: DataFrame) -> DataFrame:
     return matched.withColumn("entities", F.coalesce("entities", F.array()))
 
 
+def _cut_pieces(texts: pa.Array) -> pa.Array:
+    pieces = [
+        [(word or other, bool(word)) for word, other in _PIECE.findall(text or "")]
+        for text in texts.to_pylist()
+    ]
+    return pa.array(pieces, pa.list_(pa.struct({"text": pa.string(), "is_word": pa.bool_()})))
+
+
 def _joined_spans(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Cut texts into words and single other characters, and look up every run of name length."""
-    piece = F.lit(f"(?s)[{WORD_CHARACTERS}]+|.")
-    longest = names.agg(F.max(F.regexp_count("entity_name", piece))).first()[0] or 1
-    pieces = texts.select("text_key", F.regexp_extract_all("text", piece, 0).alias("pieces"))
-    no_word = f"NOT RLIKE r'^[{WORD_CHARACTERS}]'"
+    """Cut texts into words and single other characters, and look up every run of name length.
+
+    Python does the cutting, so that letters are what they are to the automaton. The JVM knows
+    another version of Unicode.
+    """
+    cut = F.arrow_udf(_cut_pieces, "array<struct<text:string,is_word:boolean>>")
+    longest = names.agg(F.max(F.size(cut("entity_name")))).first()[0] or 1
+    pieces = texts.select("text_key", cut("text").alias("pieces"))
     candidates = (
-        pieces.selectExpr("*", "posexplode(pieces) AS (place, piece)")
-        .where(f"coalesce(get(pieces, place - 1), '') {no_word}")
+        pieces.selectExpr("*", "posexplode_outer(pieces) AS (place, piece)")
+        .where("place IS NOT NULL AND get(pieces, place - 1).is_word IS NOT TRUE")
         .selectExpr("text_key", "place", f"slice(pieces, place + 1, {longest + 1}) AS ahead")
         .selectExpr("*", f"explode(sequence(1, least(size(ahead), {longest}))) AS width")
-        .where(f"coalesce(get(ahead, width), '') {no_word}")
-        .withColumn("entity_name", F.expr("array_join(slice(ahead, 1, width), '')"))
+        .where("get(ahead, width).is_word IS NOT TRUE")
+        .withColumn("entity_name", F.expr("array_join(slice(ahead, 1, width).text, '')"))
+        .drop("ahead")
     )
     hits = (
-        candidates.join(names, "entity_name")
+        look_up(candidates, names, ["entity_name"])
         .groupBy("text_key")
         .agg(F.expr("sort_array(collect_list(struct(place, -width, width, entity_name, label)))"))
         .toDF("text_key", "hits")
@@ -101,5 +117,5 @@ def _joined_spans(texts: DataFrame, names: DataFrame) -> DataFrame:
         "text_key",
         f"""transform({without_overlaps}, hit -> named_struct(
             'text', hit.entity_name, 'label', hit.label,
-            'start', length(array_join(slice(pieces, 1, hit.place), '')) + 1)) AS entities""",
+            'start', length(array_join(slice(pieces, 1, hit.place).text, '')) + 1)) AS entities""",
     )

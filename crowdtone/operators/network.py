@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.advice import advice
 from crowdtone.operators.graph import connected_components, page_rank
-from crowdtone.operators.hot_keys import with_group_values
+from crowdtone.operators.hot_keys import look_up, with_group_values
 from crowdtone.operators.scoring import with_orgs
 from crowdtone.schemas import TOTAL_COLUMNS
 from crowdtone.session import materialize, shuffle_width
@@ -27,12 +27,11 @@ def comentions(tagged: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
     long = lists.where(f"size(orgs) > {long_list}")
     pairs = _pairs(short.selectExpr("orgs", "1L AS posts", "posexplode(orgs) AS (place, entity_a)"))
     counts = _add_pairs(pairs) if long.isEmpty() else _add_with_long_lists(pairs, long)
-    # Spark splits a skewed join, but not one that reads straight from an aggregate.
     reach = materialize(lists.selectExpr("explode(orgs) AS entity").groupBy("entity").count())
+    frequent = materialize(counts.where("posts >= 2"))
+    with_first = look_up(frequent, reach.toDF("entity_a", "posts_a"), ["entity_a"])
     return (
-        counts.where("posts >= 2")
-        .join(reach.toDF("entity_a", "posts_a"), "entity_a")
-        .join(reach.toDF("entity_b", "posts_b"), "entity_b")
+        look_up(with_first, reach.toDF("entity_b", "posts_b"), ["entity_b"])
         .select("entity_a", "entity_b", "posts", "posts_a", "posts_b")
         .withColumn("jaccard", F.expr("posts / (posts_a + posts_b - posts)"))
     )

@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.functions.text import WORD_CHARACTERS, words
+from crowdtone.functions.text import WORD_CHARACTERS
 from crowdtone.functions.tone import balance_logits, softmax, top_label, valid_logits
+from crowdtone.operators.hot_keys import look_up
 from crowdtone.operators.lookups import MAX_BROADCAST_ROWS, per_distinct_text, small_lookup
 
 # Pretrained tone models read 512 tokens. The word list reads as many words, to stay comparable.
@@ -56,27 +57,41 @@ def lexicon_classifier(
     return lambda posts: _label_balance(posts.withColumn("balance", word_balance("text")))
 
 
+def _read_words(texts: pa.Array, window: int | None) -> pa.ListArray:
+    """List the first `window` words of each text, lower-cased. Lists of any size rely on this."""
+    spaced = pc.replace_substring_regex(texts, f"[^{WORD_CHARACTERS} ]+", " ")
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(spaced)))
+    if window is not None:
+        lists = pc.list_slice(lists, 0, window)
+    # Arrow lowers one code point at a time, which is wrong for a final sigma or a dotted I.
+    words = lists.flatten()
+    accented = pc.invert(pc.string_is_ascii(words))
+    distinct = words.filter(accented).dictionary_encode()
+    lowered = pa.array([word.lower() for word in distinct.dictionary.to_pylist()], words.type)
+    words = pc.replace_with_mask(words, accented, lowered.take(distinct.indices))
+    return pa.ListArray.from_arrays(lists.offsets, words)
+
+
 def _balances(
     texts: pa.Array, vocabulary: pa.Array, signs: np.ndarray, window: int | None
 ) -> pa.Array:
     """Add up the signs of each text's words. The last sign is that of unlisted words."""
-    spaced = pc.replace_substring_regex(texts, f"[^{WORD_CHARACTERS} ]+", " ")
-    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(spaced)))
+    lists = _read_words(texts, window)
     entries = pc.index_in(lists.flatten(), vocabulary).fill_null(len(vocabulary)).to_numpy()
     running = np.concatenate([[0], np.cumsum(signs[entries])])
-    offsets = lists.offsets.to_numpy()
-    starts, ends = offsets[:-1], offsets[1:]
-    if window is not None:
-        ends = np.minimum(ends, starts + window)
-    return pa.array(running[ends] - running[starts], pa.int32())
+    return pa.array(np.diff(running[lists.offsets.to_numpy()]), pa.int32())
 
 
 def _balance_by_join(posts: DataFrame, lexicon: DataFrame, window: int | None) -> DataFrame:
-    read = words("text") if window is None else F.slice(words("text"), 1, window)
+    @F.arrow_udf("array<string>")
+    def read(texts: pa.Array) -> pa.Array:
+        return _read_words(texts.fill_null(""), window)
+
     balance = "int(count_if(polarity = 'positive') - count_if(polarity = 'negative')) AS balance"
 
     def balances(texts: DataFrame) -> DataFrame:
-        hits = texts.select("text_key", F.explode(read).alias("word")).join(lexicon, "word")
+        words = texts.select("text_key", F.explode_outer(read("text")).alias("word"))
+        hits = look_up(words, lexicon.where("word <> ''"), ["word"])
         return hits.groupBy("text_key").agg(F.expr(balance))
 
     return per_distinct_text(posts.drop("balance"), balances).fillna({"balance": 0})

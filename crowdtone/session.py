@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdtone.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SKEWED_JOINS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of a streaming job compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -45,10 +46,19 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_width(spark: SparkSession) -> int:
     """Give the number of partitions for a shuffle that Spark must not coalesce by size.
 
-    That is the configured number, or one per core if nobody has chosen one.
+    That is the configured number, or one per core if nobody has chosen one. A cluster may not have
+    its executors yet, so there it is never below Spark's default.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if configured := spark.conf.get(setting, None):
+        return int(configured)
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))
+
+
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Let Spark split a hot key's join even at the price of a shuffle, unless the user decided."""
+    if not spark.conf.get(_SPLIT_SKEWED_JOINS, None):
+        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
 
 
 def spread(scanned: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtone.schemas import TABLES
+from crowdtone.session import split_skewed_joins
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,6 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet at any path with the schema of the table `name`."""
+    split_skewed_joins(spark)
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
@@ -37,6 +39,7 @@ def stream_folder(
     max_files: int | None = None,
 ) -> DataFrame:
     """Stream the files that land in a folder or below it, oldest first, `max_files` per batch."""
+    split_skewed_joins(spark)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

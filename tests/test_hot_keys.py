@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtone.operators.hot_keys import gather_groups, with_group_values
+from crowdtone.operators.hot_keys import gather_groups, join_groups, look_up, with_group_values
 from crowdtone.operators.ordering import with_group_position
 from crowdtone.session import overridden
 from tests.comparison import tuples_of
@@ -43,3 +43,12 @@ def test_only_large_groups_are_cut_when_gathered(rows):
 
 def test_a_hot_group_is_numbered_in_several_tasks(rows):
     assert share_of_fullest_task(with_group_position(rows, ["key"], [F.asc("id")])) < 0.25
+
+
+def test_joins_that_avoid_hot_keys_equal_a_plain_one(spark):
+    rows = spark.range(200).selectExpr("id", "if(id < 100, 0, id % 20) AS key")
+    groups = rows.where("key < 15").groupBy("key").count()
+    columns = ("id", "key", "count")
+    expected = tuples_of(rows.join(groups, "key", "left"), *columns)
+    assert tuples_of(join_groups(rows, groups, "key", "count", broadcast=3), *columns) == expected
+    assert tuples_of(look_up(rows, groups, ["key"], "left"), *columns) == expected

@@ -78,6 +78,17 @@ def test_balance_counts_listed_words(spark, limit, window, texts):
         assert row[f"p_{label}"] == max(row.p_negative, row.p_neutral, row.p_positive)
 
 
+@BOTH_WAYS
+def test_case_and_letters_mean_the_same_for_lists_of_any_size(spark, limit):
+    lexicon = frame(spark, "tone_lexicon", [("κέρδος", "positive"), ("gain", "positive")])
+    find = name_matcher(frame(spark, "entity_names", [("Altura", "ORG")]), limit)
+    texts = ["κέρδος", "ΚΈΡΔΟΣ", "GAİN", "GAIN Altura", "Altura\U00031350"]
+    posts = frame(spark, "number int, text string", list(enumerate(texts)))
+    scored = find(lexicon_classifier(lexicon, max_broadcast_rows=limit)(posts))
+    found = [row[1:] for row in tuples_of(scored.selectExpr("number", "balance", "size(entities)"))]
+    assert found == [(1, 0), (1, 0), (0, 0), (1, 1), (0, 0)]
+
+
 def test_python_agrees_on_what_a_letter_or_number_is():
     for character in map(chr, range(sys.maxunicode + 1)):
         assert character.isalnum() == (unicodedata.category(character)[0] in "LN")
