@@ -1,5 +1,6 @@
 """The JSON payloads of post messages and aggregate messages."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,7 +21,10 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_flawed",
 }
+
+# The member that is put behind a payload. Its value is drawn anew in each run, so no sender has it.
 _END_MARK = "end_of_payload_7f3a9c"
+_END_VALUE = secrets.token_hex(12)
 
 # Skips member names, then captures up to the opening quote of a string value, and the value's rest.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
@@ -93,10 +97,11 @@ def without_quoted_objects(payload: str = "payload") -> Column:
 def _parse_marked(payload: str, item_type: str, read: Callable[[Column], Column]) -> Column:
     # Spark stops after the first value and would overlook whatever follows it. Inside an array,
     # the parser reaches a mark behind the payload only if all before it is sound.
-    items = f"""'{{"items":[' || try_validate_utf8({payload}) || ',{{"{_END_MARK}":1}}]}}'"""
+    mark = f'{{"{_END_MARK}":"{_END_VALUE}"}}'
+    items = f"""'{{"items":[' || try_validate_utf8({payload}) || ',{mark}]}}'"""
     parsed = F.from_json(F.expr(items), f"items array<{item_type}>, _flawed string", _OPTIONS)
     return F.get(F.transform(F.array(parsed), read), 0)
 
 
 def _ends_at_mark(parsed: Column) -> Column:
-    return F.isnotnull(F.get(parsed["items"], 1)[_END_MARK])
+    return F.get(parsed["items"], 1)[_END_MARK].eqNullSafe(_END_VALUE)

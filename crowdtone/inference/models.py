@@ -5,9 +5,11 @@ Their libraries are imported only as a model is loaded, so only executors need t
 
 import json
 import os
+import time
 from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
+from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import numpy as np
@@ -160,11 +162,14 @@ class OnnxEntityModel(_OnnxEncoder):
         return [(text[start:end], label, start + 1) for start, end, label in spans]
 
 
-def chat_model(url: str, name: str, key_variable: str | None = None, timeout: float = 120) -> Model:
+def chat_model(
+    url: str, name: str, key_variable: str | None = None, timeout: float = 120, retries: int = 6
+) -> Model:
     """Answer prompts through a chat-completions endpoint.
 
     The key is read from the executor's environment variable `key_variable`, so it is never part of
-    a plan or a log.
+    a plan or a log. After a rate limit, a server error or a lost connection, a call is repeated up
+    to `retries` times with growing pauses; failing the task would repeat all its earlier calls.
     """
     headers = {"Content-Type": "application/json"}
     if key_variable:
@@ -173,7 +178,19 @@ def chat_model(url: str, name: str, key_variable: str | None = None, timeout: fl
     def answer(prompt: str) -> str:
         body = json.dumps({"model": name, "messages": [{"role": "user", "content": prompt}]})
         request = Request(url, body.encode(), headers)
-        with urlopen(request, timeout=timeout) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+        attempt = 0
+        while True:
+            try:
+                with urlopen(request, timeout=timeout) as response:
+                    return json.load(response)["choices"][0]["message"]["content"]
+            except OSError as error:
+                if attempt == retries or not _may_pass(error):
+                    raise
+            time.sleep(2**attempt)
+            attempt += 1
 
     return lambda prompts: [answer(prompt) for prompt in prompts]
+
+
+def _may_pass(error: OSError) -> bool:
+    return not isinstance(error, HTTPError) or error.code in (408, 429) or error.code >= 500

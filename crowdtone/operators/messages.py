@@ -89,10 +89,13 @@ def _members_of(parsed: Column) -> Column:
 
 
 def _last_entry_per_name(entries: str) -> Column:
-    names = f"map_keys({entries})"
+    by_name = f"""
+        sort_array(transform(map_entries({entries}), (entry, place) ->
+            struct(entry.key AS name, place, entry)))
+    """
+    lasts = "filter(sorted, (own, place) -> NOT own.name <=> get(sorted, place + 1).name).entry"
     return F.expr(f"""
-        inline(if(size(array_distinct({names})) = size({entries}),
+        inline(if(size(array_distinct(map_keys({entries}))) = size({entries}),
                   map_entries({entries}),
-                  filter(map_entries({entries}), (entry, place) ->
-                      NOT array_contains(slice({names}, place + 2, size({entries})), entry.key))))
+                  transform(array({by_name}), sorted -> {lasts})[0]))
     """)

@@ -7,6 +7,7 @@ import uuid
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock, Mock, patch
+from urllib.error import HTTPError
 
 import numpy as np
 import pytest
@@ -143,6 +144,21 @@ def test_the_chat_model_sends_the_prompt_with_the_key(monkeypatch):
     assert json.loads(request.data)["messages"] == [{"role": "user", "content": "Well?"}]
 
 
+def test_the_chat_model_waits_out_passing_errors_only():
+    def refusal(code):
+        return HTTPError("https://chat.example/v1", code, "made up for the test", None, None)
+
+    reply = io.BytesIO(json.dumps({"choices": [{"message": {"content": "Hold."}}]}).encode())
+    outcomes = [refusal(429), TimeoutError(), reply, refusal(401)]
+    chat = models.chat_model("https://chat.example/v1", "m")
+    endpoint = patch.object(models, "urlopen", side_effect=outcomes)
+    with endpoint, patch.object(models, "time") as time:
+        assert chat(["Well?"]) == ["Hold."]
+        with pytest.raises(HTTPError, match="401"):
+            chat(["And?"])
+    assert [call.args for call in time.sleep.call_args_list] == [(1,), (2,)]
+
+
 def test_the_narrative_covers_the_whole_report_in_order(spark, folder):
     totals = frame(spark, TOTALS, [(f"name {n}", 10, 0, 0, 100 - n) for n in range(7)])
     sections = write_narrative(totals, folder, lambda: list, entities_per_section=3)

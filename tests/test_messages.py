@@ -136,3 +136,15 @@ def test_running_totals_are_merged_without_double_counting(spark):
     assert tuples_of(merge_latest(entries).drop("producers")) == right
     assert tuples_of(add_totals(snapshot_increments(entries))) == right
     assert tuples_of(merge_sum(entries))[0] == ("Altura", 10, 1, 1, 8.5, 5)
+
+
+def test_a_payload_cannot_forge_the_end_of_itself(spark):
+    forged = payloads(spark, [b'{"id":"a"},{"end_of_payload_7f3a9c":1}]} junk'])
+    assert tuples_of(validate_posts(forged), "id", "reason") == [(None, "not_an_object")]
+
+
+def test_the_last_of_very_many_entries_with_one_name_counts(spark):
+    entry = '"n{}":{{"Comment numbers":{},"Sentiment counts":{{}}}}'.format
+    entries = (entry(n % 99_000, n) for n in range(100_000))
+    decoded = decode_aggregates(payloads(spark, [f"{{{','.join(entries)}}}".encode()]))
+    assert decoded.selectExpr("count(*)", "min(mentions)").first() == (99_000, 1_000)
