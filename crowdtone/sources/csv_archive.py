@@ -2,11 +2,18 @@
 
 Spark's CSV reader does not fit them. It applies one column order to all files, and it gives a whole
 file to one task as soon as quoted fields may span lines. Here files are read as lines, which Spark
-does split. Windows inside each split, and then over one row per split, find out which lines lie
-inside quotes, and so where records begin. The rows per split and per file are stored as tables, so
-that Spark knows their size and broadcasts them when it can, instead of shuffling the text again.
+does split. A first pass sums up what each split does to the quotes, and so finds the splits that
+begin inside a field. Records are then put together where they lie. Only those that cross from one
+split into the next are shuffled.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,129 +30,186 @@ FIELDS = {
     "timestamp_text": "timestamp",
 }
 
+MAX_RECORD_BYTES = 256 * 2**20
+
+# A split's place in its file takes about 100 bytes. So many of them are broadcast.
+_BROADCAST_SPLITS = 1_000_000
+
 # A quote opens a field only at its start. Inside, a doubled quote is one quote.
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+[^,]*+'
 _ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
+_UNQUOTED_FIELDS = rf"""
+    transform(
+        regexp_extract_all(
+            ',' || if(endswith(text, '\r'), left(text, length(text) - 1), text), r',({_FIELD})'),
+        field -> if(startswith(field, '"'),
+                    regexp_replace(field, r'(?s)\A"|(")"|"(.*)', '$1$2'),
+                    field))
+"""
+
+_SPLIT_SETTINGS = ("maxPartitionBytes", "openCostInBytes", "minPartitionNum")
 
-_IN_SPLIT = "PARTITION BY file, split ORDER BY line_no"
-_IN_FILE = "PARTITION BY file ORDER BY split"
-_STATES = {"outside": "false", "inside": "true"}
+# The arrays have one entry for a split that begins outside quotes, and one for inside.
+_SUMMARY = "offset long, split binary, ends_inside array<boolean>, records array<long>"
+_PIECES = "split binary, record_no long, line_no long, text string"
 
 
 def read_archive_csv(
-    spark: SparkSession, path: str, file_key: str = "_metadata.file_path"
+    spark: SparkSession,
+    path: str,
+    file_key: str = "_metadata.file_path",
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """Read UTF-8 CSV files as `file`, `record_no` and the archive fields, all untrimmed text.
 
     Records end with LF or CRLF, and empty lines between them are skipped. Empty and missing fields
     are null; unknown and surplus ones are ignored. `file_key` is the SQL expression that tells
     files apart and orders them, such as a partition column.
+
+    A quote that never closes makes one record of the rest of its file. A record that spans splits
+    and has more than `max_record_bytes` therefore raises `ValueError`, before any task gathers it.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+    lines = _lines(spark, path, file_key)
+    file = f"file {lines.schema['file'].dataType.simpleString()}"
+    summaries = lines.drop("line").mapInArrow(_summarise, f"{file}, {_SUMMARY}")
+    starts = materialize_as_table(_split_starts(summaries))
+    few = starts.count() <= _BROADCAST_SPLITS
+
+    def beside(splits: DataFrame, rows: DataFrame) -> DataFrame:
+        return (F.broadcast(splits) if few else splits).join(rows, "split")
+
+    placed = beside(starts.drop("file", "offset"), lines.drop("file", "offset"))
+    if not few:
+        placed = placed.sortWithinPartitions("split", "line_no")
+    edges = placed.mapInArrow(partial(_pieces, False), _PIECES)
+    mended = _mend(materialize_as_table(beside(starts, edges)), max_record_bytes)
+
+    places = ", ".join(f"int(array_position(fields, '{name}'))" for name in FIELDS.values())
+    headers = _with_fields(mended.where("record_no = 0"))
+    layouts = starts.join(headers.selectExpr("file", f"array({places}) AS places"), "file")
+    whole = placed.mapInArrow(partial(_pieces, True), _PIECES).select("split", "record_no", "text")
+    records = whole.union(mended.where("record_no > 0").select(*whole.columns))
+    return _with_fields(beside(layouts.select("split", "file", "places"), records)).selectExpr(
+        "file",
+        "record_no",
+        *(f"nullif(get(fields, places[{n}] - 1), '') AS {name}" for n, name in enumerate(FIELDS)),
+    )
+
+
+def _lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:
+    """Read lines, and tell whether each leaves quotes open, starting outside or inside them."""
+    # Every pass must cut the files alike, whatever happens to the settings or the cluster's size.
+    pinned = spark.newSession()
+    pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for setting in (f"spark.sql.files.{name}" for name in _SPLIT_SETTINGS):
+        if value := spark.conf.get(setting, None):
+            pinned.conf.set(setting, value)
+    return pinned.read.text(path, lineSep="\n").selectExpr(
         f"{file_key} AS file",
-        "_metadata.file_block_start AS split",
+        "_metadata.file_block_start AS offset",
+        "unhex(md5(_metadata.file_block_start || _metadata.file_path)) AS split",
         "monotonically_increasing_id() AS line_no",
         "value AS line",
-    )
-    numbered = _with_record_numbers(lines)
-    headers = _records(numbered.where("record_no = 0")).selectExpr(
-        "file", *(f"array_position(fields, '{name}') AS at_{c}" for c, name in FIELDS.items())
-    )
-    return (
-        _records(numbered.where("record_no > 0"))
-        .join(materialize_as_table(headers), "file")
-        .selectExpr(
-            "file",
-            "record_no",
-            *(f"nullif(get(fields, int(at_{c}) - 1), '') AS {c}" for c in FIELDS),
-        )
+        f"""contains(value, '"') AND value RLIKE r'{_ENDS_IN_QUOTES}' AS from_outside""",
+        f"""NOT contains(value, '"') OR '"' || value RLIKE r'{_ENDS_IN_QUOTES}' AS from_inside""",
+        r"value IN ('', '\r') AS blank",
     )
 
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add `record_no`, which is 0 for the header, and drop the empty lines between records.
+def _split_starts(summaries: DataFrame) -> DataFrame:
+    """Tell whether each split `starts_inside` quotes, and how many records begin `before` it.
 
-    A split does not know whether it starts outside or inside quotes, so it works out both cases.
+    A split keeps the state, flips it or forces it. So the state is the last forced one, flipped
+    once for every flip since.
     """
-    effects = lines.selectExpr(
-        "*",
-        f"""contains(line, '"') AND line RLIKE r'{_ENDS_IN_QUOTES}' AS from_outside""",
-        f"""NOT contains(line, '"') OR '"' || line RLIKE r'{_ENDS_IN_QUOTES}' AS from_inside""",
-        r"line IN ('', '\r') AS blank",
-    )
-    records_begun = {
-        f"records_if_{state}": F.expr(
-            f"count_if(NOT open_if_{state} AND NOT blank) OVER ({_IN_SPLIT})"
-        )
-        for state in _STATES
-    }
-    both_cases = materialize_as_table(
-        _with_quote_state(effects, _IN_SPLIT).withColumns(records_begun)
-    )
-    splits = both_cases.groupBy("file", "split").agg(
-        *(F.expr(f"max_by(ends_open_if_{state}, line_no) AS from_{state}") for state in _STATES),
-        *(F.expr(f"max(records_if_{state}) AS records_if_{state}") for state in _STATES),
-    )
-    records = "if(starts_inside, records_if_inside, records_if_outside)"
-    starts = (
-        _with_quote_state(splits, _IN_FILE)
-        .withColumnRenamed("open_if_outside", "starts_inside")
+    so_far = "OVER (PARTITION BY file ORDER BY offset)"
+    flipped = f"count_if(ends_inside[0] AND NOT ends_inside[1]) {so_far} % 2 = 1 AS flipped"
+    forced = "last(if(ends_inside[0] = ends_inside[1], ends_inside[0] <> flipped, NULL), true)"
+    own = "records[int(starts_inside)]"
+    return (
+        summaries.selectExpr("*", flipped)
+        .selectExpr("*", f"coalesce({forced} {so_far}, false) <> flipped AS left_open")
+        .selectExpr("*", f"lag(left_open, 1, false) {so_far} AS starts_inside")
         .selectExpr(
-            "file",
-            "split",
-            "starts_inside",
-            f"sum({records}) OVER ({_IN_FILE}) - {records} AS before",
+            "file", "offset", "split", "starts_inside", f"sum({own}) {so_far} - {own} AS before"
         )
     )
-    return (
-        both_cases.join(materialize_as_table(starts), ["file", "split"])
-        .where("NOT blank OR if(starts_inside, open_if_inside, open_if_outside)")
-        .selectExpr("file", "split", "line_no", "line", f"before + {records} - 1 AS record_no")
-    )
 
 
-def _with_quote_state(rows: DataFrame, window: str) -> DataFrame:
-    """Chain the effects of consecutive rows, which are lines or whole splits.
+def _mend(edges: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Join the pieces of headers and of records that were cut."""
+    by_record = edges.groupBy("file", "record_no")
+    sizes = by_record.agg(F.expr("sum(octet_length(text)) AS size"))
+    if runaway := sizes.where(f"size > {max_record_bytes}").first():
+        raise ValueError(f"is a quote left open in record {runaway.record_no} of {runaway.file}?")
+    text = r"array_join(sort_array(collect_list(struct(offset, line_no, text))).text, '\n') AS text"
+    return by_record.agg(F.expr("min(split) AS split"), F.expr(text))
 
-    `from_outside` and `from_inside` say whether quotes are open after a row that starts so. The
-    added columns say whether they are open before and after each row, for either start of the
-    window. A row keeps the state, flips it or forces it, so the state is the last forced one,
-    flipped once for every flip since.
-    """
-    flipped = f"count_if(from_outside AND NOT from_inside) OVER ({window}) % 2 = 1"
-    forced = "last(if(from_outside = from_inside, from_inside <> flipped, NULL), true)"
-    return (
-        rows.selectExpr("*", f"{flipped} AS flipped")
-        .selectExpr("*", f"{forced} OVER ({window}) AS forced")
-        .selectExpr(
-            *rows.columns,
-            *(f"coalesce(forced, {s}) <> flipped AS ends_open_if_{n}" for n, s in _STATES.items()),
-        )
-        .selectExpr(
-            "*",
-            *(
-                f"lag(ends_open_if_{name}, 1, {start}) OVER ({window}) AS open_if_{name}"
-                for name, start in _STATES.items()
-            ),
-        )
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("fields", F.expr(_UNQUOTED_FIELDS))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """Cut batches where the split changes, and yield each part after what its first row says."""
+    for batch in batches:
+        splits = batch["split"].dictionary_encode().indices.to_numpy()
+        about = batch.select([name for name in batch.schema.names if name != "line"])
+        for first, end in pairwise(np.flatnonzero(np.diff(splits, prepend=-1, append=-1))):
+            yield about[first : first + 1].to_pylist()[0], batch[first:end]
+
+
+def _scan(lines: pa.RecordBatch, starts_inside: bool) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Mark the lines that begin a record and those that continue one, and give the final state."""
+    from_outside, from_inside = (
+        np.append(starts_inside, lines[name]) for name in ("from_outside", "from_inside")
     )
+    flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+    forced = np.maximum.accumulate(np.arange(len(flipped)) * (from_outside == from_inside))
+    inside = (from_inside ^ flipped)[forced] ^ flipped
+    return ~inside[:-1] & ~np.asarray(lines["blank"]), inside[:-1], bool(inside[-1])
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record and split it into unquoted `fields`."""
-    text = r"array_join(sort_array(collect_list(struct(split, line_no, line))).line, '\n')"
-    raw_fields = rf"""
-        regexp_extract_all(
-            ',' || if(endswith(text, '\r'), left(text, length(text) - 1), text), r',({_FIELD})')
-    """
-    unquoted = f"""
-        if(startswith(field, '"'),
-           regexp_replace(field, r'(?s)\\A"|(")"|"(.*)', '$1$2'),
-           field)
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    summaries, schema = {}, None
+    for first, lines in _stretches(batches):
+        summary = summaries.setdefault(
+            first["split"], {**first, "ends_inside": [False, True], "records": [0, 0]}
+        )
+        for case in (0, 1):
+            begins, _, summary["ends_inside"][case] = _scan(lines, summary["ends_inside"][case])
+            summary["records"][case] += int(begins.sum())
+        schema = lines.select(["file", "offset", "split"]).schema
+    if summaries:
+        cases = [("ends_inside", pa.list_(pa.bool_())), ("records", pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_pylist(list(summaries.values()), pa.schema([*schema, *cases]))
+
+
+def _pieces(whole: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each record's lines as far as they lie together; give the whole ones, or the others.
+
+    Headers count among the others.
     """
-    return (
-        lines.groupBy("file", "record_no")
-        .agg(F.expr(f"{text} AS text"))
-        .selectExpr("file", "record_no", f"transform({raw_fields}, field -> {unquoted}) AS fields")
-    )
+    split = inside = begun = None
+    for first, lines in _stretches(batches):
+        if first["split"] != split:
+            split, inside, begun = first["split"], first["starts_inside"], first["before"]
+        begins, continues, inside = _scan(lines, inside)
+        used = np.flatnonzero(begins | continues)
+        numbers = (begun + np.cumsum(begins) - 1)[used]
+        begun += int(begins.sum())
+
+        bounds = np.flatnonzero(np.diff(numbers, prepend=-1, append=-2))
+        heads, numbers = used[bounds[:-1]], numbers[bounds[:-1]]
+        is_whole = begins[heads] & (numbers > 0) & ~(inside & (bounds[1:] == len(used)))
+        texts = pa.ListArray.from_arrays(bounds.astype(np.int32), lines["line"].take(used))
+        wanted = np.flatnonzero(is_whole == whole)
+        yield pa.record_batch(
+            {
+                "split": lines["split"].take(heads[wanted]),
+                "record_no": numbers[wanted],
+                "line_no": lines["line_no"].take(heads[wanted]),
+                "text": pc.binary_join(texts.take(wanted), "\n"),
+            }
+        )

@@ -56,3 +56,10 @@ def test_records_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         records = read_archive_csv(spark, str(tmp_path), "_metadata.file_name")
     assert tuples_of(records) == [row for file in files.items() for row in brute_force(*file)]
+
+
+def test_a_quote_that_never_closes_is_reported_before_it_fills_a_task(spark, tmp_path):
+    (tmp_path / "open.csv").write_text('id,body\na,b\nc,"open\n' + "d,e\n" * 500)
+    assert read_archive_csv(spark, str(tmp_path)).count() == 2
+    with pytest.raises(ValueError, match="record 2 of .*open.csv"):
+        read_archive_csv(spark, str(tmp_path), max_record_bytes=1_000)
