@@ -1,5 +1,6 @@
 """Resolving case variants, known aliases and typos to one canonical name."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +8,16 @@ from crowdtone.functions.advice import advice
 from crowdtone.operators.graph import connected_components
 from crowdtone.operators.hot_keys import with_group_values
 from crowdtone.operators.totals import total_sums
-from crowdtone.session import materialize, shuffle_width
+from crowdtone.session import materialize, materialize_as_table, shuffle_width
 from crowdtone.settings import AdviceRule
 
 # Shorter names, tickers above all, differ by one letter without being typos.
 MIN_TYPO_LENGTH = 10
 
+# Names are hashed as polynomials in this base, modulo a Mersenne prime.
+_BASE = 0x5851F42D4C957F2D14057B7EF767814F
+_PRIME = 2**127 - 1
+
 
 def alias_groups(
     counts: DataFrame, aliases: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH
@@ -29,7 +34,7 @@ def alias_groups(
     # Each name fans out into many keys, so this shuffle must not be coalesced by its own size.
     spellings = entities.select("folded").repartition(shuffle_width(counts.sparkSession), "folded")
     names = spellings.distinct().withColumn("node", F.md5("folded"))
-    keys = _link_keys(names, aliases, min_typo_length)
+    keys = materialize_as_table(_link_keys(names, aliases, min_typo_length))
     anchors = (
         keys.groupBy("key", "place")
         .agg(F.expr("min(if(anchors, node, NULL)) AS anchor"), F.expr("count(*) AS names"))
@@ -76,12 +81,28 @@ def _link_keys(names: DataFrame, aliases: DataFrame, min_typo_length: int) -> Da
     """
     long = names.where(f"length(folded) >= {min_typo_length}")
     of_company = names.join(aliases, F.expr("folded = company_alias")).selectExpr(
-        "node", "md5(company) AS key", "-1 AS place", "true AS anchors"
+        "node", "unhex(md5(company)) AS key", "-1 AS place", "true AS anchors"
     )
-    whole = long.selectExpr("node", "node AS key", "0 AS place", "true AS anchors")
-    shortened = (
-        long.withColumn("cut", F.expr("explode(sequence(1, length(folded)))"))
-        .withColumn("key", F.expr("md5(overlay(folded PLACING '' FROM cut FOR 1))"))
-        .selectExpr("node", "key", "stack(2, cut, true, 0, false) AS (place, anchors)")
+    hashes = F.arrow_udf(_deletion_hashes, "array<binary>")("folded")
+    spelled = (
+        long.select("node", F.posexplode_outer(hashes).alias("cut", "key"))
+        .withColumn("place", F.expr("explode(array_distinct(array(cut, 0)))"))
+        .selectExpr("node", "key", "place", "place = cut AS anchors")
     )
-    return of_company.unionByName(whole).unionByName(shortened)
+    return of_company.unionByName(spelled)
+
+
+def _deletion_hashes(names: pa.Array) -> pa.Array:
+    """Hash each name whole and then without each character, in time linear in its length."""
+
+    def hashes(name: str) -> list[bytes]:
+        suffixes = [0]
+        for character in reversed(name):
+            suffixes.append((suffixes[-1] * _BASE + ord(character) + 1) % _PRIME)
+        values, prefix, power = [suffixes.pop()], 0, 1
+        for character in name:
+            values.append((prefix + power * suffixes.pop()) % _PRIME)
+            prefix, power = prefix + power * (ord(character) + 1), power * _BASE % _PRIME
+        return [value.to_bytes(16) for value in values]
+
+    return pa.array(map(hashes, names.to_pylist()), pa.list_(pa.binary()))

@@ -108,3 +108,10 @@ def test_alias_groups_miss_no_link(spark):
     counts = frame(spark, "entity string, mentions bigint", list(mentions.items()))
     groups = alias_groups(counts, frame(spark, "company_aliases", list(aliases.items())))
     assert tuples_of(groups) == expected
+
+
+def test_a_typo_in_a_very_long_name_is_found(spark):
+    name = "".join(random.Random(0).choices("abcdefgh", k=50_000))
+    counts = frame(spark, "entity string, mentions bigint", [(name, 2), (name[:-9] + name[-8:], 1)])
+    groups = alias_groups(counts, frame(spark, "company_aliases", []))
+    assert tuples_of(groups, "canonical", "members") == [(name, 2)] * 2
