@@ -28,7 +28,8 @@ def advice_under(threshold: str, min_mentions: str, prefix: str = "") -> Column:
     # instead would decide some totals that lie on the threshold the other way.
     positive, negative = _ratio("positive", prefix), _ratio("negative", prefix)
     return F.expr(f"""
-        CASE WHEN {prefix}mentions < {min_mentions} OR {_total(prefix)} = 0 THEN 'Insufficient'
+        CASE WHEN {prefix}mentions IS NULL THEN 'Insufficient'
+             WHEN {prefix}mentions < {min_mentions} OR {_total(prefix)} = 0 THEN 'Insufficient'
              WHEN {positive} - {negative} > {threshold} THEN 'Buy'
              WHEN {negative} - {positive} > {threshold} THEN 'Sell'
              ELSE 'Hold' END
@@ -36,10 +37,12 @@ def advice_under(threshold: str, min_mentions: str, prefix: str = "") -> Column:
 
 
 def is_reported(rule: AdviceRule) -> Column:
-    """Tell whether totals belong in the report. Sums that only cancel each other do."""
-    return F.expr(
-        f"mentions >= {rule.min_mentions} AND (negative <> 0 OR neutral <> 0 OR positive <> 0)"
-    )
+    """Tell whether totals belong in the report. Sums that only cancel each other do.
+
+    So does a count that has overflowed and is null: it gets no advice, but must be seen.
+    """
+    weighs = "(negative <> 0 OR neutral <> 0 OR positive <> 0)"
+    return F.expr(f"mentions IS NULL OR mentions >= {rule.min_mentions} AND {weighs}")
 
 
 def comparable(weight: str) -> Column:

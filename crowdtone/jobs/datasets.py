@@ -21,9 +21,8 @@ def store_scored_posts(posts: DataFrame, folder: str, scorer: Scorer) -> DataFra
 
 
 def store_entity_index(tagged: DataFrame, folder: str) -> DataFrame:
-    """Replace `entity_index`. Its files are sorted, so a lookup by entity skips most row groups."""
-    index = posts_by_entity(tagged).sortWithinPartitions("entity", "position")
-    return save_table(index, folder, "entity_index")
+    """Replace `entity_index`. Its files hold separate ranges of entities, so a lookup opens few."""
+    return save_table(posts_by_entity(tagged), folder, "entity_index")
 
 
 def store_daily_sentiment(
@@ -36,7 +35,7 @@ def store_daily_sentiment(
     name, days = "daily_sentiment", daily_sentiment(posts, scorer, only_day)
     if only_day is None:
         return save_partitions(days, folder, name, "day")
-    save_table(days.drop("day"), folder, f"{name}/day={only_day}")
+    save_table(days.drop("day"), f"{folder}/{name}", f"day={only_day}")
     stored = posts.sparkSession.read.schema(days.schema).parquet(f"{folder}/{name}")
     return stored.select(*days.columns)
 

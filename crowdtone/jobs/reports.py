@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from crowdtone.operators.companies import advice_digest, digest_lines, match_companies
+from crowdtone.operators.companies import advice_digest, match_companies
 from crowdtone.operators.posts import combine_sources
 from crowdtone.operators.report import advice_report, report_lines, reported_entities
 from crowdtone.operators.scoring import Scorer
 from crowdtone.operators.totals import entity_sentiment
 from crowdtone.session import materialize
 from crowdtone.settings import AdviceRule
-from crowdtone.sinks.outputs import REPORT_TEXT, save_lines, save_report, save_table
+from crowdtone.sinks.outputs import REPORT_TEXT, save_digest, save_lines, save_report, save_table
 
 
 def posts_to_advice(
@@ -37,9 +37,7 @@ def write_company_digest(
 ) -> DataFrame:
     """Store the report, then its real companies as `digest` and as the lists of `digest_text`."""
     report = save_report(advice_report(totals, rule), folder, rule)
-    digest = save_table(advice_digest(report, aliases), folder, "digest")
-    save_lines(digest_lines(digest), folder, "digest_text")
-    return digest
+    return save_digest(advice_digest(report, aliases), folder)
 
 
 def separate_companies(

@@ -14,7 +14,7 @@ from crowdtone.learning.evaluation import constant_model, is_before, report_metr
 from crowdtone.operators.posts import POLL_VERSION, normalize_feed
 from crowdtone.session import materialize
 from crowdtone.settings import HOUR, Weighting
-from crowdtone.sinks.outputs import save_table
+from crowdtone.sinks.outputs import replacing, save_table
 
 # The model blends what engagement would be if votes and comments grew by each of these factors.
 _GROWTH_FACTORS = (1.5, 3, 8)
@@ -65,7 +65,8 @@ def forecast_engagement(
     posts = materialize(repolled_posts(polls, weighting))
     older = is_before("fetched_at", split_day)
     model = train_forecast(posts.where(older), weighting)
-    model.write().overwrite().save(f"{folder}/model")
+    with replacing(polls.sparkSession, folder) as draft:
+        model.save(draft / "model")
     forecast = predict_engagement(posts.where(~older), model, weighting)
     columns = ("id", "first_engagement", "last_engagement", "predicted")
     predictions = save_table(forecast.select(*columns), folder, "predictions")

@@ -55,12 +55,12 @@ def advice_digest(report: DataFrame, aliases: DataFrame) -> DataFrame:
     """Number the real companies of a report within a Buy, a Hold and a Sell list."""
     tones = " ".join(f"WHEN '{name}' THEN '{tone}'" for name, tone in DIGEST_TONES.items())
     listed = (
-        match_companies(report.select("entity", "advice", "positive"), aliases)
+        match_companies(report.select("entity", "mentions", "advice", "positive"), aliases)
         .withColumn("tone", F.expr(f"CASE advice {tones} END"))
         .where("company IS NOT NULL AND tone IS NOT NULL")
     )
     ranked = rank_entities(listed, within=["advice"])
-    return ranked.select("entity", "company", "advice", "tone", "position")
+    return ranked.select("entity", "company", "mentions", "advice", "tone", "position")
 
 
 def digest_lines(digest: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtone.session import materialize
+from crowdtone.session import materialize, shuffle_width
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_RANGE = f"monotonically_increasing_id() % {2**33}"
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -46,30 +47,51 @@ def top_per_group(
 def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Sort all rows and number them from 1. Only one count per sorted range is collected."""
     ranges = _sorted_ranges(rows, order)
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = f"array({', '.join(f'{value}L' for value in starts)})[_range]"
-    return ranges.withColumn(name, F.expr(f"{start} + _row")).drop("_range", "_row")
+    before, _ = rows_before(ranges, "_range")
+    return ranges.withColumn(name, F.expr(f"{before} + _row + 1")).drop("_range", "_row")
+
+
+def rows_before(rows: DataFrame, part: str) -> tuple[str, int]:
+    """Count rows by `part`, a small number; give SQL for those in earlier parts, and the total."""
+    sizes = dict(rows.groupBy(part).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return f"array({', '.join(f'{value}L' for value in starts)})[{part}]", sum(sizes.values())
+
+
+def with_places(rows: DataFrame) -> DataFrame:
+    """Add each row's partition as `_range`, and its place in it as `_row`."""
+    return rows.selectExpr("*", "spark_partition_id() AS _range", f"{_ROW_IN_RANGE} AS _row")
 
 
 def with_group_position(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
-    """Add `position`, from 1 in each group, and `group_size`. Group keys must not be null."""
-    ranges = _sorted_ranges(rows, [*within, *order])
+    """Add `position`, from 1 in each group, and `group_size`. Group keys must not be null.
+
+    Rows are numbered inside sorted ranges, and come out in these ranges.
+    """
+    width = shuffle_width(rows.sparkSession)
+    run = Window.partitionBy("_range", *within)
+    ranges = materialize(
+        rows.repartitionByRange(width, *within, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .repartitionById(width, "_range")
+        .withColumn("_place", F.count("*").over(run.orderBy(*order).rowsBetween(*_SO_FAR)))
+        .withColumn("_size", F.count("*").over(run))
+    )
     group = f"PARTITION BY {', '.join(within)}"
-    runs = (
-        ranges.groupBy(*within, "_range")
-        .agg(F.expr("count(*) AS _size"), F.expr("min(_row) AS _first"))
-        .selectExpr(
-            *within,
-            "_range",
-            f"sum(_size) OVER ({group} ORDER BY _range) - _size - _first + 1 AS _shift",
-            f"sum(_size) OVER ({group}) AS group_size",
-        )
+    runs = ranges.where("_place = 1").selectExpr(
+        *within,
+        "_range",
+        f"sum(_size) OVER ({group} ORDER BY _range) - _size AS _before",
+        f"sum(_size) OVER ({group}) AS _whole",
+        f"count(*) OVER ({group}) > 1 AS _crosses",
     )
-    return ranges.join(runs, [*within, "_range"]).select(
-        *rows.columns, F.expr("_row + _shift AS position"), "group_size"
+    # Only one group crosses each boundary, which leaves at most two rows per range.
+    return ranges.join(F.broadcast(runs.where("_crosses")), [*within, "_range"], "left").selectExpr(
+        *rows.columns,
+        "coalesce(_before, 0) + _place AS position",
+        "coalesce(_whole, _size) AS group_size",
     )
 
 
@@ -127,8 +149,4 @@ def _scan_ranges(
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Range boundaries come from a sample. Storing the sorted rows fixes them, so that counting
     # and numbering see the same ranges even if an executor is lost in between.
-    return materialize(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _range", f"{_ROW_IN_RANGE} AS _row"
-        )
-    )
+    return materialize(with_places(rows.orderBy(*order)))

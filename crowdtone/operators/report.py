@@ -14,6 +14,7 @@ from crowdtone.settings import TONES, AdviceRule
 BANNER = "========== ACCUMULATED REPORT (ALL BATCHES) WITH WEIGHTING =========="
 ENTITY_LINE = "Company: %s"
 MENTIONS_LINE = "  Comment numbers: %d"
+OVERFLOW_LINE = "  Comment numbers: too many to count"
 SUMS_LINE = "  Weighted Sentiment counts: {'negative': %.4f, 'neutral': %.4f, 'positive': %.4f}"
 ADVICE_LINE = "  Investment Advice: Suggestions: %s"
 NO_ADVICE_LINE = "  Investment Advice: Data insufficient for analysis"
@@ -62,7 +63,7 @@ def report_block() -> Column:
     """Render a report row as an array of lines, the last one empty."""
     return F.array(
         F.format_string(ENTITY_LINE, on_one_line("entity")),
-        F.format_string(MENTIONS_LINE, "mentions"),
+        F.nvl2("mentions", F.format_string(MENTIONS_LINE, "mentions"), F.lit(OVERFLOW_LINE)),
         # Rounding first keeps a tiny negative sum from printing as -0.0000.
         F.format_string(SUMS_LINE, *(F.round(tone, 4) for tone in TONES)),
         F.when(F.expr("advice = 'Insufficient'"), NO_ADVICE_LINE).otherwise(

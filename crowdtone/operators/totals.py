@@ -24,7 +24,7 @@ def weight_sums(prefix: str = "", where: str = "true", weight: str = "weight") -
 
 def total_sums(prefix: str = "") -> list[Column]:
     """Aggregate rows of totals into their sum."""
-    # Counts arrive in messages. One that overflows must cost its entity a row, not stop the job.
+    # Counts arrive in messages. One that overflows must not stop the job: it is reported as null.
     return [
         F.expr(f"try_sum(mentions) AS {prefix}mentions"),
         *(F.expr(f"sum({tone}) AS {prefix}{tone}") for tone in TONES),

@@ -69,6 +69,17 @@ def report(entity_totals: str) -> str:
         WHERE mentions >= 10 AND (negative <> 0 OR neutral <> 0 OR positive <> 0)"""
 
 
+def digest(ranked_report: str) -> str:
+    """List a report's real companies under their advice."""
+    return f"""
+        SELECT entity, company, mentions, advice,
+               CASE advice WHEN 'Buy' THEN 'positive' WHEN 'Hold' THEN 'neutral' ELSE 'negative' END
+                   AS tone,
+               row_number() OVER (PARTITION BY advice ORDER BY report.position) AS position
+        FROM ({ranked_report}) report JOIN company_aliases ON lower(entity) = company_alias
+        WHERE advice <> 'Insufficient'"""
+
+
 def with_spans(posts: str) -> str:
     """Add `text` and `spans`, the matches of the name list."""
     piece = r"'(?s)[\pL\pN_]+|.'"

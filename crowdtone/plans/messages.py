@@ -69,4 +69,4 @@ def company_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
         merge_aggregates_latest(spark, data_dir),
         read_table(spark, data_dir, "company_aliases"),
         work_folder(spark, "digest"),
-    )
+    ).drop("mentions")

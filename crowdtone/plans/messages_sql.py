@@ -7,6 +7,7 @@ from crowdtone.plans.inputs_sql import (
     MODEL_TOTALS,
     POST,
     advice,
+    digest,
     report,
 )
 
@@ -76,10 +77,4 @@ REPORT_TEXT_JOB = f"""
     FROM (SELECT position, unnest(block) AS line, generate_subscripts(block, 1) AS place
           FROM blocks)"""
 
-COMPANY_DIGEST_JOB = f"""
-    SELECT entity, company, advice,
-           CASE advice WHEN 'Buy' THEN 'positive' WHEN 'Hold' THEN 'neutral' ELSE 'negative' END
-               AS tone,
-           row_number() OVER (PARTITION BY advice ORDER BY report.position) AS position
-    FROM ({MERGED_REPORT}) report JOIN company_aliases ON lower(entity) = company_alias
-    WHERE advice <> 'Insufficient'"""
+COMPANY_DIGEST_JOB = f"SELECT * EXCLUDE (mentions) FROM ({digest(MERGED_REPORT)})"

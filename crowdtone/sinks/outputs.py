@@ -1,53 +1,110 @@
 """Results that each run or refresh replaces. They go into named subfolders of a job's folder."""
 
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from crowdtone.folders import Folder, draft_name
+from crowdtone.operators.companies import digest_lines
 from crowdtone.operators.report import report_lines
 from crowdtone.settings import AdviceRule
+from crowdtone.sources.tables import read_paths
 
 logger = logging.getLogger(__name__)
 
 REPORT_TABLE = "report"
 REPORT_TEXT = "report_text"
+DIGEST_TABLE = "digest"
+DIGEST_TEXT = "digest_text"
+
+# Where an earlier run's outputs go once they are replaced. Only their owner may delete them.
+REPLACED = "_replaced"
+
+_written_in_this_run: set[str] = set()
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[Folder]:
+    """Give an empty draft folder. Once the block is through, its entries replace those of `folder`.
+
+    Readers keep the old outputs until all new ones are written, and for good if the block fails.
+    """
+    target, draft = Folder(spark, folder), draft_name()
+    try:
+        yield Folder(spark, target / draft)
+        for name in target.names(draft):
+            _switch(target, f"{draft}/{name}", name)
+    finally:
+        target.discard(draft)
 
 
 def save_table(
     rows: DataFrame, folder: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
     """Replace a Parquet table and give the stored rows."""
-    path = _output(folder, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with replacing(rows.sparkSession, folder) as draft:
+        rows.write.parquet(draft / name, partitionBy=partition_by)
+    return _stored(rows, f"{folder}/{name}")
 
 
 def save_partitions(rows: DataFrame, folder: str, name: str, column: str) -> DataFrame:
     """Replace the partitions of a table that `rows` has values for, and give the whole table."""
-    path = _output(folder, name)
-    # Rebalancing writes few files per partition, yet splits a partition that is too large.
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns)
+    with replacing(rows.sparkSession, f"{folder}/{name}") as draft:
+        # Rebalancing writes few files per partition, yet splits a partition that is too large.
+        rows.hint("rebalance", column).write.parquet(draft.path, partitionBy=column)
+    return _stored(rows, f"{folder}/{name}").select(*rows.columns)
 
 
 def save_lines(lines: DataFrame, folder: str, name: str) -> None:
     """Replace a UTF-8 text by the sorted column `line`. A long text is several numbered files."""
-    lines.select("line").write.mode("overwrite").text(_output(folder, name))
+    with replacing(lines.sparkSession, folder) as draft:
+        lines.select("line").write.text(draft / name)
 
 
 def save_report(report: DataFrame, folder: str, rule: AdviceRule = AdviceRule()) -> DataFrame:
-    """Replace the report table and the text report, and give the stored table.
+    """Replace the report table and the text report together, and give the stored table.
 
     `report` must come straight from its ranking, which leaves the rows sorted.
     """
-    stored = save_table(report, folder, REPORT_TABLE)
-    save_lines(report_lines(report, rule), folder, REPORT_TEXT)
-    return stored
+    with replacing(report.sparkSession, folder) as draft:
+        report.write.parquet(draft / REPORT_TABLE)
+        report_lines(report, rule).select("line").write.text(draft / REPORT_TEXT)
+    return _stored(report, f"{folder}/{REPORT_TABLE}")
+
+
+def save_digest(digest: DataFrame, folder: str) -> DataFrame:
+    """Replace the digest table and its three lists together, and give the stored table."""
+    with replacing(digest.sparkSession, folder) as draft:
+        digest.write.parquet(draft / DIGEST_TABLE)
+        lines = digest_lines(_stored(digest, draft / DIGEST_TABLE))
+        lines.select("line").write.text(draft / DIGEST_TEXT)
+    return _stored(digest, f"{folder}/{DIGEST_TABLE}")
+
+
+def last_saved(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Read a table as it was last saved; it is empty before the first time."""
+    outputs = Folder(spark, folder)
+    return read_paths(spark, [outputs / name] if outputs.exists(name) else [], schema)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _output(folder: str, name: str) -> str:
-    path = f"{folder}/{name}"
-    logger.info("writing %s", path)
-    return path
+def _switch(folder: Folder, draft: str, name: str) -> None:
+    retired = f"{REPLACED}/{name}.{uuid.uuid4().hex}"
+    if existed := folder.exists(name):
+        folder.create(REPLACED)
+        folder.rename(name, retired)
+    try:
+        folder.rename(draft, name)
+    finally:
+        if existed and not folder.exists(name):
+            folder.rename(retired, name)
+    if existed and folder / name in _written_in_this_run:
+        folder.discard(retired)
+    _written_in_this_run.add(folder / name)
+    logger.info("wrote %s", folder / name)
