@@ -13,6 +13,9 @@ from crowdtone.sinks.outputs import save_table
 
 TEMPERATURE_RANGE = (0.05, 20.0)
 
+# A logit this far behind the greatest has probability 0 at every temperature, as has any further.
+_HOPELESS = -1e6
+
 
 def calibrate_logits(tagged: DataFrame, folder: str) -> DataFrame:
     """Find the temperature with the least log loss, and store it as the one row of `temperature`.
@@ -20,12 +23,17 @@ def calibrate_logits(tagged: DataFrame, folder: str) -> DataFrame:
     The loss is convex in the inverse temperature, here called sharpness. One pass over a grid
     brackets its minimum, and a few Newton steps, one aggregation each, close in on it.
     """
+    actual = f"logits[int(array_position(array{TONES}, tone)) - 1]"
     examples = (
         tagged.select(valid_logits().alias("logits"), known_tone().alias("tone"))
         .dropna()
         .selectExpr(
-            *(f"logits[{place}] - array_max(logits) AS {tone}" for place, tone in enumerate(TONES)),
-            f"logits[int(array_position(array{TONES}, tone)) - 1] - array_max(logits) AS actual",
+            *(
+                f"greatest(logits[{place}] - array_max(logits), {_HOPELESS}D) AS {tone}"
+                for place, tone in enumerate(TONES)
+            ),
+            # Halves are subtracted, because the difference of two finite logits can overflow.
+            f"{actual} / 2 - array_max(logits) / 2 AS half_actual",
         )
     )
     with cached(examples):
@@ -75,8 +83,8 @@ def _losses(examples: DataFrame, sharpnesses: set[float]) -> list[Row]:
         .agg(
             F.expr("count(*) AS posts"),
             F.expr(f"bool_or(least({', '.join(TONES)}) < 0) AS varies"),
-            F.expr("avg(ln(m0) - sharpness * actual) AS loss"),
-            F.expr("avg(m1 / m0 - actual) AS slope"),
+            F.expr("avg(ln(m0) - 2 * sharpness * half_actual) AS loss"),
+            F.expr("avg(m1 / m0 - 2 * half_actual) AS slope"),
             F.expr("avg(m2 / m0 - pow(m1 / m0, 2)) AS curvature"),
         )
     )

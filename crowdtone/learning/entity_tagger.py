@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.text import WORD_CHARACTERS, joined_text, strip
 from crowdtone.learning.evaluation import constant_model, is_before, report_metrics
+from crowdtone.operators.hot_keys import look_up
 from crowdtone.operators.scoring import with_orgs
-from crowdtone.session import cached, materialize, spread
-from crowdtone.sinks.outputs import save_table
+from crowdtone.session import materialize, spread
+from crowdtone.sinks.outputs import replacing, save_table
 
 _HASHED_FEATURES = 2**16
-_MAX_NAME_TOKENS = 8
+
+# A whole run is a candidate however long it is. Its parts are candidates up to this many tokens.
+PART_TOKENS = 8
 
 # A token is a word or one other character. It is cut out together with the white space before it.
 _SPACED_TOKEN = rf"(?sU)[\s\x1c-\x1f]*+(?:[{WORD_CHARACTERS}]+|.)"
@@ -50,7 +53,7 @@ _CLUES = {
 }
 
 
-def name_candidates(posts: DataFrame, carry: str) -> DataFrame:
+def name_candidates(posts: DataFrame, carry: str, part_tokens: int = PART_TOKENS) -> DataFrame:
     """Give the `entity` and the `clues` of each candidate, beside its post's column `carry`."""
     # Two made-up words at either end give every candidate its neighbours.
     padded = F.concat(F.lit("begin begin "), joined_text(), F.lit(" finish finish"))
@@ -59,20 +62,33 @@ def name_candidates(posts: DataFrame, carry: str) -> DataFrame:
         .withColumn("tokens", F.transform("spaced", lambda token: strip(token)))
         .withColumn("shapes", F.expr(f"transform(tokens, token -> {_SHAPE})"))
     )
-    reach = _MAX_NAME_TOKENS + 4
+    # The rest of a text is searched only where a run begins and outlasts its longest part.
+    run_from = f"length(regexp_extract(array_join({{}}, ''), '{_NAME_SHAPE}', 0))".format
+    run = f"""
+        if({run_from(f"slice(shapes, start + 1, {part_tokens + 2})")} > {part_tokens}
+               AND array_join(slice(shapes, start - 1, 2), '') NOT RLIKE '[AC][sp]?$',
+           {run_from("slice(shapes, start + 1, size(shapes))")},
+           {part_tokens})
+    """
     surroundings = f"""
         transform(
-            filter(sequence(2, size(shapes) - 2),
-                   start -> shapes[start + int(shapes[start] = 's')] IN ('A', 'C')),
-            start -> struct(slice(spaced, start - 1, {reach}) AS spaced,
-                            slice(tokens, start - 1, {reach}) AS tokens,
-                            array_join(slice(shapes, start - 1, {reach}), '') AS shape))
+            transform(
+                filter(sequence(2, size(shapes) - 2),
+                       start -> shapes[start + int(shapes[start] = 's')] IN ('A', 'C')),
+                start -> struct(start - 1 AS first, {run} + 4 AS reach)),
+            cut -> struct(slice(spaced, cut.first, cut.reach) AS spaced,
+                          slice(tokens, cut.first, cut.reach) AS tokens,
+                          array_join(slice(shapes, cut.first, cut.reach), '') AS shape,
+                          cut.reach - 4 AS most))
     """
-    longest = f"length(regexp_extract(substr(shape, 3, {_MAX_NAME_TOKENS}), '{_NAME_SHAPE}', 0))"
+    longest = f"length(regexp_extract(substr(shape, 3, most), '{_NAME_SHAPE}', 0))"
+    whole = "array(longest, longest - int(substr(shape, longest + 2, 1) = 'p'))"
+    widths = f"array_union(sequence(1, least(longest, {part_tokens})), {whole})"
     clues = ", ".join(f"concat_ws(' ', '{kind}', {parts})" for kind, parts in _CLUES.items())
     return (
         tokenised.selectExpr(carry, f"inline({surroundings})")
-        .withColumn("width", F.expr(f"explode(sequence(1, {longest}))"))
+        .withColumn("longest", F.expr(longest))
+        .withColumn("width", F.expr(f"explode({widths})"))
         .where("substr(shape, width + 2, 1) <> 's'")
         .withColumn("entity", F.expr("tokens[2] || array_join(slice(spaced, 4, width - 1), '')"))
         .selectExpr(carry, "entity", f"array({clues}) AS clues")
@@ -83,14 +99,15 @@ def train_entity_tagger(posts: DataFrame) -> PipelineModel:
     """Fit the tagger on posts whose true names are in `orgs`. Without examples it finds nothing."""
     candidates = name_candidates(spread(posts.select("title", "selftext", "orgs")), "orgs")
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES)
-    examples = hashing.transform(candidates).selectExpr(
+    labelled = hashing.transform(candidates).selectExpr(
         "features", "double(array_contains(orgs, entity)) AS label"
     )
-    with cached(examples):
-        if examples.isEmpty():
-            return constant_model(0.0)
-        regression = LogisticRegression(maxIter=20, regParam=1e-3, threshold=0.4)
-        return PipelineModel([hashing, regression.fit(examples)])
+    # Equal candidates are one example with a weight, which gives the same fit from fewer rows.
+    examples = materialize(labelled.groupBy("features", "label").count())
+    if examples.isEmpty():
+        return constant_model(0.0)
+    regression = LogisticRegression(maxIter=20, regParam=1e-3, threshold=0.4, weightCol="count")
+    return PipelineModel([hashing, regression.fit(examples)])
 
 
 def tag_organisations(posts: DataFrame, tagger: PipelineModel) -> DataFrame:
@@ -108,15 +125,16 @@ def learn_entity_tagger(tagged: DataFrame, folder: str, split_day: date) -> Data
     posts = with_orgs(tagged.where("entities IS NOT NULL"))
     older = is_before("tagged_at", split_day)
     tagger = train_entity_tagger(posts.where(older))
-    tagger.write().overwrite().save(f"{folder}/model")
+    with replacing(tagged.sparkSession, folder) as draft:
+        tagger.save(draft / "model")
     seen = posts.where(older).selectExpr("explode(orgs) AS entity", "true AS known")
     known = materialize(seen.distinct())
 
     def with_known(names: DataFrame) -> DataFrame:
-        marked = names.join(known, "entity", "left")
+        marked = look_up(names, known, ["entity"], "left")
         return marked.selectExpr("post_no", "entity", "known IS NOT NULL AS known")
 
-    found = tag_organisations(posts.where(~older), tagger)
+    found = materialize(tag_organisations(posts.where(~older), tagger))
     predictions = save_table(with_known(found), folder, "predictions")
     truth = with_known(posts.where(~older).selectExpr("post_no", "explode(orgs) AS entity"))
     report_metrics(_precision_and_recall(predictions, truth), folder)

@@ -11,7 +11,11 @@ from crowdtone import Weighting
 from crowdtone.learning.calibration import calibrate_logits
 from crowdtone.learning.company_filter import company_probabilities, learn_company_filter
 from crowdtone.learning.engagement_forecast import forecast_engagement, predict_engagement
-from crowdtone.learning.entity_tagger import learn_entity_tagger, tag_organisations
+from crowdtone.learning.entity_tagger import (
+    learn_entity_tagger,
+    tag_organisations,
+    train_entity_tagger,
+)
 from crowdtone.learning.tone_classifier import learn_tone_classifier
 from crowdtone.operators.posts import first_polls
 from crowdtone.plans import inputs, inputs_sql, learning
@@ -82,6 +86,16 @@ def test_entity_tagger_finds_known_and_new_names(spark, data_dir, folder):
     assert (1, "QQXZW") in found_late.collect()
 
 
+def test_a_name_of_any_length_can_be_learned(spark):
+    name = "First Second Third Fourth Fifth Bank of Sixth & Seventh Holdings"
+    posts = frame(
+        spark,
+        "post_no bigint, title string, selftext string, orgs array<string>",
+        [(n, f"Monday brought {name}, again", None, [name]) for n in range(20)],
+    )
+    assert tag_organisations(posts.limit(1), train_entity_tagger(posts)).collect() == [(0, name)]
+
+
 def test_company_filter_ranks_listed_names_first(spark, data_dir, folder):
     aliases = read_table(spark, data_dir, "company_aliases")
     rows = learn_company_filter(inputs.model_posts(spark, data_dir), aliases, folder).collect()
@@ -131,6 +145,13 @@ def test_calibration_at_the_ends_of_its_range(spark, folder, logits, temperature
     assert calibrate_logits(posts, folder).first().temperature == temperature
 
 
+@pytest.mark.parametrize(("tone", "loss"), [("Positive", 0), ("Negative", 1e307)])
+def test_calibration_of_logits_whose_difference_overflows(spark, folder, tone, loss):
+    posts = frame(spark, "tagged_posts", [tagged(1, [], tone, logits=[-1e308, 0, 1e308])])
+    (fitted,) = calibrate_logits(posts, folder).collect()
+    assert fitted.loss_after == pytest.approx(loss)
+
+
 def test_forecast_beats_the_first_poll(spark, data_dir, folder):
     engagement = inputs_sql.weight(now="-1e308")
     expected = sql_rows(
