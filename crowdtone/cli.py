@@ -45,4 +45,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.export:
         save_table(job.result(), args.export, args.command)
     else:
-        job.start(None if args.once else args.interval).awaitTermination()
+        job.run(None if args.once else args.interval)

@@ -44,6 +44,7 @@ def option(*names: str, **settings: Any) -> Options:
 OUT = option("--out", required=True, help="the job's own folder for results and state")
 ALIASES = option("--aliases", required=True, help="Parquet table of company_alias and company")
 PRODUCER = option("--producer-id", help="a name that is unique among the topic's producers")
+INCREMENTS = option("--increments", action="store_true", help="add all messages, not the newest")
 LANDED_FORMAT = option("--format", choices=("parquet", "json"), default="parquet")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from crowdtone.commands import options
 from crowdtone.commands.options import AGGREGATES, ALIASES, OUT, POSTS, PRODUCER, option
-from crowdtone.settings import AGGREGATE_TOPIC, HOUR
+from crowdtone.settings import AGGREGATE_TOPIC, DAY, HOUR
 from crowdtone.sources.tables import read_as
 from crowdtone.streaming import ingest, windows
 from crowdtone.streaming.alerts import advice_alerts_job
@@ -54,7 +54,7 @@ def feed_ingest(spark: SparkSession, args: Namespace) -> StreamJob:
     PRODUCER,
     options.scorer_options,
     option("--results-topic", default=AGGREGATE_TOPIC),
-    option("--partitions", type=int, nargs="*", help="read only these; default: all"),
+    option("--partitions", type=int, nargs="*", help="read only these, counting every message"),
     option("--every-message", action="store_true", help="count a post each time that it is sent"),
     option("--publish-all", action="store_true", help="also publish totals that have not changed"),
     option("--show", type=int, default=10, help="leading organisations to print per batch"),
@@ -68,7 +68,7 @@ def sentiment(spark: SparkSession, args: Namespace) -> StreamJob:
         options.scorer(spark, args),
         args.partitions,
         args.producer_id,
-        unique_ids=not args.every_message,
+        unique_ids=not (args.every_message or args.partitions),
         publish_all=args.publish_all,
         show=args.show,
     )
@@ -77,11 +77,14 @@ def sentiment(spark: SparkSession, args: Namespace) -> StreamJob:
 @_stream(
     AGGREGATES,
     options.rule_options,
-    option("--increments", action="store_true", help="add all messages instead of the newest"),
+    options.INCREMENTS,
+    option("--aliases", help="Parquet table of company_alias and company; also keep the digest"),
 )
 def report(spark: SparkSession, args: Namespace) -> StreamJob:
-    """Merge the published totals and keep the report up to date."""
-    return report_job(options.topic(spark, args), args.out, options.rule(args), args.increments)
+    """Merge the published totals and keep the report, and any digest, up to date."""
+    aliases = read_as(spark, args.aliases, "company_aliases") if args.aliases else None
+    topic = options.topic(spark, args)
+    return report_job(topic, args.out, options.rule(args), args.increments, aliases)
 
 
 @_stream(POSTS, ALIASES, options.scorer_options, options.rule_options)
@@ -92,12 +95,16 @@ def live_advice(spark: SparkSession, args: Namespace) -> StreamJob:
     return topic_to_advice_job(posts, args.out, scorer, aliases, options.rule(args))
 
 
-@_stream(POSTS, option("--horizon", type=int, help="seconds to remember an id; default: for good"))
+@_stream(
+    POSTS,
+    option("--horizon", type=int, help="suppress repeats within these seconds; default: for good"),
+    option("--max-lateness", type=int, default=DAY, help="seconds of lag that a horizon allows"),
+)
 def dedup(spark: SparkSession, args: Namespace) -> StreamJob:
     """Append each post of the topic to a table once."""
     messages = options.topic(spark, args).stream()
     if args.horizon:
-        return dedup_within_horizon_job(messages, args.out, args.horizon)
+        return dedup_within_horizon_job(messages, args.out, args.horizon, args.max_lateness)
     return dedup_posts_job(messages, args.out)
 
 

@@ -21,6 +21,7 @@ def publish_archive(
     published: DataFrame | None = None,
     round_size: int = 100,
     producer_id: str | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Publish the posts that the ledger lacks, and give them with `sent_no` and `round_no`.
 
@@ -34,6 +35,7 @@ def publish_archive(
         published: The `id` of posts that went out by other means. They join the ledger.
         round_size: The number of consecutive posts that share a `round_no`.
         producer_id: Must be unique among the topic's producers.
+        limit: Publish only so many posts, and leave the rest to later runs.
     """
     if round_size < 1:
         raise ValueError("the round size must be at least 1")
@@ -57,7 +59,10 @@ def publish_archive(
     seen = ledger.read().select("id")
     if published is not None:
         seen = seen.union(published.select("id"))
-    new = with_position(unseen_posts(posts, seen), [F.asc(c) for c in order], "sent_no")
+    due = unseen_posts(posts, seen)
+    if limit is not None:
+        due = due.orderBy(*order).limit(limit)
+    new = with_position(due, [F.asc(column) for column in order], "sent_no")
     outbox.append(load, new.withColumn("round_no", F.expr(f"(sent_no - 1) div {round_size} + 1")))
     send(load, new)
     return outbox.read(load)

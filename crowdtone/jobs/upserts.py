@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.times import day_of_timestamp, end_of_day
 from crowdtone.operators.history import aged
-from crowdtone.operators.posts import POLL_VERSION, latest_polls
+from crowdtone.operators.posts import POLL_VERSION, normalize_feed
 from crowdtone.operators.scoring import tagged_mentions
 from crowdtone.operators.totals import entity_sentiment, total_sums
 from crowdtone.schemas import POST, TOTALS
+from crowdtone.session import materialize, materialize_as_table
 from crowdtone.settings import Weighting
 from crowdtone.sinks.kept_table import KeptTable
 
@@ -33,21 +34,21 @@ class CurrentPosts:
         Loads come in `fetch_id` order, so only polls beyond the greatest one seen are counted, and
         applying a load again changes nothing.
         """
-        (greatest,) = polls.selectExpr("max(fetch_id)").first()
-        if greatest is None:
-            return
         counted = self._table.notes.get("last_fetch_id")
         is_new = "true" if counted is None else f"fetch_id > {counted}L"
-        counts = (
-            polls.where("id <> ''")
-            .select("id", "fetch_id")
-            .distinct()
+        changes = materialize(
+            normalize_feed(polls)
             .groupBy("id")
-            .agg(F.expr(f"count_if({is_new}) AS polls"))
+            .agg(
+                F.expr(f"max_by(struct(*), {POLL_VERSION}) AS post"),
+                F.expr(f"count(DISTINCT if({is_new}, fetch_id, NULL)) AS polls"),
+                F.expr("max(fetch_id) AS greatest"),
+            )
         )
-        changes = latest_polls(polls).join(counts, "id")
-        notes = {"last_fetch_id": greatest if counted is None else max(greatest, counted)}
-        self._table.merge(self._table.version + 1, changes, notes)
+        (greatest,) = changes.selectExpr("max(greatest)").first()
+        if greatest is not None:
+            notes = {"last_fetch_id": greatest if counted is None else max(greatest, counted)}
+            self._table.merge(self._table.version + 1, changes.select("post.*", "polls"), notes)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -73,39 +74,43 @@ class DecayedTotals:
 
     def applied_days(self) -> list[date]:
         """List the loads in the table. They are recorded in the same commit as their totals."""
-        return [date.fromisoformat(day) for day in self._table.notes.get("days", [])]
+        return sorted(map(date.fromisoformat, self._table.notes))
 
-    def catch_up(self, tagged: DataFrame, days_per_merge: int = 1) -> None:
-        """Apply, in order, the days of `tagged` after the last one applied. They must be complete.
+    def catch_up(self, tagged: DataFrame) -> None:
+        """Merge, one day after another, the posts of `tagged` that the table lacks.
 
-        Decay is exponential, so applying `days_per_merge` loads at once gives the same totals and
-        rewrites the table less often.
+        A day need not be complete. The table records its greatest `post_no`, and posts that arrive
+        beyond that are a further load, aged from their own day. If a day turns out to have more
+        posts up to that number than were merged, this raises `ValueError` and changes nothing.
         """
-        applied = self.applied_days()
-        pending = tagged.where(f"tagged_at > {_last_instant(applied[-1])}") if applied else tagged
-        found = pending.select(day_of_timestamp("tagged_at")).distinct()
-        days = sorted(day for (day,) in found.collect())
-        for start in range(0, len(days), days_per_merge):
-            self._apply(tagged, days[start : start + days_per_merge])
-
-    def _apply(self, tagged: DataFrame, days: list[date]) -> None:
-        applied, weighting = self.applied_days(), self._weighting
-        posts = tagged.where(
-            f"tagged_at BETWEEN TIMESTAMP'{days[0]} 00:00:00Z' AND {_last_instant(days[-1])}"
-        ).withColumn("last_day", day_of_timestamp("tagged_at"))
-        mentions = tagged_mentions(posts, weighting, as_of=end_of_day("last_day"))
-        loads = entity_sentiment(mentions, by=["last_day"])
-        rows = aged(loads, f"datediff(DATE'{days[-1]}', last_day)", weighting)
-        if applied:
-            stored = aged(self.read(), str((days[-1] - applied[-1]).days), weighting)
-            rows = rows.unionByName(stored)
-        notes = {"days": [day.isoformat() for day in applied + days]}
+        merged = ", ".join(f"DATE'{day}', {last}L" for day, (last, _) in self._table.notes.items())
+        known = f"post_no <= map({merged})[last_day]" if merged else "false"
+        dated = tagged.withColumn("last_day", day_of_timestamp("tagged_at"))
+        dated = dated.withColumn("is_new", F.expr(f"({known}) IS NOT TRUE"))
+        tallies = (F.max("post_no"), F.count_if("is_new"), F.count_if(~F.col("is_new")))
+        loads = {}
+        for day, last, new, old in sorted(dated.groupBy("last_day").agg(*tallies).collect()):
+            _, posts = self._table.notes.get(day.isoformat(), (None, 0))
+            if old > posts:
+                raise ValueError(f"posts of {day} have arrived out of the order of post_no")
+            if new:
+                loads[day] = (last, posts + new)
+
+        # The posts are read once. Each merge then reads only its own day's totals.
+        mentions = tagged_mentions(dated.where("is_new"), self._weighting, end_of_day("last_day"))
+        totals = entity_sentiment(mentions, by=["last_day"]).sortWithinPartitions("last_day")
+        totals = materialize_as_table(totals)
+        for day, record in loads.items():
+            self._merge(totals.where(f"last_day = DATE'{day}'"), day, record)
+
+    def _merge(self, load: DataFrame, day: date, record: tuple[int, int]) -> None:
+        stored_day = max(self.applied_days(), default=day)
+        today = max(day, stored_day)
+        stored = aged(self.read(), str((today - stored_day).days), self._weighting)
+        rows = stored.unionByName(aged(load, str((today - day).days), self._weighting))
+        notes = {**self._table.notes, day.isoformat(): record}
         self._table.replace(self._table.version + 1, self._combine(rows), notes)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("entity").agg(*total_sums(), F.expr("max(last_day) AS last_day"))
-
-
-def _last_instant(day: date) -> str:
-    return f"TIMESTAMP'{day} 23:59:59.999999Z'"

@@ -9,9 +9,9 @@ from crowdtone.functions.advice import advice
 from crowdtone.functions.times import day_of_seconds, end_of_day, has_real_time
 from crowdtone.functions.weights import creation_time, post_weight
 from crowdtone.operators.ordering import with_position
+from crowdtone.operators.posts import combine_sources
 from crowdtone.operators.scoring import Annotator, Scorer, org_mentions, with_text
 from crowdtone.operators.totals import add_totals, entity_sentiment, post_contributions, weight_sums
-from crowdtone.schemas import TOTAL_COLUMNS
 from crowdtone.settings import DAY, HOUR, TONES, WEEK, AdviceRule, Weighting
 
 
@@ -67,46 +67,68 @@ def advice_history(
     weighting: Weighting = Weighting(),
     rule: AdviceRule = AdviceRule(),
 ) -> DataFrame:
-    """Replay the totals and advice at the end of each day, beside `previous_advice`.
+    """Replay the totals and advice at the end of each day, beside `previous_advice`."""
+    additions = daily_additions(mentions, first_day, last_day, weighting)
+    previous = "lag(advice) OVER (PARTITION BY entity ORDER BY day) AS previous_advice"
+    return daily_advice(additions, "entity", last_day, weighting, rule).selectExpr("*", previous)
+
+
+def daily_additions(
+    mentions: DataFrame,
+    first_day: date,
+    last_day: date,
+    weighting: Weighting,
+    known_at: str = "NULL",
+) -> DataFrame:
+    """Total each entity per day on which mentions `entered`, weighed at the end of that day.
 
-    Each mention is totalled once, on the first day on which it counts. Only those daily totals are
-    then carried forward, since all weights decay alike.
+    A mention enters when it is created, but not before `first_day`, nor before `known_at`, a SQL
+    expression in Unix seconds.
     """
-    start = f"unix_date(DATE'{first_day}') * {DAY}D"
-    end = f"(unix_date(DATE'{last_day}') + 1) * {DAY}D"
+    entry = f"greatest(created_utc, {known_at}, unix_date(DATE'{first_day}') * {DAY}D)"
     entering = (
         mentions.withColumn("created_utc", creation_time())
-        .where(f"greatest(created_utc, {start}) < {end}")
-        .withColumn("entered", day_of_seconds(f"greatest(created_utc, {start})"))
+        .where(f"{entry} < (unix_date(DATE'{last_day}') + 1) * {DAY}D")
+        .withColumn("entered", day_of_seconds(entry))
         .withColumn("weight", post_weight(weighting, end_of_day("entered")))
     )
-    # An entity has at most one row per day from here on, so one shuffle by entity serves the rest.
+    return entity_sentiment(entering, by=["entered"])
+
+
+def daily_advice(
+    additions: DataFrame, key: str, last_day: date, weighting: Weighting, rule: AdviceRule
+) -> DataFrame:
+    """Give the totals and advice of each `key` on every `day` on which it has enough mentions.
+
+    All weights decay alike, so only daily totals are carried forward, never single mentions.
+    """
+    # A key has few rows per day from here on, so one shuffle by key serves the rest.
     carried = (
-        entity_sentiment(entering, by=["entered"])
-        .repartition("entity")
+        additions.repartition(key)
         .withColumn("age", F.expr(f"explode(sequence(0, datediff(DATE'{last_day}', entered)))"))
         .withColumn("day", F.expr("date_add(entered, age)"))
     )
-    previous = "lag(advice) OVER (PARTITION BY entity ORDER BY day) AS previous_advice"
     return (
-        add_totals(aged(carried, "age", weighting), by=["day", "entity"])
+        add_totals(aged(carried, "age", weighting), by=["day", key])
         .where(f"mentions >= {rule.min_mentions}")
         .withColumn("advice", advice(rule))
-        .selectExpr("day", "entity", *TOTAL_COLUMNS, "advice", previous)
     )
 
 
 def trending_entities(
-    posts: DataFrame,
+    polls: DataFrame,
+    records: DataFrame,
     find_entities: Annotator,
     as_of: float,
     period: int = WEEK,
     min_mentions: int = AdviceRule.min_mentions,
 ) -> DataFrame:
     """Rank entities by `growth`: their mentions in the last period against the one before."""
-    within = posts.where(f"created_utc >= {as_of - 2 * period}D AND created_utc < {as_of}D")
+    in_periods = f"created_utc >= {as_of - 2 * period}D AND created_utc < {as_of}D"
+    needed = {text: F.expr(f"if({in_periods}, {text}, NULL)") for text in ("title", "selftext")}
+    posts = combine_sources(polls, records, lambda versions: versions.withColumns(needed))
     counts = (
-        org_mentions(find_entities(with_text(within)))
+        org_mentions(find_entities(with_text(posts.where(in_periods))))
         .groupBy("entity")
         .agg(
             F.expr(f"count_if(created_utc >= {as_of - period}D) AS recent"),

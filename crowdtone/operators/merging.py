@@ -4,6 +4,8 @@ The input is decoded aggregate messages: totals with `producer_id`, `batch_id` a
 Workers publish running totals, so adding all their messages counts a mention once per later batch.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from crowdtone.operators.totals import total_sums
 from crowdtone.schemas import TOTAL_COLUMNS
 from crowdtone.settings import AdviceRule
 
+logger = logging.getLogger(__name__)
+
 _ATTRIBUTED = "producer_id IS NOT NULL AND batch_id IS NOT NULL"
 _RECENCY = "struct(batch_id, offset_no)"
 
@@ -27,6 +31,23 @@ def latest_per_producer(entries: DataFrame) -> DataFrame:
     return entries.where(_ATTRIBUTED).groupBy("producer_id", "entity").agg(*_newest(_RECENCY))
 
 
+def newest_per_sender(entries: DataFrame) -> DataFrame:
+    """Like `latest_per_producer`, but entries that lack a mark stay, under the null producer."""
+    sender = F.expr(f"if({_ATTRIBUTED}, producer_id, NULL) AS producer_id")
+    return entries.groupBy(sender, "entity").agg(*_newest(_RECENCY))
+
+
+def warn_of_unmarked(newest: DataFrame) -> DataFrame:
+    """Leave the null producer out of stored rows of `newest_per_sender`, with a warning."""
+    if unmarked := newest.where("producer_id IS NULL").count():
+        logger.warning(
+            "messages about %d entities have no producer or batch and are left out; "
+            "if they hold increments, merge them as such",
+            unmarked,
+        )
+    return newest.where("producer_id IS NOT NULL")
+
+
 def merge_latest(entries: DataFrame) -> DataFrame:
     """Add the newest totals of each entity and count its `producers`. Right for running totals."""
     return (

@@ -1,6 +1,6 @@
 """From polls and archive records to clean posts, each id once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +48,14 @@ def filter_community(posts: DataFrame, community: str) -> DataFrame:
     return posts.where(F.lower("community") == F.lower(F.lit(community)))
 
 
+def holds_keyword(keyword: str | None) -> Column:
+    """Tell whether a post's text holds `keyword` literally, ignoring case; true without one."""
+    return F.contains(F.lower(joined_text()), F.lower(F.lit(keyword))) if keyword else F.lit(True)
+
+
 def filter_keyword(posts: DataFrame, keyword: str | None) -> DataFrame:
-    """Keep posts whose text holds `keyword` literally, ignoring case; all if there is none."""
-    if not keyword:
-        return posts
-    return posts.where(F.contains(F.lower(joined_text()), F.lower(F.lit(keyword))))
+    """Keep the posts that hold `keyword`."""
+    return posts.where(holds_keyword(keyword))
 
 
 def drop_blank_text(posts: DataFrame) -> DataFrame:
@@ -86,12 +89,18 @@ def normalize_archive(records: DataFrame, order: Sequence[str] = ("seq",)) -> Da
     return parse_archive(firsts).select(*POST_COLUMNS, *order)
 
 
-def combine_sources(polls: DataFrame, records: DataFrame) -> DataFrame:
+def combine_sources(
+    polls: DataFrame,
+    records: DataFrame,
+    lighten: Callable[[DataFrame], DataFrame] = lambda versions: versions,
+) -> DataFrame:
     """Give one post per id from feed and archive, with its `source`.
 
     The feed wins over the archive. One shuffle settles that and the repeats inside each source.
+    No row may be dropped before it, or another version would win, but `lighten` can shed text.
     """
-    return first_per_key(_both_sources(polls, records), "id", "source DESC, place").drop("place")
+    versions = lighten(_both_sources(polls, records))
+    return first_per_key(versions, "id", "source DESC, place").drop("place")
 
 
 def combine_with_overlap(polls: DataFrame, records: DataFrame) -> DataFrame:
@@ -130,6 +139,18 @@ def search_posts(posts: DataFrame, keyword: str | None, limit: int = 100) -> Dat
     return newest_posts(filter_keyword(posts, keyword), limit)
 
 
+def search_sources(
+    polls: DataFrame, records: DataFrame, keyword: str | None, limit: int = 100
+) -> DataFrame:
+    """Search the posts of `combine_sources` without shuffling their bodies, or returning them."""
+
+    def flag(versions: DataFrame) -> DataFrame:
+        return versions.withColumn("matches", holds_keyword(keyword)).drop("selftext")
+
+    matching = combine_sources(polls, records, flag).where("matches").drop("matches")
+    return newest_posts(matching, limit)
+
+
 def _both_sources(polls: DataFrame, records: DataFrame) -> DataFrame:
     feed = normalize_feed(polls).selectExpr(*POST_COLUMNS, "'feed' AS source", "fetch_id AS place")
     archive = parse_archive(drop_bodyless(records))

@@ -102,9 +102,9 @@ def advice_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decayed_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a table of ageing totals up to date, a fortnight of daily loads per merge."""
+    """Bring a table of ageing totals up to date, merging one day after another."""
     table = DecayedTotals(spark, work_folder(spark, "decayed-totals"))
-    table.catch_up(read_table(spark, data_dir, "tagged_posts"), days_per_merge=14)
+    table.catch_up(read_table(spark, data_dir, "tagged_posts"))
     return table.read()
 
 

@@ -34,11 +34,14 @@ def feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_polls(read_table(spark, data_dir, "feed_polls"))
 
 
+def post_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Give the feed's polls and the archive's records."""
+    return read_table(spark, data_dir, "feed_polls"), read_table(spark, data_dir, "archive_posts")
+
+
 def all_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the posts of feed and archive, each id once."""
-    return combine_sources(
-        read_table(spark, data_dir, "feed_polls"), read_table(spark, data_dir, "archive_posts")
-    )
+    return combine_sources(*post_sources(spark, data_dir))
 
 
 def post_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from crowdtone.schemas import POST_COLUMNS
 from crowdtone.session import work_folder
 from crowdtone.settings import POST_TOPIC
 from crowdtone.sinks.outputs import save_table
-from crowdtone.sources.backfill import load_conditions, load_count
-from crowdtone.sources.tables import read_table, table_path
+from crowdtone.sources import backfill
+from crowdtone.sources.tables import read_as, read_table, table_path
 
 
 def normalize_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +26,7 @@ def dedup_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_post_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store live and archived posts as one table in which each id occurs once."""
-    combined = posts.combine_with_overlap(
-        read_table(spark, data_dir, "feed_polls"), read_table(spark, data_dir, "archive_posts")
-    )
+    combined = posts.combine_with_overlap(*inputs.post_sources(spark, data_dir))
     return save_table(combined, work_folder(spark, "combined"), "posts")
 
 
@@ -41,7 +39,7 @@ def newest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 100 newest live or archived posts that hold the watched keyword."""
-    found = posts.search_posts(inputs.all_posts(spark, data_dir), inputs.WATCHED_KEYWORD)
+    found = posts.search_sources(*inputs.post_sources(spark, data_dir), inputs.WATCHED_KEYWORD)
     return found.select("id", "position", "source", "title", "created_utc")
 
 
@@ -63,9 +61,11 @@ def archive_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the polls, load by load, into a table of every post's newest state."""
-    polls = read_table(spark, data_dir, "feed_polls")
+    polls = read_table(spark, data_dir, "feed_polls").where("id <> ''")
     table = CurrentPosts(spark, work_folder(spark, "current-posts"))
-    loads = load_count(spark, table_path(data_dir, "feed_polls"))
-    for condition in load_conditions(polls, "fetch_id", loads):
-        table.apply(polls.where(condition))
+    loads = max(2, backfill.load_count(spark, table_path(data_dir, "feed_polls")))
+    history = backfill.OrderedLoads(polls, backfill.load_number(polls, "fetch_id", loads))
+    for load in history.land():
+        table.apply(read_as(spark, load, "feed_polls"))
+    history.discard()
     return table.read().select(*POST_COLUMNS, "community", "fetch_id", "polls")

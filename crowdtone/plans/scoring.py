@@ -84,7 +84,7 @@ def daily_entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank organisations by this week's mentions against last week's."""
     return history.trending_entities(
-        inputs.all_posts(spark, data_dir), inputs.listed_names(spark, data_dir), inputs.AS_OF
+        *inputs.post_sources(spark, data_dir), inputs.listed_names(spark, data_dir), inputs.AS_OF
     )
 
 

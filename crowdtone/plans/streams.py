@@ -1,22 +1,23 @@
 """The streaming jobs, run over the stored tables.
 
-A table lands in ordered loads. The job stops after each and resumes from its checkpoint.
+Most read their table in place. Only history that must arrive in order over several batches is cut
+into loads first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crowdtone.functions.times import day_of_timestamp
+from crowdtone.operators.posts import filter_community, filter_keyword
 from crowdtone.plans import inputs
 from crowdtone.session import work_folder
-from crowdtone.settings import AGGREGATE_TOPIC, DAY, POST_TOPIC
-from crowdtone.sources.backfill import Backfill
+from crowdtone.settings import AGGREGATE_TOPIC, POST_TOPIC
+from crowdtone.sources.backfill import History, OrderedLoads, TableInPlace, in_order
 from crowdtone.sources.tables import read_table
-from crowdtone.sources.topics import FolderTopic
+from crowdtone.sources.topics import LoggedTopic, on_topic
 from crowdtone.streaming import alerts, dedup, ingest, revisions, sentiment, windows
 from crowdtone.streaming.job import backfill_together
 
-_SENDING_ORDER = "unix_micros(sent_at)"
-_TEXT = ("title", "selftext")
-
 
 def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each post of the watched community once, and show the messages."""
@@ -30,9 +31,9 @@ def keyword_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the post topic, and give the last total published for each organisation."""
-    source, posts = _post_topic(spark, data_dir)
+    source = _messages_as_sent(spark, data_dir)
     job = sentiment.sentiment_job(
-        posts,
+        _post_topic(source),
         inputs.new_topic(spark, AGGREGATE_TOPIC),
         work_folder(spark, "sentiment"),
         inputs.list_scorer(spark, data_dir),
@@ -42,14 +43,12 @@ def sentiment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_worker_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one worker on each of two partitions, and give the last totals that each published."""
-    source, posts = _post_topic(spark, data_dir)
-    aggregates = inputs.new_topic(spark, AGGREGATE_TOPIC)
+    source = TableInPlace(spark, data_dir, "post_messages")
+    posts, aggregates = _post_topic(source), inputs.new_topic(spark, AGGREGATE_TOPIC)
     scorer = inputs.list_scorer(spark, data_dir)
     workers = [
-        sentiment.sentiment_job(
-            posts, aggregates, work_folder(spark, "worker"), scorer, [partition], unique_ids=False
-        )
-        for partition in (0, 1)
+        sentiment.sentiment_job(posts, aggregates, work_folder(spark, "worker"), scorer, [number])
+        for number in (0, 1)
     ]
     backfill_together(workers, [source])
     return workers[0].result()
@@ -65,11 +64,17 @@ def report_increments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, increments=True)
 
 
+def digest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the aggregate log adding every message, and give the company lists as last written."""
+    aliases = read_table(spark, data_dir, "company_aliases")
+    return _report(spark, data_dir, increments=True, aliases=aliases)
+
+
 def topic_to_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the post topic, and give the report with companies as last written."""
-    source, posts = _post_topic(spark, data_dir)
+    source = _messages_as_sent(spark, data_dir)
     job = sentiment.topic_to_advice_job(
-        posts,
+        _post_topic(source),
         work_folder(spark, "live-advice"),
         inputs.list_scorer(spark, data_dir),
         read_table(spark, data_dir, "company_aliases"),
@@ -79,59 +84,64 @@ def topic_to_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the first message of each post id."""
-    source, posts = _post_topic(spark, data_dir)
-    return dedup.dedup_posts_job(posts.stream(), work_folder(spark, "dedup")).backfill(source)
+    source = _messages_as_sent(spark, data_dir)
+    job = dedup.dedup_posts_job(_post_topic(source).stream(), work_folder(spark, "dedup"))
+    return job.backfill(source)
 
 
 def stream_dedup_with_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppress posts that are sent again within an hour."""
-    source, posts = _post_topic(spark, data_dir)
-    job = dedup.dedup_within_horizon_job(posts.stream(), work_folder(spark, "dedup-horizon"))
+    source, folder = _messages_as_sent(spark, data_dir), work_folder(spark, "dedup-horizon")
+    job = dedup.dedup_within_horizon_job(_post_topic(source).stream(), folder, max_lateness=0)
     return job.backfill(source).selectExpr(
         "partition_no", "offset_no", "id", "unix_millis(sent_at) AS sent_ms"
     )
 
 
 def stream_batch_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the organisations in each day's messages."""
-    source, posts = _post_topic(spark, data_dir, order=f"floor(unix_seconds(sent_at) / {DAY})")
-    scorer = inputs.list_scorer(spark, data_dir)
-    job = windows.leaderboards_job(posts.stream(), work_folder(spark, "leaderboards"), scorer)
-    return job.backfill(source)
+    """Rank the organisations in each day's messages, which arrive as one batch."""
+    day = F.unix_date(day_of_timestamp("sent_at"))
+    source = OrderedLoads(inputs.post_messages(spark, data_dir), day)
+    folder, scorer = work_folder(spark, "leaderboards"), inputs.list_scorer(spark, data_dir)
+    return windows.leaderboards_job(_post_topic(source).stream(), folder, scorer).backfill(source)
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every organisation's totals per hour of creation."""
-    source, posts = _post_topic(spark, data_dir)
-    scorer = inputs.list_scorer(spark, data_dir)
-    job = windows.hourly_sentiment_job(posts.stream(), work_folder(spark, "hourly"), scorer)
+    source = _messages_as_sent(spark, data_dir)
+    job = windows.hourly_sentiment_job(
+        _post_topic(source).stream(),
+        work_folder(spark, "hourly"),
+        inputs.list_scorer(spark, data_dir),
+    )
     return job.backfill(source)
 
 
 def stream_sliding_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep advice over seven-day windows of the labelled posts."""
-    source = _tagged_posts(spark, data_dir)
+    source = TableInPlace(spark, data_dir, "tagged_posts")
     job = windows.sliding_advice_job(source.stream(), work_folder(spark, "sliding"))
     return job.backfill(source)
 
 
 def stream_mention_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect runs of labelled posts about an organisation without a pause of over an hour."""
-    source = _tagged_posts(spark, data_dir)
+    source = TableInPlace(spark, data_dir, "tagged_posts")
     job = windows.mention_bursts_job(source.stream(), work_folder(spark, "bursts"))
     return job.backfill(source)
 
 
 def stream_advice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each labelled post that changes an organisation's advice."""
-    source = _tagged_posts(spark, data_dir)
+    unused = ("title", "selftext", "logits", "tagged_at")
+    source = in_order(spark, data_dir, "tagged_posts", "post_no", lambda rows: rows.drop(*unused))
     job = alerts.advice_alerts_job(source.stream(), work_folder(spark, "alerts"), inputs.WEIGHTING)
     return job.backfill(source)
 
 
 def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals to which each polled post contributes its newest version."""
-    source = Backfill.of_table(spark, data_dir, "feed_polls", "fetch_id")
+    source = TableInPlace(spark, data_dir, "feed_polls")
     scorer = inputs.list_scorer(spark, data_dir)
     job = revisions.revised_totals_job(source.stream(), work_folder(spark, "revised"), scorer)
     return job.backfill(source)
@@ -139,14 +149,17 @@ def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair polls with the messages that carried their post within an hour."""
-    polls = Backfill.of_table(spark, data_dir, "feed_polls", "fetch_id", unused=_TEXT)
-    messages, posts = _post_topic(spark, data_dir)
-    job = ingest.feed_topic_match_job(polls.stream(), posts.stream(), work_folder(spark, "match"))
-    return job.backfill(polls, messages)
+    polls, log = (TableInPlace(spark, data_dir, name) for name in ("feed_polls", "post_messages"))
+    messages = _post_topic(log).stream()
+    job = ingest.feed_topic_match_job(polls.stream(), messages, work_folder(spark, "match"))
+    return job.backfill(polls, log)
 
 
 def _ingest(spark: SparkSession, data_dir: str, keyword: str | None) -> DataFrame:
-    source = Backfill.of_table(spark, data_dir, "feed_polls", "fetch_id")
+    def watched(polls: DataFrame) -> DataFrame:
+        return filter_keyword(filter_community(polls, inputs.WATCHED_COMMUNITY), keyword)
+
+    source = in_order(spark, data_dir, "feed_polls", "fetch_id", watched)
     job = ingest.feed_ingest_job(
         source.stream(),
         inputs.new_topic(spark, POST_TOPIC),
@@ -157,19 +170,21 @@ def _ingest(spark: SparkSession, data_dir: str, keyword: str | None) -> DataFram
     return inputs.published_posts(job.backfill(source))
 
 
-def _report(spark: SparkSession, data_dir: str, increments: bool) -> DataFrame:
-    source = Backfill.of_table(spark, data_dir, "aggregate_messages", "offset_no")
-    aggregates = FolderTopic(spark, source.inbox, AGGREGATE_TOPIC)
-    job = sentiment.report_job(aggregates, work_folder(spark, "report"), increments=increments)
+def _report(
+    spark: SparkSession, data_dir: str, increments: bool, aliases: DataFrame | None = None
+) -> DataFrame:
+    source = TableInPlace(spark, data_dir, "aggregate_messages")
+    topic, folder = LoggedTopic(source.stream(), AGGREGATE_TOPIC), work_folder(spark, "report")
+    job = sentiment.report_job(topic, folder, increments=increments, aliases=aliases)
     return job.backfill(source)
 
 
-def _tagged_posts(spark: SparkSession, data_dir: str) -> Backfill:
-    return Backfill.of_table(spark, data_dir, "tagged_posts", "post_no", unused=_TEXT)
+def _messages_as_sent(spark: SparkSession, data_dir: str) -> History:
+    def posts(messages: DataFrame) -> DataFrame:
+        return on_topic(messages, POST_TOPIC)
+
+    return in_order(spark, data_dir, "post_messages", "unix_micros(sent_at)", posts)
 
 
-def _post_topic(
-    spark: SparkSession, data_dir: str, order: str = _SENDING_ORDER
-) -> tuple[Backfill, FolderTopic]:
-    source = Backfill.of_table(spark, data_dir, "post_messages", order)
-    return source, FolderTopic(spark, source.inbox, POST_TOPIC)
+def _post_topic(source: History) -> LoggedTopic:
+    return LoggedTopic(source.stream(), POST_TOPIC)

@@ -12,6 +12,7 @@ from crowdtone.plans.inputs_sql import (
     REPORT_ORDER,
     advice,
     day_of,
+    digest,
     listed_mentions,
     report,
     sums,
@@ -111,3 +112,5 @@ STREAM_FEED_TOPIC_MATCH = f"""
            message.score::BIGINT - poll.score AS score_change
     FROM (SELECT DISTINCT * FROM ({POLLS})) poll JOIN ({DECODED_MESSAGES}) message USING (id)
     WHERE abs(delay_seconds) <= 3600"""
+
+DIGEST_STREAM_JOB = digest(REPORT_INCREMENTS_JOB)

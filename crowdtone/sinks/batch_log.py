@@ -21,13 +21,13 @@ class BatchLog:
         """List the batches that were appended."""
         return [name.removeprefix("batch=") for name in self._folder.names()]
 
-    def append(self, batch: int | str, rows: DataFrame) -> None:
-        """Add a batch, unless an earlier attempt has.
+    def append(self, batch: int | str, rows: DataFrame, divide_by: str | None = None) -> None:
+        """Add a batch, unless an earlier attempt has. The column `divide_by` becomes subfolders.
 
         The rows are computed either way, because a stream saves its state only by running them.
         """
         draft = draft_name()
-        rows.write.parquet(self._folder / draft)
+        rows.write.parquet(self._folder / draft, partitionBy=divide_by)
         try:
             self._folder.rename(draft, f"batch={batch}")
         except FileExistsError:

@@ -2,10 +2,11 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crowdtone.folders import Folder
 from crowdtone.sources.tables import read_paths
@@ -26,12 +27,21 @@ class KeptTable:
 
     Args:
         combine: Reduces rows to one per key, in whatever order and grouping it gets them.
+        lookup_by: The column by which rows are looked up. Layers are divided by its hash into
+            buckets of about `bucket_bytes`, and a lookup opens only the buckets of its keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        lookup_by: str | None = None,
+        bucket_bytes: int = 32 * 2**20,
     ) -> None:
         self._spark, self._schema, self._combine = spark, schema, combine
+        self._lookup_by, self._bucket_bytes = lookup_by, bucket_bytes
         self._folder = Folder(spark, path)
         self._written_in_this_run: set[str] = set()
         commits = self._folder.names(_COMMITS)
@@ -49,12 +59,19 @@ class KeptTable:
         """What the job recorded together with the last update."""
         return self._commit["notes"]
 
+    def paths(self) -> list[str]:
+        """List the folders that make up the table now."""
+        return self._paths(self._commit["layers"])
+
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """Give all rows, or those that match a row of `among`, which holds key columns."""
-        rows = self._read_layers(self._commit["layers"])
+        """Give all rows, or those whose `lookup_by` is also that of a row of `among`."""
+        layers, buckets = self._commit["layers"], None
+        if among is not None and (finest := max(map(_bucket_count, layers), default=1)) > 1:
+            buckets = {n for (n,) in among.select(self._bucket(finest)).distinct().collect()}
+        rows = read_paths(self._spark, self._paths(layers, buckets), self._schema)
         if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi")
-        return self._combine(rows) if len(self._commit["layers"]) > 1 else rows
+            rows = rows.join(among.select(self._lookup_by).distinct(), self._lookup_by, "left_semi")
+        return self._combine(rows) if len(layers) > 1 else rows
 
     def merge(self, version: int, changes: DataFrame, notes: dict[str, Any] | None = None) -> None:
         """Combine the table with `changes`, one row per key, unless this version is stored."""
@@ -63,26 +80,50 @@ class KeptTable:
             if kept[layer] <= updates:
                 absorbed.append(layer)
                 updates += kept.pop(layer)
+        size = sum(Folder(self._spark, self._folder / layer).size() for layer in absorbed)
+        buckets = 2 ** (size // self._bucket_bytes).bit_length() if self._lookup_by else 1
         if absorbed:
-            changes = self._combine(self._read_layers(absorbed).unionByName(changes))
-        self._add_layer(version, changes, updates, kept, notes)
+            earlier = read_paths(self._spark, self._paths(absorbed), self._schema)
+            changes = self._combine(earlier.unionByName(changes))
+        self._add_layer(version, changes, updates, kept, notes, buckets)
 
     def replace(self, version: int, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
         """Replace all rows, unless this version is stored."""
-        self._add_layer(version, rows, 1, {}, notes)
-
-    def _read_layers(self, layers: Iterable[str]) -> DataFrame:
-        return read_paths(self._spark, [self._folder / layer for layer in layers], self._schema)
+        self._add_layer(version, rows, 1, {}, notes, buckets=1)
+
+    def _bucket(self, count: int) -> Column:
+        return F.expr(f"pmod(xxhash64({self._lookup_by}), {count}) AS bucket")
+
+    def _paths(self, layers: Iterable[str], buckets: Collection[int] | None = None) -> list[str]:
+        """List the folders of layers. Bucket counts are powers of two, so finer ones nest."""
+        paths = []
+        for layer in layers:
+            if (count := _bucket_count(layer)) == 1:
+                paths.append(layer)
+                continue
+            stored = set(self._folder.names(layer))
+            wanted = stored if buckets is None else {f"bucket={n % count}" for n in buckets}
+            paths += [f"{layer}/{name}" for name in stored & wanted]
+        return [self._folder / path for path in paths]
 
     def _add_layer(
-        self, version: int, rows: DataFrame, updates: int, kept: dict[str, int], notes: dict | None
+        self,
+        version: int,
+        rows: DataFrame,
+        updates: int,
+        kept: dict[str, int],
+        notes: dict | None,
+        buckets: int,
     ) -> None:
         if version <= self.version:
             # A stream saves its state only by running the batch, so even a repeat is computed.
             rows.write.format("noop").mode("append").save()
             return
         layer = f"v{version}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder / layer)
+        if buckets > 1:
+            layer = f"{layer}.{buckets}"
+            rows = rows.select("*", self._bucket(buckets)).hint("rebalance", "bucket")
+        rows.write.parquet(self._folder / layer, partitionBy="bucket" if buckets > 1 else None)
         commit = {"version": version, "layers": {**kept, layer: updates}, "notes": notes or {}}
         self._folder.write_text(_commit_file(version), json.dumps(commit))
 
@@ -98,3 +139,7 @@ class KeptTable:
 
 def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:020d}.json"
+
+
+def _bucket_count(layer: str) -> int:
+    return int(layer.partition(".")[2] or 1)

@@ -1,75 +1,113 @@
-"""Feeding stored history to an incremental job in ordered loads of bounded size."""
+"""Stored history as the source of an incremental job, in loads of bounded size."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtone.folders import Folder
-from crowdtone.session import spread, work_folder
+from crowdtone.schemas import TABLES
+from crowdtone.session import work_folder
 from crowdtone.sources.tables import read_table, stream_folder, table_path
 
 LOAD_BYTES = 256 * 2**30
 
 
-def load_count(spark: SparkSession, path: str, load_bytes: int = LOAD_BYTES) -> int:
-    """Give the number of loads for the data at a path: one per `load_bytes`, and at least two."""
-    return max(2, math.ceil(Folder(spark, path).size() / load_bytes))
+class History(Protocol):
+    """Rows that a streaming job is to catch up on."""
 
+    def stream(self) -> DataFrame:
+        """Stream the rows that have landed."""
 
-def load_conditions(rows: DataFrame, order: str, loads: int) -> list[str]:
-    """Cut rows into up to `loads` ranges of similar size, and give a SQL condition for each.
+    def land(self) -> Iterator[str]:
+        """Make more rows available at each step, and give their path."""
 
-    `order` is a SQL expression of an integer type. Rows that tie in it stay together.
-    """
-    shares = ", ".join(f"{load / loads}D" for load in range(1, loads + 1))
-    (quantiles,) = rows.selectExpr(f"percentile_approx({order}, array({shares}))").first()
-    cuts = sorted(set((quantiles or [])[:-1]))
-    lower = ["true", *(f"{order} > {cut}L" for cut in cuts)]
-    upper = [*(f"{order} <= {cut}L" for cut in cuts), "true"]
-    return [f"{above} AND {below}" for above, below in zip(lower, upper)]
+    def discard(self) -> None:
+        """Remove any copy of the rows, once every job has taken them."""
+
+
+class TableInPlace:
+    """A table whose files are streamed where they lie, in no particular order."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str) -> None:
+        self._spark, self._data_dir, self._name = spark, data_dir, name
+
+    def stream(self) -> DataFrame:
+        """Stream the table, at most one load per batch."""
+        reader = self._spark.readStream.schema(TABLES[self._name])
+        # A stream takes a single file only if it is named by a pattern.
+        pattern = table_path(self._data_dir, f"{{{self._name}}}")
+        return reader.option("maxBytesPerTrigger", LOAD_BYTES).parquet(pattern)
+
+    def land(self) -> Iterator[str]:
+        """Take the one step that there is."""
+        yield table_path(self._data_dir, self._name)
+
+    def discard(self) -> None:
+        """Do nothing, since nothing was copied."""
 
 
-class Backfill:
-    """Lands rows in an inbox folder, load by load, for a streaming job to pick up.
+class OrderedLoads:
+    """Rows that land in an inbox in the order of the integer `load`.
 
-    A file stream takes files by age, which says nothing about the rows in them. Jobs in which the
-    first arrival wins need history in order, so it is cut into ranges in the shared folder first.
+    A file stream takes files by age, which says nothing about the rows in them. So the rows are
+    cut into loads in the shared folder first; pass only those rows and columns that the job uses.
     """
 
-    def __init__(self, rows: DataFrame, order: str, loads: int) -> None:
+    def __init__(self, rows: DataFrame, load: Column) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema.toDDL()
         self._folder = Folder(self._spark, work_folder(self._spark, "backfill"))
-        conditions = load_conditions(rows, order, loads)
-        cases = " ".join(f"WHEN {when} THEN '{load:06d}'" for load, when in enumerate(conditions))
-        numbered = spread(rows).withColumn("load", F.expr(f"CASE {cases} END"))
-        numbered.write.partitionBy("load").parquet(self._folder / "waiting")
+        rows.withColumn("load", load).write.partitionBy("load").parquet(self._folder / "waiting")
         self._folder.create("inbox")
 
-    @classmethod
-    def of_table(
-        cls, spark: SparkSession, data_dir: str, name: str, order: str, unused: Sequence[str] = ()
-    ) -> "Backfill":
-        """Prepare a table without its `unused` columns, in as many loads as its size calls for."""
-        loads = load_count(spark, table_path(data_dir, name))
-        return cls(read_table(spark, data_dir, name).drop(*unused), order, loads)
-
-    @property
-    def inbox(self) -> str:
-        """The folder in which loads land."""
-        return self._folder / "inbox"
-
     def stream(self) -> DataFrame:
         """Stream the rows that have landed."""
-        return stream_folder(self._spark, self.inbox, self._schema)
+        return stream_folder(self._spark, self._folder / "inbox", self._schema)
 
     def land(self) -> Iterator[str]:
         """Move the next load into the inbox at each step."""
-        for load in self._folder.names("waiting"):
+        loads = self._folder.names("waiting")
+        for load in sorted(loads, key=lambda name: int(name.removeprefix("load="))):
             self._folder.rename(f"waiting/{load}", f"inbox/{load}")
-            yield load
+            yield self._folder / f"inbox/{load}"
 
     def discard(self) -> None:
-        """Remove this copy of the rows, once every job has taken them."""
+        """Remove this copy of the rows."""
         self._folder.discard("inbox")
+
+
+def in_order(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    order: str,
+    needed: Callable[[DataFrame], DataFrame],
+) -> History:
+    """Prepare a table for a job in which the first arrival by `order` wins.
+
+    Such a job orders each batch itself, so a table that fits into one is read in place. Of a larger
+    one, what `needed` keeps is cut into ranges.
+    """
+    loads = load_count(spark, table_path(data_dir, name))
+    if loads <= 1:
+        return TableInPlace(spark, data_dir, name)
+    rows = needed(read_table(spark, data_dir, name))
+    return OrderedLoads(rows, load_number(rows, order, loads))
+
+
+def load_count(spark: SparkSession, path: str) -> int:
+    """Give the number of loads for the data at a path."""
+    return math.ceil(Folder(spark, path).size() / LOAD_BYTES)
+
+
+def load_number(rows: DataFrame, order: str, loads: int) -> Column:
+    """Number up to `loads` ranges of similar size by `order`, a SQL expression of an integer type.
+
+    Rows that tie stay together.
+    """
+    shares = ", ".join(f"{load / loads}D" for load in range(1, loads + 1))
+    (quantiles,) = rows.selectExpr(f"percentile_approx({order}, array({shares}))").first()
+    cuts = ", ".join(f"{cut}L" for cut in sorted(set((quantiles or [])[:-1])))
+    return F.expr(f"size(filter(array({cuts}), cut -> {order} > cut))")

@@ -1,6 +1,8 @@
 """Topics: the logs of messages that link the jobs, on Kafka or in a folder."""
 
 import json
+import threading
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -8,30 +10,55 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crowdtone.folders import Folder
+from crowdtone.operators.ordering import rows_before, with_places
 from crowdtone.schemas import MESSAGE
+from crowdtone.session import cached
 from crowdtone.sinks.batch_log import BatchLog
 from crowdtone.sources.tables import stream_folder
 
+_CLAIMS = "_offsets"
+_CLAIMING = threading.Lock()
 
-class Topic(Protocol):
-    """What jobs need of a topic. Messages have the columns of `crowdtone.schemas.MESSAGE`."""
 
-    def read(self) -> DataFrame:
-        """Give all messages that the topic holds now."""
+class Subscription(Protocol):
+    """What a consumer needs of a topic. Messages have the columns of `MESSAGE`."""
 
     def stream(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """Stream some partitions, or all, from the earliest offset."""
 
+
+class Topic(Subscription, Protocol):
+    """A topic that can also be read at once, and published to."""
+
+    def read(self) -> DataFrame:
+        """Give all messages that the topic holds now."""
+
     def publish(self, payloads: DataFrame, producer_id: str, batch_id: int) -> None:
         """Send one unkeyed message per `payload`, marked with its producer and batch."""
 
 
+@dataclass(frozen=True)
+class LoggedTopic:
+    """One topic in a stream of logged messages. Columns that the log lacks are null."""
+
+    log: DataFrame
+    name: str
+
+    def stream(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """Stream some partitions, or all, from the earliest offset."""
+        messages = on_topic(self.log.to(StructType.fromDDL(MESSAGE)), self.name)
+        return messages.where(F.col("partition_no").isin(*partitions)) if partitions else messages
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic as Parquet files. Publishing a producer's batch again has no effect.
 
+    A published batch has a folder per partition. Other programs may add files named `*.parquet`.
+
     Attributes:
         partition_count: The partitions over which published messages are spread.
         max_files: The most files per batch of a stream.
@@ -50,22 +77,44 @@ class FolderTopic:
     def stream(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """Stream some partitions, or all, from the earliest offset."""
         Folder(self.spark, self.path).create()
-        landed = stream_folder(self.spark, self.path, MESSAGE, max_files=self.max_files)
-        messages = on_topic(landed, self.name)
-        return messages.where(F.col("partition_no").isin(*partitions)) if partitions else messages
+        path = self.path
+        if partitions:
+            own = "".join(f",batch=*/partition={partition}" for partition in set(partitions))
+            path = f"{path}/{{*.parquet,[!_]*/*.parquet{own}}}"
+        landed = stream_folder(self.spark, path, MESSAGE, max_files=self.max_files)
+        return LoggedTopic(landed, self.name).stream(partitions)
 
     def publish(self, payloads: DataFrame, producer_id: str, batch_id: int) -> None:
-        """Send one message per `payload`. Offsets keep the order of the rows within the batch."""
-        envelope = {
-            "topic": F.lit(self.name),
-            "partition_no": F.expr(f"pmod(hash(payload), {self.partition_count})"),
-            "offset_no": F.monotonically_increasing_id(),
-            "sent_at": F.current_timestamp(),
-            "producer_id": F.lit(producer_id),
-            "batch_id": F.expr(f"{batch_id}L"),
-        }
+        """Send one message per `payload`. Offsets grow with the rows, and from batch to batch."""
         batch = quote(f"{self.name}.{producer_id}.{batch_id}", safe="").replace("%", "~")
-        self._log().append(batch, payloads.select("payload").withColumns(envelope))
+        with cached(with_places(payloads.select("payload"))) as placed:
+            before, count = rows_before(placed, "_range")
+            partition = F.expr(f"pmod(hash(payload), {self.partition_count})")
+            envelope = {
+                "topic": F.lit(self.name),
+                "partition_no": partition,
+                "offset_no": F.expr(f"{self._claim_offsets(count)}L + {before} + _row"),
+                "sent_at": F.current_timestamp(),
+                "producer_id": F.lit(producer_id),
+                "batch_id": F.expr(f"{batch_id}L"),
+                "partition": partition,
+            }
+            messages = placed.withColumns(envelope).drop("_range", "_row")
+            self._log().append(batch, messages, divide_by="partition")
+
+    def _claim_offsets(self, count: int) -> int:
+        """Reserve offsets and give the first. A claim is a numbered file that holds its end."""
+        claims = Folder(self.spark, f"{self.path}/{_CLAIMS}")
+        with _CLAIMING:
+            while True:
+                free = bisect_left(range(2**32), True, key=lambda n: not claims.exists(str(n)))
+                first = int(claims.read_text(str(free - 1))) if free else 0
+                try:
+                    claims.write_text(str(free), str(first + count))
+                    return first
+                except OSError:
+                    if not claims.exists(str(free)):
+                        raise
 
     def _log(self) -> BatchLog:
         return BatchLog(self.spark, self.path, MESSAGE)

@@ -8,6 +8,7 @@ from crowdtone.operators.ordering import with_running_sums
 from crowdtone.operators.scoring import weigh_tagged
 from crowdtone.operators.totals import post_contributions
 from crowdtone.schemas import TOTAL_COLUMNS, TOTALS
+from crowdtone.session import cached
 from crowdtone.settings import TONES, AdviceRule, Weighting
 from crowdtone.sinks.batch_log import BatchLog
 from crowdtone.sinks.kept_table import KeptTable
@@ -24,16 +25,16 @@ def advice_alerts_job(
     Batches must arrive in `post_no` order. A state function per entity would walk all of a hot
     entity's posts in one task. Running sums give the same totals after every post, in parallel.
     """
-    totals = KeptTable(tagged.sparkSession, f"{folder}/totals", TOTALS, _newest_totals)
+    totals = KeptTable(tagged.sparkSession, f"{folder}/totals", TOTALS, _newest_totals, "entity")
     alerts = BatchLog(tagged.sparkSession, f"{folder}/alerts", _ALERTS)
 
     def alert(posts: DataFrame, batch_id: int) -> None:
         if batch_id <= totals.version:
             return
         # Stored totals have no `post_no`, which sorts them before the batch's posts.
-        stored = totals.read(among=posts.select("entity"))
-        steps = stored.unionByName(posts, allowMissingColumns=True)
-        running = with_running_sums(steps, "entity", "post_no", TOTAL_COLUMNS)
+        with cached(posts):
+            steps = totals.read(among=posts).unionByName(posts, allowMissingColumns=True)
+            running = with_running_sums(steps, "entity", "post_no", TOTAL_COLUMNS)
         alerts.append(batch_id, _changes(running, rule))
         after = running.selectExpr("entity", *(f"after_{c} AS {c}" for c in TOTAL_COLUMNS))
         totals.merge(batch_id, _newest_totals(after))

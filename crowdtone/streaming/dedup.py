@@ -1,49 +1,54 @@
 """Passing each post of a stream once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.operators.hot_keys import thin_repeats
-from crowdtone.operators.messages import decode_posts
+from crowdtone.operators.messages import decode_posts, distinct_messages
 from crowdtone.schemas import MESSAGE_KEY, MESSAGE_ORDER, POST, POST_COLUMNS
-from crowdtone.settings import HOUR
+from crowdtone.settings import DAY, HOUR
 from crowdtone.sinks.batch_log import BatchLog
 from crowdtone.streaming.job import BatchHandler, ResultReader, StreamJob
 
-# SQL expressions for the identity of a message and for its place in the order of arrival.
-_IDENTITY = f"concat_ws(' ', {', '.join(MESSAGE_KEY)})"
-_ARRIVAL = f"struct({', '.join(MESSAGE_ORDER)})"
+_MESSAGE_IDENTITY = f"concat_ws(' ', {', '.join(MESSAGE_KEY)})"
 
 
 def first_arrivals_job(
-    stream: DataFrame, key: str, order: str, handle: BatchHandler, folder: str, result: ResultReader
+    stream: DataFrame,
+    key: str,
+    order: Sequence[str],
+    handle: BatchHandler,
+    folder: str,
+    result: ResultReader,
 ) -> StreamJob:
     """Make a job that gives `handle` the first row of each key, in the batch in which it arrives.
 
-    `key` and `order` are SQL expressions. `dropDuplicates` would keep an arbitrary row of a batch
-    and send all rows of a key to one task. Here the state store only counts rows per key, after a
-    partial count in each task. A key is new if that count equals its rows in the batch.
+    `key` is a SQL expression, and `order` names columns. `dropDuplicates` alone would keep an
+    arbitrary row of a batch. So each row travels with a ticket that has only its key, and the state
+    store lets each ticket through once. Where a ticket arrives, the first row behind it is new.
+    The source is read once, and the state holds keys and places but no text.
     """
-    rows = stream.selectExpr(
-        f"{key} AS key", "struct(*) AS row", f"{order} AS place", "-1L AS seen"
-    )
-    counts = rows.groupBy("key").agg(F.expr("count(*) AS seen"))
+    keyed = thin_repeats(stream.withColumn("_key", F.expr(key)), ["_key"], order)
+    place, row = (f"struct({', '.join(columns)})" for columns in (order, stream.columns))
+    ticketed = keyed.selectExpr("_key", f"stack(2, {place}, {row}, NULL, NULL) AS (place, row)")
+    passed = ticketed.dropDuplicates(["_key", "place"])
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("key").agg(
-            F.expr("min_by(row, place) AS row"), F.expr("sum(seen) AS seen_before")
-        )
-        handle(firsts.where("seen_before = 0").select("row.*"), batch_id)
+        queue = "OVER (PARTITION BY _key ORDER BY place NULLS FIRST)"
+        front = batch.withColumn("turn", F.expr(f"row_number() {queue}")).where("turn <= 2")
+        admitted = front.withColumn("is_new", F.expr(f"lag(place IS NULL) {queue}"))
+        handle(admitted.where("is_new").select("row.*"), batch_id)
 
-    both = rows.unionByName(counts, allowMissingColumns=True)
-    return StreamJob.per_batch(both, "update", handle_new, folder, result)
+    return StreamJob.per_batch(passed, "append", handle_new, folder, result)
 
 
 def new_messages_job(
     messages: DataFrame, handle: BatchHandler, folder: str, result: ResultReader
 ) -> StreamJob:
     """Make a job that gives `handle` each message once, however often it is delivered."""
-    return first_arrivals_job(messages, _IDENTITY, "sent_at", handle, folder, result)
+    return StreamJob.per_batch(distinct_messages(messages), "append", handle, folder, result)
 
 
 def new_posts_job(
@@ -58,9 +63,9 @@ def new_posts_job(
     With `keep_idless` it also gets each message without an id once. Only those keep `payload`.
     """
     posts = decode_posts(messages).withColumn("payload", F.expr("if(id <> '', NULL, payload)"))
-    key = f"if(id <> '', 'id ' || id, {_IDENTITY})"
+    key = f"if(id <> '', 'id ' || id, {_MESSAGE_IDENTITY})"
     wanted = posts if keep_idless else posts.where("id <> ''")
-    return first_arrivals_job(wanted, key, _ARRIVAL, handle, folder, result)
+    return first_arrivals_job(wanted, key, MESSAGE_ORDER, handle, folder, result)
 
 
 def dedup_posts_job(messages: DataFrame, folder: str) -> StreamJob:
@@ -74,24 +79,29 @@ def dedup_posts_job(messages: DataFrame, folder: str) -> StreamJob:
     return new_posts_job(messages, append, folder, passed.read)
 
 
-def dedup_within_horizon(posts: DataFrame, horizon: int = HOUR) -> DataFrame:
+def dedup_within_horizon(
+    posts: DataFrame, horizon: int = HOUR, max_lateness: int = DAY
+) -> DataFrame:
     """Drop posts that repeat an id within `horizon` seconds of `sent_at`, in bounded state.
 
-    A repeat further away may pass. A post that arrives more than `horizon` behind the newest one
-    is dropped, so the stream must be roughly in order.
+    A repeat further away may pass. Ids are remembered for as long as a post may be late, since it
+    may repeat one. A post further behind the newest than both limits is dropped, and the job that
+    runs the stream reports it.
     """
     # The watermark starts in 1970, and would count anything up to then as late.
     clock = F.expr("greatest(sent_at, timestamp_seconds(1))")
     return (
         thin_repeats(posts, ["id"])
         .withColumn("_clock", clock)
-        .withWatermark("_clock", f"{horizon} seconds")
+        .withWatermark("_clock", f"{max(horizon, max_lateness)} seconds")
         .dropDuplicatesWithinWatermark(["id"])
         .drop("_clock")
     )
 
 
-def dedup_within_horizon_job(messages: DataFrame, folder: str, horizon: int = HOUR) -> StreamJob:
+def dedup_within_horizon_job(
+    messages: DataFrame, folder: str, horizon: int = HOUR, max_lateness: int = DAY
+) -> StreamJob:
     """Append the posts that `dedup_within_horizon` passes to a table."""
     posts = decode_posts(messages).where("id <> ''").select(*POST_COLUMNS, *MESSAGE_ORDER)
-    return StreamJob.appending(dedup_within_horizon(posts, horizon), folder, "posts")
+    return StreamJob.appending(dedup_within_horizon(posts, horizon, max_lateness), folder, "posts")

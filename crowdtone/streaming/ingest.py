@@ -33,7 +33,7 @@ def feed_ingest_job(
 
     wanted = filter_keyword(filter_community(normalize_feed(polls), community), keyword)
     posts = wanted.select(*POST_COLUMNS, "fetch_id")
-    return first_arrivals_job(posts, "id", "fetch_id", publish, folder, topic.read)
+    return first_arrivals_job(posts, "id", ["fetch_id"], publish, folder, topic.read)
 
 
 def match_polls_to_messages(polls: DataFrame, messages: DataFrame, within: int = HOUR) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting, draining and resuming a streaming job."""
 
+import logging
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,11 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crowdtone.folders import Folder
 from crowdtone.session import is_local, overridden, shuffle_width
-from crowdtone.sources.backfill import Backfill
+from crowdtone.sources.backfill import History
+
+logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
 ResultReader = Callable[[], DataFrame]
 
+_PROGRESS_SECONDS = 10
 _STARTING = threading.Lock()
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -77,11 +81,23 @@ class StreamJob:
         with _STARTING, overridden(self.spark, self._missing_settings()):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self) -> None:
-        """Process all that has arrived since the last run, then stop."""
-        self.start(interval=None).awaitTermination()
-
-    def backfill(self, *sources: Backfill) -> DataFrame:
+    def run(self, interval: str | None) -> int:
+        """Start the job and wait for its end. Rows that came too late are logged and counted."""
+        query, dropped, reported, ended = self.start(interval), 0, -1, False
+        while not ended:
+            ended = query.awaitTermination(_PROGRESS_SECONDS)
+            for batch in query.recentProgress:
+                late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if late and batch.batchId > reported:
+                    logger.warning("batch %d dropped %d late rows", batch.batchId, late)
+                    dropped, reported = dropped + late, batch.batchId
+        return dropped
+
+    def catch_up(self) -> int:
+        """Process all that has arrived since the last run, and give the rows dropped as late."""
+        return self.run(interval=None)
+
+    def backfill(self, *sources: History) -> DataFrame:
         """Run the job over all loads of the sources, and give its result."""
         backfill_together([self], sources)
         return self.result()
@@ -95,10 +111,16 @@ class StreamJob:
         return {key: value for key, value in settings.items() if not self.spark.conf.get(key, None)}
 
 
-def backfill_together(jobs: Sequence[StreamJob], sources: Sequence[Backfill]) -> None:
-    """Run jobs side by side, once per load of the sources, each resuming from its checkpoint."""
-    for _ in zip_longest(*(source.land() for source in sources)):
-        for query in [job.start(interval=None) for job in jobs]:
-            query.awaitTermination()
+def backfill_together(jobs: Sequence[StreamJob], sources: Sequence[History]) -> None:
+    """Run jobs side by side. The next load lands once all of them have taken the last."""
+    queries = [job.start("0 seconds") for job in jobs]
+    try:
+        for _ in zip_longest(*(source.land() for source in sources)):
+            # The first wait may end with a look for files that began before the load landed.
+            for query in 2 * queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
     for source in sources:
         source.discard()

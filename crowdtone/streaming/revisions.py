@@ -7,7 +7,7 @@ from crowdtone.functions.text import plain_spans
 from crowdtone.operators.posts import POLL_VERSION, latest_polls, newest_versions
 from crowdtone.operators.scoring import Scorer, mentions_per_post
 from crowdtone.operators.totals import weight_sums
-from crowdtone.session import materialize
+from crowdtone.session import cached, materialize
 from crowdtone.sinks.kept_table import KeptTable
 from crowdtone.streaming.job import StreamJob
 
@@ -28,22 +28,22 @@ def revised_totals_job(polls: DataFrame, folder: str, scorer: Scorer) -> StreamJ
     point that would leave rounding errors behind for good, so sums are kept as decimals, apart by
     order of magnitude, and a withdrawal cancels exactly.
     """
-    versions = KeptTable(polls.sparkSession, f"{folder}/versions", _VERSIONS, newest_versions)
-    accounts = KeptTable(polls.sparkSession, f"{folder}/totals", _ACCOUNTS, _add_bookings)
+    spark = polls.sparkSession
+    versions = KeptTable(spark, f"{folder}/versions", _VERSIONS, newest_versions, lookup_by="id")
+    accounts = KeptTable(spark, f"{folder}/totals", _ACCOUNTS, _add_bookings)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        stored = versions.read(among=batch.select("id")).selectExpr(
-            "id", f"{POLL_VERSION} AS old_version", "scores AS old_scores"
-        )
-        newer = (
-            latest_polls(batch)
-            .join(stored, "id", "left")
-            .where(f"old_version IS NULL OR {POLL_VERSION} > old_version")
-        )
         scores = F.struct(plain_spans().alias("entities"), "label", "weight").alias("scores")
-        revisions = materialize(
-            scorer.score(newer).select("id", "fetched_at", "fetch_id", scores, "old_scores")
-        )
+        with cached(latest_polls(batch)) as latest:
+            stored = versions.read(among=latest).selectExpr(
+                "id", f"{POLL_VERSION} AS old_version", "scores AS old_scores"
+            )
+            newer = latest.join(stored, "id", "left").where(
+                f"old_version IS NULL OR {POLL_VERSION} > old_version"
+            )
+            revisions = materialize(
+                scorer.score(newer).select("id", "fetched_at", "fetch_id", scores, "old_scores")
+            )
         # Totals go first: a retry still finds the old versions until both tables are complete.
         accounts.merge(batch_id, _add_bookings(_bookings(revisions)))
         versions.merge(batch_id, revisions.drop("old_scores"))

@@ -1,14 +1,13 @@
 """The live system: running totals from the post topic, and the report that follows them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crowdtone.folders import Folder
 from crowdtone.functions.advice import report_order
-from crowdtone.operators.companies import match_companies
-from crowdtone.operators.merging import latest_per_producer
+from crowdtone.operators.companies import advice_digest, match_companies
+from crowdtone.operators.merging import latest_per_producer, newest_per_sender, warn_of_unmarked
 from crowdtone.operators.messages import (
     decode_aggregates,
     decode_posts,
@@ -17,41 +16,45 @@ from crowdtone.operators.messages import (
 )
 from crowdtone.operators.report import advice_report, rank_entities, reported_entities
 from crowdtone.operators.scoring import Scorer, org_mentions
-from crowdtone.operators.totals import add_totals, entity_sentiment, total_sums
+from crowdtone.operators.totals import add_totals, entity_sentiment
 from crowdtone.schemas import MESSAGE, MESSAGE_KEY, TOTALS
 from crowdtone.session import cached, materialize
 from crowdtone.settings import AdviceRule
 from crowdtone.sinks.batch_log import BatchLog
 from crowdtone.sinks.kept_table import KeptTable
-from crowdtone.sinks.outputs import REPORT_TABLE, save_report
+from crowdtone.sinks.outputs import DIGEST_TABLE, REPORT_TABLE, last_saved, save_digest, save_report
 from crowdtone.sinks.producer import Producer
-from crowdtone.sources.tables import read_paths
-from crowdtone.sources.topics import Topic
+from crowdtone.sources.topics import Subscription, Topic
 from crowdtone.streaming.dedup import new_messages_job, new_posts_job
 from crowdtone.streaming.job import StreamJob
 
 _REPORT = f"{TOTALS}, advice string, position bigint"
+_DIGEST = (
+    "entity string, company string, mentions bigint, advice string, tone string, position bigint"
+)
 
 
 class RunningTotals:
-    """Stored totals per entity, each with the `last_batch` that changed it.
+    """Stored totals per entity. A batch that is added again changes nothing.
 
-    A batch that is added again changes nothing. `show` prints that many of a batch's leaders.
+    `show` prints that many of a batch's leaders.
     """
 
-    _SCHEMA = f"{TOTALS}, last_batch bigint"
-
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, show: int = 0) -> None:
-        self._table = KeptTable(spark, f"{folder}/totals", self._SCHEMA, self._combine)
+        self._table = KeptTable(spark, f"{folder}/totals", TOTALS, add_totals, lookup_by="entity")
         self._set_aside = BatchLog(spark, f"{folder}/without_id", MESSAGE)
         self._scorer, self._show = scorer, show
 
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """Give all totals, or those of the entities in `among`."""
+        return self._table.read(among)
+
     def add_messages(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Count every message as a post, and give all totals."""
+        """Count every message as a post, and give the batch's totals."""
         return self._add(self._scorer.score(decode_posts(messages)), batch_id)
 
     def add_posts(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        """Count decoded messages that have an id, set the others aside, and give all totals."""
+        """Count decoded messages that have an id, set the others aside, and give their totals."""
         scored = self._scorer.score(decoded).drop("title", "selftext", "url", "text")
         with cached(scored):
             idless = scored.where("coalesce(id, '') = ''")
@@ -59,27 +62,22 @@ class RunningTotals:
             return self._add(scored.where("id <> ''"), batch_id)
 
     def _add(self, scored: DataFrame, batch_id: int) -> DataFrame:
-        changes = entity_sentiment(org_mentions(scored))
+        changes = materialize(entity_sentiment(org_mentions(scored)))
         if self._show:
-            changes = materialize(changes)
             changes.orderBy(*report_order()).show(self._show, truncate=False)
-        self._table.merge(batch_id, changes.selectExpr("*", f"{batch_id}L AS last_batch"))
-        return self._table.read()
-
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("entity").agg(*total_sums(), F.expr("max(last_batch) AS last_batch"))
+        self._table.merge(batch_id, changes)
+        return changes
 
 
 def sentiment_job(
-    posts: Topic,
+    posts: Subscription,
     aggregates: Topic,
     folder: str,
     scorer: Scorer,
     partitions: Sequence[int] | None = None,
     producer_id: str | None = None,
     *,
-    unique_ids: bool = True,
+    unique_ids: bool | None = None,
     publish_all: bool = False,
     show: int = 0,
 ) -> StreamJob:
@@ -91,19 +89,21 @@ def sentiment_job(
         partitions: The partitions that this worker reads; all if None.
         producer_id: Must be unique among the running producers of `aggregates`.
         unique_ids: Count each post id once and set aside messages without one. Otherwise every
-            message counts, which lets workers on different partitions add up exactly.
+            message counts, which lets workers on different partitions add up exactly. By default
+            ids count once unless `partitions` are assigned.
         publish_all: Publish every total after each batch, not only those that it changed.
         show: Print this many leading organisations of each batch.
     """
     messages = posts.stream(partitions)
+    unique_ids = not partitions if unique_ids is None else unique_ids
     totals = RunningTotals(messages.sparkSession, folder, scorer, show)
     add = totals.add_posts if unique_ids else totals.add_messages
     assigned = "-".join(map(str, sorted(partitions))) if partitions else "all"
     producer = Producer(aggregates, folder, producer_id or f"partition-{assigned}")
 
     def publish(arrived: DataFrame, batch_id: int) -> None:
-        due = add(arrived, batch_id).where("true" if publish_all else f"last_batch = {batch_id}")
-        producer.send(encode_aggregates(due), batch_id)
+        changes = add(arrived, batch_id)
+        producer.send(encode_aggregates(totals.read(None if publish_all else changes)), batch_id)
 
     def published() -> DataFrame:
         return latest_per_producer(decode_aggregates(aggregates.read()))
@@ -114,44 +114,51 @@ def sentiment_job(
 
 
 def report_job(
-    aggregates: Topic, folder: str, rule: AdviceRule = AdviceRule(), increments: bool = False
+    aggregates: Subscription,
+    folder: str,
+    rule: AdviceRule = AdviceRule(),
+    increments: bool = False,
+    aliases: DataFrame | None = None,
 ) -> StreamJob:
     """Merge the workers' totals as they arrive, and replace the report after every batch.
 
-    Messages are running totals, of which the newest counts. With `increments` they are all added.
+    Messages are running totals, of which the newest counts; those without producer and batch are
+    left out with a warning. With `increments` all messages are added. With `aliases`, the digest of
+    real companies is replaced after each report, and is the job's result in its place.
     """
     messages = aggregates.stream()
     if increments:
         kept = add_totals(decode_aggregates(distinct_messages(messages)))
     else:
-        kept = latest_per_producer(decode_aggregates(messages))
-
-    def refresh(totals: DataFrame, _: int) -> None:
-        save_report(advice_report(add_totals(totals), rule), folder, rule)
+        kept = newest_per_sender(decode_aggregates(messages))
 
-    def last_report() -> DataFrame:
-        return _last_report(messages.sparkSession, folder, _REPORT)
+    def refresh(state: DataFrame, _: int) -> None:
+        state = materialize(state)
+        totals = state if increments else add_totals(warn_of_unmarked(state))
+        report = save_report(advice_report(totals, rule), folder, rule)
+        if aliases is not None:
+            save_digest(advice_digest(report, aliases), folder)
 
-    return StreamJob.per_batch(kept, "complete", refresh, folder, last_report)
+    output = (REPORT_TABLE, _REPORT) if aliases is None else (DIGEST_TABLE, _DIGEST)
+    result = partial(last_saved, messages.sparkSession, folder, *output)
+    return StreamJob.per_batch(kept, "complete", refresh, folder, result)
 
 
 def topic_to_advice_job(
-    posts: Topic, folder: str, scorer: Scorer, aliases: DataFrame, rule: AdviceRule = AdviceRule()
+    posts: Subscription,
+    folder: str,
+    scorer: Scorer,
+    aliases: DataFrame,
+    rule: AdviceRule = AdviceRule(),
 ) -> StreamJob:
     """Go from post messages straight to a report that names companies, refreshed every batch."""
     totals = RunningTotals(aliases.sparkSession, folder, scorer)
 
     def refresh(arrived: DataFrame, batch_id: int) -> None:
-        reported = reported_entities(totals.add_posts(arrived, batch_id), rule)
+        totals.add_posts(arrived, batch_id)
+        reported = reported_entities(totals.read(), rule)
         save_report(rank_entities(match_companies(reported, aliases)), folder, rule)
 
-    def last_report() -> DataFrame:
-        return _last_report(aliases.sparkSession, folder, f"{_REPORT}, company string")
-
-    return new_posts_job(posts.stream(), refresh, folder, last_report, keep_idless=True)
-
-
-def _last_report(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    outputs = Folder(spark, folder)
-    paths = [outputs / REPORT_TABLE] if outputs.exists(REPORT_TABLE) else []
-    return read_paths(spark, paths, schema)
+    schema = f"{_REPORT}, company string"
+    result = partial(last_saved, aliases.sparkSession, folder, REPORT_TABLE, schema)
+    return new_posts_job(posts.stream(), refresh, folder, result, keep_idless=True)

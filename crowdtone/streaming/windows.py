@@ -4,11 +4,11 @@ None of these jobs sets a watermark: a late post corrects the period that it bel
 """
 
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from crowdtone.folders import Folder
 from crowdtone.functions.advice import advice
 from crowdtone.functions.times import day_of_timestamp, end_of_day
 from crowdtone.operators.bursts import burst_cells, join_cells
@@ -22,11 +22,11 @@ from crowdtone.schemas import TOTALS
 from crowdtone.session import materialize
 from crowdtone.settings import HOUR, AdviceRule, Weighting
 from crowdtone.sinks.kept_table import KeptTable
+from crowdtone.sources.tables import read_paths
 from crowdtone.streaming.dedup import new_messages_job, new_posts_job
 from crowdtone.streaming.job import StreamJob
 
-# A trigger that catches up on more days than this prints only the newest.
-_DAYS_SHOWN = 31
+_BOARD = f"batch_day date, {TOTALS}, position bigint"
 
 
 def hourly_sentiment_job(messages: DataFrame, folder: str, scorer: Scorer) -> StreamJob:
@@ -44,30 +44,35 @@ def leaderboards_job(messages: DataFrame, folder: str, scorer: Scorer, show: int
     """Rank the organisations in each day's batch of messages, and print the `show` leading ones.
 
     A batch is one UTC day of sending, `batch_day`, weighed at its end. It does not have to
-    coincide with a trigger: one trigger may catch up on many days, or bring more of a day.
+    coincide with a trigger: one trigger may catch up on many days, or bring more of a day. Each
+    day has a table of its own, so a trigger opens only those of its days, and it shows them all.
     """
-    boards = KeptTable(
-        messages.sparkSession,
-        f"{folder}/leaderboards",
-        f"batch_day date, {TOTALS}, position bigint, trigger bigint",
-        partial(first_per_key, key="batch_day, entity", order="trigger DESC"),
-    )
+    spark = messages.sparkSession
+    days = Folder(spark, f"{folder}/leaderboards")
+    add = partial(add_totals, by=["batch_day", "entity"])
+
+    @cache
+    def board_of(day: str) -> KeptTable:
+        return KeptTable(spark, days / day, _BOARD, add)
 
     def rank(arrived: DataFrame, batch_id: int) -> None:
         dated = decode_posts(arrived).withColumn("batch_day", day_of_timestamp("sent_at"))
         mentions = scorer.mentions(dated, as_of=end_of_day("batch_day"))
         changes = materialize(entity_sentiment(mentions, by=["batch_day"]))
-        if batch_id <= boards.version or changes.isEmpty():
-            return
-        earlier = boards.read(among=changes.select("batch_day")).select(*changes.columns)
-        totals = add_totals(earlier.union(changes), ["batch_day", "entity"])
-        ranked = rank_entities(totals, within=["batch_day"])
-        boards.merge(batch_id, ranked.selectExpr("*", f"{batch_id}L AS trigger"))
-        if show:
-            leaders = ranked.where(f"position <= {show}").orderBy(F.desc("batch_day"), "position")
-            leaders.show(_DAYS_SHOWN * show, truncate=False)
-
-    return new_messages_job(messages, rank, folder, lambda: boards.read().drop("trigger"))
+        for (day,) in sorted(changes.select("batch_day").distinct().collect()):
+            board, totals = board_of(str(day)), changes.where(f"batch_day = DATE'{day}'")
+            if batch_id > board.version:
+                if board.paths():
+                    totals = add(totals.union(board.read().drop("position")))
+                board.replace(batch_id, rank_entities(totals))
+            if show:
+                board.read().orderBy("position").show(show, truncate=False)
+
+    def all_boards() -> DataFrame:
+        boards = (KeptTable(spark, days / day, _BOARD, add) for day in days.names())
+        return read_paths(spark, [path for board in boards for path in board.paths()], _BOARD)
+
+    return new_messages_job(messages, rank, folder, all_boards)
 
 
 def sliding_advice_job(

@@ -12,9 +12,10 @@ from crowdtone.jobs.quarantine import audit_archive, quarantine_messages, valida
 from crowdtone.jobs.reports import separate_companies, write_company_digest, write_report_text
 from crowdtone.jobs.upserts import CurrentPosts, DecayedTotals
 from crowdtone.operators.messages import decode_posts
+from crowdtone.operators.totals import add_totals
 from crowdtone.plans import advice_sql, posts_sql
 from crowdtone.schemas import TOTALS
-from crowdtone.sources.backfill import load_conditions
+from crowdtone.sources.backfill import load_number
 from crowdtone.sources.tables import read_table
 from crowdtone.sources.topics import FolderTopic
 from tests.comparison import assert_same_rows, rows_of, sql_rows, text_of, tuples_of
@@ -57,11 +58,18 @@ def test_an_archive_load_that_stops_before_its_ledger_entry_is_completed(spark,
     assert published_ids(topic) == ["a", "b", "c"]
 
 
+def test_an_archive_load_can_go_out_a_few_posts_at_a_time(spark, tmp_path, folder):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), "investing")
+    for sent in ("cb", "cba"):
+        publish_archive(archive(spark, "ccba"), topic, folder, limit=2)
+        assert published_ids(topic) == list(sent)
+
+
 def test_current_posts_do_not_depend_on_cuts_or_repeated_loads(spark, odd_dir, folder):
     polls = read_table(spark, odd_dir, "feed_polls")
-    first, second, third = load_conditions(polls, "fetch_id", 3)
-    for load in (first, first, second, third, first):
-        CurrentPosts(spark, folder).apply(polls.where(load))
+    number = load_number(polls, "fetch_id", 3)
+    for load in (0, 0, 1, 2, 0):
+        CurrentPosts(spark, folder).apply(polls.where(number == load))
     stored = CurrentPosts(spark, folder).read().drop("fetched_at")
     assert_same_rows(rows_of(stored), sql_rows(posts_sql.CURRENT_POSTS_UPSERT, odd_dir))
 
@@ -76,6 +84,26 @@ def test_decayed_totals_resume_with_the_next_day(spark, odd_dir, folder):
     assert_same_rows(rows_of(table.read()), sql_rows(advice_sql.DECAYED_TOTALS_UPSERT, odd_dir))
 
 
+def test_decayed_totals_merge_each_day_and_take_the_rest_of_one_later(spark, folder):
+    week_ago = {"tagged_at": at(NOW - 604800), "created_utc": NOW}
+    posts = [tagged(1, ["Altura"], **week_ago), tagged(2, ["Altura"], created_utc=NOW + 86400)]
+    posts.append(tagged(3, ["Altura"], **week_ago))
+    for landed in (posts[:2], posts, posts):
+        DecayedTotals(spark, folder).catch_up(frame(spark, "tagged_posts", landed))
+    table = DecayedTotals(spark, folder)
+    assert table.read().collect() == [("Altura", 3, 0, 0.5 + 1 + 0.5, 0, date(2024, 1, 31))]
+    assert len(list(Path(folder).glob("commits/*.json"))) == 3
+    with pytest.raises(ValueError, match="2024-01-24"):
+        table.catch_up(frame(spark, "tagged_posts", [*posts, tagged(0, ["Altura"], **week_ago)]))
+
+
+def test_an_overflowing_count_stays_in_the_report(spark, folder):
+    entries = frame(spark, TOTALS, [("Altura", 2**63 - 1, 0, 0, 1), ("Altura", 50, 0, 0, 1)])
+    write_report_text(add_totals(entries), folder)
+    text = text_of(Path(folder, "report_text"))
+    assert "Altura\n  Comment numbers: too many to count" in text and "Data insufficient" in text
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_text_report_has_its_layout_and_replaces_the_last(spark, folder):
     banner = "\n========== ACCUMULATED REPORT (ALL BATCHES) WITH WEIGHTING ==========\n"

@@ -2,11 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from crowdtone.jobs.datasets import store_entity_index
 from crowdtone.operators.totals import entity_sentiment
 from crowdtone.plans import inputs
 from crowdtone.plans.catalog import QUERIES
+from crowdtone.session import overridden
+from crowdtone.sources.csv_archive import read_archive_csv
+from crowdtone.sources.tables import read_table
 
 
 @pytest.fixture
@@ -63,3 +68,26 @@ def test_filters_do_not_repeat_the_parsing(plan_of):
 
 def test_the_topic_filter_reaches_the_scan(plan_of):
     assert "EqualTo(topic,investing)" in plan_of("decode_post_messages")
+
+
+def shuffled_columns(plan):
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_a_search_shuffles_no_bodies(plan_of):
+    assert {"id", "selftext"} & shuffled_columns(plan_of("search_posts")) == {"id"}
+
+
+def test_lines_of_csv_are_not_shuffled(spark, tmp_path, plan_of):
+    (tmp_path / "posts.csv").write_text("id,body\na,b\n")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "line" not in shuffled_columns(plan_of(read_archive_csv(spark, str(tmp_path))))
+
+
+def test_index_files_hold_separate_ranges_without_broadcasts(spark, data_dir, tmp_path):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        store_entity_index(read_table(spark, data_dir, "tagged_posts"), str(tmp_path))
+    files = sorted(tmp_path.glob("entity_index/*.parquet"))
+    entities = [name for file in files for name in pq.read_table(file)["entity"].to_pylist()]
+    assert len(files) > 1 and entities == sorted(entities)

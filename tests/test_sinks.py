@@ -4,11 +4,22 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-
-from crowdtone.session import SHARED_FOLDER_SETTING, overridden, shared_folder, work_folder
+from pyspark.sql import DataFrameWriter
+
+from crowdtone.operators.report import advice_report
+from crowdtone.schemas import TOTALS
+from crowdtone.session import (
+    SHARED_FOLDER_SETTING,
+    overridden,
+    shared_folder,
+    shuffle_width,
+    work_folder,
+)
 from crowdtone.sinks.batch_log import BatchLog
 from crowdtone.sinks.kept_table import KeptTable
-from tests.comparison import tuples_of
+from crowdtone.sinks.outputs import REPLACED, save_report, save_table
+from tests.comparison import text_of, tuples_of
+from tests.faults import Stopped, stop_after
 from tests.samples import frame
 
 SCHEMA = "week bigint, amount bigint"
@@ -48,7 +59,7 @@ def test_a_repeated_or_stopped_merge_changes_nothing(spark, folder):
 def test_old_rows_are_seldom_rewritten_and_only_own_files_removed(spark, folder):
     KeptTable(spark, folder, SCHEMA, add).merge(0, frame(spark, SCHEMA, [(1, 1), (2, 1)]))
     of_earlier_run = list(Path(folder).rglob("*"))
-    table, rewrites = KeptTable(spark, folder, SCHEMA, add), []
+    table, rewrites = KeptTable(spark, folder, SCHEMA, add, lookup_by="week"), []
     for version in range(1, 11):
         before = table.read()
         table.merge(version, frame(spark, SCHEMA, [(2, 1)]))
@@ -62,6 +73,45 @@ def test_old_rows_are_seldom_rewritten_and_only_own_files_removed(spark, folder)
     assert layers == ["v0", "v10", "v7", "v9"]
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, folder):
+    table = KeptTable(spark, folder, SCHEMA, add, lookup_by="week", bucket_bytes=2_000)
+    for version in range(2):
+        table.merge(version, spark.range(3_000).selectExpr("id AS week", "1L AS amount"))
+    found = table.read(among=frame(spark, "week bigint", [(7,), (-1,)]))
+    assert found.collect() == [(7, 2)] and table.read().count() == 3_000
+    assert len(found.inputFiles()) <= 2 < 8 <= len(table.read().inputFiles())
+
+
+def test_a_failed_refresh_leaves_the_last_report_readable(spark, folder):
+    def refresh(mentions):
+        save_report(advice_report(frame(spark, TOTALS, [("Altura", mentions, 0, 0, 1)])), folder)
+
+    refresh(10)
+    for stop in [(DataFrameWriter, "parquet"), (DataFrameWriter, "text")]:
+        with stop_after(*stop), pytest.raises(Stopped):
+            refresh(20)
+    with pytest.raises(Exception, match="stopped"):
+        save_table(failing_rows(spark), folder, "report")
+    assert tuples_of(spark.read.parquet(f"{folder}/report"), "mentions") == [(10,)]
+    assert "numbers: 10" in text_of(Path(folder, "report_text"))
+    assert sorted(path.name for path in Path(folder).iterdir()) == ["report", "report_text"]
+
+
+def test_an_output_of_an_earlier_run_is_set_aside_and_not_deleted(spark, folder):
+    spark.range(1).write.parquet(f"{folder}/table")
+    for rows in (2, 3):
+        assert save_table(spark.range(rows), folder, "table").count() == rows
+    (earlier,) = Path(folder, REPLACED).iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 1
+
+
+@pytest.mark.parametrize(("master", "width"), [("yarn", 200), ("local[2]", 2)])
+def test_a_cluster_that_starts_small_gets_wide_state(master, width):
+    session = Mock(**{"sparkContext.master": master, "sparkContext.defaultParallelism": 2})
+    session.conf.get = lambda setting, default="200": default
+    assert shuffle_width(session) == width
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark, folder):
     with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with overridden(spark, {SHARED_FOLDER_SETTING: folder}):

@@ -22,7 +22,19 @@ from crowdtone.streaming import alerts, dedup, ingest, revisions, sentiment, win
 from crowdtone.streaming.job import StreamJob
 from tests.comparison import sql_rows, text_of, tuples_of
 from tests.faults import stop_after
-from tests.samples import ALIASES, NOW, WEIGHTING, aggregate, at, frame, land, message, poll, tagged
+from tests.samples import (
+    ALIASES,
+    NOW,
+    WEIGHTING,
+    aggregate,
+    at,
+    frame,
+    land,
+    message,
+    poll,
+    tagged,
+    write_tables,
+)
 
 ANY_COUNT = AdviceRule(min_mentions=1)
 
@@ -108,6 +120,26 @@ def test_state_lives_in_rocksdb_on_a_cluster(inbox, folder, monkeypatch):
     assert tuples_of(job.result(), "id") == [("p1",), ("p3",)]
 
 
+def test_each_message_is_read_once(inbox, outbox, folder, scorer):
+    log = inbox("post_messages")
+    sent = [message(n, {"id": f"p{n % 7}", "title": "Altura"}) for n in range(40)]
+    land(log.path, log.table, sent)
+    query = sentiment.sentiment_job(log.topic(), outbox, folder, scorer).start(interval=None)
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 40
+
+
+@pytest.mark.parametrize(("max_lateness", "dropped"), [(86400, 0), (0, 1)])
+def test_a_lagging_post_passes_or_is_reported(inbox, folder, caplog, max_lateness, dropped):
+    log, late = inbox("post_messages"), 0
+    for batch in ([message(30_000, {"id": "a"})], [message(0, {"id": "b"}, partition=1)]):
+        land(log.path, log.table, batch)
+        job = dedup.dedup_within_horizon_job(log.topic().stream(), folder, 3600, max_lateness)
+        late += job.catch_up()
+    assert (late, job.result().count()) == (dropped, 2 - dropped)
+    assert caplog.text.count("dropped 1 late rows") == dropped
+
+
 def test_dedup_with_a_horizon_remembers_and_then_forgets(inbox, folder):
     sent = [[(0, "a"), (0, "a")], [(3599, "a")], [(9000, "b")], [(9001, "a"), (9002, "b")]]
     batches = [[message(second, {"id": name}) for second, name in batch] for batch in sent]
@@ -194,6 +226,22 @@ def test_report(inbox, tmp_path, increments, mentions):
     assert f"Comment numbers: {mentions}\n" in text_of(home / "report_text")
 
 
+def test_the_digest_follows_plain_messages(spark, inbox, tmp_path):
+    first = aggregate(1, None, None, {"Altura": (10, 0, 0, 1), "Børéal": (10, 0, 0, 2)})
+    second = aggregate(2, None, None, {"Altura": (5, 9, 0, 0), "🚀": (50, 0, 0, 1)})
+    batches = [[first], [first, second]]
+    aliases = frame(spark, "company_aliases", list(ALIASES.items()))
+    log, home = inbox("aggregate_messages"), tmp_path / "digest"
+    digest = log.run(
+        batches, lambda: sentiment.report_job(log.topic(), str(home), AdviceRule(), True, aliases)
+    )
+    assert tuples_of(digest) == [
+        ("Altura", "Altura Inc.", 15, "Sell", "negative", 1),
+        ("Børéal", "Børéal SA", 10, "Buy", "positive", 1),
+    ]
+    assert text_of(home / "digest_text").endswith("sentiment):\n  1. Altura (Altura Inc.)\n")
+
+
 def test_live_report_keeps_entities_that_the_last_batch_lacks(spark, inbox, folder, scorer):
     aliases = frame(spark, "company_aliases", list(ALIASES.items()))
     log = inbox("post_messages")
@@ -236,6 +284,21 @@ def test_a_days_leaderboard_grows_over_several_triggers(inbox, folder, scorer):
     ]
 
 
+def test_every_day_of_a_long_backlog_is_shown(inbox, folder, scorer, capsys):
+    days = [message(86400 * day, {"title": "Altura"}) for day in range(40)]
+    log = inbox("post_messages")
+    boards = log.run([days], lambda: windows.leaderboards_job(log.topic().stream(), folder, scorer))
+    assert boards.count() == capsys.readouterr().out.count("|Altura|") == 40
+
+
+def test_stored_history_reaches_the_leaderboards_a_day_per_batch(spark, tmp_path, monkeypatch):
+    days = [message(43200 * half, {"title": "Altura"}) for half in range(8)]
+    data = write_tables(tmp_path, {"post_messages": days, "entity_names": [("Altura", "ORG")]})
+    monkeypatch.setattr(streams, "work_folder", lambda *_: str(tmp_path / "job"))
+    assert tuples_of(streams.stream_batch_leaderboards(spark, data), "mentions") == [(2,)] * 4
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) == 4
+
+
 def test_sliding_windows_reach_their_minimum_across_batches(inbox, folder):
     batches = [
         [tagged(1, ["Altura"] * 9, "Positive")],

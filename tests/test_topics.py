@@ -3,8 +3,9 @@
 import json
 
 from crowdtone.schemas import MESSAGE
-from crowdtone.sources.backfill import Backfill
+from crowdtone.sources.backfill import OrderedLoads, load_number
 from crowdtone.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from crowdtone.streaming.job import StreamJob
 from tests.comparison import tuples_of
 from tests.samples import frame
 
@@ -18,6 +19,20 @@ def test_a_folder_topic_takes_each_producers_batch_once(spark, folder):
     counts = topic.read().groupBy("producer_id", "batch_id").count()
     assert tuples_of(counts) == [("a/b c", 0, 20), ("a/b c", 1, 20), ("other", 0, 20)]
     assert tuples_of(topic.read().select("partition_no").distinct()) == [(0,), (1,)]
+    offsets = [row[-1] for row in tuples_of(topic.read(), "producer_id", "batch_id", "offset_no")]
+    assert offsets == sorted(set(offsets))
+
+
+def test_a_worker_opens_only_the_files_of_its_partition(spark, tmp_path, folder):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), "investing", partition_count=2)
+    topic.publish(frame(spark, "payload binary", [(bytes([n]),) for n in range(20)]), "sender", 0)
+    own = tuples_of(topic.read().where("partition_no = 1"))
+    for foreign in tmp_path.glob("topic/*/partition=0/*.parquet"):
+        # Deliberately damaged, so that opening the file would fail the job.
+        foreign.write_text("no Parquet")
+    job = StreamJob.appending(topic.stream([1]), folder, "messages")
+    job.catch_up()
+    assert 0 < len(own) < 20 and tuples_of(job.result()) == own
 
 
 def test_kafka_reads_one_several_or_all_partitions(spark):
@@ -50,10 +65,10 @@ def test_producer_and_batch_travel_as_kafka_headers(spark):
 
 def test_a_backfill_lands_every_row_in_order(spark):
     numbers = [-(2**63), 2**63 - 1, *range(60), *[30] * 40]
-    backfill = Backfill(frame(spark, "n bigint", [(n,) for n in numbers]), "n", loads=5)
-    sizes = []
-    for _ in backfill.land():
-        landed = [n for (n,) in tuples_of(spark.read.parquet(backfill.inbox), "n")]
+    rows = frame(spark, "n bigint", [(n,) for n in numbers])
+    landed, sizes = [], []
+    for load in OrderedLoads(rows, load_number(rows, "n", loads=25)).land():
+        landed += [n for (n,) in tuples_of(spark.read.parquet(load), "n")]
         assert landed == sorted(n for n in numbers if n <= landed[-1])
         sizes.append(len(landed))
-    assert len(sizes) > 2 and sizes[-1] == len(numbers)
+    assert len(sizes) > 10 and sizes[-1] == len(numbers)
