@@ -11,14 +11,19 @@ from crowdtone.commands.options import AGGREGATES, ALIASES, OUT, POSTS, PRODUCER
 from crowdtone.inference.models import chat_model
 from crowdtone.inference.narrative import write_narrative
 from crowdtone.jobs.archive import publish_archive
+from crowdtone.jobs.backtests import run_backtest, run_portfolio
 from crowdtone.jobs.datasets import store_daily_sentiment, store_scored_posts
 from crowdtone.jobs.quarantine import quarantine_messages, validate_model_output
 from crowdtone.jobs.reports import posts_to_advice, write_company_digest
 from crowdtone.jobs.upserts import CurrentPosts, DecayedTotals
-from crowdtone.operators.merging import merge_latest
-from crowdtone.operators.messages import decode_aggregates
+from crowdtone.operators.market import HORIZONS, company_calls
+from crowdtone.operators.merging import merge_sum, newest_per_sender, warn_of_unmarked
+from crowdtone.operators.messages import decode_aggregates, distinct_messages
 from crowdtone.operators.posts import combine_sources, normalize_archive
+from crowdtone.operators.scoring import tagged_mentions
+from crowdtone.operators.totals import add_totals
 from crowdtone.plans.catalog import QUERIES
+from crowdtone.session import materialize
 from crowdtone.sinks.outputs import save_table
 from crowdtone.sources.csv_archive import read_archive_csv
 from crowdtone.sources.tables import read_as
@@ -57,6 +62,7 @@ def advice(spark: SparkSession, args: Namespace) -> None:
     option("--format", choices=("csv", "parquet"), default="csv"),
     option("--ledger", help="Parquet table of ids that were published before"),
     option("--round-size", type=int, default=100),
+    option("--limit", type=int, help="publish only so many posts in this run"),
 )
 def archive_ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish the archived posts that are not yet on the post topic."""
@@ -66,10 +72,12 @@ def archive_ingest(spark: SparkSession, args: Namespace) -> None:
         records, order = _records(spark, args), ["seq"]
     published = read_as(spark, args.ledger, "ingested_ids") if args.ledger else None
     topic = options.topic(spark, args)
-    publish_archive(records, topic, args.out, order, published, args.round_size, args.producer_id)
+    publish_archive(
+        records, topic, args.out, order, published, args.round_size, args.producer_id, args.limit
+    )
 
 
-@command(OUT, AGGREGATES, ALIASES, options.rule_options)
+@command(OUT, AGGREGATES, ALIASES, options.INCREMENTS, options.rule_options)
 def digest(spark: SparkSession, args: Namespace) -> None:
     """Write the report, then Buy, Hold and Sell lists of its real companies."""
     aliases = read_as(spark, args.aliases, "company_aliases")
@@ -79,6 +87,7 @@ def digest(spark: SparkSession, args: Namespace) -> None:
 @command(
     OUT,
     AGGREGATES,
+    options.INCREMENTS,
     options.rule_options,
     option("--chat-url", required=True, help="a chat-completions endpoint; it is sent the report"),
     option("--chat-model", required=True),
@@ -116,11 +125,33 @@ def current_posts(spark: SparkSession, args: Namespace) -> None:
     CurrentPosts(spark, args.out).apply(_polls(spark, args))
 
 
-@command(OUT, _TAGGED, options.weighting_options, option("--days-per-merge", type=int, default=1))
+@command(OUT, _TAGGED, options.weighting_options)
 def decayed_totals(spark: SparkSession, args: Namespace) -> None:
-    """Age the stored totals and add the days of labelled posts that they lack."""
+    """Age the stored totals and add the labelled posts that they lack."""
     table = DecayedTotals(spark, args.out, options.weighting(args))
-    table.catch_up(read_as(spark, args.tagged, "tagged_posts"), args.days_per_merge)
+    table.catch_up(read_as(spark, args.tagged, "tagged_posts"))
+
+
+@command(
+    OUT,
+    _TAGGED,
+    ALIASES,
+    options.weighting_options,
+    options.rule_options,
+    option("--prices", required=True, help="Parquet table of daily closing prices"),
+    option("--first-day", type=date.fromisoformat, required=True),
+    option("--last-day", type=date.fromisoformat, required=True),
+    option("--horizons", type=int, nargs="+", default=HORIZONS, help="closes to hold a call for"),
+)
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Try each day's advice against the following prices, call by call and as a portfolio."""
+    weighting, days = options.weighting(args), (args.first_day, args.last_day)
+    mentions = tagged_mentions(read_as(spark, args.tagged, "tagged_posts"), weighting)
+    aliases = read_as(spark, args.aliases, "company_aliases")
+    calls = materialize(company_calls(mentions, aliases, *days, weighting, options.rule(args)))
+    prices = read_as(spark, args.prices, "daily_prices")
+    save_table(run_backtest(calls, prices, args.out, args.horizons), args.out, "backtest")
+    save_table(run_portfolio(calls, prices, args.out, *days), args.out, "portfolio")
 
 
 @command(OUT, POSTS)
@@ -146,4 +177,7 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _published_totals(spark: SparkSession, args: Namespace) -> DataFrame:
-    return merge_latest(decode_aggregates(options.topic(spark, args).read()))
+    messages = options.topic(spark, args).read()
+    if args.increments:
+        return merge_sum(decode_aggregates(distinct_messages(messages)))
+    return add_totals(warn_of_unmarked(materialize(newest_per_sender(decode_aggregates(messages)))))

@@ -9,6 +9,7 @@ from crowdtone.plans import (
     advice,
     estimates,
     learning,
+    market,
     messages,
     network,
     posts,
@@ -17,9 +18,22 @@ from crowdtone.plans import (
     streams,
 )
 
+_MODULES = (
+    posts,
+    messages,
+    scoring,
+    advice,
+    market,
+    quality,
+    streams,
+    network,
+    estimates,
+    learning,
+)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (posts, messages, scoring, advice, quality, streams, network, estimates, learning)
+    for module in _MODULES
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }

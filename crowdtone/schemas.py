@@ -47,4 +47,5 @@ TABLES = {
     "entity_names": "entity_name string, label string",
     "company_aliases": "company_alias string, company string",
     "tone_lexicon": "word string, polarity string",
+    "daily_prices": "price_no bigint, company string, trade_day date, close_price double",
 }

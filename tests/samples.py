@@ -3,7 +3,7 @@
 import json
 import math
 import random
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -222,7 +222,18 @@ def odd_tables() -> dict[str, list]:
         for number in range(400)
     ]
     posts += [tagged(5000 + number, ["Galena"], "Positive", title="Moon") for number in range(12)]
+    unusable = [None, 0, -1, math.nan, math.inf]
+    prices = [
+        (
+            3 * number,
+            pick(["Altura Inc.", "Altura Inc.", "Børéal SA", "altura inc.", "Unnamed"]),
+            date(2023, 12, 28) + timedelta(chance.randrange(55)),
+            pick(unusable) if chance.random() < 0.2 else chance.uniform(20, 45),
+        )
+        for number in range(400)
+    ]
     return {
+        "daily_prices": prices,
         "feed_polls": with_copies(polls),
         "post_messages": with_copies(messages),
         "aggregate_messages": with_copies(aggregates),

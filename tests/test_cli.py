@@ -7,8 +7,10 @@ import pytest
 
 from crowdtone import cli
 from crowdtone.learning.tone_classifier import train_tone_classifier
-from tests.comparison import text_of
-from tests.samples import NOW, frame, land, message, poll, tagged
+from crowdtone.operators.messages import decode_aggregates
+from crowdtone.sources.topics import FolderTopic
+from tests.comparison import text_of, tuples_of
+from tests.samples import NOW, aggregate, frame, land, message, poll, tagged
 
 
 @pytest.fixture
@@ -46,6 +48,27 @@ def test_from_a_feed_and_a_csv_archive_to_report_and_digest(run, tmp_path, odd_d
     assert "1. Altura (Altura Inc.)" in text_of(tmp_path / "lists" / "digest_text")
 
 
+def test_workers_on_assigned_partitions_add_up(run, spark, tmp_path, lists):
+    sent = [message(n, {"id": "a", "title": "Altura"}, partition=n % 2) for n in range(3)]
+    land(tmp_path / "investing", "post_messages", sent)
+    for number, partitions in enumerate(["0", "1", "0 1"]):
+        home = f"--topics-dir {tmp_path} --out {tmp_path}/worker{number}"
+        run(f"sentiment {home} --once {lists} --partitions {partitions}")
+    published = FolderTopic(spark, f"{tmp_path}/aggregated_results", "aggregated_results").read()
+    totals = tuples_of(decode_aggregates(published), "producer_id", "mentions")
+    assert totals == [("partition-0", 2), ("partition-0-1", 3), ("partition-1", 1)]
+
+
+def test_a_digest_adds_unmarked_messages_or_warns_of_them(run, tmp_path, odd_dir, caplog):
+    plain = [aggregate(1, None, None, {"Altura": (50, 0, 0, 1)})]
+    land(tmp_path / "aggregated_results", "aggregate_messages", plain)
+    command = f"digest --topics-dir {tmp_path} --aliases {odd_dir}/company_aliases.parquet"
+    run(f"{command} --out {tmp_path}/newest")
+    assert "about 1 entities have no producer or batch" in caplog.text
+    run(f"{command} --out {tmp_path}/added --increments")
+    assert "1. Altura" in text_of(tmp_path / "added" / "digest_text")
+
+
 def test_the_batch_run_takes_its_parameters(run, spark, tmp_path, lists):
     fresh = poll(1, "a", "Altura surges", score=5, num_comments=9)
     land(tmp_path / "feed", "feed_polls", [fresh])
@@ -125,6 +148,15 @@ def test_a_stream_scores_with_a_learned_classifier(run, spark, tmp_path, odd_dir
     assert text_of(tmp_path / "narrative_text") == "Sell Altura.\n\n"
 
 
+def test_a_backtest_stores_its_summaries_and_trades(run, spark, tmp_path, odd_dir):
+    tables = {"tagged": "tagged_posts", "aliases": "company_aliases", "prices": "daily_prices"}
+    named = " ".join(f"--{option} {odd_dir}/{table}.parquet" for option, table in tables.items())
+    days = "--first-day 2024-01-22 --last-day 2024-01-30"
+    run(f"backtest {named} {days} --out {tmp_path} --horizons 2")
+    assert spark.read.parquet(f"{tmp_path}/backtest").count() == 3
+    assert all((tmp_path / table).is_dir() for table in ("calls", "portfolio", "positions"))
+
+
 def test_named_queries_are_listed_and_stored(run, spark, tmp_path, odd_dir, capsys):
     run("list")
     assert "\nentity_advice: Give every organisation" in capsys.readouterr().out
