@@ -22,6 +22,7 @@ from crowdtone.llm.filters.features import (
 from crowdtone.llm.filters.samples import SampleBound, draw_sample
 
 _MIN_LIFT = 2
+_SURE_EVIDENCE = 30
 
 # Sampled texts count as near copies if so many hashes in a row agree at one of these places.
 _COPY_RUN = 8
@@ -34,13 +35,14 @@ class NonNegativeRisk:
 
     A word can only count towards toxicity, so no amount of harmless text hides an insult. It takes
     part if toxic texts have it over twice as often as others, by a likelihood-ratio statistic of
-    `min_evidence`. Its weight costs `penalty`, less the stronger that evidence is.
+    `min_evidence`. The weaker that evidence is, the more slowly the word learns and the more its
+    weight costs: as much as `penalty` divided by the evidence, in toxic examples.
     """
 
     steps: int = 200
     learning_rate: float = 1.0
     min_evidence: float = 3.0
-    penalty: float = 0.0005
+    penalty: float = 5.0
 
     def fit(
         self, toxic: SparseRows, unlabelled: SparseRows, prior: float
@@ -53,14 +55,16 @@ class NonNegativeRisk:
         evidence = _evidence(toxic, unlabelled)
         features = np.flatnonzero(evidence >= self.min_evidence)
         positives, mix = Examples(toxic, features), Examples(unlabelled, features)
-        costs = np.append(self.penalty * self.min_evidence / evidence[features], 0)
+        one_example = prior / (len(toxic.offsets) - 1)
+        costs = np.append(one_example * self.penalty / evidence[features], 0)
+        rates = self.learning_rate * np.append(evidence[features] / _SURE_EVIDENCE, 1).clip(max=1)
         floor = np.append(np.zeros(len(features)), -np.inf)
 
         weights, squares = np.append(np.zeros(len(features)), bias), 1e-12
         for _ in range(self.steps):
             gradient = risk_gradient(positives, mix, weights, prior) + costs
             squares += gradient**2
-            weights = np.maximum(weights - self.learning_rate * gradient / np.sqrt(squares), floor)
+            weights = np.maximum(weights - rates * gradient / np.sqrt(squares), floor)
         dense[features] = weights[:-1]
         return dense, float(weights[-1])
 
