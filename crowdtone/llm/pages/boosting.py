@@ -1,5 +1,6 @@
 """Gradient-boosted trees for two classes, grown from histograms and applied to whole arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,6 +8,8 @@ import numpy as np
 from crowdtone.llm.filters.features import sigmoid
 
 _BINS = 32
+_DRAWS_PER_ERROR = 2
+_FEWEST_DRAWS = 3_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class BoostedTrees:
 class Boosting:
     """Newton boosting of the logistic loss. Each tree sees a `feature_share` of the features."""
 
-    trees: int = 60
+    trees: int = 100
     depth: int = 6
     learning_rate: float = 0.3
     l2: float = 5.0
@@ -46,13 +49,17 @@ class Boosting:
         binned = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, table)])
         draws, log_odds, trees = np.random.default_rng(0), np.zeros(len(labels)), []
         for _ in range(self.trees):
-            offered = draws.permutation(len(table))[: max(1, round(self.feature_share * len(table)))]
+            offered = draws.permutation(len(table))[: math.ceil(self.feature_share * len(table))]
             chance = sigmoid(log_odds)
-            features, bins, leaves, leaf_of = self._grow(
-                binned[offered], chance - labels, chance * (1 - chance)
+            slope, curve = chance - labels, chance * (1 - chance)
+            # Examples that are already fitted well are seldom drawn, and then count for more.
+            rate = np.clip(_DRAWS_PER_ERROR * np.abs(slope), _FEWEST_DRAWS / len(labels), 1)
+            drawn = np.flatnonzero(draws.random(len(labels)) < rate)
+            features, bins, leaves = self._grow(
+                binned[np.ix_(offered, drawn)], (slope / rate)[drawn], (curve / rate)[drawn]
             )
-            log_odds += leaves[leaf_of]
             trees.append((offered[features], edges[offered[features], bins], leaves))
+            log_odds += BoostedTrees(*(part[None] for part in trees[-1])).log_odds(table)
         return BoostedTrees(*map(np.array, zip(*trees)))
 
     def _grow(self, binned: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> list[np.ndarray]:
@@ -60,7 +67,7 @@ class Boosting:
         node, examples, splits = np.zeros(len(slope), np.int64), np.arange(len(slope)), []
         for level in range(self.depth):
             cells, size = binned + node * _BINS, _BINS << level
-            sums = [[np.bincount(row, weights, size) for row in cells] for weights in (slope, curve)]
+            sums = [[np.bincount(row, values, size) for row in cells] for values in (slope, curve)]
             left = np.reshape(sums, (2, len(binned), -1, _BINS)).cumsum(axis=3)
             gain = sum(side[0] ** 2 / (side[1] + self.l2) for side in (left, left[..., -1:] - left))
             best = gain.swapaxes(0, 1).reshape(2**level, -1).argmax(axis=1)
@@ -69,4 +76,4 @@ class Boosting:
             splits.append((features, bins))
         slopes, curves = (np.bincount(node, weights, 2**self.depth) for weights in (slope, curve))
         leaves = -self.learning_rate * slopes / (curves + self.l2)
-        return [*map(np.concatenate, zip(*splits)), leaves, node]
+        return [*map(np.concatenate, zip(*splits)), leaves]

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -12,8 +12,8 @@ TEXT = "#text"
 # HTML elements by how they are rendered and closed.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object rp script select style "
-    "svg template textarea title video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object rp select svg template "
+    "video".split()
 )
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
@@ -34,9 +34,20 @@ _IMPLIED_ENDS = {
 }
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# References with more digits than any code point has, and sections that browsers read as comments.
+
+# A tag, a comment or a declaration. Each may be cut off by the end of the page.
+_MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# No code point has so many digits, and Python refuses to read a number of thousands.
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
-_MARKED_SECTION = "<!["
 
 
 @dataclass(slots=True)
@@ -60,11 +71,19 @@ def parse(html: str) -> list[Node]:
     Character references are decoded and white space is collapsed. What a browser does not show as
     text, such as scripts, controls and hidden elements, is left out.
     """
-    builder = _TreeBuilder()
-    builder.feed(_HUGE_REFERENCE.sub("�", html).replace(_MARKED_SECTION, "<! ["))
-    # A page that is cut off inside a tag or comment must not show that stump as text.
-    if not re.match(r"<[a-zA-Z/!?]", builder.rawdata):
-        builder.close()
+    builder, html, done = _TreeBuilder(), _HUGE_REFERENCE.sub("\ufffd", html), 0
+    while markup := _MARKUP.search(html, done):
+        if markup.start() > done:
+            builder.add_text(unescape(html[done : markup.start()]))
+        (closing, tag, attributes), done = markup.groups(""), markup.end()
+        tag, is_empty = tag.lower(), attributes.endswith("/")
+        if closing:
+            builder.end_element(tag)
+        elif tag in _RAW_TEXT_END:
+            done = done if is_empty else _RAW_TEXT_END[tag].search(html, done).end()
+        elif tag not in ("", "html", "head", "body") and not (is_empty and tag in _UNSEEN):
+            builder.start_element(tag, attributes)
+    builder.add_text(unescape(html[done:]))
     builder.finish_text()
     return builder.nodes
 
@@ -79,11 +98,8 @@ class _Open(NamedTuple):
     inline_names: str
 
 
-class _TreeBuilder(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
-
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node("body", -1, 0)]
         self._stack = [_Open("", 0, shown=True, linked=False, inline_names="")]
         self._open: Counter[str] = Counter()
@@ -91,9 +107,7 @@ class _TreeBuilder(HTMLParser):
         self._linked = 0
         self._run_names: set[str] = set()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
-            return
+    def start_element(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._close({"p"}, _UNSEEN)
             if self._stack[-1].shown:
@@ -101,26 +115,25 @@ class _TreeBuilder(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in _VOID:
             return
         _, block, shown, linked, inline_names = self._stack[-1]
-        shown = shown and tag not in _UNSEEN and not any(map(_hides, attrs))
-        names = " ".join(value for name, value in attrs if value and name in _NAMING_ATTRIBUTES)
+        names, hidden = _read_attributes(attributes) if attributes else ("", False)
+        shown = shown and tag not in _UNSEEN and not hidden
         if shown and tag in _BLOCKS:
             self.nodes.append(Node(tag, block, self.nodes[block].depth + 1, names or inline_names))
             block, inline_names, names = len(self.nodes) - 1, "", ""
         self._stack.append(_Open(tag, block, shown, linked or tag == "a", inline_names or names))
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         # The end of a formatting element that was left open ends no block.
-        encloses = tag in _BLOCKS or tag not in _FORMATTING
-        self._close(_HEADINGS if tag in _HEADINGS else {tag}, () if encloses else _BLOCKS)
-        if tag in _BLOCKS or tag == "br":
-            self.handle_data(" ")
+        self._close(_HEADINGS if tag in _HEADINGS else {tag}, _BLOCKS if tag in _FORMATTING else ())
+        if self._run and (tag in _BLOCKS or tag == "br"):
+            self.add_text(" ")
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         _, _, shown, linked, inline_names = self._stack[-1]
         if shown:
             self._run.append(data)
@@ -130,6 +143,8 @@ class _TreeBuilder(HTMLParser):
 
     def finish_text(self) -> None:
         """Make a leaf of the text since the last edge of a block."""
+        if not self._run:
+            return
         if text := " ".join("".join(self._run).split()):
             block = self._stack[-1].block
             names = self._run_names.pop() if len(self._run_names) == 1 else ""
@@ -138,8 +153,8 @@ class _TreeBuilder(HTMLParser):
         self._run, self._linked, self._run_names = [], 0, set()
 
     def _close(self, tags: Collection[str], barriers: Collection[str]) -> None:
-        """Close the innermost open one of `tags` and all inside it, unless a barrier comes first."""
-        if not any(self._open[tag] for tag in tags):
+        """Close the innermost open one of `tags` and all inside, unless a barrier is nearer."""
+        if not any(map(self._open.get, tags)):
             return
         level = len(self._stack) - 1
         while (tag := self._stack[level].tag) not in tags:
@@ -152,6 +167,8 @@ class _TreeBuilder(HTMLParser):
             self._open[self._stack.pop().tag] -= 1
 
 
-def _hides(attribute: tuple[str, str | None]) -> bool:
-    name, value = attribute
-    return name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value or ""))
+def _read_attributes(attributes: str) -> tuple[str, bool]:
+    """Give an element's class, id and role, and tell whether it is hidden."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join([value for name, value in values.items() if name in _NAMING_ATTRIBUTES])
+    return names, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -157,8 +157,17 @@ class Forest:
                 for values in (link_share, free_share, _ratio(chars, chars[root]), headlines)
             ),
         ]
+        # The text just before a node and just after its subtree, if that is on the same page.
+        places, text_places = np.arange(len(own)), np.append(np.flatnonzero(is_text), 0)
+        after = np.searchsorted(text_places[:-1], places + self.upward(np.ones(len(own))))
+        before = np.searchsorted(text_places[:-1], places) - 1
+        neighbours = [
+            np.where(is_text[side] & (root[side] == root) & beyond(side, places), values[side], -1)
+            for side, beyond in ((text_places[before], np.less), (text_places[after], np.greater))
+            for values in (free_own, link_share)
+        ]
         kinds = [is_text, *(block_kind == kind for kind in range(1, len(TAG_KINDS)))]
-        return np.array([*density, *names, *place, *kinds], np.float32)
+        return np.array([*density, *names, *place, *neighbours, *kinds], np.float32)
 
     def _column(self, field: str) -> np.ndarray:
         return np.array([getattr(node, field) for node in self.nodes], np.int64)

@@ -44,10 +44,11 @@ class _Page:
         after = self._some({self._meta: 0.2, self._related: 0.3, self._comments: 0.4})
         columns = [self._wrap(self._article() + after), self._some({self._sidebar: 0.5})]
         self._draws.shuffle(columns)
-        middle = self._wrap("".join(columns))
-        if self._maybe(0.08):
-            middle = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
         bottom = self._some({self._advert: 0.2, self._form: 0.2, self._footer: 0.8})
+        if self._maybe(0.12):
+            rows = (top, "<td>".join(columns), bottom)
+            return f"<table>{''.join(f'<tr><td>{row}' for row in rows if row)}</table>"
+        middle = self._wrap("".join(columns))
         if self._maybe(0.08):
             self.main_text.clear()
             return self._some({self._headline: 0.5}) + self._body()
@@ -173,9 +174,8 @@ class _Page:
         return f"<p>{text}</p>" if self._maybe(0.7) else text
 
     def _links(self, most_words: int) -> str:
-        outer, inner = self._draws.choice(
-            [("<ul>{}</ul>", "<li><a>{}</a></li>"), ("<p>{}</p>", "<a>{}</a> | "), ("{}", "<a>{}</a> ")]
-        )
+        inline = [("<p>{}</p>", "<a>{}</a> | "), ("{}", "<a>{}</a> ")]
+        outer, inner = self._draws.choice([("<ul>{}</ul>", "<li><a>{}</a></li>"), *inline])
         return outer.format(self._several(lambda: inner.format(self._words(most_words)), 6))
 
     def _part(self, part: str, inner: str) -> str:

@@ -13,7 +13,7 @@ from crowdtone.llm.pages.boosting import BoostedTrees, Boosting
 from crowdtone.llm.pages.forest import Forest
 from crowdtone.llm.pages.layouts import annotated_layouts
 
-_DEFAULT_LAYOUTS = 800
+_DEFAULT_LAYOUTS = 1_500
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def default_extractor() -> BoostedTrees:
 
 
 def _fit(annotated: Iterable[tuple[str, str]], boosting: Boosting) -> BoostedTrees:
-    """Label the blocks that spell the main text, and all elements around them, and fit those labels."""
+    """Learn to find the blocks that spell the main text, and the elements around them."""
     pages, main_texts = zip(*annotated)
     forest = Forest(pages)
     is_main = np.zeros(len(forest.nodes), bool)
@@ -70,5 +70,6 @@ def _fit(annotated: Iterable[tuple[str, str]], boosting: Boosting) -> BoostedTre
 def _main_texts(model: BoostedTrees, pages: pa.Array) -> pa.Array:
     forest = Forest(pages.to_pylist())
     chosen = np.flatnonzero(forest.decode(model.log_odds(forest.features())) & forest.is_text)
-    blocks, bounds = [forest.nodes[node].text for node in chosen], chosen.searchsorted(forest.offsets)
+    blocks = [forest.nodes[node].text for node in chosen]
+    bounds = chosen.searchsorted(forest.offsets)
     return pa.array((" ".join(blocks[a:b]) for a, b in zip(bounds, bounds[1:])), pa.string())

@@ -25,11 +25,11 @@ LAYOUTS = [
     f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}</article>"
     f'<section id="comments"><article><p>{COMMENT * 9}</article></section></main>'
     f"<aside><p>{ASIDE}</aside><footer>All rights reserved</footer>",
-    f'<div class="cookieBanner">We use cookies to improve this site.</div><ul id="menu">{LINKS}</ul>'
+    f'<div class="cookieBanner">We use cookies on this site.</div><ul id="menu">{LINKS}</ul>'
     f'<div class="wrap has-sidebar"><div class="post-body">{STORY}<div class="ad-slot">Buy this now'
     f'</div></div><div class="sidebar"><p>{ASIDE}</div></div><div class="comment">{COMMENT}</div>',
-    f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><h3>See also</h3><ul>{LINKS}</ul></div>"
-    "</div><div>© Some company</div>",
+    f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><h3>See also</h3><ul>{LINKS}</ul>"
+    "</div></div><div>© Some company</div>",
     f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>© Some company</table>",
     f'<form id="page"><nav>{LINKS}</nav><div id="content">{STORY}</div></form>',
     f"<article>{STORY}<form><label>Your address</label><input><button>Send</button></form>"
@@ -55,7 +55,7 @@ def extracted(spark, pages, model=None):
         ("<p>in<b>line</b><br>break<p>next", ["inline break", "next"]),
         ("<div>before<p>inside</p>after</div>", ["before", "inside", "after"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->a', ["a"]),
-        ('a<span hidden>x</span>b<div style="display: none"><p>y</div>c', ["ab c"]),
+        ('a<span hidden>x</span>b<div style="display: none"><p>y</div>c', ["ab", "c"]),
         ("<b>bold<p>still</b> here</p>", ["bold", "still here"]),
         ("</p></div>1 < 2<![what]> <a href='x", ["1 < 2"]),
         (f"<p>&#{'9' * 5_000}; AT&T", ["� AT&T"]),
