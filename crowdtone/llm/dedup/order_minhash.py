@@ -105,7 +105,7 @@ def fingerprint_texts(
     def compare(columns: list[pa.Array]) -> pa.Array:
         sign = cache(scheme.signature)
         signatures = [[sign(text) for text in column.to_pylist()] for column in columns]
-        hexes = [pa.array((s.tobytes().hex() for s in column), pa.string()) for column in signatures]
+        hexes = [pa.array((s.tobytes().hex() for s in some), pa.string()) for some in signatures]
         own, *others = np.array(signatures).reshape(len(columns), -1, scheme.entries)
         agreement = [(own == other).mean(axis=1) for other in others]
         return pa.StructArray.from_arrays(hexes + agreement, prints + shares)

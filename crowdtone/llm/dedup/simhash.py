@@ -19,8 +19,9 @@ from crowdtone.llm.batches import (
     offsets_of,
     substrings,
 )
-from crowdtone.llm.frames import join_groups, text_udf, whole_text
+from crowdtone.llm.frames import text_udf, whole_text
 from crowdtone.operators.graph import connected_components
+from crowdtone.operators.hot_keys import join_groups
 from crowdtone.operators.ordering import first_per_key
 from crowdtone.session import materialize_as_table
 
@@ -63,12 +64,12 @@ def near_copy_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
     are. A null text is empty, and links like any other. Repeated rows stay repeated. A row without
     an id is in no group and links nothing. No other column is read.
     """
-    prints = materialize_as_table(
-        docs.select("doc_id", fingerprint(whole_text(), settings.shingle_words).alias("fingerprint"))
-    )
-    known = prints.where("doc_id IS NOT NULL")
+    bits = fingerprint(whole_text(), settings.shingle_words)
+    prints = materialize_as_table(docs.select("doc_id", bits.alias("fingerprint")))
     classes = materialize_as_table(
-        known.groupBy("fingerprint").agg(F.expr("min(doc_id) AS node"), F.expr("count(*) AS copies"))
+        prints.where("doc_id IS NOT NULL")
+        .groupBy("fingerprint")
+        .agg(F.expr("min(doc_id) AS node"), F.expr("count(*) AS copies"))
     )
     components = connected_components(close_links(classes.drop("copies"), settings))
     grouped = materialize_as_table(
@@ -142,7 +143,7 @@ def _deal(bits: Column, blocks: int) -> Column:
 
 
 def _verified_links(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Check the Hamming distances in each bucket, and give one link per member rather than pairs."""
+    """Check the Hamming distances in each bucket, and give one link per member, not pairs."""
     for batch in batches:
         members = batch["members"].flatten()
         nodes, prints = members.field("node"), members.field("fingerprint").to_numpy().view("u8")

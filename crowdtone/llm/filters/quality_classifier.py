@@ -33,7 +33,7 @@ class Ftrl:
     min_updates: int = 4_000
 
     def fit(self, examples: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, float]:
-        """Give the weights and the bias. Features whose evidence stays within `l1` weigh nothing."""
+        """Give the weights and the bias. A feature whose lead stays within `l1` weighs nothing."""
         # For each feature, and last for the bias: its adjusted sum of gradients, and their norm.
         leads, norms = np.zeros((2, 2**FEATURE_BITS + 1), np.float32)
         updates = len(labels) and max(self.epochs * len(labels), self.min_updates)
@@ -51,7 +51,8 @@ class Ftrl:
         return weights[:-1], float(weights[-1])
 
     def _leader(self, leads: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        return (leads.clip(-self.l1, self.l1) - leads) / ((self.beta + norms) / self.alpha + self.l2)
+        inertia = (self.beta + norms) / self.alpha + self.l2
+        return (leads.clip(-self.l1, self.l1) - leads) / inertia
 
 
 def fit_quality_classifier(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.llm.filters.quantile_sketch import merge, quantiles, sketch
 from crowdtone.llm.filters.statistics import STATISTICS, with_statistics
-from crowdtone.llm.frames import join_groups
+from crowdtone.operators.hot_keys import join_groups
 from crowdtone.session import materialize_as_table
 
 # The groups that a document belongs to, from the narrowest to the whole corpus.
@@ -77,7 +77,8 @@ def judge_documents(docs: DataFrame, settings: QualityRules = QualityRules()) ->
     fenced = measured.withColumn("own", F.lit(None))
     for width, scope in zip((2, 1), _SCOPES):
         groups = fences.where(f"size(scope) = {width} AND documents >= {settings.min_group}")
-        joined = join_groups(fenced.withColumn("scope", F.expr(scope)), groups, "scope", "documents")
+        scoped = fenced.withColumn("scope", F.expr(scope))
+        joined = join_groups(scoped, groups, "scope", "documents")
         fenced = joined.select(*measured.columns, F.coalesce("own", "fences").alias("own"))
     broken = F.array_compact(F.array(*(_name_if_broken(rule) for rule in settings.rules)))
     return (

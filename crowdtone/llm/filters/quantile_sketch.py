@@ -28,12 +28,10 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Give each group's `count` and a column for each share, within `RELATIVE_ERROR` of the truth."""
+    """Give each group's `count` and a column for each share, within `RELATIVE_ERROR`."""
     group = Window.partitionBy(*keys)
     reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
     value = F.expr(f"coalesce(2 * pow({_GROWTH}D, bucket) / {1 + _GROWTH}D, 0D)")
-    estimates = (
-        F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()
-    )
+    estimates = (F.min(F.when(F.col("reached") >= s, value)).alias(n) for n, s in shares.items())
     ranked = sketches.withColumn("reached", reached)
     return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *estimates)

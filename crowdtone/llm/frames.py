@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from crowdtone.llm.batches import flatten, row_slices
 
-BROADCAST_GROUPS = 20_000
-
 
 def whole_text(column: str = "text") -> Column:
     """Read a column as valid text: null is empty, and a malformed byte is U+FFFD."""
@@ -43,26 +41,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     staged = rows.withColumn(name, struct)
     fields = staged.schema[name].dataType.names
     return staged.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
-def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, size: str, broadcast: int = BROADCAST_GROUPS
-) -> DataFrame:
-    """Left-join rows to a stored table with one row per `key`, however unevenly keys are used.
-
-    The column `size` counts the rows of each key. The `broadcast` largest groups are broadcast.
-    Every other group holds under 1 / `broadcast` of the rows, so it is safe to shuffle.
-    """
-    if groups.count() <= broadcast:
-        return rows.join(F.broadcast(groups), key, "left")
-    values = [column for column in groups.columns if column != key]
-    largest = groups.orderBy(F.desc(size), key).limit(broadcast)
-    others = groups.select(key, F.expr("0L AS _salt"), F.struct(*values).alias("_small"))
-    # Rows that have their group already are scattered, so they weigh on no task of the second join.
-    salt = F.when(F.col("_large").isNull(), 0).otherwise(F.xxhash64(*rows.columns))
-    return (
-        rows.join(F.broadcast(largest.select(key, F.struct(*values).alias("_large"))), key, "left")
-        .withColumn("_salt", salt)
-        .join(others, [key, "_salt"], "left")
-        .select(*rows.columns, *(F.coalesce("_large", "_small")[v].alias(v) for v in values))
-    )

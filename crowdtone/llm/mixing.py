@@ -98,9 +98,12 @@ class SourceMix:
         The one text at which a source reaches its target is cut off there.
         """
         key, row, takes = unique_name(), unique_name(), unique_name()
-        readings = self._pieces().groupBy("document", "size", "epoch").agg(F.sum("words").alias("n"))
-        wanted = readings.groupBy(F.col("document").alias(key)).agg(
-            F.collect_list(F.struct("n", "size")).alias(takes)
+        wanted = (
+            self._pieces()
+            .groupBy("document", "size", "epoch")
+            .agg(F.sum("words").alias("n"))
+            .groupBy(F.col("document").alias(key))
+            .agg(F.collect_list(F.struct("n", "size")).alias(takes))
         )
         rows = self._docs.select(_identity().alias(key), F.struct("*").alias(row))
         taken = first_per_key(rows, key, key).join(wanted, key).select(row, F.inline(takes))
@@ -128,7 +131,8 @@ class SourceMix:
         while True:
             spent = f"{level!r}D * weight >= {supply}"
             left = f"{self._mixture.budget}D * sum(source_size) - sum(if({spent}, {supply}, 0))"
-            (raised,) = sources.selectExpr(f"try_divide({left}, sum(if({spent}, 0, weight)))").first()
+            sharing = f"sum(if({spent}, 0, weight))"
+            (raised,) = sources.selectExpr(f"try_divide({left}, {sharing})").first()
             if raised is None or raised <= level:
                 return sources.selectExpr("*", f"least({level!r}D * weight, {supply}) AS target")
             level = raised

@@ -1,4 +1,4 @@
-"""Each corpus operator as a named query over a data folder, with the settings used in production."""
+"""Each corpus operator as a named query over a data folder, with production settings."""
 
 import os
 from pathlib import Path

@@ -61,7 +61,6 @@ class TokenCounter:
             if places.shape[1] <= _BATCHED_LENGTH:
                 counts[rows] -= self._pairs.count_merges(symbols[places])
             else:
-                counts[rows] -= [
-                    len(merge_steps(self._vocabulary, word)) for word in words.take(rows).to_pylist()
-                ]
+                long_words = words.take(rows).to_pylist()
+                counts[rows] -= [len(merge_steps(self._vocabulary, word)) for word in long_words]
         return counts

@@ -79,7 +79,7 @@ class PairTable:
         return self._merged[places].reshape(left.shape)
 
     def count_merges(self, words: np.ndarray) -> np.ndarray:
-        """Do what `merge_steps` does for rows of character ids at once, and count each row's merges."""
+        """Merge rows of character ids together, as `merge_steps` would, and count the merges."""
         merges, rows = np.zeros(len(words), np.int64), np.arange(len(words))
         words = np.pad(words, ((0, 0), (1, 1)), constant_values=self.inert)
         offers = self.merged(words[:, :-1], words[:, 1:])

@@ -77,7 +77,8 @@ def test_every_stretch_of_the_schedule_has_the_weights(spark, many_partitions):
     filled, read, owners = Counter(), Counter(), {}
     for piece in schedule:
         assert owners.setdefault(piece.slot, piece.source) == piece.source
-        assert (piece.place, piece.first_word) == (filled[piece.slot], read[piece.doc_id, piece.epoch])
+        assert piece.place == filled[piece.slot]
+        assert piece.first_word == read[piece.doc_id, piece.epoch]
         filled[piece.slot] += piece.words
         read[piece.doc_id, piece.epoch] += piece.words
     assert list(owners) == list(range(len(owners))) and set(owners.values()) == set(shares)

@@ -25,10 +25,11 @@ def numbered(text, k):
 
 def by_definition(scheme, one, other, trials=1_500):
     """Draw true permutations, and count how often both texts pick the same k-mers in one order."""
-    texts, draws, agreed = [list(numbered(text, scheme.k)) for text in (one, other)], random.Random(0), 0
+    texts = [list(numbered(text, scheme.k)) for text in (one, other)]
+    draws, agreed = random.Random(0), 0
     for _ in range(trials):
         rank = {kmer: draws.random() for kmers in texts for kmer in kmers}
-        picks = [sorted(sorted(kmers, key=rank.get)[: scheme.picks], key=kmers.index) for kmers in texts]
+        picks = [sorted(sorted(own, key=rank.get)[: scheme.picks], key=own.index) for own in texts]
         agreed += picks[0] == picks[1]
     return agreed / trials
 
@@ -45,7 +46,8 @@ def by_definition(scheme, one, other, trials=1_500):
 @pytest.mark.parametrize("picks", [1, 2, 3])
 def test_likeness_is_the_chance_of_picking_the_same_tuple(one, other, picks):
     scheme = OrderMinHash(k=5, picks=picks, entries=2_048)
-    assert agreement(scheme, one, other) == pytest.approx(by_definition(scheme, one, other), abs=0.06)
+    expected = by_definition(scheme, one, other)
+    assert agreement(scheme, one, other) == pytest.approx(expected, abs=0.06)
 
 
 def test_equal_kmers_are_told_apart_by_their_number():

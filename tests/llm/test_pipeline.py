@@ -52,7 +52,8 @@ def test_sources_reach_their_targets(results):
     for sizes, rows in ((before, results[2]), (after, results[3])):
         for row in rows:
             sizes[row.source] += len(words_of(row.text))
-    assert all(abs(after[source] - target) <= 0.5 for source, target in exact_targets(before).items())
+    for source, target in exact_targets(before).items():
+        assert abs(after[source] - target) <= 0.5
 
 
 def test_tokens_spell_the_mixed_documents(results, library):

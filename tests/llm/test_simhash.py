@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from crowdtone.llm import queries
 from crowdtone.llm.dedup.simhash import SimHash, close_links, drop_near_copies, near_copy_groups
-from crowdtone.llm.frames import join_groups
 from tests.comparison import tuples_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, words_of
 
@@ -68,15 +67,8 @@ def test_crowded_buckets_lose_no_link(spark, many_partitions, settings):
     signed = [(node, (bits + 2**63) % 2**64 - 2**63) for node, bits in prints.items()]
     table = spark.createDataFrame(signed, "node long, fingerprint long")
     links = tuples_of(close_links(table, settings))
-    assert components(prints, links) == components(prints, close_pairs(prints, settings.max_distance))
-
-
-def test_groups_beyond_the_broadcast_bound_are_joined_too(spark):
-    rows = spark.range(200).selectExpr("id", "if(id < 100, 0, id % 20) AS key")
-    groups = rows.where("key < 15").groupBy("key").count()
-    joined = join_groups(rows, groups, "key", "count", broadcast=3)
-    columns = ("id", "key", "count")
-    assert tuples_of(joined, *columns) == tuples_of(rows.join(groups, "key", "left"), *columns)
+    expected = close_pairs(prints, settings.max_distance)
+    assert components(prints, links) == components(prints, expected)
 
 
 def test_an_empty_table_stays_empty(spark):
