@@ -1,6 +1,5 @@
-"""The nodes of many pages as arrays: their features, and the best consistent choice among them."""
+"""The nodes of many pages as arrays, and the best consistent choice among them."""
 
-import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -8,67 +7,36 @@ import numpy as np
 from crowdtone.llm.batches import offsets_of
 from crowdtone.llm.pages.dom import TEXT, parse
 
-# Tags, and words in class names, ids and roles, grouped by the part of a page that they suggest.
-CUES = {
-    "article": "<article> <main>",
-    "content": "article articlebody body content entry main post prose story text",
-    "menu": "<menu> <nav> breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager "
-    "pagination skip tabs toc toolbar",
-    "header": "<header> banner brand head header logo masthead tagline top topbar",
-    "footer": "<footer> bottom colophon contentinfo copyright foot footer imprint legal",
-    "sidebar": "<aside> aside bio complementary more popular rail recommended related secondary "
-    "side sidebar teaser trending widget",
-    "notice": "<dialog> alert alertdialog consent cookie cookies dialog disclaimer gdpr modal "
-    "notice notification overlay paywall popup privacy",
-    "advert": "ad ads adsbygoogle adslot adv advert advertisement advertising adverts promo "
-    "promoted promotion sponsor sponsored",
-    "form": "<fieldset> <form> <search> cta form login newsletter search signup subscribe",
-    "comments": "comment commentlist comments discussion disqus feedback reactions replies reply "
-    "respond response responses thread",
-    "meta": "author byline date meta share sharing social tags",
-}
-TAG_KINDS = {
-    "text": TEXT,
-    "paragraph": "p",
-    "headline": "h1",
-    "heading": "h2 h3 h4 h5 h6",
-    "list": "dd dl dt li ol ul",
-    "table": "caption table tbody td tfoot th thead tr",
-    "inset": "blockquote figcaption figure pre",
-}
-
-_CUE_BIT = {word: 1 << bit for bit, words in enumerate(CUES.values()) for word in words.split()}
-_KIND = {tag: kind for kind, tags in enumerate(TAG_KINDS.values()) for tag in tags.split()}
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_CLUTTER_CUES = slice(2, None)
-
 
 class Forest:
-    """Parsed pages. Page `i` has the nodes from `offsets[i]`, parents before their children."""
+    """Parsed pages. Page `i` has the nodes from `offsets[i]`, parents before their children.
+
+    A page's `root` is its own `parent`.
+    """
 
     def __init__(self, pages: Iterable[str]) -> None:
         trees = [parse(html) for html in pages]
         self.nodes = [node for tree in trees for node in tree]
         self.offsets = offsets_of(np.array([len(tree) for tree in trees], np.int64))
-        self._root = np.repeat(self.offsets[:-1], np.diff(self.offsets))
-        self._parent = self._root + np.maximum(self._column("parent"), 0)
-        self._depth = self._column("depth")
-        by_depth = np.argsort(self._depth, kind="stable")
-        self._levels = np.split(by_depth, np.flatnonzero(np.diff(self._depth[by_depth])) + 1)[1:]
+        self.root = np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        self.parent = self.root + np.maximum(self.column("parent"), 0)
+        self.depth = self.column("depth")
+        by_depth = np.argsort(self.depth, kind="stable")
+        self._levels = np.split(by_depth, np.flatnonzero(np.diff(self.depth[by_depth])) + 1)[1:]
         self.is_text = np.array([node.tag == TEXT for node in self.nodes], bool)
 
     def upward(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
         """Combine each node's value with those of all below it."""
         values = values.astype(np.float64)
         for level in reversed(self._levels):
-            combine.at(values, self._parent[level], values[level])
+            combine.at(values, self.parent[level], values[level])
         return values
 
     def downward(self, values: np.ndarray, combine: np.ufunc = np.maximum) -> np.ndarray:
         """Combine each node's value with those of all above it."""
         values = values.copy()
         for level in self._levels:
-            values[level] = combine(values[level], values[self._parent[level]])
+            values[level] = combine(values[level], values[self.parent[level]])
         return values
 
     def decode(self, log_odds: np.ndarray) -> np.ndarray:
@@ -82,105 +50,13 @@ class Forest:
         gains, best_child = np.zeros(len(value)), np.where(self.is_text, 0, -np.inf)
         for level in reversed(self._levels):
             value[level] += gains[level] + np.minimum(best_child[level], 0)
-            np.add.at(gains, self._parent[level], np.maximum(value[level], 0))
-            np.maximum.at(best_child, self._parent[level], value[level])
+            np.add.at(gains, self.parent[level], np.maximum(value[level], 0))
+            np.maximum.at(best_child, self.parent[level], value[level])
         roots = self.offsets[:-1]
         value[roots] += gains[roots] + np.minimum(best_child[roots], 0)
-        needed = (value == best_child[self._parent]) & (self._depth > 0)
+        needed = (value == best_child[self.parent]) & (self.depth > 0)
         return self.downward((value > 0) | needed, np.logical_and)
 
-    def features(self) -> np.ndarray:
-        """Describe every node by its subtree, its names, its depth and its siblings.
-
-        There is a row for each feature and a column for each node.
-        """
-        parent, root, is_text = self._parent, self._root, self.is_text
-        texts = [node.text for node in self.nodes]
-        own = np.array([len(text) for text in texts], np.float64)
-        kind = np.array([_KIND.get(node.tag, -1) for node in self.nodes])
-        block_kind = np.where(is_text, kind[parent], kind)
-        cues = self._cues()
-
-        chars, linked = self.upward(own), self.upward(self._column("linked"))
-        prose, leaves = chars - linked, self.upward(is_text)
-        page_share, link_share = _ratio(prose, prose[root]), _ratio(linked, chars)
-        headlines = self.upward((own - self._column("linked")) * (block_kind == _KIND["h1"])) > 0
-        paragraphs = self.upward(own * (block_kind == _KIND["p"]))
-        density = [
-            chars,
-            leaves,
-            _ratio(chars, leaves),
-            _ratio(chars, self.upward(~is_text)),
-            _ratio(paragraphs, chars),
-            self.upward(own, np.maximum),
-            link_share,
-            page_share,
-            headlines,
-        ]
-
-        # A wrapper of the whole article may be named "has-sidebar", or be one large form.
-        holds_article = self.upward(cues[0]) - cues[0] > 0
-        wrapper = headlines & (paragraphs > 0) & ((page_share > 0.5) | holds_article)
-        clutter = cues[_CLUTTER_CUES] & ~wrapper
-        within = self.downward(np.vstack([cues[: _CLUTTER_CUES.start], clutter]).T).T
-        cluttered = within[_CLUTTER_CUES].any(axis=0)
-        free_own = (own - self._column("linked")) * ~cluttered
-        free = self.upward(free_own)
-        free_share = _ratio(free, free[root])
-        marked = [self.upward(free_own * inside) for inside in within[: _CLUTTER_CUES.start]]
-        names = [
-            *within,
-            cluttered,
-            free_share,
-            *(_ratio(amount, amount[root]) for amount in marked),
-            *(_ratio(amount[root], free[root]) for amount in marked),
-            _ratio(self.upward(own * np.array(["©" in text for text in texts], bool)), chars),
-        ]
-
-        # Wrappers with one child say nothing, so context is the nearest ancestor with more text.
-        context = self.downward(np.where(chars < chars[parent], parent, root))
-        siblings = np.bincount(parent, (self._depth > 0) & (chars > 0), len(own))
-        same_kind = parent * (len(TAG_KINDS) + 1) + kind + 1
-        earlier = np.cumsum(free_own) - free_own
-        headlines_before = np.cumsum(headlines & is_text & ~cluttered)
-        place = [
-            self._depth,
-            siblings[context],
-            np.bincount(same_kind, minlength=1)[same_kind],
-            _ratio(chars * siblings[context], chars[context]),
-            _ratio(earlier - earlier[root], free[root]),
-            headlines_before - headlines_before[root],
-            headlines[root],
-            *(
-                values[ancestor]
-                for ancestor in (context, context[context])
-                for values in (link_share, free_share, _ratio(chars, chars[root]), headlines)
-            ),
-        ]
-        # The text just before a node and just after its subtree, if that is on the same page.
-        places, text_places = np.arange(len(own)), np.append(np.flatnonzero(is_text), 0)
-        after = np.searchsorted(text_places[:-1], places + self.upward(np.ones(len(own))))
-        before = np.searchsorted(text_places[:-1], places) - 1
-        neighbours = [
-            np.where(is_text[side] & (root[side] == root) & beyond(side, places), values[side], -1)
-            for side, beyond in ((text_places[before], np.less), (text_places[after], np.greater))
-            for values in (free_own, link_share)
-        ]
-        kinds = [is_text, *(block_kind == kind for kind in range(1, len(TAG_KINDS)))]
-        return np.array([*density, *names, *place, *neighbours, *kinds], np.float32)
-
-    def _column(self, field: str) -> np.ndarray:
+    def column(self, field: str) -> np.ndarray:
+        """Give an integer field of all nodes."""
         return np.array([getattr(node, field) for node in self.nodes], np.int64)
-
-    def _cues(self) -> np.ndarray:
-        """Give a row for each of `CUES` that marks the nodes that have it."""
-        known: dict[tuple[str, str], int] = {}
-        for tag, names in {(node.tag, node.names) for node in self.nodes}:
-            words = [f"<{tag}>", *map(str.lower, _NAME_WORDS.findall(names))]
-            known[tag, names] = sum({_CUE_BIT.get(word, 0) for word in words})
-        bits = np.array([known[node.tag, node.names] for node in self.nodes], np.int64)
-        return (bits >> np.arange(len(CUES))[:, None] & 1).astype(bool)
-
-
-def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return part / np.maximum(whole, 1)

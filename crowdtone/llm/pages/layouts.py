@@ -8,7 +8,7 @@ import random
 import string
 from collections.abc import Callable, Iterator
 
-from crowdtone.llm.pages.forest import CUES
+from crowdtone.llm.pages.features import CUES
 
 _NAMES = {part: [word for word in words.split() if word[0] != "<"] for part, words in CUES.items()}
 _LANDMARKS = {
@@ -18,7 +18,7 @@ _LANDMARKS = {
     "footer": ["footer"],
     "sidebar": ["aside"],
 }
-_WRAPPER_NAMES = ["", "", "container", "page", "wrap", "row", "content", "main", "has-sidebar"]
+_WRAPPER_NAMES = ["", "", "container", "page", "wrap", "row", "content", "main", "sidebar-right"]
 
 
 def annotated_layouts(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -35,7 +35,7 @@ class _Page:
     def __init__(self, draws: random.Random, lexicon: list[str]) -> None:
         self._draws, self._lexicon = draws, lexicon
         self._landmarks = draws.choice([0, 0, 0.5, 1, 1])
-        self._telling_names = draws.choice([0, 0.6, 1, 1, 1])
+        self._telling_names = draws.choice([0, 0, 0.6, 1, 1, 1])
         self._paragraph_words = draws.choice([4, 15, 40, 80, 150, 600])
         self.main_text: list[str] = []
 
@@ -45,6 +45,9 @@ class _Page:
         columns = [self._wrap(self._article() + after), self._some({self._sidebar: 0.5})]
         self._draws.shuffle(columns)
         bottom = self._some({self._advert: 0.2, self._form: 0.2, self._footer: 0.8})
+        if self._maybe(0.04):
+            self.main_text.clear()
+            return self._menu() + top + self._some({self._sidebar: 0.4}) + bottom
         if self._maybe(0.12):
             rows = (top, "<td>".join(columns), bottom)
             return f"<table>{''.join(f'<tr><td>{row}' for row in rows if row)}</table>"
@@ -108,7 +111,8 @@ class _Page:
         self.main_text.append(self._words(most_words))
         words = self.main_text[-1].split()
         if self._maybe(0.2):
-            for place in self._draws.sample(range(len(words)), len(words) // 4):
+            linked = round(len(words) * self._draws.choice([0.1, 0.1, 0.2, 0.3, 0.6, 1]))
+            for place in self._draws.sample(range(len(words)), linked):
                 words[place] = f"<a>{words[place]}</a>"
         return " ".join(words)
 
@@ -139,10 +143,12 @@ class _Page:
     def _comments(self) -> str:
         tag = self._draws.choice(["div", "div", "li", "article"])
         author = self._draws.choice(["<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""])
+        reply = self._draws.choice(["", "<a>Reply</a>"])
         words, part = self._draws.choice([15, 50, 150]), self._draws.choice(["comments", None])
 
         def comment() -> str:
-            return self._named(tag, part, author.format(self._words(2)) + self._blurb(words))
+            said = author.format(self._words(2)) + self._blurb(words)
+            return self._named(tag, part, said + reply)
 
         thread = self._several(comment, 5)
         if part and self._telling_names == 1 and self._maybe(0.2):
@@ -185,6 +191,8 @@ class _Page:
 
     def _named(self, tag: str, part: str | None, inner: str) -> str:
         name = self._draws.choice(_NAMES[part]) if part and self._maybe(self._telling_names) else ""
+        if name and self._maybe(0.2):
+            name = f"{self._draws.choice(_NAMES['content'])}-{name}"
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _wrap(self, inner: str) -> str:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from crowdtone.llm.frames import text_udf, whole_text
 from crowdtone.llm.pages.boosting import BoostedTrees, Boosting
+from crowdtone.llm.pages.features import node_features
 from crowdtone.llm.pages.forest import Forest
 from crowdtone.llm.pages.layouts import annotated_layouts
 
-_DEFAULT_LAYOUTS = 1_500
+_DEFAULT_LAYOUTS = 2_500
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
@@ -64,12 +65,12 @@ def _fit(annotated: Iterable[tuple[str, str]], boosting: Boosting) -> BoostedTre
         for node in range(*forest.offsets[page : page + 2]):
             if wanted.startswith(block := forest.nodes[node].text + " ", found):
                 is_main[node], found = True, found + len(block)
-    return boosting.fit(forest.features(), forest.upward(is_main, np.maximum))
+    return boosting.fit(node_features(forest), forest.upward(is_main, np.maximum))
 
 
 def _main_texts(model: BoostedTrees, pages: pa.Array) -> pa.Array:
     forest = Forest(pages.to_pylist())
-    chosen = np.flatnonzero(forest.decode(model.log_odds(forest.features())) & forest.is_text)
+    chosen = np.flatnonzero(forest.decode(model.log_odds(node_features(forest))) & forest.is_text)
     blocks = [forest.nodes[node].text for node in chosen]
     bounds = chosen.searchsorted(forest.offsets)
     return pa.array((" ".join(blocks[a:b]) for a, b in zip(bounds, bounds[1:])), pa.string())

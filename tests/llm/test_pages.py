@@ -104,7 +104,8 @@ def test_hand_written_layouts(spark):
 def test_held_out_layouts(spark):
     pages, texts = zip(*annotated_layouts(200, seed=1))
     pairs = [(set(a.split()), set(b.split())) for a, b in zip(extracted(spark, pages), texts)]
-    assert np.mean([len(found & true) / len(found | true) for found, true in pairs]) > 0.95
+    overlaps = [len(a & b) / len(a | b) if a | b else 1 for a, b in pairs]
+    assert np.mean(overlaps) > 0.95
 
 
 def test_odd_repeated_deep_and_long_pages(spark):
