@@ -4,6 +4,9 @@ Each source is shuffled, laid end to end and cut into *blocks* of equally many w
 row of *slots*, one for each block. Slot numbers times the golden ratio fall evenly over a circle,
 which the sources divide by their cumulative weights. So a source's slots are evenly spaced, and
 its n-th slot takes its n-th block.
+
+One source may be a large share of the corpus. Its row of documents, its *stream*, is therefore cut
+into *shelves*, and running sums are taken inside each shelf and over the shelves' subtotals.
 """
 
 import math
@@ -172,6 +175,7 @@ class SourceMix:
     def _slots(self) -> DataFrame:
         """Give every `slot` its source, and its rank among the source's slots as `block`."""
         blocks = f"ceil(round(target) / {self._mixture.block_words}) AS blocks"
+        # Running sums are per key, and all sources lie on the one circle.
         shares = self._sources.selectExpr("stream", "size(stream) AS circle", blocks)
         (total,) = shares.selectExpr("coalesce(sum(blocks), 0)").first()
         arcs = with_running_sums(shares.where("blocks > 0"), "circle", "stream", ["blocks"])

@@ -16,7 +16,7 @@ from crowdtone.llm.filters.toxicity import estimate_prior, fit_toxicity_classifi
 from crowdtone.llm.frames import whole_text
 from crowdtone.llm.mixing import SourceMix
 from crowdtone.llm.pages.main_text import extract_main_text
-from crowdtone.llm.tokens.codec import decode_tokens, encode_texts
+from crowdtone.llm.tokens.codec import encode_and_verify
 from crowdtone.llm.tokens.counts import count_tokens
 from crowdtone.llm.tokens.vocabulary import Vocabulary
 from crowdtone.session import spread
@@ -112,14 +112,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and check that its tokens decode to its text."""
-    vocabulary = production_vocabulary()
-    encoded = encode_texts(_documents(spark, data_dir), vocabulary)
-    return decode_tokens(encoded, vocabulary, into="decoded").select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.col("decoded") == whole_text()).alias("round_trip"),
+    return encode_and_verify(_documents(spark, data_dir), production_vocabulary()).selectExpr(
+        "doc_id", "token_ids", "n_tokens", "sha2(decoded, 256) AS decoded_sha256", "round_trip"
     )
 
 

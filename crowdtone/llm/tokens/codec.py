@@ -49,6 +49,13 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, into: str = "text") -
     return rows.withColumn(into, F.make_valid_utf8(decode("token_ids").cast("string")))
 
 
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `token_ids`, `n_tokens`, their `decoded` text, and whether the `round_trip` holds."""
+    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary, into="decoded")
+    counted = decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return counted.withColumn("round_trip", whole_text() == F.col("decoded"))
+
+
 def _encode(vocabulary: Vocabulary, segment: Segmenter, texts: pa.Array) -> pa.Array:
     words = vocabulary.pre_tokens(texts)
     pieces = segment(words.distinct).take(words.sequence)
