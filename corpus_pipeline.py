@@ -5,6 +5,8 @@ Every stage takes the documents that the one before it kept. All but the last re
 of one stage only.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from crowdtone.llm import queries
 from crowdtone.llm.dedup.repeats import kept_text, remove_repeats
 from crowdtone.llm.dedup.simhash import drop_near_copies
 from crowdtone.llm.mixing import SourceMix
-from crowdtone.llm.tokens.codec import encode_texts
-from crowdtone.session import materialize_as_table, spread
+from crowdtone.llm.tokens.codec import encode_and_verify
+from crowdtone.session import build_session, materialize_as_table, spread
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -53,11 +55,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by its `token_ids` and `n_tokens`. A null text has none."""
-    encoded = encode_texts(_inputs(docs), queries.production_vocabulary())
-    return encoded.selectExpr(
-        "doc_id", "lang", "source", "token_ids", "bigint(size(token_ids)) AS n_tokens"
-    )
+    """Replace every row's text by its `token_ids`, and check that they decode to it.
+
+    A null or empty text has no tokens, and repeated rows stay repeated.
+    """
+    encoded = encode_and_verify(_inputs(docs), queries.production_vocabulary())
+    return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")
 
 
 STAGES = [
@@ -77,9 +80,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Build the training corpus of a data folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--out", required=True, help="new Parquet table for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
 def _inputs(docs: DataFrame) -> DataFrame:
     return spread(docs.select(*COLUMNS))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
