@@ -120,7 +120,8 @@ class SourceMix:
         """Share the budget by weight. What a source cannot supply goes to the others."""
         sources = self._sizes.groupBy("stream").agg(F.sum("size").alias("source_size"))
         if isinstance(weights, DataFrame):
-            listed = weights.where("weight > 0").groupBy(F.array("source").alias("stream"))
+            usable = weights.where("weight > 0 AND weight < double('inf')")
+            listed = usable.groupBy(F.array("source").alias("stream"))
             weighted = sources.join(listed.agg(F.max("weight").alias("weight")), "stream", "left")
             sources, weight = materialize_as_table(weighted), F.coalesce("weight", F.lit(0))
         else:

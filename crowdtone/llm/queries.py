@@ -13,7 +13,6 @@ from crowdtone.llm.filters.quality_classifier import fit_quality_classifier
 from crowdtone.llm.filters.quality_rules import judge_documents
 from crowdtone.llm.filters.samples import held_out, training_labels
 from crowdtone.llm.filters.toxicity import estimate_prior, fit_toxicity_classifier
-from crowdtone.llm.frames import whole_text
 from crowdtone.llm.mixing import SourceMix
 from crowdtone.llm.pages.main_text import extract_main_text
 from crowdtone.llm.tokens.codec import encode_and_verify
