@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crowdtone.session import shuffle_width
 
 BROADCAST_GROUPS = 20_000
+BROADCAST_BYTES = 16 * 2**20
 
 
 def with_group_values(
@@ -76,12 +77,20 @@ def join_groups(
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join rows, inner or left, to a table of any size, when nobody knows which keys are hot.
 
-    Rows are salted, and only their distinct keys and salts meet the table. They are read twice.
+    A table that measures up to `broadcast_bytes` is broadcast. Otherwise the rows are read twice:
+    they are salted, and only their distinct keys and salts meet the table.
     """
+    (size,) = table.selectExpr("sum(octet_length(string(struct(*))))").first()
+    if (size or 0) <= broadcast_bytes:
+        return rows.join(F.broadcast(table), keys, how)
     salts = F.lit(4 * shuffle_width(rows.sparkSession))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     wanted = salted.select(*keys, "_salt").distinct().join(table, keys)

@@ -51,4 +51,5 @@ def test_joins_that_avoid_hot_keys_equal_a_plain_one(spark):
     columns = ("id", "key", "count")
     expected = tuples_of(rows.join(groups, "key", "left"), *columns)
     assert tuples_of(join_groups(rows, groups, "key", "count", broadcast=3), *columns) == expected
-    assert tuples_of(look_up(rows, groups, ["key"], "left"), *columns) == expected
+    for limit in (0, 1_000):
+        assert tuples_of(look_up(rows, groups, ["key"], "left", limit), *columns) == expected
