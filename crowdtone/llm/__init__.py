@@ -1,4 +1,7 @@
 """Operators that turn raw documents into training data for language models.
 
+Every operator reads texts whole, however long they are, and turns an empty table into an empty one.
+Its docstring says what becomes of nulls, ties, repeated rows and other columns.
+
 Nothing else in the library depends on this package.
 """

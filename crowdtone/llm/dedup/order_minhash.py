@@ -96,7 +96,8 @@ def fingerprint_texts(
     share of entries, from 0 to 1, in which it agrees with `text`.
 
     Equal texts have equal fingerprints, and a null text is empty. Rows are handled independently,
-    without a shuffle. Other columns pass through unless they have the name of a new one.
+    without a shuffle. Other columns pass through unless they have the name of a new one. Of tied
+    hashes the earlier is picked, no text is too long, and an empty table stays empty.
     """
     prints = ["fingerprint", *(f"{name}_fingerprint" for name in against)]
     shares = [f"near_{name}" for name in against]

@@ -62,7 +62,8 @@ def near_copy_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
 
     Links are followed through any number of documents, and none is lost however many copies there
     are. A null text is empty, and links like any other. Repeated rows stay repeated. A row without
-    an id is in no group and links nothing. No other column is read.
+    an id is in no group and links nothing. No other column is read. A bit on which the shingles
+    tie is 0, no text is too long, and an empty table stays empty.
     """
     bits = fingerprint(whole_text(), settings.shingle_words)
     prints = materialize_as_table(docs.select("doc_id", bits.alias("fingerprint")))

@@ -76,7 +76,8 @@ class LinearModel:
         """Add the column `into`, or replace it: how likely the whole `text` has label 1.
 
         Nothing but the text is read, and nothing is shuffled, so repeated rows stay repeated.
-        A null text is empty, and gets a score like any other.
+        A null text is empty, and gets a score like any other. No text is too long, and an empty
+        table stays empty.
         """
         # Marked as it is, the function is evaluated once even if a filter uses its result too.
         probability = text_udf(self._probabilities, "double").asNondeterministic()

@@ -63,7 +63,7 @@ def judge_documents(docs: DataFrame, settings: QualityRules = QualityRules()) ->
     The fences come from sketches of all documents that pass the base rules. Texts are read once
     and never shuffled. A null text has no words and fails; a null `lang` or `source` is a group
     like any other; a ratio on its fence passes. Repeated rows count, and are returned, as often as
-    they occur. No other column is read.
+    they occur. No other column is read, no text is too long, and an empty table stays empty.
     """
     too_repetitive = f"100 * n_repeat_words > {settings.max_repeat_percent} * n_words"
     measured = materialize_as_table(

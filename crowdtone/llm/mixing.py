@@ -51,7 +51,8 @@ class SourceMix:
     sequence that is repeated over the sources in code point order. A null source is one like any
     other, and comes last. Words lie between ASCII white space, and a null text has none. Rows that
     agree in id, source and text are one document. Everything depends on those three alone, so
-    reruns agree.
+    reruns agree and other columns may have any name. A long text spans many blocks, and an empty
+    table gives an empty mix.
     """
 
     def __init__(

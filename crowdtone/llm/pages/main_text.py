@@ -25,7 +25,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
 
     A null or empty page, or one without main text, gives the empty text. Rows are handled
     independently, without a shuffle, so repeated rows stay repeated. Other columns pass through,
-    except an earlier `text`.
+    except an earlier `text`. No page is too long or too deep, and an empty table stays empty.
     """
     extract = text_udf(partial(_main_texts, model or default_extractor()), "string")
     return pages.withColumn("text", extract(whole_text("html")))

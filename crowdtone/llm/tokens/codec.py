@@ -23,7 +23,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     so loses it; here that character falls back to bytes, and every text decodes to itself.
 
     Rows are encoded independently, without a shuffle, so repeated rows stay repeated. A null or
-    empty text has no ids. Other columns pass through, except an earlier `token_ids`.
+    empty text has no ids. Other columns pass through, except an earlier `token_ids`. No text is
+    too long, and an empty table stays empty.
     """
     kernel = partial(_encode, vocabulary, Segmenter(vocabulary))
     encode = text_udf(kernel, "array<int>", slice_bytes=6 * 2**20)

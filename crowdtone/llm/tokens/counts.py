@@ -24,7 +24,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `n_tokens`: the length of the BPE encoding of the whole `text`, without special tokens.
 
     Rows are counted independently, without a shuffle, so repeated rows stay repeated. A null or
-    empty text has 0 tokens. Other columns pass through, except an earlier `n_tokens`.
+    empty text has 0 tokens. Other columns pass through, except an earlier `n_tokens`. No text
+    is too long, and an empty table stays empty.
     """
     count = text_udf(TokenCounter(vocabulary), "long", slice_bytes=2**22)
     spaced = F.replace(whole_text(), F.lit(SPACE_MARK), F.lit(" "))
