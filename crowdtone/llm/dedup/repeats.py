@@ -3,13 +3,15 @@
 No suffix array of the whole corpus is needed for that: suffixes have to meet only if they begin
 alike. The *anchor* of a suffix is the least hash among the short strings inside its first
 `length` bytes, so suffixes that agree that far have the same anchor. Neighbouring suffixes mostly
-share theirs too, and travel together as one *segment* of text. Spark sorts the segments by anchor,
-and each task builds the suffix array of one bounded *block* of them after another.
+share theirs too, and travel together as one *segment* of text. Spark deals the segments by anchor
+into *shards*, and each task builds the suffix array of one bounded *block* of them after another.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from crowdtone.llm.batches import (
     find_runs,
     flatten,
     offsets_of,
+    row_slices,
     scramble,
     substrings,
     unflatten,
@@ -31,7 +34,11 @@ from crowdtone.llm.frames import unique_name, with_fields
 from crowdtone.operators.hot_keys import with_group_values
 from crowdtone.session import materialize_as_table, overridden, shuffle_width
 
-_SEGMENTS = "anchor long, doc long, version int, start int, bytes binary"
+# The segments that a task has for one shard travel as one row: their heads, and their bytes.
+_PACKETS = "shard int, heads binary, bytes binary"
+_HEAD = np.dtype(
+    [("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i4")]
+)
 # A repeated span; or, with a `prefix`, a suffix whose equals may be in other blocks.
 _FINDINGS = "doc long, version int, start int, end int, prefix binary"
 _RESULT = "kept binary, spans array<struct<start:int,end:int>>, n_removed long"
@@ -39,9 +46,14 @@ _RESULT = "kept binary, spans array<struct<start:int,end:int>>, n_removed long"
 # The suffixes whose anchors are computed together, and the most in one segment.
 _STRETCH = 2**16
 _SEGMENT_SUFFIXES = 2**12
+_PACKED_AT_ONCE = 16 * 2**20
+
+# The anchor of all segments that were scattered over several shards because theirs is crowded.
+_SCATTERED = 0
 
 # One document in so many is read to foresee crowded anchors. This decides only who does the work.
 _PREVIEW = 64
+_MOST_CROWDED = 100_000
 
 _DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -52,19 +64,21 @@ class RepeatSearch:
 
     The other settings never change the result. Longer anchors shuffle more text, but fewer
     unrelated suffixes share one. The anchors are taken in `waves`, and only one wave's shuffle is
-    on disk at a time. A task needs about 40 times `block_bytes` of memory.
+    on disk at a time. A task holds about twice `shard_bytes` of segments, and needs about 50
+    times `block_bytes` to sort them.
     """
 
     length: int = 50
     anchor_bytes: int = 20
-    waves: int = 4
-    block_bytes: int = 2**20
+    waves: int = 2
+    shard_bytes: int = 16 * 2**20
+    block_bytes: int = 2**19
 
     def __post_init__(self) -> None:
         if not 8 <= self.anchor_bytes <= self.length:
             raise ValueError("anchor_bytes must be between 8 and length")
-        if self.waves < 1 or self.block_bytes < 1:
-            raise ValueError("waves and block_bytes must be positive")
+        if min(self.waves, self.shard_bytes, self.block_bytes) < 1:
+            raise ValueError("waves, shard_bytes and block_bytes must be positive")
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -76,7 +90,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
     A null text is empty. Rows with the same id remove nothing from each other and each get a
     result, and a null id comes after all others. Other columns pass through unless they have the
-    name of a new one.
+    name of a new one. No text is too long, and an empty table stays empty.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
@@ -86,7 +100,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         _repeated_spans(docs.select(*identity, text.alias("text")), search)
         .repartition(F.struct("doc", "version"))
         .groupBy(F.struct("doc", "version").alias(key))
-        .agg(F.expr("collect_set(shiftleft(bigint(start), 32) + end)").alias(found))
+        .agg(F.expr("collect_set(shiftleft(bigint(end - start), 32) + start)").alias(found))
     )
     marked = docs.join(spans, F.struct(*identity) == F.col(key), "left")
     cut = F.arrow_udf(_cut, f"struct<{_RESULT}>")
@@ -105,14 +119,14 @@ def kept_text(kept: str = "kept") -> Column:
 
 def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """List spans, which may overlap, that cover exactly the bytes to remove."""
-    crowded = _crowded_anchors(texts, search)
-    salt = F.when(F.col("anchor").isin(crowded), F.hash("doc", "start")).otherwise(0)
+    tasks = shuffle_width(texts.sparkSession)
+    shards, crowded = _plan_shards(texts, search, tasks)
     waves = []
     with overridden(texts.sparkSession, _DROP_USED_SHUFFLES):
         for wave in range(search.waves):
-            segments = texts.mapInArrow(partial(_segments, search, wave), _SEGMENTS)
-            by_anchor = segments.repartition("anchor", salt).sortWithinPartitions("anchor")
-            findings = by_anchor.mapInArrow(partial(_search_blocks, search, crowded), _FINDINGS)
+            packets = texts.mapInArrow(partial(_packets, search, wave, shards, crowded), _PACKETS)
+            by_shard = packets.repartitionById(tasks, "shard").sortWithinPartitions("shard")
+            findings = by_shard.mapInArrow(partial(_search_shards, search), _FINDINGS)
             waves.append(materialize_as_table(findings))
     findings = reduce(DataFrame.union, waves)
     # Where an anchor was split over blocks, the first document of each block meets the others'.
@@ -123,18 +137,75 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     return findings.where("prefix IS NULL").union(beaten).drop("prefix")
 
 
-def _crowded_anchors(texts: DataFrame, search: RepeatSearch) -> list[int]:
-    """Find the anchors that would fill half a task. There are at most two for each task."""
-    shares = 2 * search.waves * shuffle_width(texts.sparkSession)
+def _plan_shards(texts: DataFrame, search: RepeatSearch, tasks: int) -> tuple[int, pa.Table]:
+    """Give the number of shards in a wave, and the heaviest anchors that would fill half of one.
+
+    Each such `anchor` comes with the number of `shares` to cut it into.
+    """
+    # A segment has about half as many suffixes as there are places for its anchor.
+    growth = 1 + 2 * search.length / (search.length - search.anchor_bytes + 2)
+    (text_bytes,) = texts.selectExpr("coalesce(sum(length(text)), 0)").first()
+    wave_bytes = growth * text_bytes / search.waves
+    shards = tasks * (int(wave_bytes / search.shard_bytes / tasks) + 1)
     preview = texts.where(f"pmod(xxhash64(doc, version), {_PREVIEW}) = 0")
-    loads = (
-        preview.mapInArrow(partial(_segments, search, None), _SEGMENTS)
-        .rollup("anchor")
-        .agg(F.expr("sum(length(bytes)) AS load"))
+    load = F.sum("size") * _PREVIEW * shards / wave_bytes
+    crowded = (
+        preview.mapInArrow(partial(_anchor_loads, search), "anchor long, size long")
+        .groupBy("anchor")
+        .agg(load.alias("load"), F.expr("count(*) AS segments"))
+        .where("load > 0.5 AND segments > 2")
+    )
+    heaviest = crowded.orderBy(F.desc("load")).limit(_MOST_CROWDED)
+    return shards, heaviest.selectExpr("anchor", "ceil(16 * load) AS shares").toArrow()
+
+
+def _anchor_loads(
+    search: RepeatSearch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return (segments.select(["anchor", "size"]) for segments in _segments(search, None, batches))
+
+
+def _packets(
+    search: RepeatSearch,
+    wave: int,
+    shards: int,
+    crowded: pa.Table,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Cut texts into the segments of one wave, and pack those by shard."""
+    waiting, size = [], 0
+    for segments in _segments(search, wave, batches):
+        waiting.append(segments)
+        size += segments["bytes"].nbytes
+        if size >= _PACKED_AT_ONCE:
+            yield _pack(pa.concat_batches(waiting), shards, crowded)
+            waiting, size = [], 0
+    if waiting:
+        yield _pack(pa.concat_batches(waiting), shards, crowded)
+
+
+def _pack(segments: pa.RecordBatch, shards: int, crowded: pa.Table) -> pa.RecordBatch:
+    heads = np.rec.fromarrays([segments[name].to_numpy() for name in _HEAD.names], _HEAD)
+    routes = segments["anchor"].to_numpy().copy()
+    listed = pc.index_in(segments["anchor"], crowded["anchor"])
+    scattered = np.flatnonzero(listed.is_valid())
+    heads.anchor |= 1
+    heads.anchor[scattered] = _SCATTERED
+    # Only the document decides the share, so a repeated task sends every suffix the same way.
+    draws = scramble(heads.doc[scattered] << 32 ^ heads.version[scattered]).view(np.int64)
+    routes[scattered] += draws % crowded["shares"].take(listed.drop_null()).to_numpy()
+    shard = (scramble(routes) % shards).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    bounds = np.flatnonzero(np.diff(shard[order], prepend=-1, append=-2))
+    data, offsets = flatten(segments["bytes"].take(order))
+    packed_heads = unflatten(heads.take(order).view(np.uint8), bounds * _HEAD.itemsize)
+    return pa.record_batch(
+        {
+            "shard": shard[order[bounds[:-1]]],
+            "heads": packed_heads.cast(pa.binary()),
+            "bytes": unflatten(data, offsets[bounds]).cast(pa.binary()),
+        }
     )
-    heaviest = dict(loads.orderBy(F.desc("load")).limit(shares + 1).collect())
-    total = heaviest.pop(None, 0)
-    return [anchor for anchor, load in heaviest.items() if load * shares > total]
 
 
 def _segments(
@@ -166,7 +237,8 @@ def _segments(
                     "doc": batch["doc"].to_numpy()[rows],
                     "version": batch["version"].to_numpy()[rows],
                     "start": (starts - offsets[rows]).astype(np.int32),
-                    "bytes": substrings(data, starts, ends).cast(pa.binary()),
+                    "size": ends - starts,
+                    "bytes": substrings(data, starts, ends),
                 }
             )
 
@@ -185,72 +257,99 @@ def _anchors(data: np.ndarray, search: RepeatSearch) -> np.ndarray:
     return least
 
 
-def _search_blocks(
-    search: RepeatSearch, crowded: list[int], batches: Iterator[pa.RecordBatch]
+def _search_shards(
+    search: RepeatSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Search segments that arrive in anchor order, one block at a time."""
-    for block, split in _blocks(_contested(batches, crowded), search.block_bytes):
-        incomplete = np.isin(block["anchor"].to_numpy(), [*crowded, *split])
-        yield from _search_block(block, incomplete, search.length)
+    """Search packets that arrive in the order of their shards, one block at a time."""
+    for _, parts in groupby(_unpack(batches), key=itemgetter(0)):
+        for heads, segments, split in _portions(map(itemgetter(1, 2), parts), search.shard_bytes):
+            for rows, incomplete in _blocks(heads, split, search.block_bytes):
+                block = heads.take(rows), segments.take(rows)
+                yield from _search_block(*block, incomplete, search.length)
 
 
-def _contested(batches: Iterator[pa.RecordBatch], crowded: list[int]) -> Iterator[pa.RecordBatch]:
-    """Pass over the anchors that are seen whole and in one document only: they hold no repeat."""
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
     for batch in batches:
-        anchors, docs = batch["anchor"].to_numpy(), batch["doc"].to_numpy()
-        firsts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-        shared = np.minimum.reduceat(docs, firsts) < np.maximum.reduceat(docs, firsts)
-        shared |= np.isin(anchors[firsts], crowded)
-        shared[[0, -1]] = True
-        yield batch.filter(np.repeat(shared, np.diff(firsts, append=len(batch))))
+        shards = batch["shard"].to_numpy()
+        for first, end in pairwise(np.flatnonzero(np.diff(shards, prepend=-1, append=-1))):
+            heads, data = (flatten(batch[column][first:end])[0] for column in ("heads", "bytes"))
+            heads = heads.view(_HEAD)
+            yield shards[first], heads, unflatten(data, offsets_of(heads["size"]))
+
+
+def _portions(
+    parts: Iterator[tuple[np.ndarray, pa.Array]], expected: int
+) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """Gather a shard's heads and segments, and name the anchors that are not there in full.
+
+    A shard that grows to twice its `expected` bytes gives up its heaviest anchors early.
+    """
+
+    def joined() -> tuple[np.ndarray, pa.Array]:
+        heads, segments = zip(*held)
+        return np.concatenate(heads), pa.concat_arrays(segments)
+
+    held, size, split = [], 0, np.array([_SCATTERED])
+    for part in parts:
+        if size > 2 * expected:
+            heads, segments = joined()
+            anchors, anchor_of = np.unique(heads["anchor"], return_inverse=True)
+            loads = np.bincount(anchor_of, heads["size"])
+            by_load = np.argsort(loads)
+            split = np.union1d(split, anchors[by_load[np.cumsum(loads[by_load]) > expected]])
+            leaving = np.isin(heads["anchor"], split)
+            yield heads[leaving], segments.filter(leaving), split
+            held = [(heads[~leaving], segments.filter(~leaving))]
+            size = heads["size"][~leaving].sum()
+        held.append(part)
+        size += part[0]["size"].sum()
+    yield *joined(), split
 
 
 def _blocks(
-    batches: Iterator[pa.RecordBatch], limit: int
-) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
-    """Regroup segments into blocks of about `limit` bytes, and name the anchors cut at their edges.
+    heads: np.ndarray, split: np.ndarray, limit: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the segments of each block, and mark those whose anchor is in other blocks too.
 
-    Only an anchor that fills a block by itself is cut.
+    An anchor that is seen whole and in one document only holds no repeat, and is in no block. Only
+    an anchor that fills a block by itself is cut.
     """
-    pending, cut = None, []
-    for batch in batches:
-        pending = batch if pending is None else pa.concat_batches([pending, batch])
-        while (full := int(np.searchsorted(flatten(pending["bytes"])[1], limit))) < len(pending):
-            anchors = pending["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchors, anchors[full]))
-            begun, cut = cut, [] if whole else [int(anchors[full])]
-            yield pending[: whole or full], begun + cut
-            pending = pending[whole or full :]
-    if pending is not None:
-        yield pending, cut
+    order = np.argsort(heads["anchor"])
+    anchors, docs = heads["anchor"][order], heads["doc"][order]
+    firsts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+    counts = np.diff(firsts, append=len(order))
+    elsewhere = np.isin(anchors[firsts], split)
+    shared = elsewhere | (np.minimum.reduceat(docs, firsts) < np.maximum.reduceat(docs, firsts))
+    order, incomplete = order[np.repeat(shared, counts)], np.repeat(elsewhere, counts * shared)
+    places, bounds = offsets_of(heads["size"][order]), offsets_of(counts[shared])
+    for together in row_slices(places[bounds], limit):
+        first, end = bounds[together.start], bounds[together.stop]
+        parts = list(row_slices(places[first : end + 1], limit))
+        for part in parts:
+            yield order[first:end][part], incomplete[first:end][part] | (len(parts) > 1)
 
 
 def _search_block(
-    block: pa.RecordBatch, incomplete: np.ndarray, length: int
+    heads: np.ndarray, segments: pa.Array, incomplete: np.ndarray, length: int
 ) -> Iterator[pa.RecordBatch]:
-    """Find a block's repeats in its suffix array, where equal beginnings are neighbours."""
-    # Each segment ends in its own number, so that ties do not run on through rows of copies.
-    numbers = np.arange(len(block), dtype=">u4").view(np.uint8)
-    terminators = unflatten(numbers, np.arange(0, len(numbers) + 1, 4)).cast(pa.binary())
-    segments = block["bytes"].cast(pa.binary())
-    text, offsets = flatten(pc.binary_join_element_wise(segments, terminators, b""))
-    counts = np.diff(offsets) - 4 - length + 1
-    starts = np.arange(counts.sum()) + np.repeat(offsets[:-1] - offsets_of(counts)[:-1], counts)
-    doc_at = np.repeat(block["doc"].to_numpy(), np.diff(offsets))
-
-    sorter, repeated = SuffixSorter(text), np.zeros(len(text), bool)
-    for suffixes in sorter.buckets(starts):
-        firsts, docs = np.flatnonzero(~sorter.share_prefix(suffixes, length)), doc_at[suffixes]
-        earliest = np.repeat(np.minimum.reduceat(docs, firsts), np.diff(firsts, append=len(docs)))
-        repeated[suffixes[docs > earliest]] = True
+    """Give the spans of suffixes that begin as in an earlier document, and those still in doubt."""
+    distinct = segments.dictionary_encode()
+    text, text_offsets = flatten(distinct.dictionary)
+    copy_of, counts = distinct.indices.to_numpy(), heads["size"] - length + 1
+    offsets = offsets_of(counts)
+    suffixes = np.arange(offsets[-1]) + np.repeat(text_offsets[copy_of] - offsets[:-1], counts)
+    first_docs = np.full(len(distinct.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(first_docs, copy_of, heads["doc"])
+    earliest = _earliest_documents(text, text_offsets, first_docs, length)
+    repeated = np.repeat(heads["doc"], counts) > earliest[suffixes]
 
     def findings(first: np.ndarray, last: np.ndarray, prefixes: pa.Array) -> pa.RecordBatch:
         rows = np.searchsorted(offsets, first, "right") - 1
-        shift = block["start"].to_numpy()[rows] - offsets[rows]
+        shift = heads["start"][rows] - offsets[rows]
         return pa.record_batch(
             {
-                "doc": block["doc"].take(rows),
-                "version": block["version"].take(rows),
+                "doc": heads["doc"][rows],
+                "version": heads["version"][rows],
                 "start": (first + shift).astype(np.int32),
                 "end": (last + shift + length).astype(np.int32),
                 "prefix": prefixes.cast(pa.binary()),
@@ -259,18 +358,37 @@ def _search_block(
 
     runs = find_runs(repeated, offsets)
     yield findings(runs.starts, runs.ends - 1, pa.nulls(len(runs.rows)))
-    unsettled = starts[np.repeat(incomplete, counts) & ~repeated[starts]]
-    yield findings(unsettled, unsettled, substrings(text, unsettled, unsettled + length))
+    if len(unsettled := np.flatnonzero(np.repeat(incomplete, counts) & ~repeated)):
+        unsettled = unsettled[np.argsort(suffixes[unsettled])]
+        starts = suffixes[unsettled]
+        yield findings(unsettled, unsettled, substrings(text, starts, starts + length))
+
+
+def _earliest_documents(
+    text: np.ndarray, offsets: np.ndarray, docs: np.ndarray, length: int
+) -> np.ndarray:
+    """Give each suffix of some segments the least document that has its first `length` bytes.
+
+    In the suffix array, suffixes that begin alike are neighbours.
+    """
+    sizes = np.diff(offsets)
+    earliest, room = np.repeat(docs, sizes), np.repeat(offsets[1:], sizes) - np.arange(len(text))
+    sorter = SuffixSorter(text)
+    for bucket in sorter.buckets(np.flatnonzero(room >= length)):
+        firsts = np.flatnonzero(~sorter.share_prefix(bucket, length))
+        least = np.minimum.reduceat(earliest[bucket], firsts)
+        earliest[bucket] = np.repeat(least, np.diff(firsts, append=len(bucket)))
+    return earliest
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-    """Join each text's spans, given as start and end in one integer, and keep what lies between."""
+    """Join each text's spans, given as length and start in one integer, and keep the rest."""
     data, offsets = flatten(texts)
     packed, rows = found.flatten().to_numpy(), pc.list_parent_indices(found).to_numpy()
-    order = np.argsort(offsets[rows] + (packed >> 32))
-    packed, rows = packed[order], rows[order]
-    starts = offsets[rows] + (packed >> 32)
-    ends = np.maximum.accumulate(offsets[rows] + (packed & 0xFFFFFFFF))
+    starts = offsets[rows] + (packed & 0xFFFFFFFF)
+    order = np.argsort(starts)
+    starts, rows = starts[order], rows[order]
+    ends = np.maximum.accumulate(starts + (packed[order] >> 32))
     apart = np.ones(len(rows) + 1, bool)
     apart[1:-1] = (starts[1:] > ends[:-1]) | (rows[1:] != rows[:-1])
     starts, ends, rows = starts[apart[:-1]], ends[apart[1:]], rows[apart[:-1]]

@@ -35,7 +35,8 @@ class SuffixSorter:
     """Sorts suffixes of one block of bytes."""
 
     def __init__(self, text: np.ndarray) -> None:
-        self._words = words_at(np.concatenate([text, np.zeros(PERIOD + _WORD, np.uint8)]), ">")
+        padded = np.concatenate([text, np.zeros(PERIOD + _WORD, np.uint8)])
+        self._words = words_at(padded, ">").astype(np.uint64)
         self._ranks = self._rank_sample(len(text))
 
     def buckets(self, starts: np.ndarray, size: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
@@ -43,7 +44,7 @@ class SuffixSorter:
 
         Suffixes that agree in their first eight bytes are in the same bucket.
         """
-        leading = self._read(starts)
+        leading = self._words[starts]
         stride = max(1, size // 64)
         splitters = np.unique(np.sort(leading[::stride])[size // stride :: size // stride])
         waiting = np.ones(len(starts), bool)
@@ -54,23 +55,20 @@ class SuffixSorter:
                 yield self._sort(starts[members])
 
     def share_prefix(self, suffixes: np.ndarray, length: int) -> np.ndarray:
-        """Mark the suffixes whose first `length` bytes, eight or more, are those of the one before."""
+        """Mark the suffixes that share `length` bytes, eight or more, with the one before."""
         alike = np.arange(1, len(suffixes))
         for depth in (length - _WORD, *range(0, length - _WORD, _WORD)):
-            words = self._words[depth:].view("u8")
+            words = self._words[depth:]
             alike = alike[words[suffixes[alike]] == words[suffixes[alike - 1]]]
         shared = np.zeros(len(suffixes), bool)
         shared[alike] = True
         return shared
 
-    def _read(self, positions: np.ndarray) -> np.ndarray:
-        return self._words[positions].astype(np.uint64)
-
     def _by_period(self, positions: np.ndarray) -> "_Ties":
         """Order positions by their first `PERIOD` bytes."""
-        ties = _Ties(positions, self._read(positions))
+        ties = _Ties(positions, self._words[positions])
         for depth in range(_WORD, PERIOD, _WORD):
-            ties.refine(self._read(ties.members() + depth))
+            ties.refine(self._words[ties.members() + depth])
         return ties
 
     def _rank_sample(self, size: int) -> np.ndarray:

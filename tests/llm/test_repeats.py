@@ -84,12 +84,17 @@ def test_odd_rows_and_the_exact_threshold(spark):
         (106, "a" * 150_000),
     ]
     clashing = {name: F.lit("x") for name in ("kept", "spans", "doc", "version", "anchor", "start")}
-    assert_like_brute_force(documents(spark, rows).withColumns(clashing), rows, RepeatSearch(waves=1))
+    docs = documents(spark, rows).withColumns(clashing)
+    assert_like_brute_force(docs, rows, RepeatSearch(waves=1))
 
 
 @pytest.mark.parametrize(
     "search",
-    [RepeatSearch(waves=2, block_bytes=2_000), RepeatSearch(length=24, anchor_bytes=8, waves=1)],
+    [
+        RepeatSearch(waves=3, block_bytes=2_000),
+        RepeatSearch(waves=1, shard_bytes=100),
+        RepeatSearch(length=24, anchor_bytes=8, waves=1),
+    ],
 )
 def test_crowded_and_split_anchors_change_nothing(spark, many_partitions, search):
     phrase = "this one phrase is in every single document"
