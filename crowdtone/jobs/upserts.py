@@ -87,17 +87,26 @@ class DecayedTotals:
         known = f"post_no <= map({merged})[last_day]" if merged else "false"
         dated = tagged.withColumn("last_day", day_of_timestamp("tagged_at"))
         dated = dated.withColumn("is_new", F.expr(f"({known}) IS NOT TRUE"))
-        tallies = (F.max("post_no"), F.count_if("is_new"), F.count_if(~F.col("is_new")))
-        loads = {}
-        for day, last, new, old in sorted(dated.groupBy("last_day").agg(*tallies).collect()):
+        tallies = dated.groupBy("last_day").agg(
+            F.expr("min(if(is_new, post_no, NULL)) AS first"),
+            F.expr("max(post_no) AS last"),
+            F.expr("count_if(is_new) AS new"),
+            F.expr("count_if(NOT is_new) AS old"),
+        )
+        loads, firsts = {}, []
+        for day, first, last, new, old in sorted(tallies.collect()):
             _, posts = self._table.notes.get(day.isoformat(), (None, 0))
             if old > posts:
                 raise ValueError(f"posts of {day} have arrived out of the order of post_no")
             if new:
                 loads[day] = (last, posts + new)
+                firsts.append(first)
+        if not loads:
+            return
 
-        # The posts are read once. Each merge then reads only its own day's totals.
-        mentions = tagged_mentions(dated.where("is_new"), self._weighting, end_of_day("last_day"))
+        # Only new posts are read in full, and once. Each merge then reads its own day's totals.
+        pending = dated.where(f"post_no >= {min(firsts)}L AND is_new")
+        mentions = tagged_mentions(pending, self._weighting, end_of_day("last_day"))
         totals = entity_sentiment(mentions, by=["last_day"]).sortWithinPartitions("last_day")
         totals = materialize_as_table(totals)
         for day, record in loads.items():

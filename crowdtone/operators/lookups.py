@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtone.operators.hot_keys import look_up
 from crowdtone.session import materialize
 
 MAX_BROADCAST_ROWS = 200_000
@@ -37,6 +38,5 @@ def per_distinct_text(posts: DataFrame, compute: Callable[[DataFrame], DataFrame
     `compute` gets `text_key` and `text` once per distinct text, and gives at most one row per key.
     """
     keyed = posts.withColumn("text_key", F.unhex(F.sha2("text", 256)))
-    # Stored first, so that Spark can split the join if one text is most of the posts.
     computed = materialize(compute(keyed.select("text_key", "text").distinct()))
-    return keyed.join(computed, "text_key", "left").drop("text_key")
+    return look_up(keyed, computed, ["text_key"], "left").drop("text_key")
