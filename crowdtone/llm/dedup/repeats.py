@@ -39,8 +39,8 @@ _PACKETS = "shard int, heads binary, bytes binary"
 _HEAD = np.dtype(
     [("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i4")]
 )
-# A repeated span; or, with a `prefix`, a suffix whose equals may be in other blocks.
-_FINDINGS = "doc long, version int, start int, end int, prefix binary"
+# A repeated span; or, with its `bytes`, a span whose suffixes may have equals in other blocks.
+_FINDINGS = "doc long, version int, start int, end int, bytes binary"
 _RESULT = "kept binary, spans array<struct<start:int,end:int>>, n_removed long"
 
 # The suffixes whose anchors are computed together, and the most in one segment.
@@ -129,12 +129,32 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
             findings = by_shard.mapInArrow(partial(_search_shards, search), _FINDINGS)
             waves.append(materialize_as_table(findings))
     findings = reduce(DataFrame.union, waves)
-    # Where an anchor was split over blocks, the first document of each block meets the others'.
-    firsts = with_group_values(
-        findings.where("prefix IS NOT NULL"), "prefix", "doc, start", earliest=("min", "doc")
+    repeated, in_doubt = findings.where("bytes IS NULL"), findings.where("bytes IS NOT NULL")
+    return repeated if in_doubt.isEmpty() else repeated.union(_settle(in_doubt, search.length))
+
+
+def _settle(spans: DataFrame, length: int) -> DataFrame:
+    """Let the winners of the blocks over which an anchor was split meet, and give the losers.
+
+    Equal spans meet first, so that only one of them has to be taken apart into its suffixes.
+    """
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return with_group_values(rows, "bytes", "doc, start", earliest=("min", "doc"))
+
+    whole = materialize_as_table(ranked(spans))
+    suffixes = (
+        whole.where("doc = earliest")
+        .withColumn("skip", F.expr(f"explode(sequence(0, end - start - {length}))"))
+        .selectExpr(
+            "doc",
+            "version",
+            "start + skip AS start",
+            f"start + skip + {length} AS end",
+            f"substring(bytes, skip + 1, {length}) AS bytes",
+        )
     )
-    beaten = firsts.where("doc > earliest").select(*findings.columns)
-    return findings.where("prefix IS NULL").union(beaten).drop("prefix")
+    return whole.unionByName(ranked(suffixes)).where("doc > earliest").select(*spans.columns)
 
 
 def _plan_shards(texts: DataFrame, search: RepeatSearch, tasks: int) -> tuple[int, pa.Table]:
@@ -343,25 +363,25 @@ def _search_block(
     earliest = _earliest_documents(text, text_offsets, first_docs, length)
     repeated = np.repeat(heads["doc"], counts) > earliest[suffixes]
 
-    def findings(first: np.ndarray, last: np.ndarray, prefixes: pa.Array) -> pa.RecordBatch:
-        rows = np.searchsorted(offsets, first, "right") - 1
-        shift = heads["start"][rows] - offsets[rows]
+    def findings(marked: np.ndarray, with_bytes: bool) -> pa.RecordBatch:
+        firsts, ends, rows = find_runs(marked, offsets)
+        skipped, sizes = firsts - offsets[rows], ends - firsts + length - 1
+        data, places = flatten(segments)
+        at, starts = places[rows] + skipped, heads["start"][rows] + skipped
+        spelled = substrings(data, at, at + sizes) if with_bytes else pa.nulls(len(rows))
         return pa.record_batch(
             {
                 "doc": heads["doc"][rows],
                 "version": heads["version"][rows],
-                "start": (first + shift).astype(np.int32),
-                "end": (last + shift + length).astype(np.int32),
-                "prefix": prefixes.cast(pa.binary()),
+                "start": starts.astype(np.int32),
+                "end": (starts + sizes).astype(np.int32),
+                "bytes": spelled.cast(pa.binary()),
             }
         )
 
-    runs = find_runs(repeated, offsets)
-    yield findings(runs.starts, runs.ends - 1, pa.nulls(len(runs.rows)))
-    if len(unsettled := np.flatnonzero(np.repeat(incomplete, counts) & ~repeated)):
-        unsettled = unsettled[np.argsort(suffixes[unsettled])]
-        starts = suffixes[unsettled]
-        yield findings(unsettled, unsettled, substrings(text, starts, starts + length))
+    yield findings(repeated, with_bytes=False)
+    if incomplete.any():
+        yield findings(np.repeat(incomplete, counts) & ~repeated, with_bytes=True)
 
 
 def _earliest_documents(
