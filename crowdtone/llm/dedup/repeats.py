@@ -55,6 +55,11 @@ _SCATTERED = 0
 _PREVIEW = 64
 _MOST_CROWDED = 100_000
 
+# Whole characters of UTF-8, byte by byte.
+_CHARACTERS = (
+    r"[\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
+)
+
 _DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -109,12 +114,9 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
 def kept_text(kept: str = "kept") -> Column:
     """Read remaining bytes as text, without the stumps of characters that a cut went through."""
-
-    @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array((value.as_py().decode(errors="ignore") for value in values), pa.string())
-
-    return decode(kept)
+    as_bytes = F.decode(kept, "ISO-8859-1")
+    mended = F.encode(F.regexp_replace(as_bytes, f"({_CHARACTERS})|(?s:.)", "$1"), "ISO-8859-1")
+    return F.coalesce(F.try_validate_utf8(kept), F.make_valid_utf8(mended))
 
 
 def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:

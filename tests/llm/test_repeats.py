@@ -103,9 +103,9 @@ def test_crowded_and_split_anchors_change_nothing(spark, many_partitions, search
 
 
 def test_a_cut_through_a_character_leaves_valid_text(spark):
-    docs = documents(spark, [(1, "x" * 50 + "é"), (2, "start " + "x" * 50 + "è end")])
+    docs = documents(spark, [(1, "x" * 50 + "é"), (2, "🦖\n漢 " + "x" * 50 + "è énd")])
     cut = remove_repeats(docs, RepeatSearch(waves=1)).withColumn("text", kept_text())
-    assert tuples_of(cut, "doc_id", "text", "n_removed")[1] == (2, "start  end", 51)
+    assert tuples_of(cut, "doc_id", "text", "n_removed")[1] == (2, "🦖\n漢  énd", 51)
 
 
 def test_an_empty_table_stays_empty(spark):
