@@ -111,9 +111,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and check that its tokens decode to its text."""
-    return encode_and_verify(_documents(spark, data_dir), production_vocabulary()).selectExpr(
-        "doc_id", "token_ids", "n_tokens", "sha2(decoded, 256) AS decoded_sha256", "round_trip"
-    )
+    encoded = encode_and_verify(_documents(spark, data_dir), production_vocabulary())
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

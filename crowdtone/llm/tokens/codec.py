@@ -1,7 +1,5 @@
 """SentencePiece encoding and decoding of whole texts."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.llm.batches import flatten, offsets_of, row_slices, substrings
-from crowdtone.llm.frames import text_udf, whole_text
+from crowdtone.llm.frames import text_udf, whole_text, with_fields
 from crowdtone.llm.tokens.viterbi import Segmenter
 from crowdtone.llm.tokens.vocabulary import UNKNOWN_SURFACE, Vocabulary
 
+# The more text is encoded together, the more of its words are repeats.
+_ENCODED_AT_ONCE = 6 * 2**20
 _DECODED_AT_ONCE = 2**18
 
 
@@ -26,8 +26,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty text has no ids. Other columns pass through, except an earlier `token_ids`. No text is
     too long, and an empty table stays empty.
     """
-    kernel = partial(_encode, vocabulary, Segmenter(vocabulary))
-    encode = text_udf(kernel, "array<int>", slice_bytes=6 * 2**20)
+    encode = text_udf(_Encoder(vocabulary), "array<int>", _ENCODED_AT_ONCE)
     return docs.withColumn("token_ids", encode(whole_text()))
 
 
@@ -37,43 +36,61 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, into: str = "text") -
     A null or empty list gives the empty text, and control pieces spell nothing. An id that is null
     or outside the vocabulary reads as the unknown piece, and bytes that are no UTF-8 as U+FFFD.
     """
-    surfaces = pa.array([*vocabulary.surfaces, UNKNOWN_SURFACE], pa.large_binary())
-    prefixed = np.zeros(len(surfaces), bool)
-    if vocabulary.dummy_prefix:
-        prefixed[[number for piece, number in vocabulary.ids.items() if piece[0] == " "]] = True
+    decoder = _Decoder(vocabulary)
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        slices = list(row_slices(_list_offsets(lists), _DECODED_AT_ONCE)) or [slice(0)]
-        return pa.concat_arrays([_decode(surfaces, prefixed, lists[part]) for part in slices])
+        return decoder(lists)
 
     return rows.withColumn(into, F.make_valid_utf8(decode("token_ids").cast("string")))
 
 
 def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, their `decoded` text, and whether the `round_trip` holds."""
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary, into="decoded")
-    counted = decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return counted.withColumn("round_trip", whole_text() == F.col("decoded"))
-
-
-def _encode(vocabulary: Vocabulary, segment: Segmenter, texts: pa.Array) -> pa.Array:
-    words = vocabulary.pre_tokens(texts)
-    pieces = segment(words.distinct).take(words.sequence)
-    offsets = pieces.offsets.to_numpy()[words.offsets]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.values)
-
-
-def _decode(surfaces: pa.Array, prefixed: np.ndarray, lists: pa.Array) -> pa.Array:
-    unknown = len(surfaces) - 1
-    ids = lists.flatten().fill_null(unknown).to_numpy()
-    ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-    data, places = flatten(surfaces.take(ids))
-    bounds = places[_list_offsets(lists)]
-    starts, ends = bounds[:-1].copy(), bounds[1:]
-    filled = starts < ends
-    starts[filled] += prefixed[ids[np.searchsorted(places, starts[filled], "right") - 1]]
-    return substrings(data, starts, ends).cast(pa.binary())
+    """Like `encode_texts`, and add `n_tokens` and whether the ids survive a `round_trip`."""
+    encode, decode = _Encoder(vocabulary), _Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        fields = [ids, ids.value_lengths().cast(pa.int64()), pc.equal(decode(ids), texts)]
+        return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "round_trip"])
+
+    returns = "struct<token_ids array<int>, n_tokens long, round_trip boolean>"
+    return with_fields(docs, text_udf(there_and_back, returns, _ENCODED_AT_ONCE)(whole_text()))
+
+
+class _Encoder:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary, self._segment = vocabulary, Segmenter(vocabulary)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = self._vocabulary.pre_tokens(texts)
+        pieces = self._segment(words.distinct).take(words.sequence)
+        offsets = pieces.offsets.to_numpy()[words.offsets]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.values)
+
+
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._surfaces = pa.array([*vocabulary.surfaces, UNKNOWN_SURFACE], pa.large_binary())
+        # The pieces whose leading space, at the start of a text, was added by the encoder.
+        self._prefixed = np.zeros(len(self._surfaces), bool)
+        if vocabulary.dummy_prefix:
+            self._prefixed[[n for piece, n in vocabulary.ids.items() if piece[0] == " "]] = True
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        slices = list(row_slices(_list_offsets(lists), _DECODED_AT_ONCE)) or [slice(0)]
+        return pa.concat_arrays([self._spell(lists[rows]) for rows in slices])
+
+    def _spell(self, lists: pa.Array) -> pa.Array:
+        unknown = len(self._surfaces) - 1
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, places = flatten(self._surfaces.take(ids))
+        bounds = places[_list_offsets(lists)]
+        starts, ends = bounds[:-1].copy(), bounds[1:]
+        filled = starts < ends
+        starts[filled] += self._prefixed[ids[np.searchsorted(places, starts[filled], "right") - 1]]
+        return substrings(data, starts, ends).cast(pa.binary())
 
 
 def _list_offsets(lists: pa.Array) -> np.ndarray:
