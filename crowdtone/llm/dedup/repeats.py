@@ -5,10 +5,13 @@ alike. The *anchor* of a suffix is the least hash among the short strings inside
 `length` bytes, so suffixes that agree that far have the same anchor. Neighbouring suffixes mostly
 share theirs too, and travel together as one *segment* of text. Spark deals the segments by anchor
 into *shards*, and each task builds the suffix array of one bounded *block* of them after another.
+
+An anchor that is too heavy for one block is split over several. What wins inside those blocks stays
+*in doubt*, and is searched again with longer anchors.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -60,7 +63,10 @@ _CHARACTERS = (
     r"[\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
 )
 
-_DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WAVE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @dataclass(frozen=True)
@@ -102,7 +108,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     identity = [doc.alias("doc"), F.hash(text).alias("version")]
     key, found = unique_name(), unique_name()
     spans = (
-        _repeated_spans(docs.select(*identity, text.alias("text")), search)
+        _repeated_spans(docs.select(*identity, F.expr("0 AS start"), text.alias("bytes")), search)
         .repartition(F.struct("doc", "version"))
         .groupBy(F.struct("doc", "version").alias(key))
         .agg(F.expr("collect_set(shiftleft(bigint(end - start), 32) + start)").alias(found))
@@ -121,42 +127,41 @@ def kept_text(kept: str = "kept") -> Column:
 
 def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """List spans, which may overlap, that cover exactly the bytes to remove."""
+    longer = replace(search, anchor_bytes=(search.anchor_bytes + search.length) // 2, waves=1)
+    repeated = []
+    for attempt in (search, longer):
+        findings = _search(texts, attempt)
+        repeated.append(findings.where("bytes IS NULL").drop("bytes"))
+        texts = findings.where("bytes IS NOT NULL")
+        if texts.isEmpty():
+            break
+    else:
+        repeated.append(_settle(texts, search.length))
+    return reduce(DataFrame.union, repeated)
+
+
+def _search(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Give the findings in `bytes` that lie at `start` in their documents."""
     tasks = shuffle_width(texts.sparkSession)
     shards, crowded = _plan_shards(texts, search, tasks)
     waves = []
-    with overridden(texts.sparkSession, _DROP_USED_SHUFFLES):
+    with overridden(texts.sparkSession, _WAVE_SETTINGS):
         for wave in range(search.waves):
             packets = texts.mapInArrow(partial(_packets, search, wave, shards, crowded), _PACKETS)
             by_shard = packets.repartitionById(tasks, "shard").sortWithinPartitions("shard")
             findings = by_shard.mapInArrow(partial(_search_shards, search), _FINDINGS)
             waves.append(materialize_as_table(findings))
-    findings = reduce(DataFrame.union, waves)
-    repeated, in_doubt = findings.where("bytes IS NULL"), findings.where("bytes IS NOT NULL")
-    return repeated if in_doubt.isEmpty() else repeated.union(_settle(in_doubt, search.length))
+    return reduce(DataFrame.union, waves)
 
 
 def _settle(spans: DataFrame, length: int) -> DataFrame:
-    """Let the winners of the blocks over which an anchor was split meet, and give the losers.
-
-    Equal spans meet first, so that only one of them has to be taken apart into its suffixes.
-    """
-
-    def ranked(rows: DataFrame) -> DataFrame:
-        return with_group_values(rows, "bytes", "doc, start", earliest=("min", "doc"))
-
-    whole = materialize_as_table(ranked(spans))
-    suffixes = (
-        whole.where("doc = earliest")
-        .withColumn("skip", F.expr(f"explode(sequence(0, end - start - {length}))"))
-        .selectExpr(
-            "doc",
-            "version",
-            "start + skip AS start",
-            f"start + skip + {length} AS end",
-            f"substring(bytes, skip + 1, {length}) AS bytes",
-        )
+    """Decide the last doubts suffix by suffix. That is dear, but needs no anchors."""
+    steps = spans.selectExpr("*", f"explode(sequence(0, end - start - {length})) AS skip")
+    suffixes = steps.selectExpr(
+        "doc", "version", "start + skip AS start", f"substring(bytes, skip + 1, {length}) AS prefix"
     )
-    return whole.unionByName(ranked(suffixes)).where("doc > earliest").select(*spans.columns)
+    ranked = with_group_values(suffixes, "prefix", "doc, start", earliest=("min", "doc"))
+    return ranked.where("doc > earliest").selectExpr("doc", "version", "start", f"start + {length}")
 
 
 def _plan_shards(texts: DataFrame, search: RepeatSearch, tasks: int) -> tuple[int, pa.Table]:
@@ -166,16 +171,16 @@ def _plan_shards(texts: DataFrame, search: RepeatSearch, tasks: int) -> tuple[in
     """
     # A segment has about half as many suffixes as there are places for its anchor.
     growth = 1 + 2 * search.length / (search.length - search.anchor_bytes + 2)
-    (text_bytes,) = texts.selectExpr("coalesce(sum(length(text)), 0)").first()
+    (text_bytes,) = texts.selectExpr("coalesce(sum(length(bytes)), 0)").first()
     wave_bytes = growth * text_bytes / search.waves
     shards = tasks * (int(wave_bytes / search.shard_bytes / tasks) + 1)
     preview = texts.where(f"pmod(xxhash64(doc, version), {_PREVIEW}) = 0")
-    load = F.sum("size") * _PREVIEW * shards / wave_bytes
+    room = max(wave_bytes / shards, min(search.shard_bytes, search.block_bytes))
     crowded = (
         preview.mapInArrow(partial(_anchor_loads, search), "anchor long, size long")
         .groupBy("anchor")
-        .agg(load.alias("load"), F.expr("count(*) AS segments"))
-        .where("load > 0.5 AND segments > 2")
+        .agg(F.expr(f"sum(size) * {_PREVIEW} / {room}D AS load"))
+        .where("load > 0.5")
     )
     heaviest = crowded.orderBy(F.desc("load")).limit(_MOST_CROWDED)
     return shards, heaviest.selectExpr("anchor", "ceil(16 * load) AS shares").toArrow()
@@ -236,7 +241,7 @@ def _segments(
     """Cut texts into the segments of one wave, or of all."""
     overlap = search.length - 1
     for batch in batches:
-        data, offsets = flatten(batch["text"])
+        data, offsets = flatten(batch["bytes"])
         # A segment also ends with the last suffix that is long enough in its document.
         edges = np.union1d(offsets, offsets - overlap)
         for first in range(0, len(data) - overlap, _STRETCH):
@@ -258,7 +263,7 @@ def _segments(
                     "anchor": anchors,
                     "doc": batch["doc"].to_numpy()[rows],
                     "version": batch["version"].to_numpy()[rows],
-                    "start": (starts - offsets[rows]).astype(np.int32),
+                    "start": batch["start"].to_numpy()[rows] + starts - offsets[rows],
                     "size": ends - starts,
                     "bytes": substrings(data, starts, ends),
                 }

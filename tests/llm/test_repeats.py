@@ -92,7 +92,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
     "search",
     [
         RepeatSearch(waves=3, block_bytes=2_000),
-        RepeatSearch(waves=1, shard_bytes=100),
+        RepeatSearch(waves=1, shard_bytes=100, block_bytes=150),
         RepeatSearch(length=24, anchor_bytes=8, waves=1),
     ],
 )
