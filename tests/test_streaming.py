@@ -5,6 +5,7 @@ before Spark has recorded it, so that it runs twice.
 """
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -144,9 +145,8 @@ def test_dedup_with_a_horizon_remembers_and_then_forgets(inbox, folder):
     sent = [[(0, "a"), (0, "a")], [(3599, "a")], [(9000, "b")], [(9001, "a"), (9002, "b")]]
     batches = [[message(second, {"id": name}) for second, name in batch] for batch in sent]
     log = inbox("post_messages")
-    passed = log.run(
-        batches, lambda: dedup.dedup_within_horizon_job(log.topic().stream(), folder), stop_in=None
-    )
+    punctual = partial(dedup.dedup_within_horizon_job, folder=folder, max_lateness=0)
+    passed = log.run(batches, lambda: punctual(log.topic().stream()), stop_in=None)
     assert tuples_of(passed, "offset_no", "id") == [(0, "a"), (9000, "b"), (9001, "a")]
 
 
