@@ -13,7 +13,8 @@ from crowdtone.session import materialize, materialize_as_table, shuffle_width
 
 Node = str | int
 
-# The most nodes that one task condenses at a time.
+# The links that one task is given to condense, and the most nodes that it holds at a time.
+_LINKS_PER_TASK = 250_000
 _CONDENSED_NODES = 500_000
 
 # The most edges of one node that a task is given, and the fewest edges that are worth a task.
@@ -34,7 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
         # A checkpoint would keep Spark's size estimate, which every self-join here squares.
-        links = materialize_as_table(links.distinct().mapInArrow(_condense, links.schema))
+        links = materialize_as_table(links)
+        # The more links a task sees together, the fewer passes remain.
+        filled = links.coalesce(links.count() // _LINKS_PER_TASK + 1)
+        links = materialize_as_table(filled.mapInArrow(_condense, links.schema).distinct())
         if _are_stars(links):
             break
         links = _small_star(_large_star(links))

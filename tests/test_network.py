@@ -58,7 +58,8 @@ def test_one_enormous_list_is_not_paired_off(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_components_of_chains_stars_and_cycles(spark):
+def test_components_of_chains_stars_and_cycles(spark, monkeypatch):
+    monkeypatch.setattr("crowdtone.operators.graph._LINKS_PER_TASK", 20)
     chance = random.Random(4)
     ordered = [f"a{number:03d}" for number in range(300)]
     shuffled = chance.sample([f"b{number}" for number in range(300)], 300)
