@@ -33,8 +33,10 @@ _SHAPE[_LETTERS] = ord("a")
 _SHAPE[byte_class(string.ascii_uppercase.encode())] = ord("A")
 _SHAPE[byte_class(string.digits.encode())] = ord("0")
 
-_STEM_BYTES = (4, 5, 6)
-_TELLING_USES = 3
+# A text dwells on a word that it uses twice or more, and at least once in so many words.
+_DWELLING_WORDS = 200
+
+_STEM_BYTES = (4, 5, 6, 7)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -118,8 +120,9 @@ def word_ngrams(texts: pa.Array) -> SparseRows:
 def words_and_stems(texts: pa.Array) -> SparseRows:
     """Describe texts by their words and the words' beginnings, ignoring case and ASCII punctuation.
 
-    The beginnings tie together the forms of one word. A value grows with a word's first few uses,
-    and does not fade with the length of the text.
+    The beginnings tie together the forms of one word. Each has two features of value 1. That the
+    text has it does not fade with the text's length. That the text dwells on it tells a habit from
+    the stray use that any long text may hold.
     """
     data, offsets = flatten(pc.utf8_lower(texts))
     words = find_runs(_LETTERS[data], offsets)
@@ -130,7 +133,13 @@ def words_and_stems(texts: pa.Array) -> SparseRows:
         rows.append(words.rows[longer])
         hashes.append(scramble(beginnings[longer] & _LOW_BYTES[size]))
     counted = _count(np.concatenate(rows), np.concatenate(hashes), len(texts))
-    return counted._replace(values=np.sqrt(np.minimum(counted.values, _TELLING_USES)))
+
+    rows, lengths = counted.rows(), np.bincount(words.rows, minlength=len(texts))
+    dwelt_on = counted.values >= np.maximum(2, lengths / _DWELLING_WORDS)[rows]
+    present = counted.features.astype(np.uint64) << (64 - FEATURE_BITS)
+    hashes = np.concatenate([present, scramble(present[dwelt_on] + 1)])
+    both = _count(np.concatenate([rows, rows[dwelt_on]]), hashes, len(texts))
+    return both._replace(values=np.ones_like(both.values))
 
 
 def hash_words(data: np.ndarray, words: Runs) -> np.ndarray:

@@ -34,14 +34,14 @@ class NonNegativeRisk:
     """Minimises the corrected logistic risk in `steps` of AdaGrad.
 
     A word can only count towards toxicity, so no amount of harmless text hides an insult. It takes
-    part if toxic texts have it over twice as often as others, by a likelihood-ratio statistic of
-    `min_evidence`. The weaker that evidence is, the more slowly the word learns and the more its
-    weight costs: as much as `penalty` divided by the evidence, in toxic examples.
+    part if toxic texts have it over twice as often as others, and the likelihood-ratio statistic
+    of that difference reaches `min_evidence`. The weaker the evidence, the more slowly the word
+    learns and the more its weight costs: `penalty` divided by the evidence, in toxic examples.
     """
 
     steps: int = 200
     learning_rate: float = 1.0
-    min_evidence: float = 3.0
+    min_evidence: float = 6.0
     penalty: float = 5.0
 
     def fit(
@@ -133,16 +133,15 @@ def risk_gradient(toxic: Examples, mix: Examples, weights: np.ndarray, prior: fl
 
 
 def _evidence(toxic: SparseRows, unlabelled: SparseRows) -> np.ndarray:
-    """Give each feature's G statistic for being `_MIN_LIFT` times as common in toxic texts."""
+    """Give the G statistic of each feature that is `_MIN_LIFT` times as common in toxic texts."""
     sizes = len(toxic.offsets) - 1, len(unlabelled.offsets) - 1
     evidence = np.zeros(2**FEATURE_BITS, np.float32)
     features, seen = np.unique(toxic.features, return_counts=True)
     usual = np.bincount(unlabelled.features, minlength=len(evidence))[features]
-    share = _MIN_LIFT * sizes[0] / (_MIN_LIFT * sizes[0] + sizes[1])
-    total = seen + usual
+    share, total = sizes[0] / sum(sizes), seen + usual
     statistic = seen * np.log(seen / total / share)
     statistic += usual * np.log(np.maximum(usual, 1) / total / (1 - share))
-    evidence[features] = 2 * statistic * (seen > share * total)
+    evidence[features] = 2 * statistic * (seen * sizes[1] > _MIN_LIFT * usual * sizes[0])
     return evidence
 
 

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,16 @@ def test_held_out_accuracy(spark, data_dir, corpus, labels, query, label, thresh
     assert np.mean([row.predicted == labels[row.doc_id][label] for row in tested]) >= least
 
 
+def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_dir):
+    larger = str(Path(data_dir).with_name("sf0.1"))
+    truth = queries.read_corpus_table(spark, larger, "labels")
+    tested = queries.toxicity_scores(spark, larger).where("held_out").join(truth, "doc_id")
+    precision, recall = tested.selectExpr(
+        "sum(predicted * toxic) / sum(predicted)", "sum(predicted * toxic) / sum(toxic)"
+    ).first()
+    assert precision >= 0.95 and recall >= 0.9
+
+
 def test_held_out_and_unusable_labels_are_not_learned(spark):
     rows = [*((n, n % 2) for n in range(40)), (None, 1), (41, None), (42, 7), (0, 1), (0, 0)]
     table = spark.createDataFrame(rows, "doc_id long, quality int")
@@ -88,6 +99,16 @@ def test_unconfirmed_toxic_texts_are_found_however_long():
     assert flagged.tolist() == [*(n % 5 == 0 for n in range(500)), False, True, False]
 
 
+def test_a_word_with_a_harmless_sense_counts_only_where_a_text_dwells_on_it():
+    # The "insult" is a nonsense word, made up for this test.
+    toxic = [prose(n, 100) + " grobnak" * 3 for n in range(100)]
+    stray = [prose(n, 1_000) + " grobnak" * 3 for n in range(100, 250)]
+    texts = [*toxic, *stray, *(prose(n, 100) for n in range(250, 1_000))]
+    confirmed, unlabelled = (words_and_stems(pa.array(some)) for some in (toxic[:40], texts))
+    weights, bias = NonNegativeRisk().fit(confirmed, unlabelled, prior=0.1)
+    assert np.flatnonzero(unlabelled.dot(weights) + bias >= 0).tolist() == list(range(100))
+
+
 @pytest.mark.parametrize("featurize", [word_ngrams, words_and_stems])
 def test_features_do_not_depend_on_neighbouring_rows(featurize):
     texts = [text or "" for text in ODD_TEXTS]
