@@ -40,10 +40,10 @@ from crowdtone.session import materialize_as_table, overridden, shuffle_width
 # The segments that a task has for one shard travel as one row: their heads, and their bytes.
 _PACKETS = "shard int, heads binary, bytes binary"
 _HEAD = np.dtype(
-    [("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i4")]
+    [("doc", "<i8"), ("version", "<i8"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i4")]
 )
 # A repeated span; or, with its `bytes`, a span whose suffixes may have equals in other blocks.
-_FINDINGS = "doc long, version int, start int, end int, bytes binary"
+_FINDINGS = "doc long, version long, start int, end int, bytes binary"
 _RESULT = "kept binary, spans array<struct<start:int,end:int>>, n_removed long"
 
 # The suffixes whose anchors are computed together, and the most in one segment.
@@ -105,7 +105,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    identity = [doc.alias("doc"), F.hash(text).alias("version")]
+    identity = [doc.alias("doc"), F.xxhash64(text).alias("version")]
     key, found = unique_name(), unique_name()
     spans = (
         _repeated_spans(docs.select(*identity, F.expr("0 AS start"), text.alias("bytes")), search)

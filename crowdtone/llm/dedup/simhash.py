@@ -92,7 +92,7 @@ def drop_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
     """
     firsts = near_copy_groups(docs, settings).where("doc_id = component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    return first_per_key(rows, "doc_id", "hash(row.text)").select("row.*")
+    return first_per_key(rows, "doc_id", "xxhash64(row.text)").select("row.*")
 
 
 def close_links(prints: DataFrame, settings: SimHash) -> DataFrame:

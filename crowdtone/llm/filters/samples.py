@@ -57,7 +57,7 @@ def draw_sample(
         room -= size * fitting[place]
     chosen = drawn.append_column("place", [np.arange(len(drawn))]).filter(fitting)
     fetched = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
-    sample = first_per_key(fetched, "place", "hash(text)").toArrow().sort_by("place")
+    sample = first_per_key(fetched, "place", "xxhash64(text)").toArrow().sort_by("place")
 
     sampled = sample["text"].combine_chunks()
     slices = list(row_slices(flatten(sampled)[1], _FEATURIZED_AT_ONCE)) or [slice(0)]

@@ -218,7 +218,7 @@ def golden_stride(points: int) -> int:
 
 
 def _identity() -> Column:
-    return F.struct("doc_id", "source", F.hash("text").alias("version"))
+    return F.struct("doc_id", "source", F.xxhash64("text").alias("version"))
 
 
 def _shelf_starts(rows: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ ODD_TEXTS = [
     "ha " * 2_000,
 ]
 
+# Spark's 32-bit hash is the same for these two. Any 100,000 texts are likely to hold such a pair.
+HASH_TWINS = ["This long sentence has well over fifty bytes, and the number 47512", "Short 190247"]
+
 _SYLLABLES = "ka lo mi ne su ta ri po é ü an the ing st ou".split()
 _LEXICON = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ["", *_SYLLABLES]]
 

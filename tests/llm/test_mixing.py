@@ -11,7 +11,7 @@ from crowdtone.llm import queries
 from crowdtone.llm.mixing import Mixture, SourceMix, golden_stride
 from crowdtone.session import overridden
 from tests.comparison import tuples_of
-from tests.llm.samples import ODD_TEXTS, documents, prose, words_of
+from tests.llm.samples import HASH_TWINS, ODD_TEXTS, documents, prose, words_of
 
 
 def exact_targets(sizes):
@@ -89,6 +89,11 @@ def test_every_stretch_of_the_schedule_has_the_weights(spark, many_partitions):
     assert epochs[0] != epochs[1] != sorted(epochs[1]) == sorted(epochs[0])
 
 
+def test_different_texts_under_one_id_are_all_taken(spark):
+    mix = SourceMix(documents(spark, [(None, text) for text in HASH_TWINS]), (1,))
+    assert sorted(row.text for row in mix.documents().collect()) == sorted(HASH_TWINS)
+
+
 @pytest.mark.parametrize("points", [1, 2, 6, 210, 4_096, 30_030])
 def test_the_golden_stride_visits_every_point(points):
     stride = golden_stride(points)

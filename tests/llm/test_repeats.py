@@ -12,7 +12,7 @@ from crowdtone.llm import queries
 from crowdtone.llm.dedup.repeats import RepeatSearch, kept_text, remove_repeats
 from crowdtone.llm.dedup.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.comparison import tuples_of
-from tests.llm.samples import ODD_TEXTS, documents, prose
+from tests.llm.samples import HASH_TWINS, ODD_TEXTS, documents, prose
 
 
 def brute_force(rows, length=50):
@@ -68,6 +68,12 @@ def test_the_corpus_loses_what_brute_force_removes(spark, data_dir, corpus):
     )
 
 
+@pytest.mark.parametrize("doc_id", [2, None])
+def test_texts_under_one_id_do_not_share_their_cuts(spark, doc_id):
+    rows = [(1, HASH_TWINS[0]), *((doc_id, text) for text in HASH_TWINS)]
+    assert_like_brute_force(documents(spark, rows), rows, RepeatSearch())
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     fifty, other = "".join(map(chr, range(48, 98))), prose(5, 40)
     rows = [
