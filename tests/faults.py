@@ -1,7 +1,13 @@
-"""Stopping a job at a chosen moment."""
+"""Stopping a job at a chosen moment, and taking away what its executors had stored."""
 
+import threading
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import DataFrameWriter, SparkSession
+
 
 class Stopped(Exception):
     """The job was stopped by a test."""
@@ -16,3 +22,38 @@ def stop_after(owner: type, method: str):
         raise Stopped("stopped by the test")
 
     return patch.object(owner, method, call_then_stop)
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this context, all shuffle output is lost once in the middle of each Parquet write.
+
+    That is what the death of an executor does to a job. The context fails if no stage ran again.
+    """
+    context, original = spark.sparkContext, DataFrameWriter.parquet
+    scheduler, tracker = context._jsc.sc().dagScheduler(), context.statusTracker()
+    shuffles = context._jsc.sc().env().mapOutputTracker()
+
+    def lose_at(job_count: int, written: threading.Event) -> None:
+        while not written.wait(0.002):
+            if scheduler.numTotalJobs() >= job_count:
+                shuffles.removeOutputsOnExecutor("driver")
+                return
+
+    def write_and_lose(*args, **kwargs):
+        written = threading.Event()
+        with ThreadPoolExecutor(1) as pool:
+            # Each shuffle is a job of its own, so a later job is one that reads shuffled rows.
+            loss = pool.submit(lose_at, scheduler.numTotalJobs() + 2, written)
+            try:
+                original(*args, **kwargs)
+            finally:
+                written.set()
+            loss.result()
+
+    first_job = scheduler.numTotalJobs()
+    with patch.object(DataFrameWriter, "parquet", write_and_lose):
+        yield
+    jobs = filter(None, map(tracker.getJobInfo, range(first_job, scheduler.numTotalJobs())))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert any(stage.currentAttemptId for stage in stages), "no loss took effect"
