@@ -1,6 +1,7 @@
 """Every stage of the corpus pipeline takes effect on what the one before it kept."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from crowdtone.llm.queries import TABLES, read_corpus_table
 from crowdtone.session import materialize_as_table
+from tests.faults import losing_shuffles
 from tests.llm.samples import ODD_TEXTS, documents, words_of
 from tests.llm.test_mixing import exact_targets
 from tests.llm.test_repeats import brute_force
@@ -61,6 +63,14 @@ def test_tokens_spell_the_mixed_documents(results, library):
     assert decoded == sorted((row.doc_id, row.text) for row in results[3])
 
 
+def test_lost_shuffle_output_changes_no_token(spark, data_dir, many_partitions):
+    smallest = str(Path(data_dir).with_name("sf0.001"))
+    undisturbed = corpus_pipeline.run(spark, smallest).collect()
+    with losing_shuffles(spark):
+        recovered = corpus_pipeline.run(spark, smallest).collect()
+    assert undisturbed and sorted(recovered) == sorted(undisturbed)
+
+
 def test_an_empty_folder_gives_an_empty_corpus(spark, tmp_path):
     for name, schema in TABLES.items():
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
