@@ -10,18 +10,23 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtone.functions.text import WORD_CHARACTERS, joined_text, strip
 from crowdtone.learning.evaluation import constant_model, is_before, report_metrics
 from crowdtone.operators.hot_keys import look_up
 from crowdtone.operators.scoring import with_orgs
-from crowdtone.session import materialize, spread
+from crowdtone.session import materialize, overridden, spread
 from crowdtone.sinks.outputs import replacing, save_table
 
 _HASHED_FEATURES = 2**16
 
+# Bytes of training text per task. Counting holds a text's examples in memory, at many times its
+# size. Fitting streams them, but each task sends a whole gradient in every iteration.
+_COUNTING_BYTES = 8 * 2**20
+_FITTING_BYTES = 32 * 2**20
+
 # A whole run is a candidate however long it is. Its parts are candidates up to this many tokens.
 PART_TOKENS = 8
 
@@ -97,15 +102,25 @@ def name_candidates(posts: DataFrame, carry: str, part_tokens: int = PART_TOKENS
 
 def train_entity_tagger(posts: DataFrame) -> PipelineModel:
     """Fit the tagger on posts whose true names are in `orgs`. Without examples it finds nothing."""
-    candidates = name_candidates(spread(posts.select("title", "selftext", "orgs")), "orgs")
+    spark, texts = posts.sparkSession, posts.select("title", "selftext", "orgs")
+    size = texts.select(F.sum(F.octet_length(joined_text()))).first()[0] or 0
+    tasks = _task_count(spark, size, _COUNTING_BYTES)
+    candidates = name_candidates(texts.repartition(tasks), "orgs")
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES)
     labelled = hashing.transform(candidates).selectExpr(
         "features", "double(array_contains(orgs, entity)) AS label"
     )
-    # Equal candidates are one example with a weight, which gives the same fit from fewer rows.
-    examples = materialize(labelled.groupBy("features", "label").count())
+    # Spark would merge partitions by their compressed size, which hides the memory that they need.
+    fixed_width = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, fixed_width):
+        # Equal candidates are one example with a weight, which gives the same fit from fewer rows.
+        examples = materialize(labelled.groupBy("features", "label").count())
     if examples.isEmpty():
         return constant_model(0.0)
+    examples = examples.coalesce(_task_count(spark, size, _FITTING_BYTES))
     regression = LogisticRegression(maxIter=20, regParam=1e-3, threshold=0.4, weightCol="count")
     return PipelineModel([hashing, regression.fit(examples)])
 
@@ -141,6 +156,12 @@ def learn_entity_tagger(tagged: DataFrame, folder: str, split_day: date) -> Data
     return predictions
 
 
+def _task_count(spark: SparkSession, size: int, task_size: int) -> int:
+    """Give every core as many tasks as it takes to keep a task's share under `task_size`."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * (size // (cores * task_size) + 1)
+
+
 def _precision_and_recall(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     pairs = predictions.selectExpr("*", "true AS found").join(
         truth.selectExpr("*", "true AS actual"), predictions.columns, "full"

@@ -8,17 +8,20 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from crowdtone import Weighting
+from crowdtone.learning import entity_tagger
 from crowdtone.learning.calibration import calibrate_logits
 from crowdtone.learning.company_filter import company_probabilities, learn_company_filter
 from crowdtone.learning.engagement_forecast import forecast_engagement, predict_engagement
 from crowdtone.learning.entity_tagger import (
     learn_entity_tagger,
+    name_candidates,
     tag_organisations,
     train_entity_tagger,
 )
 from crowdtone.learning.tone_classifier import learn_tone_classifier
 from crowdtone.operators.posts import first_polls
 from crowdtone.plans import inputs, inputs_sql, learning
+from crowdtone.session import materialize
 from crowdtone.settings import TONES
 from crowdtone.sources.tables import read_table
 from tests.comparison import sql_rows, tuples_of
@@ -96,6 +99,32 @@ def test_a_name_of_any_length_can_be_learned(spark):
     assert tag_organisations(posts.limit(1), train_entity_tagger(posts)).collect() == [(0, name)]
 
 
+def test_more_training_text_makes_more_tasks_and_the_same_tagger(spark, monkeypatch):
+    loads = []
+
+    def weighed(rows):
+        loads.append(max(Counter(rows.selectExpr("spark_partition_id()").collect()).values()))
+        return rows
+
+    def coefficients(posts_per_core):
+        posts = spark.range(posts_per_core * spark.sparkContext.defaultParallelism).selectExpr(
+            "format_string('Monday brought Firm%05d, again', id) AS title",
+            "'Sold' AS selftext",
+            "array(format_string('Firm%05d', id)) AS orgs",
+        )
+        return train_entity_tagger(posts).stages[-1].coefficients.toArray()
+
+    expected, settings = coefficients(200), spark.conf.getAll
+    monkeypatch.setattr(entity_tagger, "_COUNTING_BYTES", 2000, raising=False)
+    monkeypatch.setattr(entity_tagger, "materialize", lambda rows: weighed(materialize(rows)))
+    monkeypatch.setattr(entity_tagger, "name_candidates", lambda *of: weighed(name_candidates(*of)))
+    coefficients(50)
+    assert coefficients(200) == pytest.approx(expected, abs=1e-6)
+    candidates, examples, more_candidates, more_examples = loads
+    assert more_candidates < 1.5 * candidates and more_examples < 1.5 * examples
+    assert spark.conf.getAll == settings
+
+
 def test_company_filter_ranks_listed_names_first(spark, data_dir, folder):
     aliases = read_table(spark, data_dir, "company_aliases")
     rows = learn_company_filter(inputs.model_posts(spark, data_dir), aliases, folder).collect()
