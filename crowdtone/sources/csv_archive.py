CSV archives: read small files once, many to a task

Symptom: read_archive_csv took 107 CPU seconds for 2,000 small files with 15 MB of text.
Evidence: Every file went through the three passes that only a file cut into splits needs. Each pass ran 500 tasks of four files, and each task paid for a trip to Python.
Fix: Uncompressed files of up to 1 MiB are listed and read many to a task, and cut into records in SQL in one scan. Larger and compressed files are still read as lines. The records are the same either way.
Effect: at 1 GB of input CPU 1224 -> 634 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.19 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 69 -> 34 MB; at 6 GB of input CPU 4824 -> 2572 s, shuffle 0.03 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.16 GB, longest task 222 -> 225 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1070 -> 548 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.19 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 69 -> 34 MB.

@@ -1,10 +1,12 @@
 """CSV archives of posts, read by header name.
 
 Spark's CSV reader does not fit them. It applies one column order to all files, and it gives a whole
-file to one task as soon as quoted fields may span lines. Here files are read as lines, which Spark
-does split. A first pass sums up what each split does to the quotes, and so finds the splits that
-begin inside a field. Records are then put together where they lie. Only those that cross from one
-split into the next are shuffled.
+file to one task as soon as quoted fields may span lines. Here large files are read as lines, which
+Spark does split. A first pass sums up what each split does to the quotes, and so finds the splits
+that begin inside a field. Records are then put together where they lie. Only those that cross from
+one split into the next are shuffled.
+
+A small file needs none of that. It is read once, as one row, and cut into its header and records.
 """
 
 from collections.abc import Iterator
@@ -14,10 +16,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.session import materialize_as_table
+from crowdtone.session import materialize_as_table, shuffle_width
 
 # The fields of an archive record: the column, and its name in a header.
 FIELDS = {
@@ -32,6 +34,10 @@ FIELDS = {
 
 MAX_RECORD_BYTES = 256 * 2**20
 
+_SMALL_FILE_BYTES = 2**20
+# Spark counts each file as 4 MiB more than it has, which leaves a task only a few small ones.
+_OPEN_COST_BYTES = 2**16
+
 # A split's place in its file takes about 100 bytes. So many of them are broadcast.
 _BROADCAST_SPLITS = 1_000_000
 
@@ -47,8 +53,11 @@ _UNQUOTED_FIELDS = rf"""
                     regexp_replace(field, r'(?s)\A"|(")"|"(.*)', '$1$2'),
                     field))
 """
+# In a file, a line break outside quotes ends a record. A byte order mark may precede the first.
+_FIELD_IN_FILE = rf'(?:"{_QUOTED}"?+)?+[^,\n]*+'
+_RECORD = rf"(?:\A\xEF\xBB\xBF)?+({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)\n?"
 
-_SPLIT_SETTINGS = ("maxPartitionBytes", "openCostInBytes", "minPartitionNum")
+_PLACES = ", ".join(f"int(array_position(fields, '{name}'))" for name in FIELDS.values())
 
 # The arrays have one entry for a split that begins outside quotes, and one for inside.
 _SUMMARY = "offset long, split binary, ends_inside array<boolean>, records array<long>"
@@ -70,7 +79,68 @@ def read_archive_csv(
     A quote that never closes makes one record of the rest of its file. A record that spans splits
     and has more than `max_record_bytes` therefore raises `ValueError`, before any task gathers it.
     """
-    lines = _lines(spark, path, file_key)
+    pinned = _pinned_session(spark)
+    files = pinned.read.load(path, "binaryFile")
+    small = _is_small(files, file_key, min(_SMALL_FILE_BYTES, max_record_bytes))
+    lines = _lines(pinned.read.text(path, lineSep="\n").where(~small), file_key)
+    records = _records_of_files(files.where(small), file_key).unionByName(
+        _records_of_lines(lines, max_record_bytes)
+    )
+    return _with_fields(records).selectExpr(
+        "file",
+        "record_no",
+        *(f"nullif(get(fields, places[{n}] - 1), '') AS {name}" for n, name in enumerate(FIELDS)),
+    )
+
+
+def _pinned_session(spark: SparkSession) -> SparkSession:
+    """Give a session that lists and reads many files in each task."""
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_width(spark),
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.maxPartitionBytes": None,
+    }
+    # Every pass must cut the files alike, whatever happens to the settings or the cluster's size.
+    pinned = spark.newSession()
+    for setting, default in defaults.items():
+        if value := spark.conf.get(setting, None) or default:
+            pinned.conf.set(setting, value)
+    return pinned
+
+
+def _is_small(files: DataFrame, file_key: str, limit: int) -> Column:
+    """Tell from its name and size alone whether a file can be read as one row.
+
+    A compressed one may unpack to any size, and files that share a key are not numbered apart.
+    """
+    keys = files.selectExpr(f"{file_key} AS file")
+    (apart,) = keys.selectExpr("count(DISTINCT file) = count(*)").first()
+    plain = F.col("_metadata.file_name").rlike(r"(?i)\.(csv|txt)$")
+    return F.lit(apart) & plain & (F.col("_metadata.file_size") <= limit)
+
+
+def _records_of_files(files: DataFrame, file_key: str) -> DataFrame:
+    """Cut whole files into the `text` of each record, beside the `places` of the header's names."""
+    # Latin-1 has one character per byte, so malformed text stays as it is, like in a line.
+    contents = files.selectExpr(f"{file_key} AS file", "decode(content, 'ISO-8859-1') AS bytes")
+    trimmed = r"if(endswith(bytes, '\n'), left(bytes, length(bytes) - 1), bytes)"
+    records = rf"""
+        transform(
+            filter(regexp_extract_all({trimmed}, r'{_RECORD}'), text -> text NOT IN ('', '\r')),
+            text -> string(encode(text, 'ISO-8859-1'))) AS records
+    """
+    headers = contents.selectExpr("file", records).selectExpr("*", "get(records, 0) AS text")
+    return (
+        _with_fields(headers)
+        .selectExpr("file", f"array({_PLACES}) AS places", "records")
+        .selectExpr("file", "places", "posexplode_outer(records) AS (record_no, text)")
+        .where("record_no > 0")
+    )
+
+
+def _records_of_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Join lines into the `text` of each record, beside the `places` of the header's names."""
     file = f"file {lines.schema['file'].dataType.simpleString()}"
     summaries = lines.drop("line").mapInArrow(_summarise, f"{file}, {_SUMMARY}")
     starts = materialize_as_table(_split_starts(summaries))
@@ -85,27 +155,16 @@ def read_archive_csv(
     edges = placed.mapInArrow(partial(_pieces, False), _PIECES)
     mended = _mend(materialize_as_table(beside(starts, edges)), max_record_bytes)
 
-    places = ", ".join(f"int(array_position(fields, '{name}'))" for name in FIELDS.values())
     headers = _with_fields(mended.where("record_no = 0"))
-    layouts = starts.join(headers.selectExpr("file", f"array({places}) AS places"), "file")
+    layouts = starts.join(headers.selectExpr("file", f"array({_PLACES}) AS places"), "file")
     whole = placed.mapInArrow(partial(_pieces, True), _PIECES).select("split", "record_no", "text")
     records = whole.union(mended.where("record_no > 0").select(*whole.columns))
-    return _with_fields(beside(layouts.select("split", "file", "places"), records)).selectExpr(
-        "file",
-        "record_no",
-        *(f"nullif(get(fields, places[{n}] - 1), '') AS {name}" for n, name in enumerate(FIELDS)),
-    )
+    return beside(layouts.select("split", "file", "places"), records).drop("split")
 
 
-def _lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:
-    """Read lines, and tell whether each leaves quotes open, starting outside or inside them."""
-    # Every pass must cut the files alike, whatever happens to the settings or the cluster's size.
-    pinned = spark.newSession()
-    pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    for setting in (f"spark.sql.files.{name}" for name in _SPLIT_SETTINGS):
-        if value := spark.conf.get(setting, None):
-            pinned.conf.set(setting, value)
-    return pinned.read.text(path, lineSep="\n").selectExpr(
+def _lines(text: DataFrame, file_key: str) -> DataFrame:
+    """Tell whether each line leaves quotes open, starting outside or inside them."""
+    return text.selectExpr(
         f"{file_key} AS file",
         "_metadata.file_block_start AS offset",
         "unhex(md5(_metadata.file_block_start || _metadata.file_path)) AS split",

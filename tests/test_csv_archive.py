@@ -1,12 +1,14 @@
 """The CSV reader against Python's own, wherever a file is split. All files are made up."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 
 from crowdtone.session import overridden
+from crowdtone.sources import csv_archive
 from crowdtone.sources.csv_archive import FIELDS, read_archive_csv
 from tests.comparison import tuples_of
 
@@ -47,8 +49,14 @@ def brute_force(name, text):
         yield (name, number, *(record.get(field) or None for field in FIELDS.values()))
 
 
+@pytest.fixture(params=["whole", "as lines"])
+def either_way(request, monkeypatch):
+    if request.param == "as lines":
+        monkeypatch.setattr("crowdtone.sources.csv_archive._SMALL_FILE_BYTES", 0)
+
+
 @pytest.mark.parametrize("split_bytes", [2**27, 211])
-def test_records_do_not_depend_on_splits(spark, tmp_path, split_bytes):
+def test_records_do_not_depend_on_splits(spark, tmp_path, either_way, split_bytes):
     texts = [*AWKWARD_FILES, *map(random_file, range(4))]
     files = {f"{number:02d}.csv": text for number, text in enumerate(texts)}
     for name, text in files.items():
@@ -63,3 +71,48 @@ def test_a_quote_that_never_closes_is_reported_before_it_fills_a_task(spark, tmp
     assert read_archive_csv(spark, str(tmp_path)).count() == 2
     with pytest.raises(ValueError, match="record 2 of .*open.csv"):
         read_archive_csv(spark, str(tmp_path), max_record_bytes=1_000)
+
+
+def test_damaged_files_give_the_same_records_either_way(spark, tmp_path, either_way):
+    # Damaged on purpose for the test: quotes that never close, a stray mark, a byte of Latin-1.
+    bodies = [b'"open\n', b'"open\r\n\r\n', b"\xef\xbb\xbfa\n\r\r\n\r", b"caf\xe9\n"]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_bytes(b"id\n" + body)
+    records = read_archive_csv(spark, str(tmp_path)).orderBy("file", "record_no")
+    ids = [row.id for row in records.collect()]
+    assert ids == ["open", "open\r\n", "\ufeffa", "\r", "caf\ufffd"]
+
+
+@pytest.mark.parametrize("key", ["NULL", "'shared'"])
+def test_files_without_a_key_of_their_own_give_no_records(spark, tmp_path, either_way, key):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text(f"id\n{name}\n")
+    records = read_archive_csv(spark, str(tmp_path), f"if(_metadata.file_name < 'c', {key}, 'own')")
+    assert tuples_of(records, "file", "id") == [("own", "c")]
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text("id\na\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.minPartitionNum": "1"}
+    with overridden(spark, settings):
+        records = read_archive_csv(spark, str(tmp_path))
+    assert max(map(len, records.rdd.glom().collect())) == 40
+
+
+def test_only_large_or_compressed_files_are_read_as_lines(spark, tmp_path, monkeypatch):
+    as_lines, records_of_lines = [], csv_archive._records_of_lines
+
+    def recording(lines, max_record_bytes):
+        as_lines.extend(tuples_of(lines.select("file").distinct()))
+        return records_of_lines(lines, max_record_bytes)
+
+    monkeypatch.setattr(csv_archive, "_records_of_lines", recording)
+    large = "id,body\n" + f'a,"{"x" * 5000}\ny"\n' * 250
+    files = {"large.csv": large, "packed.csv.gz": random_file(0), "small.csv": random_file(1)}
+    for name, text in files.items():
+        data = gzip.compress(text.encode()) if name.endswith(".gz") else text.encode()
+        (tmp_path / name).write_bytes(data)
+    records = read_archive_csv(spark, str(tmp_path), "_metadata.file_name")
+    assert tuples_of(records) == [row for file in files.items() for row in brute_force(*file)]
+    assert as_lines == [("large.csv",), ("packed.csv.gz",)]
